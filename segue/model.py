@@ -1,0 +1,123 @@
+"""The item-to-item model: fitting it and recommending from it."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from segue.operators.events import add_plays, sum_plays, valid_events
+from segue.operators.neighbors import fill_lists, song_neighbors, song_totals, song_vectors
+from segue.operators.scoring import (
+    LIST_COLUMNS,
+    contribution,
+    lists_with_fallback,
+    score_candidates,
+)
+from segue.settings import DEFAULTS, Settings
+from segue.similarity.search import nearest
+from segue.sources.scratch import materialize
+from segue.sources.tables import literal_table
+
+SAMPLE_USERS = 5
+
+
+@dataclass(frozen=True)
+class Model:
+    """A fitted model: three stored tables and the settings that produced them.
+
+    Attributes:
+        interactions: Total plays and latest play per user and song.
+        songs: Total plays, listeners and squared vector length per song.
+        neighbors: Each song's ranked neighbours with their similarity.
+    """
+
+    settings: Settings
+    interactions: DataFrame
+    songs: DataFrame
+    neighbors: DataFrame
+
+    def recommend(self, users: DataFrame | None = None, k: int | None = None) -> DataFrame:
+        """Lists for the ``user_id`` values of ``users``, known or not; by default for all known."""
+        settings = self.settings if k is None else replace(self.settings, k=k)
+        history = self.interactions
+        if users is not None:
+            users = materialize(users.select("user_id").dropna().distinct(), "users")
+            history = history.join(users, "user_id", "left_semi")
+        score = F.sum(contribution(settings.weighted)).alias("score")
+        candidates = score_candidates(history, self.neighbors, score)
+        return lists_with_fallback(candidates, history, self.songs, settings.k, users)
+
+    def sample_lists(self) -> DataFrame:
+        """The lists of the lowest user ids: a small, repeatable exhibit of what the model does."""
+        users = self.interactions.select("user_id").distinct().orderBy("user_id")
+        return self.recommend(users.limit(SAMPLE_USERS)).select(*LIST_COLUMNS[1:], "user_id")
+
+
+def fit_model(interactions: DataFrame, settings: Settings = DEFAULTS) -> Model:
+    """Fit on a table with one row, of positive ``play_count``, per user and song."""
+    interactions = materialize(interactions, "interactions")
+    songs = materialize(song_totals(interactions), "songs")
+    neighbors = song_neighbors(song_vectors(interactions, songs), songs, settings.others)
+    return Model(settings, interactions, songs, materialize(neighbors, "neighbors"))
+
+
+def refresh_model(model: Model, new_plays: DataFrame) -> Model:
+    """Add interactions to a model. The result equals a new fit, but pairs fewer histories.
+
+    Only similarities to a newly played song change. A list is *stale* if its song or one of its
+    entries is such a song, and only the listeners of stale songs are searched again. That search
+    is exact wherever one side is stale and can only underrate other pairs, so every remaining
+    list is the best of its old entries and the newly found ones.
+    """
+    count = model.settings.others
+    new_plays = materialize(new_plays, "new-plays")
+    listing = model.neighbors.where(F.col("similarity") > 0).join(
+        new_plays.select(F.col("song_id").alias("neighbor_id")), "neighbor_id", "left_semi"
+    )
+    stale = listing.select("song_id").union(new_plays.select("song_id")).distinct()
+    stale = materialize(stale, "stale")
+    interactions = materialize(add_plays(model.interactions, new_plays), "interactions")
+    songs = materialize(song_totals(interactions), "songs")
+    listeners = interactions.join(stale, "song_id", "left_semi").select("user_id").distinct()
+    searched = interactions.join(materialize(listeners, "listeners"), "user_id", "left_semi")
+    edge = ["song_id", "neighbor_id", "similarity"]
+    found = (
+        model.neighbors.join(stale, "song_id", "left_anti")
+        .select(edge)
+        .union(nearest(song_vectors(searched, songs), count).drop("rank"))
+        .groupBy("song_id", "neighbor_id")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    neighbors = materialize(fill_lists(found, songs, count), "neighbors")
+    return Model(model.settings, interactions, songs, neighbors)
+
+
+class Recommender:
+    """The model behind a familiar ``fit`` and ``recommend`` interface."""
+
+    def __init__(
+        self,
+        n_neighbors: int = DEFAULTS.n_neighbors,
+        norm: str = DEFAULTS.norm,
+        score_policy: str = DEFAULTS.score_policy,
+    ) -> None:
+        self.settings = Settings(n_neighbors, DEFAULTS.k, norm, score_policy)
+        self._model: Model | None = None
+
+    @property
+    def model(self) -> Model:
+        if self._model is None:
+            raise RuntimeError("fit the recommender before using its model")
+        return self._model
+
+    def fit(self, events: DataFrame) -> "Recommender":
+        """Fit on the valid rows of ``events``. Every row counts: remove duplicates beforehand."""
+        self._model = fit_model(sum_plays(valid_events(events)), self.settings)
+        return self
+
+    def recommend(self, users: DataFrame | int | None = None, k: int = DEFAULTS.k) -> DataFrame:
+        """Lists for a table of users, for one user id, or by default for all known users."""
+        if not isinstance(users, int):
+            return self.model.recommend(users, k)
+        user = literal_table(self.model.songs.sparkSession, [{"user_id": users}], "user_id long")
+        return self.model.recommend(user, k).orderBy("rank")

@@ -1,0 +1,109 @@
+"""Dense communities in the graph that joins all songs by their cosine similarity.
+
+The graph is never built. With unit song vectors w, the weight of all edges from song s into a
+community C is the sum over its listeners u of w(s, u) * mass(u, C), where mass(u, C) adds up
+w(j, u) over the songs j of C. Modularity, and the gain of a move, thus take linear work.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from segue.functions.hashing import uniform
+from segue.functions.numeric import ratio, score_key
+from segue.operators.events import PAIR
+from segue.operators.matrix import unit_weights
+from segue.operators.ranking import first_per_group, top_per_group
+from segue.sources.scratch import materialize
+
+# Each listener draws their songs toward this many of their strongest communities.
+_PROPOSALS = 3
+# The share of songs that may move in one pass. If all did, neighbours would swap for ever.
+_MOVING_SHARE = 0.7
+
+
+def find_communities(
+    interactions: DataFrame, min_gain: float = 0.002, max_passes: int = 20, seed: int = 42
+) -> DataFrame:
+    """Move songs between communities until a pass raises modularity by less than ``min_gain``.
+
+    Returns one row per song: ``community_id`` (the lowest song id in it), ``community_size``,
+    ``inside_share``, the part of the song's similarity that stays inside its community, and
+    ``modularity``, that of the whole division.
+    """
+    cells = unit_weights(interactions).select(*PAIR, F.col("l2_weight").alias("weight"))
+    cells = materialize(cells, "weights")
+    degrees = _links(_with_mass(cells.withColumn("community", F.lit(0)))[0]).drop("community")
+    state = degrees.toDF("song_id", "degree").withColumn("community", F.col("song_id"))
+    state = materialize(state, "communities")
+    volume = state.agg(F.sum("degree")).first()[0] or 1.0
+
+    best, best_modularity = state, float("-inf")
+    for number in range(max_passes + 1):
+        members, masses = _with_mass(cells.join(state.select("song_id", "community"), "song_id"))
+        totals = state.groupBy("community").agg(F.sum("degree").alias("total"))
+        totals = materialize(totals, "community-degrees")
+        placed = _links(members).join(state.drop("community"), "song_id").join(totals, "community")
+        placed = materialize(placed, "placed")
+        modularity = placed.agg(F.sum(_surplus(F.col("total"), volume)) / volume).first()[0] or 0.0
+        gain = modularity - best_modularity
+        if gain > 0:
+            best, best_modularity = placed, modularity
+        if gain < min_gain or number == max_passes:
+            break
+        movers = cells.where(uniform(seed + number, "song_id") < _MOVING_SHARE)
+        state = materialize(_moves(movers, masses, placed, totals, volume), "communities")
+
+    names = best.groupBy("community").agg(
+        F.min("song_id").alias("community_id"), F.count("*").alias("community_size")
+    )
+    return best.join(materialize(names, "names"), "community").select(
+        "song_id",
+        "community_id",
+        "community_size",
+        F.least(ratio(F.col("link"), F.col("degree")), F.lit(1.0)).alias("inside_share"),
+        F.lit(best_modularity).alias("modularity"),
+    )
+
+
+def _with_mass(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells with the ``mass`` of their user in their community, and the table of those masses."""
+    keys = ["user_id", "community"]
+    masses = materialize(members.groupBy(keys).agg(F.sum("weight").alias("mass")), "masses")
+    return members.join(masses, keys), masses
+
+
+def _links(members: DataFrame) -> DataFrame:
+    """The weight of each song's edges into its own community."""
+    link = F.sum(F.col("weight") * (F.col("mass") - F.col("weight")))
+    return members.groupBy("song_id", "community").agg(link.alias("link"))
+
+
+def _surplus(others: Column, volume: float) -> Column:
+    """A song's ``link`` to songs of the given total degree, beyond what chance would give."""
+    return F.col("link") - F.col("degree") * others / volume
+
+
+def _moves(
+    movers: DataFrame, masses: DataFrame, placed: DataFrame, totals: DataFrame, volume: float
+) -> DataFrame:
+    """Each song's next community.
+
+    The link to a proposed community counts only the listeners who proposed it, while the link to
+    the present one is whole. A move's gain is therefore never overrated.
+    """
+    strongest = [score_key(F.col("mass")).desc(), "community"]
+    proposals = materialize(top_per_group(masses, ["user_id"], strongest, _PROPOSALS), "proposals")
+    columns = ["song_id", "degree", "community", "surplus"]
+    leave = (
+        movers.join(proposals, "user_id")
+        .groupBy("song_id", "community")
+        .agg(F.sum(F.col("weight") * F.col("mass")).alias("link"))
+        .join(totals, "community")
+        .join(placed.select("song_id", "degree", F.col("community").alias("present")), "song_id")
+        .where(F.col("community") != F.col("present"))
+        .withColumn("surplus", _surplus(F.col("total"), volume))
+    )
+    stay = placed.withColumn("surplus", _surplus(F.col("total") - F.col("degree"), volume))
+    options = stay.select(columns).union(leave.select(columns))
+    order = [score_key(F.col("surplus")).desc(), "community"]
+    return first_per_group(options, ["song_id"], order).drop("surplus")

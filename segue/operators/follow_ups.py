@@ -1,0 +1,81 @@
+"""What users played after they were shown a list."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from segue.functions.dates import epoch_micros
+from segue.sources.scratch import materialize
+
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def follow_up_plays(served: DataFrame, plays: DataFrame, days: int) -> DataFrame:
+    """Per served request: the user's plays in the next ``days``, overall and of listed songs.
+
+    ``served`` has ``request_id``, ``user_id``, ``requested_at`` and ``song_ids``. Joining requests
+    to plays would multiply the two for a shared account. Instead, the plays in a period are read
+    as the difference of a running total at its two ends, which is linear in both inputs.
+    """
+    # A user has one running total per song, and one over all songs.
+    overall = [F.lit(True).alias("overall"), F.lit(0).cast("long").alias("song_id")]
+    for_song = [F.lit(False).alias("overall"), F.col("song_id")]
+    amounts = plays.select(
+        "user_id",
+        F.inline(F.array(F.struct(overall), F.struct(for_song))),
+        epoch_micros(F.col("last_played")).alias("at"),
+        F.col("play_count").alias("amount"),
+    )
+    request = ["request_id", "user_id", "requested_at"]
+    listed = served.select(*request, F.posexplode("song_ids").alias("index", "song_id"))
+    totals = served.select(*request, *overall, F.lit(None).cast("long").alias("rank")).unionByName(
+        listed.select(*request, *for_song, (F.col("index") + 1).alias("rank"))
+    )
+    start = epoch_micros(F.col("requested_at"))
+    ends = F.create_map(F.lit(-1), start, F.lit(1), start + days * 24 * _MICROS_PER_HOUR)
+    readings = totals.select("*", F.explode(ends).alias("sign", "at")).drop("requested_at")
+    played = F.col("played")
+    return (
+        totals_before(readings, amounts, ["user_id", "overall", "song_id"])
+        .groupBy("request_id", "overall", "rank")
+        .agg(F.sum(F.col("sign") * F.col("total")).alias("played"))
+        .groupBy("request_id")
+        .agg(
+            F.sum(F.when(F.col("overall"), played).otherwise(0)).alias("plays_after"),
+            F.sum(F.when(F.col("overall"), 0).otherwise(played)).alias("listed_plays"),
+            F.min(F.when(played > 0, F.col("rank"))).alias("best_rank"),
+        )
+    )
+
+
+def totals_before(readings: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each reading the ``total`` of its key's ``amount`` strictly before microsecond ``at``.
+
+    Each key's timeline is cut into hours that are summed separately, so no task sees all of it.
+    """
+    hour = F.floor(F.col("at") / _MICROS_PER_HOUR)
+    instants = amounts.groupBy(*keys, "at").agg(F.sum("amount").alias("amount"))
+    timeline = readings.select(*keys, "at", F.lit(0).alias("amount"), F.lit(True).alias("is_read"))
+    timeline = materialize(
+        timeline.unionByName(instants.withColumn("is_read", F.lit(False)))
+        .groupBy(*keys, hour.alias("hour"), "at")
+        .agg(F.sum("amount").alias("amount"), F.max("is_read").alias("is_read")),
+        "timeline",
+    )
+
+    def before(order: str, *within: str):
+        return F.sum("amount").over(Window.partitionBy(*within).orderBy(order)) - F.col("amount")
+
+    hours = (
+        timeline.groupBy(*keys, "hour")
+        .agg(F.sum("amount").alias("amount"))
+        .select(*keys, "hour", before("hour", *keys).alias("earlier_hours"))
+    )
+    totals = (
+        timeline.withColumn("this_hour", before("at", *keys, "hour"))
+        .where("is_read")
+        .join(hours, [*keys, "hour"])
+        .select(*keys, "at", (F.col("earlier_hours") + F.col("this_hour")).alias("total"))
+    )
+    return readings.join(totals, [*keys, "at"])

@@ -1,0 +1,96 @@
+"""Similar users and similar songs, found with a stated error in return for less work."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from segue.functions.hashing import uniform
+from segue.functions.lists import collect_in_order
+from segue.functions.numeric import square
+from segue.operators.events import PAIR
+from segue.operators.neighbors import song_totals, song_vectors
+from segue.operators.scoring import best_candidates, contribution, exclude_heard
+from segue.similarity.search import nearest, pairs_above
+from segue.similarity.vectors import prepare
+from segue.sources.scratch import materialize
+
+# Popular songs are the rule rather than the exception, so far fewer listeners make a crowd.
+LISTENER_CROWD_SIZE = 150
+# Histories above this length are never paired up by the approximate song searches.
+HISTORY_CROWD_SIZE = 100
+
+
+def similar_users(interactions: DataFrame, count: int = 5, quality: float = 0.9) -> DataFrame:
+    """Each user's closest peers in stored interactions, with their exact cosine.
+
+    The listeners of a popular song are never paired up. On any data, the similarity at each rank
+    is at least ``quality`` times that of the true peer at that rank.
+    """
+    cells = interactions.select(*PAIR, F.col("play_count").cast("double"))
+    cells = cells.toDF("item", "feature", "value")
+    norms = cells.groupBy("item").agg(F.sum(square(F.col("value"))).alias("sq_norm"))
+    vectors = prepare(cells, materialize(norms, "user-norms"), LISTENER_CROWD_SIZE)
+    peers = nearest(vectors, count, quality).select("item", "other", "rank", "similarity")
+    return peers.toDF("user_id", "peer_id", "peer_rank", "similarity")
+
+
+def peer_lists(interactions: DataFrame, peers: DataFrame, k: int = 5) -> DataFrame:
+    """Per user: their peers, and the unheard songs that those play most, weighted by likeness."""
+    peers = materialize(peers, "peers")
+    candidates = (
+        peers.join(interactions.withColumnRenamed("user_id", "peer_id"), "peer_id")
+        .groupBy(PAIR)
+        .agg(F.sum(contribution(weighted=True)).alias("score"))
+    )
+    lists = (
+        best_candidates(exclude_heard(candidates, interactions), k)
+        .groupBy("user_id")
+        .agg(
+            collect_in_order("song_id", "rank").alias("song_ids"),
+            collect_in_order("score", "rank").alias("scores"),
+        )
+    )
+    chosen = peers.groupBy("user_id").agg(F.sort_array(F.collect_list("peer_id")).alias("peer_ids"))
+    arrays = [F.coalesce(name, F.array()).alias(name) for name in ("peer_ids", "song_ids", "scores")]
+    return (
+        interactions.select("user_id")
+        .distinct()
+        .join(chosen, "user_id", "left")
+        .join(lists, "user_id", "left")
+        .select("user_id", *arrays)
+    )
+
+
+def near_song_neighbors(interactions: DataFrame, count: int = 4, quality: float = 0.97) -> DataFrame:
+    """Nearly the exact neighbours of each song in stored interactions, with their exact cosine.
+
+    Only short histories are paired up. Pairs in longer ones are examined only if they could beat
+    a song's weakest neighbour by more than the factor ``1 / quality``.
+    """
+    songs = materialize(song_totals(interactions), "songs")
+    found = nearest(song_vectors(interactions, songs, HISTORY_CROWD_SIZE), count, quality)
+    return found.select("item", "other", "rank", "similarity").toDF(
+        "song_id", "neighbor_id", "neighbor_rank", "similarity"
+    )
+
+
+def strongly_similar_songs(
+    interactions: DataFrame, threshold: float = 0.5, oversampling: float = 60, seed: int = 42
+) -> DataFrame:
+    """Pairs of songs in stored interactions whose estimated cosine reaches ``threshold``.
+
+    In the manner of DIMSUM (Zadeh and Carlsson, 2013), a cell whose weight in its song's unit
+    vector is w stays with probability min(1, oversampling * w) and is scaled up to match. That
+    thins out just the widely heard songs. The estimate is unbiased, and its standard deviation
+    is below sqrt(3) / oversampling: 0.03 by default.
+    """
+    songs = materialize(song_totals(interactions), "songs")
+    chance = F.least(F.lit(1.0), oversampling * F.col("play_count") / F.sqrt("sq_norm"))
+    thinned = (
+        interactions.join(songs.select("song_id", "sq_norm"), "song_id")
+        .where(uniform(seed, *PAIR) < chance)
+        .select(*PAIR, (F.col("play_count") / chance).alias("play_count"))
+    )
+    pairs = pairs_above(song_vectors(materialize(thinned, "thinned"), songs), threshold)
+    return pairs.select("item", "other", F.least("similarity", F.lit(1.0))).toDF(
+        "song_a", "song_b", "estimated_similarity"
+    )

@@ -1,0 +1,80 @@
+"""Song-to-song similarity: the cosine of two songs' plays per user."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from segue.functions.numeric import similarity_key, square
+from segue.operators.ranking import SHORT_HEAD
+from segue.similarity.search import nearest
+from segue.similarity.vectors import CROWD_SIZE, SparseVectors, cosine, prepare
+
+NEIGHBOR_COLUMNS = ["song_id", "neighbor_rank", "neighbor_id", "similarity"]
+
+
+def song_totals(interactions: DataFrame) -> DataFrame:
+    """Per song: total ``play_count``, ``listeners`` and the squared length of its vector."""
+    return interactions.groupBy("song_id").agg(
+        F.sum("play_count").alias("play_count"),
+        F.count("*").alias("listeners"),
+        F.sum(square(F.col("play_count"))).alias("sq_norm"),
+    )
+
+
+def song_vectors(
+    interactions: DataFrame, songs: DataFrame, crowd_size: int = CROWD_SIZE, reuse: bool = False
+) -> SparseVectors:
+    """Songs as vectors over users, from stored interactions and their stored ``song_totals``."""
+    cells = interactions.select("song_id", "user_id", F.col("play_count").cast("double"))
+    norms = songs.select(F.col("song_id").alias("item"), "sq_norm")
+    return prepare(cells.toDF("item", "feature", "value"), norms, crowd_size, reuse)
+
+
+def co_listened_pairs(vectors: SparseVectors) -> DataFrame:
+    """The similarity of every pair of songs that share a listener."""
+    return vectors.all_pairs().select(
+        F.col("item").alias("song_a"),
+        F.col("other").alias("song_b"),
+        F.col("shared").alias("co_listeners"),
+        F.col("dot").cast("long").alias("dot_product"),
+        cosine().alias("similarity"),
+    )
+
+
+def song_neighbors(vectors: SparseVectors, songs: DataFrame, count: int) -> DataFrame:
+    """Each song's ``count`` most similar other songs, in ``NEIGHBOR_COLUMNS``."""
+    found = nearest(vectors, count).select("item", "other", "similarity")
+    return fill_lists(found.toDF("song_id", "neighbor_id", "similarity"), songs, count)
+
+
+def fill_lists(found: DataFrame, songs: DataFrame, count: int) -> DataFrame:
+    """Rank each song's few ``found`` neighbours, and fill short lists at similarity 0.
+
+    Songs without a common listener are neighbours too. All of them tie, so the lowest ids of the
+    catalog win and no other song needs to be considered.
+    """
+    if count > SHORT_HEAD:
+        count = min(count, songs.count())
+    lowest_ids = songs.orderBy("song_id").limit(count + 1).agg(F.collect_list("song_id")).scalar()
+    lists = found.groupBy("song_id").agg(
+        F.collect_list(list_entry(F.col("neighbor_id"), F.col("similarity"))).alias("found")
+    )
+    entries = F.coalesce("found", F.array())
+    taken = F.array_append(entries["neighbor_id"], F.col("song_id"))
+    zeros = F.transform(F.array_except("lowest", taken), lambda song: list_entry(song, F.lit(0.0)))
+    filled = F.slice(F.sort_array(F.concat(entries, zeros)), 1, count)
+    return (
+        songs.join(lists, "song_id", "left")
+        .withColumn("lowest", lowest_ids)
+        .select("song_id", F.posexplode(filled).alias("index", "entry"))
+        .select("song_id", (F.col("index") + 1).cast("long").alias("neighbor_rank"), "entry.*")
+        .select(NEIGHBOR_COLUMNS)
+    )
+
+
+def list_entry(neighbor_id: Column, similarity: Column) -> Column:
+    """A neighbour as a struct that sorts into list order: most similar first, then lowest id."""
+    return F.struct(
+        (-similarity_key(similarity)).alias("order"),
+        neighbor_id.alias("neighbor_id"),
+        similarity.alias("similarity"),
+    )

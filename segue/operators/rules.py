@@ -1,0 +1,93 @@
+"""Association rules of the form "who plays these two songs also plays that one"."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from segue.operators.events import PAIR
+from segue.session import shuffle_partitions
+from segue.similarity.search import pairs_above
+from segue.similarity.vectors import CROWD_SIZE, prepare
+from segue.sources.scratch import materialize
+
+
+def listening_rules(
+    events: DataFrame,
+    min_users: int = 20,
+    min_confidence: float = 0.5,
+    crowd_size: int = CROWD_SIZE,
+) -> DataFrame:
+    """Every rule {a, b} -> c that enough users support, with its confidence and lift.
+
+    Works level by level, as Apriori does: only frequent songs can form a frequent pair, and only
+    frequent pairs a frequent triple. A long history is thus matched against what is frequent, and
+    never expanded into its own pairs or triples.
+    """
+    heard = materialize(events.select(PAIR).distinct(), "heard")
+    songs = heard.groupBy("song_id").agg(F.count("*").alias("listeners"))
+    songs = materialize(songs.where(F.col("listeners") >= min_users), "frequent-songs")
+    baskets = materialize(heard.join(songs, "song_id", "left_semi").select(PAIR), "baskets")
+    pairs = materialize(_frequent_pairs(baskets, songs, min_users, crowd_size), "frequent-pairs")
+    triples = _frequent_triples(baskets, pairs, min_users)
+
+    def rule(first: str, second: str, consequent: str) -> Column:
+        return F.struct(
+            F.least(first, second).alias("song_a"),
+            F.greatest(first, second).alias("song_b"),
+            F.col(consequent).alias("song_c"),
+        )
+
+    rules = F.array(rule("x", "y", "z"), rule("x", "z", "y"), rule("y", "z", "x"))
+    users = heard.agg(F.count_distinct("user_id")).scalar()
+    return (
+        triples.select(F.inline(rules), "support_users")
+        .join(pairs, ["song_a", "song_b"])
+        .withColumn("confidence", F.col("support_users") / F.col("pair_users"))
+        .where(F.col("confidence") >= min_confidence)
+        .join(songs.withColumnRenamed("song_id", "song_c"), "song_c")
+        .withColumn("lift", F.col("confidence") / (F.col("listeners") / users))
+        .select("song_a", "song_b", "song_c", "support_users", "confidence", "lift")
+    )
+
+
+def _frequent_pairs(
+    baskets: DataFrame, songs: DataFrame, min_users: int, crowd_size: int
+) -> DataFrame:
+    # Between unscaled vectors of ones, the "similarity" is the number of common listeners.
+    cells = baskets.toDF("feature", "item").withColumn("value", F.lit(1.0))
+    norms = songs.select(F.col("song_id").alias("item"), F.lit(1.0).alias("sq_norm"))
+    pairs = pairs_above(prepare(cells, norms, crowd_size), min_users)
+    return pairs.toDF("song_a", "song_b", "pair_users")
+
+
+def _frequent_triples(baskets: DataFrame, pairs: DataFrame, min_users: int) -> DataFrame:
+    """The frequent triples (``x``, ``y``, ``z``), each found once: at ``x``, its rarest corner."""
+    width = shuffle_partitions(baskets.sparkSession)
+    held = materialize(
+        baskets.toDF("user_id", "x")
+        .repartition(width)
+        .join(materialize(_toward_hubs(pairs), "edges"), "x")
+        .join(baskets.toDF("user_id", "y"), ["user_id", "y"], "left_semi"),
+        "held-pairs",
+    ).repartition(width, "user_id", "x")
+    return (
+        held.join(held.withColumnRenamed("y", "z"), ["user_id", "x"])
+        .where(F.col("y") < F.col("z"))
+        .groupBy("x", "y", "z")
+        .agg(F.count("*").alias("support_users"))
+        .where(F.col("support_users") >= min_users)
+    )
+
+
+def _toward_hubs(pairs: DataFrame) -> DataFrame:
+    """Point each frequent pair from ``x``, the song in fewer such pairs, to ``y``.
+
+    Of E pairs, no song then starts more than sqrt(2E), and a hit starts almost none.
+    """
+    ends = pairs.select(F.explode(F.array("song_a", "song_b")).alias("song"))
+    degrees = ends.groupBy("song").agg(F.struct(F.count("*"), "song").alias("corner"))
+    degrees = materialize(degrees, "degrees")
+    return (
+        pairs.join(degrees.toDF("song_a", "a"), "song_a")
+        .join(degrees.toDF("song_b", "b"), "song_b")
+        .select(F.least("a", "b")["song"].alias("x"), F.greatest("a", "b")["song"].alias("y"))
+    )

@@ -1,0 +1,98 @@
+"""From histories and neighbour lists to ranked recommendations."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from segue.functions.numeric import score_key
+from segue.operators.events import PAIR
+from segue.operators.popularity import most_played_unheard
+from segue.operators.ranking import top_per_group
+from segue.sources.scratch import materialize
+
+# The origin labels of a list, as consumers of the output expect them.
+PERSONALIZED = "personalizado"
+NO_CANDIDATES = "popularidade_sem_candidatos"
+UNKNOWN_USER = "popularidade_usuario_desconhecido"
+
+LIST_COLUMNS = ["user_id", "rank", "song_id", "score", "origin"]
+
+
+def expand_candidates(history: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Pair each heard song, now ``source_id``, with each of its neighbours, now ``song_id``."""
+    edges = neighbors.select("song_id", "neighbor_id", "similarity")
+    return history.withColumnRenamed("song_id", "source_id").join(
+        edges.toDF("source_id", "song_id", "similarity"), "source_id"
+    )
+
+
+def contribution(weighted: bool) -> Column:
+    """What one heard song adds to a candidate's score."""
+    similarity = F.col("similarity")
+    return similarity * F.log1p("play_count") if weighted else similarity
+
+
+def exclude_heard(candidates: DataFrame, history: DataFrame) -> DataFrame:
+    """Drop heard songs. They have used up their neighbour places and aren't replaced."""
+    return candidates.join(history, PAIR, "left_anti")
+
+
+def score_candidates(history: DataFrame, neighbors: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per user and unheard candidate, aggregated over the heard songs that list it."""
+    candidates = expand_candidates(history, neighbors).groupBy(PAIR).agg(*aggregates)
+    return exclude_heard(candidates, history)
+
+
+def both_scores() -> list[Column]:
+    """Aggregates for a candidate's number of sources and its score under each policy."""
+    return [
+        F.count("*").alias("sources"),
+        F.sum(contribution(weighted=False)).alias("simple_score"),
+        F.sum(contribution(weighted=True)).alias("weighted_score"),
+    ]
+
+
+def score_order(score: str = "score") -> list[Column]:
+    return [score_key(F.col(score)).desc(), F.asc("song_id")]
+
+
+def best_candidates(candidates: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` highest scores, ties to the lower song id, with their ``rank``."""
+    return top_per_group(candidates, ["user_id"], score_order(), k)
+
+
+def history_sizes(history: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """How many songs each user ``heard``; 0 for those of ``users`` without a history."""
+    rows = history.select("user_id", F.lit(1).alias("heard"))
+    if users is not None:
+        rows = rows.unionByName(users.select("user_id", F.lit(0).alias("heard")))
+    return rows.groupBy("user_id").agg(F.sum("heard").alias("heard"))
+
+
+def popular_lists(sizes: DataFrame, history: DataFrame, songs: DataFrame, k: int) -> DataFrame:
+    """Fallback lists for the users of a ``history_sizes`` table, scored by total plays."""
+    return most_played_unheard(sizes, history, songs, k).select(
+        "user_id",
+        "rank",
+        "song_id",
+        F.col("play_count").cast("double").alias("score"),
+        F.when(F.col("heard") > 0, NO_CANDIDATES).otherwise(UNKNOWN_USER).alias("origin"),
+    )
+
+
+def lists_with_fallback(
+    candidates: DataFrame,
+    history: DataFrame,
+    songs: DataFrame,
+    k: int,
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """Lists in ``LIST_COLUMNS`` for everyone in ``history`` or ``users``.
+
+    The fallback is all or nothing: one candidate, even at score 0, makes a personal list, and a
+    short list is never topped up. Only users without any get the most played unheard ``songs``.
+    """
+    personal = materialize(best_candidates(candidates.select(*PAIR, "score"), k), "personal")
+    served = personal.where(F.col("rank") == 1)
+    unserved = history_sizes(history, users).join(served, "user_id", "left_anti")
+    personal = personal.withColumn("origin", F.lit(PERSONALIZED)).select(LIST_COLUMNS)
+    return personal.unionByName(popular_lists(unserved, history, songs, k))

@@ -1,0 +1,87 @@
+"""Answering a table of recommendation requests from one model."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from segue.functions.lists import collect_in_order
+from segue.model import Model
+from segue.operators.scoring import NO_CANDIDATES, PERSONALIZED, UNKNOWN_USER
+from segue.settings import DEFAULTS
+from segue.sources.scratch import materialize
+
+MAX_K = 10
+SHOWN_DECIMALS = 6
+
+# The outcomes of a request.
+ANSWERED = "answered"
+MISSING_USER = "missing_user"
+BAD_K = "bad_k"
+
+
+def screen_requests(requests: DataFrame) -> DataFrame:
+    """Fill in the default ``k`` and add each request's ``outcome``."""
+    outcome = (
+        F.when(F.col("user_id").isNull(), MISSING_USER)
+        .when(~F.col("k").between(1, MAX_K), BAD_K)
+        .otherwise(ANSWERED)
+    )
+    return requests.fillna({"k": DEFAULTS.k}).withColumn("outcome", outcome)
+
+
+def respond(model: Model, requests: DataFrame) -> DataFrame:
+    """Add ``origin``, ``song_ids`` and ``scores`` to distinct, screened requests.
+
+    A user's list is made once, at the greatest length, and cut for each request. The arrays are
+    empty where there is nothing to recommend, and null for a rejected request.
+    """
+    accepted = F.col("outcome") == ANSWERED
+    lists = (
+        model.recommend(requests.where(accepted), MAX_K)
+        .withColumn("score", F.bround("score", SHOWN_DECIMALS))
+        .groupBy("user_id", "origin")
+        .agg(
+            collect_in_order("song_id", "rank").alias("song_ids"),
+            collect_in_order("score", "rank").alias("scores"),
+        )
+    )
+    cuts = {
+        name: F.when(accepted, F.slice(F.coalesce(name, F.array()), 1, F.col("k").try_cast("int")))
+        for name in ("song_ids", "scores")
+    }
+    return requests.join(materialize(lists, "lists"), "user_id", "left").withColumns(
+        {**cuts, "origin": F.when(accepted, F.col("origin"))}
+    )
+
+
+def response_entries(responses: DataFrame) -> DataFrame:
+    """One row per request and recommended song."""
+    entries = responses.select("*", F.posexplode("song_ids").alias("index", "song_id"))
+    return entries.select(
+        "request_id",
+        "user_id",
+        (F.col("index") + 1).cast("long").alias("rank"),
+        "song_id",
+        F.get("scores", "index").alias("score"),
+        "origin",
+    )
+
+
+def daily_serving_report(responses: DataFrame) -> DataFrame:
+    """Per day: rejections, use of each fallback, short lists and distinct songs shown."""
+    dated = responses.withColumn("requested_on", F.to_date("requested_at"))
+    origin, length = F.col("origin"), F.array_size("song_ids")
+    counts = dated.groupBy("requested_on").agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("outcome") != ANSWERED).alias("rejected"),
+        F.count_if(origin == PERSONALIZED).alias("personalized"),
+        F.count_if(origin == NO_CANDIDATES).alias("no_candidates"),
+        F.count_if(origin == UNKNOWN_USER).alias("unknown_user"),
+        F.count_if(length == 0).alias("empty_lists"),
+        F.count_if(length < F.col("k")).alias("short_lists"),
+    )
+    shown = (
+        dated.select("requested_on", F.explode("song_ids").alias("song_id"))
+        .groupBy("requested_on")
+        .agg(F.count_distinct("song_id").alias("songs_shown"))
+    )
+    return counts.join(shown, "requested_on", "left").fillna({"songs_shown": 0})
