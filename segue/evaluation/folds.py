@@ -22,7 +22,7 @@ from segue.functions.lists import joined_song_ids
 from segue.functions.numeric import ratio, square
 from segue.model import Model
 from segue.operators.events import PAIR
-from segue.operators.neighbors import list_entry, song_neighbors, song_totals, song_vectors
+from segue.operators.neighbors import list_entry, song_neighbors, song_vectors, songs_of
 from segue.operators.popularity import chart_order, most_played_unheard
 from segue.operators.ranking import top_per_group
 from segue.operators.scoring import contribution, exclude_heard, score_order
@@ -132,22 +132,17 @@ def build_folds(
     """Fit once on stored interactions, and derive the folds for all of the given settings."""
     spark = interactions.sparkSession
     others, k = max(each.others for each in settings), max(each.k for each in settings)
-    songs, holdouts = run_together(
+    vectors, holdouts = run_together(
         spark,
-        lambda: materialize(song_totals(interactions), "songs"),
+        lambda: song_vectors(interactions, crowd_size=crowd_size, reuse=True),
         lambda: materialize(select_holdouts(interactions), "holdouts"),
     )
-
-    def fit() -> list[DataFrame]:
-        vectors = song_vectors(interactions, songs, crowd_size, reuse=True)
-        return run_together(
-            spark,
-            lambda: materialize(song_neighbors(vectors, songs, others + 1), "neighbors"),
-            lambda: materialize(_train(interactions, songs, holdouts, vectors), "train"),
-        )
-
-    (neighbors, train), popular = run_together(
-        spark, fit, lambda: materialize(_popular(interactions, songs, holdouts, k), "popular")
+    songs = songs_of(vectors)
+    neighbors, train, popular = run_together(
+        spark,
+        lambda: materialize(song_neighbors(vectors, others + 1), "neighbors"),
+        lambda: materialize(_train(interactions, songs, holdouts, vectors), "train"),
+        lambda: materialize(_popular(interactions, songs, holdouts, k), "popular"),
     )
     return Folds(interactions, songs, neighbors, holdouts, train, popular)
 

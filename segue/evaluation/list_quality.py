@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from segue.functions.lists import collect_in_order
 from segue.functions.numeric import ratio
 from segue.model import Model
-from segue.operators.neighbors import song_neighbors, song_totals, song_vectors
+from segue.operators.neighbors import song_neighbors, song_vectors, songs_of
 from segue.operators.scoring import PERSONALIZED
 from segue.settings import DEFAULTS, Settings
 from segue.similarity.vectors import cosine
@@ -44,9 +44,9 @@ def exposure_by_song(lists: DataFrame, songs: DataFrame) -> DataFrame:
 def novelty_and_diversity(interactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit and recommend, then rate how rare each list's songs are and how alike."""
     interactions = materialize(interactions, "interactions")
-    songs = materialize(song_totals(interactions), "songs")
-    vectors = song_vectors(interactions, songs, reuse=True)
-    neighbors = materialize(song_neighbors(vectors, songs, settings.others), "neighbors")
+    vectors = song_vectors(interactions, reuse=True)
+    songs = songs_of(vectors)
+    neighbors = materialize(song_neighbors(vectors, settings.others), "neighbors")
     lists = Model(settings, interactions, songs, neighbors).recommend()
     entries = materialize(lists.join(songs, "song_id"), "entries")
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.operators.events import add_plays, sum_plays, valid_events
-from segue.operators.neighbors import fill_lists, song_neighbors, song_totals, song_vectors
+from segue.operators.neighbors import (
+    fill_lists,
+    song_neighbors,
+    song_totals,
+    song_vectors,
+    songs_of,
+)
 from segue.operators.scoring import (
     LIST_COLUMNS,
     contribution,
@@ -56,9 +62,9 @@ class Model:
 def fit_model(interactions: DataFrame, settings: Settings = DEFAULTS) -> Model:
     """Fit on a table with one row, of positive ``play_count``, per user and song."""
     interactions = materialize(interactions, "interactions")
-    songs = materialize(song_totals(interactions), "songs")
-    neighbors = song_neighbors(song_vectors(interactions, songs), songs, settings.others)
-    return Model(settings, interactions, songs, materialize(neighbors, "neighbors"))
+    vectors = song_vectors(interactions)
+    neighbors = materialize(song_neighbors(vectors, settings.others), "neighbors")
+    return Model(settings, interactions, songs_of(vectors), neighbors)
 
 
 def refresh_model(model: Model, new_plays: DataFrame) -> Model:
@@ -77,19 +83,18 @@ def refresh_model(model: Model, new_plays: DataFrame) -> Model:
     stale = listing.select("song_id").union(new_plays.select("song_id")).distinct()
     stale = materialize(stale, "stale")
     interactions = materialize(add_plays(model.interactions, new_plays), "interactions")
-    songs = materialize(song_totals(interactions), "songs")
     listeners = interactions.join(stale, "song_id", "left_semi").select("user_id").distinct()
     searched = interactions.join(materialize(listeners, "listeners"), "user_id", "left_semi")
-    edge = ["song_id", "neighbor_id", "similarity"]
+    vectors = song_vectors(searched, song_totals(interactions))
     found = (
         model.neighbors.join(stale, "song_id", "left_anti")
-        .select(edge)
-        .union(nearest(song_vectors(searched, songs), count).drop("rank"))
+        .drop("neighbor_rank")
+        .union(nearest(vectors, count).drop("rank"))
         .groupBy("song_id", "neighbor_id")
         .agg(F.max("similarity").alias("similarity"))
     )
-    neighbors = materialize(fill_lists(found, songs, count), "neighbors")
-    return Model(model.settings, interactions, songs, neighbors)
+    neighbors = materialize(fill_lists(found, songs_of(vectors), count), "neighbors")
+    return Model(model.settings, interactions, songs_of(vectors), neighbors)
 
 
 class Recommender:

@@ -7,29 +7,23 @@ from segue.functions.hashing import uniform
 from segue.functions.lists import collect_in_order
 from segue.functions.numeric import square
 from segue.operators.events import PAIR
-from segue.operators.neighbors import song_totals, song_vectors
+from segue.operators.neighbors import song_cells, song_totals, song_vectors
 from segue.operators.scoring import best_candidates, contribution, exclude_heard
-from segue.similarity.search import nearest, pairs_above
-from segue.similarity.vectors import prepare
+from segue.similarity.search import pairs_above
+from segue.similarity.shortlist import Quality, approximate_nearest
 from segue.sources.scratch import materialize
 
-# Popular songs are the rule rather than the exception, so far fewer listeners make a crowd.
-LISTENER_CROWD_SIZE = 150
-# Histories above this length are never paired up by the approximate song searches.
-HISTORY_CROWD_SIZE = 100
-
 
 def similar_users(interactions: DataFrame, count: int = 5, quality: float = 0.9) -> DataFrame:
     """Each user's closest peers in stored interactions, with their exact cosine.
 
-    The listeners of a popular song are never paired up. On any data, the similarity at each rank
-    is at least ``quality`` times that of the true peer at that rank.
+    The similarities add up to at least the share ``quality`` of those of the true peers.
     """
     cells = interactions.select(*PAIR, F.col("play_count").cast("double"))
     cells = cells.toDF("item", "feature", "value")
     norms = cells.groupBy("item").agg(F.sum(square(F.col("value"))).alias("sq_norm"))
-    vectors = prepare(cells, materialize(norms, "user-norms"), LISTENER_CROWD_SIZE)
-    peers = nearest(vectors, count, quality).select("item", "other", "rank", "similarity")
+    peers = approximate_nearest(cells, norms, count, Quality.SIMILARITY, quality)
+    peers = peers.select("item", "other", "rank", "similarity")
     return peers.toDF("user_id", "peer_id", "peer_rank", "similarity")
 
 
@@ -60,17 +54,12 @@ def peer_lists(interactions: DataFrame, peers: DataFrame, k: int = 5) -> DataFra
     )
 
 
-def near_song_neighbors(interactions: DataFrame, count: int = 4, quality: float = 0.97) -> DataFrame:
-    """Nearly the exact neighbours of each song in stored interactions, with their exact cosine.
-
-    Only short histories are paired up. Pairs in longer ones are examined only if they could beat
-    a song's weakest neighbour by more than the factor ``1 / quality``.
-    """
-    songs = materialize(song_totals(interactions), "songs")
-    found = nearest(song_vectors(interactions, songs, HISTORY_CROWD_SIZE), count, quality)
-    return found.select("item", "other", "rank", "similarity").toDF(
-        "song_id", "neighbor_id", "neighbor_rank", "similarity"
-    )
+def near_song_neighbors(interactions: DataFrame, count: int = 4, recall: float = 0.9) -> DataFrame:
+    """At least the share ``recall`` of all songs' true neighbours, with their exact cosine."""
+    norms = song_totals(interactions).withColumnRenamed("song_id", "item")
+    found = approximate_nearest(song_cells(interactions), norms, count, Quality.RECALL, recall)
+    found = found.select("item", "other", "rank", "similarity")
+    return found.toDF("song_id", "neighbor_id", "neighbor_rank", "similarity")
 
 
 def strongly_similar_songs(

@@ -20,13 +20,30 @@ def song_totals(interactions: DataFrame) -> DataFrame:
     )
 
 
+def song_cells(interactions: DataFrame) -> DataFrame:
+    """The interactions as cells of song vectors, with users as their features."""
+    cells = interactions.select("song_id", "user_id", F.col("play_count").cast("double"))
+    return cells.toDF("item", "feature", "value")
+
+
 def song_vectors(
-    interactions: DataFrame, songs: DataFrame, crowd_size: int = CROWD_SIZE, reuse: bool = False
+    interactions: DataFrame,
+    totals: DataFrame | None = None,
+    crowd_size: int = CROWD_SIZE,
+    reuse: bool = False,
 ) -> SparseVectors:
-    """Songs as vectors over users, from stored interactions and their stored ``song_totals``."""
-    cells = interactions.select("song_id", "user_id", F.col("play_count").cast("double"))
-    norms = songs.select(F.col("song_id").alias("item"), "sq_norm")
-    return prepare(cells.toDF("item", "feature", "value"), norms, crowd_size, reuse)
+    """Songs as vectors over users, from stored interactions.
+
+    Their lengths come from ``totals``, by default the ``song_totals`` of these interactions.
+    """
+    totals = song_totals(interactions) if totals is None else totals
+    norms = totals.withColumnRenamed("song_id", "item")
+    return prepare(song_cells(interactions), norms, crowd_size, reuse)
+
+
+def songs_of(vectors: SparseVectors) -> DataFrame:
+    """The stored ``song_totals`` behind song vectors."""
+    return vectors.items.withColumnRenamed("item", "song_id")
 
 
 def co_listened_pairs(vectors: SparseVectors) -> DataFrame:
@@ -40,10 +57,10 @@ def co_listened_pairs(vectors: SparseVectors) -> DataFrame:
     )
 
 
-def song_neighbors(vectors: SparseVectors, songs: DataFrame, count: int) -> DataFrame:
+def song_neighbors(vectors: SparseVectors, count: int) -> DataFrame:
     """Each song's ``count`` most similar other songs, in ``NEIGHBOR_COLUMNS``."""
-    found = nearest(vectors, count).select("item", "other", "similarity")
-    return fill_lists(found.toDF("song_id", "neighbor_id", "similarity"), songs, count)
+    found = nearest(vectors, count).drop("rank").toDF("song_id", "neighbor_id", "similarity")
+    return fill_lists(found, songs_of(vectors), count)
 
 
 def fill_lists(found: DataFrame, songs: DataFrame, count: int) -> DataFrame:

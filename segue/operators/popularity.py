@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from segue.operators.events import PAIR
 from segue.operators.neighbors import song_totals
 from segue.operators.ranking import SHORT_HEAD, leading_rows, number_rows, top_per_group
-from segue.session import shuffle_partitions
+from segue.session import large, shuffle_partitions
 from segue.sources.scratch import materialize
 
 
@@ -48,7 +48,8 @@ def most_played_unheard(
         depth = max(min(depth, songs.count()), 1)
     chart = leading_rows(songs.select("song_id", "play_count"), chart_order(), depth, "position")
     reached = _positions(users, F.least(F.col("heard") + min(k, depth), F.lit(depth)), depth)
-    unheard = reached.join(chart, "position").join(history, PAIR, "left_anti")
+    heard = history.join(users, "user_id", "left_semi")
+    unheard = reached.join(chart, "position").join(large(heard), PAIR, "left_anti")
     return top_per_group(unheard, ["user_id"], ["position"], k).drop("position")
 
 

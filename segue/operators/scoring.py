@@ -7,6 +7,7 @@ from segue.functions.numeric import score_key
 from segue.operators.events import PAIR
 from segue.operators.popularity import most_played_unheard
 from segue.operators.ranking import top_per_group
+from segue.session import large
 from segue.sources.scratch import materialize
 
 # The origin labels of a list, as consumers of the output expect them.
@@ -33,7 +34,7 @@ def contribution(weighted: bool) -> Column:
 
 def exclude_heard(candidates: DataFrame, history: DataFrame) -> DataFrame:
     """Drop heard songs. They have used up their neighbour places and aren't replaced."""
-    return candidates.join(history, PAIR, "left_anti")
+    return candidates.join(large(history), PAIR, "left_anti")
 
 
 def score_candidates(history: DataFrame, neighbors: DataFrame, *aggregates: Column) -> DataFrame:

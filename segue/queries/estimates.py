@@ -21,7 +21,7 @@ from segue.sources.tables import read_table
 
 
 def approx_song_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the exact four neighbours of each song, without pairing up longer histories."""
+    """Nearly the exact four neighbours of each song, without pairing up any history."""
     return near_song_neighbors(stored_plays(spark, data_dir))
 
 
@@ -31,7 +31,7 @@ def approx_similar_song_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five peers per user, each at least 90% as similar as the true peer of that rank."""
+    """Five peers per user, who together have at least 90% of the similarity of the true ones."""
     return similar_users(stored_plays(spark, data_dir))
 
 

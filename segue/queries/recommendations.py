@@ -19,14 +19,13 @@ from segue.operators.variants import (
 from segue.plans.publishing import serve_requests, write_recommendations
 from segue.queries.inputs import fitted_model, interactions, play_events, saved_model, stored_plays
 from segue.settings import DEFAULTS, PLAY_WEIGHTED
-from segue.sources.scratch import materialize, scratch_path
+from segue.sources.scratch import scratch_path
 from segue.sources.tables import read_table
 
 
 def item_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact cosine of every pair of songs that share a listener."""
-    plays = stored_plays(spark, data_dir)
-    return co_listened_pairs(song_vectors(plays, materialize(song_totals(plays), "songs")))
+    return co_listened_pairs(song_vectors(stored_plays(spark, data_dir)))
 
 
 def fit_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Lookups by song or by user meet hit songs and shared accounts. Adaptive execution splits those
 # partitions; "force" lets it do so even where the split costs a further shuffle.
@@ -30,6 +30,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def large(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the log, so it isn't broadcast for compressing well."""
+    return table.hint("merge")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results in order.
 

@@ -11,4 +11,5 @@ account that played half the catalog, or a hit that half of all users heard. Hen
   product by lookup, for just the pairs that are asked for.
 * ``search`` decides which pairs to ask for. It leaves a pair out only where an upper bound proves
   that it can't be in the answer.
+* ``shortlist`` is the cheaper, approximate alternative to that search.
 """

@@ -11,13 +11,23 @@ A pair can reach a similarity *floor* in one of three ways, and each has its own
    crowds, which is where pairing would cost most.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import SIMILARITY_DECIMALS, similarity_key
 from segue.operators.ranking import top_per_group
 from segue.session import run_together, shuffle_partitions
-from segue.similarity.vectors import PAIR_COLUMNS, TILE_SIZE, SparseVectors, cosine, squared_weight
+from segue.similarity.vectors import (
+    PAIR_COLUMNS,
+    TILE_SIZE,
+    SparseVectors,
+    add_dots,
+    cosine,
+    shared_dots,
+    squared_weight,
+)
 from segue.sources.scratch import materialize
 
 # Floors are lowered by this much, so that a pair which only ties with one is still examined.
@@ -26,39 +36,16 @@ _TIE_MARGIN = 2 * 10.0**-SIMILARITY_DECIMALS
 _BANDS_PER_E = 32
 
 
-def nearest(vectors: SparseVectors, count: int, quality: float = 1.0) -> DataFrame:
-    """For each item, the ``count`` most similar others with which it shares a feature.
+def nearest(vectors: SparseVectors, count: int) -> DataFrame:
+    """For each item, exactly the ``count`` most similar others with which it shares a feature.
 
-    Returns ``item``, ``other``, the exact ``similarity`` and ``rank``; ties go to the lower id.
-    At ``quality`` 1 the lists are exact. Below that the search skips pairs that can bring only a
-    small gain: the similarity at every rank is at least ``quality`` times the true one.
+    Returns ``item``, ``other``, ``similarity`` and ``rank``; ties go to the lower id.
     """
-    partial = _both_ways(vectors.small_pairs)
     if vectors.crowded is None:
-        return _best(partial, count).select("item", "other", "similarity", "rank")
-
-    # First guesses settle case 2, and the worst one kept is a floor for anything better.
-    guesses = _best(partial, count).select(PAIR_COLUMNS)
-    guesses = guesses.unionByName(_heaviest_partners(vectors.crowded, count)).distinct()
-    found, tails = run_together(
-        partial.sparkSession,
-        lambda: materialize(
-            _best(vectors.with_dots(materialize(guesses, "guesses")), count), "found"
-        ),
-        lambda: materialize(_tails(vectors.crowded).where(F.col("crowds_left") > 1), "tails"),
-    )
-    floors = found.where(F.col("rank") == count).select(
-        "item", (F.col("similarity") / quality - _TIE_MARGIN).alias("floor")
-    )
-    improvable = partial.where(F.col("headroom") > 0).join(floors, "item")
-    targets = tails.join(_first_of_alike(vectors.crowded, count + 1), "item", "left_semi")
-    rivals = (
-        _within_headroom(improvable)
-        .unionByName(_tail_matches(tails.join(floors, "item"), materialize(targets, "targets")))
-        .unionByName(found.select(PAIR_COLUMNS))
-    )
-    measured = vectors.with_dots(materialize(rivals.distinct(), "rivals"))
-    return _best(measured, count).select("item", "other", "similarity", "rank")
+        pairs = _both_ways(_similarities(vectors.small_pairs), ["item", "other"], "similarity")
+    else:
+        pairs = _similarities(_contenders(vectors, count))
+    return _best(pairs, count)
 
 
 def pairs_above(vectors: SparseVectors, threshold: float) -> DataFrame:
@@ -68,47 +55,77 @@ def pairs_above(vectors: SparseVectors, threshold: float) -> DataFrame:
         floor = F.lit(threshold * (1 - _TIE_MARGIN))
         tails = materialize(_tails(vectors.crowded), "tails")
         matches = _tail_matches(tails.withColumn("floor", floor), tails)
-        rivals = _within_headroom(pairs.withColumn("floor", floor)).unionByName(
-            matches.where(F.col("item") < F.col("other"))
-        )
-        pairs = vectors.with_dots(materialize(rivals.distinct(), "rivals"))
-    similar = pairs.select("item", "other", cosine().alias("similarity"))
-    return similar.where(F.col("similarity") >= threshold)
+        matches = matches.where(F.col("item") < F.col("other"))
+        pairs = _measure(vectors, pairs.withColumn("floor", floor), matches)
+    return _similarities(pairs).where(F.col("similarity") >= threshold)
 
 
-def _best(pairs: DataFrame, count: int) -> DataFrame:
-    order = [similarity_key(F.col("similarity")).desc(), "other"]
-    return top_per_group(pairs.withColumn("similarity", cosine()), ["item"], order, count)
+def best_pairs(pairs: DataFrame, count: int) -> DataFrame:
+    """Each item's ``count`` pairs of highest cosine, with ``similarity`` and ``rank`` added."""
+    return _best(pairs.withColumn("similarity", cosine()), count)
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    swapped = ("other", "item", "other_sq", "item_sq")
-    backward = [F.col(old).alias(new) for old, new in zip(swapped, PAIR_COLUMNS, strict=True)]
-    directions = F.array(F.struct(PAIR_COLUMNS), F.struct(backward))
-    return pairs.select(F.inline(directions), "dot", "headroom")
+def heaviest_partners(cells: DataFrame, count: int) -> DataFrame:
+    """Pair each item with the ``count`` heaviest of its features, with that part of their ``dot``."""
+    heaviest = top_per_group(cells, ["feature"], [squared_weight().desc(), "item"], count)
+    return shared_dots(cells, materialize(heaviest.drop("rank"), "heaviest"))
 
 
-def _within_headroom(pairs: DataFrame) -> DataFrame:
-    return pairs.where(cosine() + F.col("headroom") >= F.col("floor")).select(PAIR_COLUMNS)
+def _contenders(vectors: SparseVectors, count: int) -> DataFrame:
+    """Directed pairs with their whole dot product, among which are all nearest neighbours."""
+    crowded = vectors.crowded
+    partial = _both_ways(vectors.small_pairs, PAIR_COLUMNS, "dot", "headroom")
 
+    def first_guesses() -> DataFrame:
+        by_crowds = best_pairs(heaviest_partners(crowded, count + 1), count).select(PAIR_COLUMNS)
+        guesses = best_pairs(partial, count).select(PAIR_COLUMNS).union(by_crowds).distinct()
+        return materialize(best_pairs(vectors.with_dots(guesses), count), "found")
 
-def _heaviest_partners(crowded: DataFrame, count: int) -> DataFrame:
-    """Pair each item of a crowd with the crowd's heaviest items, of which it may be one itself."""
-    heaviest = top_per_group(crowded, ["feature"], [squared_weight().desc(), "item"], count + 1)
-    heaviest = heaviest.select("feature", "item", "sq_norm").toDF("feature", "other", "other_sq")
-    return (
-        crowded.withColumnRenamed("sq_norm", "item_sq")
-        .join(materialize(heaviest, "heaviest"), "feature")
-        .where(F.col("item") != F.col("other"))
-        .select(PAIR_COLUMNS)
-    )
+    def tails_of_several() -> DataFrame:
+        tails = _tails(crowded).where(F.col("crowds_left") > 1)
+        return materialize(tails.join(_first_of_alike(crowded, count + 1), "item", "left"), "tails")
+
+    # The first guesses settle case 2, and the worst one kept is a floor for cases 1 and 3.
+    found, tails = run_together(crowded.sparkSession, first_guesses, tails_of_several)
+    floor = (F.col("similarity") - _TIE_MARGIN).alias("floor")
+    floors = found.where(F.col("rank") == count).select("item", floor)
+    improvable = partial.where(F.col("headroom") > 0).join(floors, "item")
+    matches = _tail_matches(tails.join(floors, "item"), tails.where("is_first"))
+    rivals = _measure(vectors, improvable, matches)
+    return rivals.unionByName(found.select(rivals.columns)).dropDuplicates(["item", "other"])
+
+
+def _measure(vectors: SparseVectors, small_pairs: DataFrame, matches: DataFrame) -> DataFrame:
+    """Whole dot products of the tail matches and the small pairs that may reach their ``floor``.
+
+    A tail match that also shares a small feature passes both tests, so its dot product is whole.
+    """
+    promising = small_pairs.where(cosine() + F.col("headroom") >= F.col("floor"))
+    pairs = promising.select(*PAIR_COLUMNS, "dot").union(matches.withColumn("dot", F.lit(0.0)))
+    return add_dots(pairs.groupBy(PAIR_COLUMNS).agg(F.max("dot").alias("dot")), vectors.crowded)
+
+
+def _similarities(pairs: DataFrame) -> DataFrame:
+    return pairs.select("item", "other", cosine().alias("similarity"))
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    order = [similarity_key(F.col("similarity")).desc(), "other"]
+    return top_per_group(pairs, ["item"], order, count)
+
+
+def _both_ways(pairs: DataFrame, ends: Sequence[str], *kept: str) -> DataFrame:
+    """Each pair as it is and mirrored. ``ends`` names the columns that swap, two by two."""
+    mirrored = [F.col(ends[index ^ 1]).alias(name) for index, name in enumerate(ends)]
+    return pairs.select(F.inline(F.array(F.struct(*ends), F.struct(mirrored))), *kept)
 
 
 def _first_of_alike(crowded: DataFrame, count: int) -> DataFrame:
     """Of items with equal weights in all crowds, the lowest ids, since these win every tie."""
     hashes = [F.xxhash64(F.lit(seed), "feature", squared_weight()) for seed in (0, 1)]
     signatures = crowded.groupBy("item").agg(F.array(*map(F.bit_xor, hashes)).alias("signature"))
-    return top_per_group(signatures, ["signature"], ["item"], count)
+    firsts = top_per_group(signatures, ["signature"], ["item"], count)
+    return firsts.select("item", F.lit(True).alias("is_first"))
 
 
 def _tails(crowded: DataFrame) -> DataFrame:

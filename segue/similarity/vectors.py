@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import square
-from segue.session import shuffle_partitions
+from segue.session import large, run_together, shuffle_partitions
 from segue.sources.scratch import materialize
 
 # A feature with more items than this is a crowd. A cell of any other feature is in fewer than
@@ -24,6 +24,7 @@ class SparseVectors:
     """Vectors prepared for comparison. Build them with ``prepare``.
 
     Attributes:
+        items: The table of norms, stored.
         small_pairs: One row per pair, ``item`` below ``other``, that shares a small feature:
             ``PAIR_COLUMNS``, the ``dot`` product and the number ``shared`` over such features, and
             ``headroom``, the most that crowds can add to its cosine.
@@ -31,21 +32,17 @@ class SparseVectors:
             crowd's ``size``. None when there is no crowd.
     """
 
+    items: DataFrame
     small_pairs: DataFrame
     crowded: DataFrame | None
 
     def with_dots(self, pairs: DataFrame) -> DataFrame:
-        """Add the whole ``dot`` product, possibly 0, to rows that have the ``PAIR_COLUMNS``."""
-        ends = ["low", "high"]
-        keyed = pairs.withColumns(
-            {"low": F.least("item", "other"), "high": F.greatest("item", "other")}
-        )
-        small = self.small_pairs.select("item", "other", "dot").toDF(*ends, "small_dot")
-        found, dot = keyed.join(small, ends, "left"), F.zeroifnull("small_dot")
-        if self.crowded is not None:
-            found = found.join(self._crowd_dots(pairs).toDF(*ends, "crowd_dot"), ends, "left")
-            dot += F.zeroifnull("crowd_dot")
-        return found.select(*pairs.columns, dot.alias("dot"))
+        """Add the whole ``dot`` product, possibly 0, to distinct rows with the ``PAIR_COLUMNS``."""
+        ends = {"low": F.least("item", "other"), "high": F.greatest("item", "other")}
+        small = self.small_pairs.select("item", "other", "dot").toDF(*ends, "dot")
+        partial = pairs.withColumns(ends).join(large(small), list(ends), "left")
+        partial = partial.select(*pairs.columns, F.zeroifnull("dot").alias("dot"))
+        return partial if self.crowded is None else add_dots(partial, self.crowded)
 
     def all_pairs(self) -> DataFrame:
         """Every pair that shares any feature, with its whole ``dot`` and ``shared``.
@@ -68,22 +65,6 @@ class SparseVectors:
             .agg(F.sum("dot").alias("dot"), F.sum("shared").alias("shared"))
         )
 
-    def _crowd_dots(self, pairs: DataFrame) -> DataFrame:
-        # Walk the shorter vector of each pair and look its features up in the longer one.
-        ends = [
-            F.struct(F.col(f"{end}_sq").alias("sq_norm"), F.col(end).alias("id"))
-            for end in ("item", "other")
-        ]
-        walks = pairs.select(F.least(*ends).id.alias("short"), F.greatest(*ends).id.alias("long"))
-        cells = self.crowded.select("item", "feature", "value")
-        return (
-            walks.distinct()
-            .join(cells.toDF("short", "feature", "short_value"), "short")
-            .join(cells.toDF("long", "feature", "long_value"), ["long", "feature"])
-            .groupBy(F.least("short", "long"), F.greatest("short", "long"))
-            .agg(F.sum(F.col("short_value") * F.col("long_value")))
-        )
-
 
 def prepare(
     cells: DataFrame, norms: DataFrame, crowd_size: int = CROWD_SIZE, reuse: bool = False
@@ -92,23 +73,61 @@ def prepare(
 
     Args:
         cells: A stored table of ``item``, ``feature`` and a positive ``value``.
-        norms: A stored table of ``item`` and ``sq_norm``, the squared length by which the item's
-            dot products are scaled.
+        norms: One row per ``item`` with ``sq_norm``, the squared length by which its dot products
+            are scaled, and any other columns.
         crowd_size: The size above which a feature is a crowd. It affects cost, never results.
         reuse: Whether the vectors will be used more than once, so that the pairs are stored.
     """
     crowds = cells.groupBy("feature").agg(F.count("*").alias("size"))
     crowds = crowds.where(F.col("size") > crowd_size)
-    if crowds.isEmpty():
-        pairs = _small_pairs(cells.join(norms, "item").withColumn("reach", F.lit(0.0)))
-        return SparseVectors(materialize(pairs, "pairs") if reuse else pairs, None)
+    no_crowds, items = run_together(
+        cells.sparkSession, crowds.isEmpty, lambda: materialize(norms, "items")
+    )
+    lengths = items.select("item", "sq_norm")
+    if no_crowds:
+        pairs = _small_pairs(cells.join(lengths, "item").withColumn("reach", F.lit(0.0)))
+        return SparseVectors(items, materialize(pairs, "pairs") if reuse else pairs, None)
 
     crowds = materialize(crowds, "crowds")
-    crowded = materialize(cells.join(crowds, "feature").join(norms, "item"), "crowded")
+    crowded = materialize(cells.join(crowds, "feature").join(lengths, "item"), "crowded")
     reach = crowded.groupBy("item").agg(F.sqrt(F.sum(squared_weight())).alias("reach"))
-    items = materialize(norms.join(reach, "item", "left").fillna({"reach": 0.0}), "items")
-    small = cells.join(crowds, "feature", "left_anti").join(items, "item")
-    return SparseVectors(materialize(_small_pairs(small), "pairs"), crowded)
+    lengths = materialize(lengths.join(reach, "item", "left").fillna({"reach": 0.0}), "lengths")
+    small = cells.join(crowds, "feature", "left_anti").join(lengths, "item")
+    return SparseVectors(items, materialize(_small_pairs(small), "pairs"), crowded)
+
+
+def add_dots(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Raise the ``dot`` of distinct rows with the ``PAIR_COLUMNS`` by the part from ``cells``.
+
+    It walks the shorter vector of each pair and looks its features up in the longer one.
+    """
+    flipped = F.col("other_sq") < F.col("item_sq")
+    ends = {
+        "short": F.when(flipped, F.col("other")).otherwise(F.col("item")),
+        "long": F.when(flipped, F.col("item")).otherwise(F.col("other")),
+    }
+    values = cells.select("item", "feature", "value")
+    keys = [name for name in pairs.columns if name != "dot"]
+    products = F.sum(F.col("short_value") * F.col("long_value"))
+    return (
+        pairs.withColumns(ends)
+        .join(values.toDF("short", "feature", "short_value"), "short", "left")
+        .join(values.toDF("long", "feature", "long_value"), ["long", "feature"], "left")
+        .groupBy(keys)
+        .agg((F.max("dot") + F.zeroifnull(products)).alias("dot"))
+    )
+
+
+def shared_dots(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ``dot`` between two sets of cells, one of which has only a few items per feature."""
+    return (
+        left.alias("a")
+        .join(right.alias("b"), "feature")
+        .select(_product_columns())
+        .where(F.col("item") != F.col("other"))
+        .groupBy(PAIR_COLUMNS)
+        .agg(F.sum("dot").alias("dot"))
+    )
 
 
 def squared_weight() -> Column:
@@ -121,6 +140,17 @@ def cosine() -> Column:
     return F.col("dot") / F.sqrt(F.col("item_sq") * F.col("other_sq"))
 
 
+def _product_columns() -> list[Column]:
+    """The pair that two joined cells ``a`` and ``b`` form, and their part of its ``dot``."""
+    return [
+        F.col("a.item").alias("item"),
+        F.col("b.item").alias("other"),
+        F.col("a.sq_norm").alias("item_sq"),
+        F.col("b.sq_norm").alias("other_sq"),
+        (F.col("a.value") * F.col("b.value")).alias("dot"),
+    ]
+
+
 def _small_pairs(cells: DataFrame) -> DataFrame:
     # By Cauchy-Schwarz, crowds add at most the product of the two items' lengths within crowds.
     headroom = (F.col("a.reach") * F.col("b.reach")).alias("headroom")
@@ -145,13 +175,3 @@ def _pair_up(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 def _spread(cells: DataFrame, keys: list[str]) -> DataFrame:
     # A fixed width: adaptive execution would size tasks by the cells, not by the pairs they make.
     return cells.repartition(shuffle_partitions(cells.sparkSession), *keys)
-
-
-def _product_columns() -> list[Column]:
-    return [
-        F.col("a.item").alias("item"),
-        F.col("b.item").alias("other"),
-        F.col("a.sq_norm").alias("item_sq"),
-        F.col("b.sq_norm").alias("other_sq"),
-        (F.col("a.value") * F.col("b.value")).alias("dot"),
-    ]
