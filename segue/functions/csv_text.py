@@ -41,14 +41,21 @@ def parse_integer(field: Column) -> Column:
     return digits.try_cast("long")
 
 
-def parse_timestamp(field: Column, pattern: str | None = None) -> Column:
-    """An ISO date with an optional time, or a time in the given Spark pattern; null if unreal."""
+def parse_timestamp(field: Column) -> Column:
+    """A real ``yyyy-MM-dd`` date, optionally with ``HH:mm:ss`` after a space or T; else null."""
     text = F.trim(field)
-    if pattern is not None:
-        return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
+def parse_any_timestamp(field: Column, pattern: str | None = None) -> Column:
+    """A time in the given Spark pattern, or by default in any ISO-like form; else null."""
+    text = F.trim(field)
+    if pattern is None:
+        return text.try_cast("timestamp_ntz")
+    readable = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
+    return F.when(readable, F.to_timestamp_ntz(text, F.lit(pattern)))
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from segue.functions.dates import epoch_micros
+from segue.functions.names import column_named
 
 FIELD_SEPARATOR = "|"
 NULL_TEXT = "~"
@@ -26,7 +27,7 @@ def uniform(seed: int, *keys: Column | str) -> Column:
 
 
 def _as_text(field: StructField) -> Column:
-    value = F.col(field.name)
+    value = column_named(field.name)
     if isinstance(field.dataType, TimestampNTZType):
         value = epoch_micros(value)
     elif isinstance(field.dataType, TimestampType):

@@ -25,7 +25,10 @@ def purchase_interactions(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 def activity_interactions(activity: DataFrame, item_field: str = "k") -> DataFrame:
     """One play per distinct row, of the item named by an integer field of the JSON in ``props``."""
-    item = F.from_json("props", f"`{item_field}` long", _STRICT_JSON)[item_field]
+    # The parser ignores what follows a top-level value, but not what follows an array element.
+    wrapped = F.concat(F.lit("["), F.col("props"), F.lit(",null]"))
+    parsed = F.from_json(wrapped, f"array<struct<`{item_field}` long>>", _STRICT_JSON)
+    item = F.when(F.array_size(parsed) == 2, F.get(parsed, 0)[item_field])
     return (
         activity.where(F.col("user_id").isNotNull())
         .distinct()

@@ -5,26 +5,29 @@ community C is the sum over its listeners u of w(s, u) * mass(u, C), where mass(
 w(j, u) over the songs j of C. Modularity, and the gain of a move, thus take linear work.
 """
 
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.hashing import uniform
-from segue.functions.numeric import ratio, score_key
+from segue.functions.numeric import ratio, score_key, square, total
 from segue.operators.events import PAIR
 from segue.operators.matrix import unit_weights
-from segue.operators.ranking import first_per_group, top_per_group
-from segue.sources.scratch import materialize
+from segue.operators.ranking import top_per_group
+from segue.session import large
+from segue.sources.scratch import materialize, materialize_together
 
 # Each listener draws their songs toward this many of their strongest communities.
-_PROPOSALS = 3
+_PROPOSALS = 2
 # The share of songs that may move in one pass. If all did, neighbours would swap for ever.
-_MOVING_SHARE = 0.7
+_MOVING_SHARE = 0.85
 
 
 def find_communities(
-    interactions: DataFrame, min_gain: float = 0.002, max_passes: int = 20, seed: int = 42
+    interactions: DataFrame, min_gain: float = 0.01, max_passes: int = 20, seed: int = 42
 ) -> DataFrame:
-    """Move songs between communities until a pass raises modularity by less than ``min_gain``.
+    """Move songs between communities until all moves together promise less than ``min_gain``.
 
     Returns one row per song: ``community_id`` (the lowest song id in it), ``community_size``,
     ``inside_share``, the part of the song's similarity that stays inside its community, and
@@ -32,27 +35,23 @@ def find_communities(
     """
     cells = unit_weights(interactions).select(*PAIR, F.col("l2_weight").alias("weight"))
     cells = materialize(cells, "weights")
-    degrees = _links(_with_mass(cells.withColumn("community", F.lit(0)))[0]).drop("community")
-    state = degrees.toDF("song_id", "degree").withColumn("community", F.col("song_id"))
-    state = materialize(state, "communities")
+    masses = materialize(cells.groupBy("user_id").agg(F.sum("weight").alias("mass")), "masses")
+    degrees = cells.join(masses, "user_id").groupBy("song_id").agg(F.sum(_to_others()).alias("degree"))
+    state = materialize(degrees.withColumn("community", F.col("song_id")), "communities")
     volume = state.agg(F.sum("degree")).first()[0] or 1.0
 
-    best, best_modularity = state, float("-inf")
-    for number in range(max_passes + 1):
-        members, masses = _with_mass(cells.join(state.select("song_id", "community"), "song_id"))
-        totals = state.groupBy("community").agg(F.sum("degree").alias("total"))
-        totals = materialize(totals, "community-degrees")
-        placed = _links(members).join(state.drop("community"), "song_id").join(totals, "community")
-        placed = materialize(placed, "placed")
-        modularity = placed.agg(F.sum(_surplus(F.col("total"), volume)) / volume).first()[0] or 0.0
-        gain = modularity - best_modularity
-        if gain > 0:
-            best, best_modularity = placed, modularity
-        if gain < min_gain or number == max_passes:
+    divisions = []
+    for number in range(max_passes):
+        rated = materialize(_rate(cells, state, volume), "communities")
+        modularity, gain = rated.agg(total("surplus") / volume, 2 * total("gain") / volume).first()
+        divisions.append((modularity, rated))
+        if gain < min_gain:
             break
-        movers = cells.where(uniform(seed + number, "song_id") < _MOVING_SHARE)
-        state = materialize(_moves(movers, masses, placed, totals, volume), "communities")
+        moves = (F.col("gain") > 0) & (uniform(seed + number, "song_id") < _MOVING_SHARE)
+        community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+        state = rated.select("song_id", "degree", community.alias("community"))
 
+    modularity, best = max(divisions, key=itemgetter(0))
     names = best.groupBy("community").agg(
         F.min("song_id").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -60,50 +59,52 @@ def find_communities(
         "song_id",
         "community_id",
         "community_size",
-        F.least(ratio(F.col("link"), F.col("degree")), F.lit(1.0)).alias("inside_share"),
-        F.lit(best_modularity).alias("modularity"),
+        F.least(ratio(F.col("inside"), F.col("degree")), F.lit(1.0)).alias("inside_share"),
+        F.lit(modularity).alias("modularity"),
     )
 
 
-def _with_mass(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cells with the ``mass`` of their user in their community, and the table of those masses."""
-    keys = ["user_id", "community"]
-    masses = materialize(members.groupBy(keys).agg(F.sum("weight").alias("mass")), "masses")
-    return members.join(masses, keys), masses
-
-
-def _links(members: DataFrame) -> DataFrame:
-    """The weight of each song's edges into its own community."""
-    link = F.sum(F.col("weight") * (F.col("mass") - F.col("weight")))
-    return members.groupBy("song_id", "community").agg(link.alias("link"))
-
+def _to_others() -> Column:
+    """What a cell adds to its song's edges into a ``mass`` of which the song is itself a part."""
+    return F.col("weight") * (F.col("mass") - F.col("weight"))
 
-def _surplus(others: Column, volume: float) -> Column:
-    """A song's ``link`` to songs of the given total degree, beyond what chance would give."""
-    return F.col("link") - F.col("degree") * others / volume
 
+def _rate(cells: DataFrame, state: DataFrame, volume: float) -> DataFrame:
+    """Rate each song's place in ``state``.
 
-def _moves(
-    movers: DataFrame, masses: DataFrame, placed: DataFrame, totals: DataFrame, volume: float
-) -> DataFrame:
-    """Each song's next community.
-
-    The link to a proposed community counts only the listeners who proposed it, while the link to
-    the present one is whole. A move's gain is therefore never overrated.
+    Adds the weight of its edges ``inside`` its community, their ``surplus`` over what chance would
+    give, and the best ``target`` to move to with the ``gain`` in surplus. Edges into a target count
+    only through the listeners who propose it, so a gain is never overrated.
     """
-    strongest = [score_key(F.col("mass")).desc(), "community"]
+    members = cells.join(state.select("song_id", F.col("community").alias("target")), "song_id")
+    masses = members.groupBy("user_id", "target").agg(F.sum("weight").alias("mass"))
+    totals = state.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("total"))
+    masses, totals = materialize_together(masses=masses, totals=totals)
+    strongest = [score_key(F.col("mass")).desc(), "target"]
     proposals = materialize(top_per_group(masses, ["user_id"], strongest, _PROPOSALS), "proposals")
-    columns = ["song_id", "degree", "community", "surplus"]
-    leave = (
-        movers.join(proposals, "user_id")
-        .groupBy("song_id", "community")
-        .agg(F.sum(F.col("weight") * F.col("mass")).alias("link"))
-        .join(totals, "community")
-        .join(placed.select("song_id", "degree", F.col("community").alias("present")), "song_id")
-        .where(F.col("community") != F.col("present"))
-        .withColumn("surplus", _surplus(F.col("total"), volume))
+    own = members.join(large(masses), ["user_id", "target"]).select("song_id", "target", _to_others(), F.lit(0))
+    drawn = cells.join(proposals, "user_id").select(
+        "song_id", "target", F.lit(0), F.col("weight") * F.col("mass")
+    )
+
+    is_own = F.col("target") == F.col("community")
+    by_chance = F.col("degree") * F.col("total") / volume
+    surplus = F.max(F.when(is_own, F.col("inside") - by_chance))
+    elsewhere = F.when(~is_own, F.col("drawn") - by_chance)
+    # A song that leaves takes its own degree out of its community's total.
+    staying = surplus + square(F.col("degree")) / volume
+    return (
+        own.union(drawn)
+        .toDF("song_id", "target", "inside", "drawn")
+        .groupBy("song_id", "target")
+        .agg(F.sum("inside").alias("inside"), F.sum("drawn").alias("drawn"))
+        .join(totals, "target")
+        .join(state, "song_id")
+        .groupBy("song_id", "degree", "community")
+        .agg(
+            F.sum("inside").alias("inside"),
+            surplus.alias("surplus"),
+            F.max(F.struct(score_key(elsewhere), "target"))["target"].alias("target"),
+            F.greatest(F.max(elsewhere) - staying, F.lit(0.0)).alias("gain"),
+        )
     )
-    stay = placed.withColumn("surplus", _surplus(F.col("total") - F.col("degree"), volume))
-    options = stay.select(columns).union(leave.select(columns))
-    order = [score_key(F.col("surplus")).desc(), "community"]
-    return first_per_group(options, ["song_id"], order).drop("surplus")

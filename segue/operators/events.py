@@ -4,7 +4,7 @@ An event has the four required columns and any number of extras. Extras take par
 what is an exact duplicate: two rows that differ anywhere are two plays.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from segue.functions.csv_text import parse_integer, parse_timestamp
+from segue.functions.names import column_named
 
 REQUIRED_COLUMNS = ("user_id", "song_id", "play_count", "last_played")
 NUMBER_COLUMNS = ("user_id", "song_id", "play_count")
 PAIR = ["user_id", "song_id"]
+COPIES = "_copies"
 
 # Provenance tags.
 ORIGINAL = "original"
@@ -53,11 +55,13 @@ def raise_first_problem(rows: DataFrame, problem: Column) -> None:
             raise InvalidEventsError(rule, f"broken by {counts[rule]} row(s)")
 
 
-def cast_events(rows: DataFrame, time_pattern: str | None = None) -> DataFrame:
+def cast_events(
+    rows: DataFrame, parse_time: Callable[[Column], Column] = parse_timestamp
+) -> DataFrame:
     """Give the required columns their types, and name each row's first broken rule in ``problem``."""
     time = F.col("last_played")
     if isinstance(rows.schema["last_played"].dataType, StringType):
-        time = parse_timestamp(time, time_pattern)
+        time = parse_time(time)
     typed = rows.withColumns(
         {
             **{name: parse_integer(F.col(name).cast("string")) for name in NUMBER_COLUMNS},
@@ -112,9 +116,10 @@ def clean_events(events: DataFrame) -> DataFrame:
     return valid_events(events).distinct()
 
 
-def counted_events(events: DataFrame) -> DataFrame:
-    """The clean events, each with the number of ``copies`` that it stands for."""
-    return valid_events(events).groupBy(events.columns).agg(F.count("*").alias("copies"))
+def counted_events(events: DataFrame, count_as: str = COPIES) -> DataFrame:
+    """The clean events, each with the number of copies that it stands for."""
+    alike = valid_events(events).groupBy(*map(column_named, events.columns))
+    return alike.agg(F.count("*").alias(count_as))
 
 
 def sum_plays(events: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.operators.events import (
+    COPIES,
     MISSING_COLUMN,
     PAIR,
     REQUIRED_COLUMNS,
@@ -45,11 +46,11 @@ def required_field_report(uploads: Uploads) -> DataFrame:
 
 
 def distinct_lines(uploads: Uploads) -> DataFrame:
-    """Each file's typed lines without duplicates, with their first ``row_no`` and ``copies``."""
+    """Each file's typed lines without duplicates, with their first ``row_no`` and ``COPIES``."""
     return (
         cast_events(uploads.lines)
         .groupBy("file_id", *REQUIRED_COLUMNS, *NAMED_EXTRAS, "extras", "problem")
-        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("copies"))
+        .agg(F.min("row_no").alias("row_no"), F.count("*").alias(COPIES))
     )
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from segue.functions.names import column_named
 from segue.functions.numeric import total
-from segue.operators.events import ORIGINAL, PAIR, counted_events, is_original, is_valid
+from segue.operators.events import COPIES, ORIGINAL, PAIR, counted_events, is_original, is_valid
 from segue.sources.tables import literal_table
 
 EXPANDED = "expanded"
@@ -26,11 +27,11 @@ AUDIT_COLUMNS = (
 
 
 def tally_aggregates(missing_cells: Column) -> list[Column]:
-    """Aggregates over the clean rows, with their ``copies``, of one user and song."""
+    """Aggregates over the clean rows, with their ``COPIES``, of one user and song."""
     return [
-        F.sum("copies").alias("raw_rows"),
+        F.sum(COPIES).alias("raw_rows"),
         F.count("*").alias("clean_rows"),
-        F.sum(F.col("copies") * missing_cells).alias("missing_values"),
+        F.sum(F.col(COPIES) * missing_cells).alias("missing_values"),
     ]
 
 
@@ -85,7 +86,7 @@ def with_all_labels(report: DataFrame, key: str, labels: Sequence[str]) -> DataF
 
 def _missing_cells(events: DataFrame) -> Column:
     def is_missing(field: StructField) -> Column:
-        cell = F.col(field.name)
+        cell = column_named(field.name)
         if isinstance(field.dataType, StringType):
             return cell.isNull() | (cell == "")
         return cell.isNull()

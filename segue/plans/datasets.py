@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.functions.csv_text import missing_to_null
+from segue.functions.csv_text import missing_to_null, parse_any_timestamp
+from segue.functions.names import column_named
 from segue.operators.events import (
     ORIGINAL,
     cast_events,
@@ -21,24 +22,39 @@ from segue.sources.exports import read_csv, write_csv, write_parquet
 from segue.sources.scratch import materialize
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """Events from a Parquet table as they are, or strictly validated from a ``.csv`` path."""
+    if path.lower().endswith(".csv"):
+        return typed_events(read_event_csv(spark, path))
+    return spark.read.parquet(path)
+
+
+def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that all have the same header, as text columns with null for missing values."""
+    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    require_columns(raw.columns, path)
+    return raw.withColumns({name: missing_to_null(column_named(name)) for name in raw.columns})
+
+
+def typed_events(rows: DataFrame, time_pattern: str | None = None) -> DataFrame:
+    """All rows with their proper types. One bad row raises ``InvalidEventsError``."""
+    require_columns(rows.columns)
+    parse_time = partial(parse_any_timestamp, pattern=time_pattern)
+    typed = materialize(cast_events(rows, parse_time), "typed")
+    raise_first_problem(typed, F.col("problem"))
+    return typed.drop("problem")
+
+
 def load_and_validate(
     spark: SparkSession, source: str | DataFrame, time_pattern: str | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
     """Return the clean events, extras included, and their audit; or raise ``InvalidEventsError``.
 
-    ``source`` is a DataFrame, or the path of CSV files that all have the same header. One bad row
-    fails the whole input. ``time_pattern`` reads ``last_played`` if it isn't an ISO date or time.
+    ``source`` is a DataFrame or a CSV path. ``time_pattern`` is the Spark pattern of
+    ``last_played``, for input whose dates aren't in ISO order.
     """
-    if isinstance(source, DataFrame):
-        require_columns(source.columns)
-        text = source
-    else:
-        raw = spark.read.csv(source, header=True, escape='"', enforceSchema=False)
-        require_columns(raw.columns, source)
-        text = raw.withColumns({name: missing_to_null(raw[name]) for name in raw.columns})
-    typed = materialize(cast_events(text, time_pattern), "typed")
-    raise_first_problem(typed, F.col("problem"))
-    events = typed.drop("problem")
+    rows = source if isinstance(source, DataFrame) else read_event_csv(spark, source)
+    events = typed_events(rows, time_pattern)
     return events.distinct(), tallied_interactions(events).agg(*audit_aggregates()).first().asDict()
 
 
@@ -52,7 +68,7 @@ def quarantine(events: DataFrame, folder: str, strict: bool = False) -> DataFram
 
 def store_clean_events(events: DataFrame, folder: str) -> DataFrame:
     """Write each distinct valid event once, with its extras and its number of ``copies``."""
-    return write_parquet(counted_events(events), folder)
+    return write_parquet(counted_events(events, "copies"), folder)
 
 
 def publish_datasets(events: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -8,14 +8,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Lookups by song or by user meet hit songs and shared accounts. Adaptive execution splits those
-# partitions; "force" lets it do so even where the split costs a further shuffle.
 RECOMMENDED_CONF = {
+    # Lookups by song or by user meet hit songs and shared accounts. Adaptive execution splits
+    # those partitions; "force" lets it do so even where the split costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A job here runs dozens of plans. These keep compiled code between them, and skip the extra
+    # JVM calls that record the Python source line of every column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

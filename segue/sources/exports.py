@@ -5,20 +5,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from segue.functions.names import column_named
+
 # A file with quoted line breaks can't be split between readers, so files are kept short.
 ROWS_PER_CSV_FILE = 2_000_000
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_NTZ = "timestamp_ntz"
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write headed CSV files in which null is an empty field and empty text is ``""``."""
-    frame.write.options(
+    # As plain text, a time shows its microseconds only if it has any.
+    times = {name: column_named(name).cast("string") for name, kind in frame.dtypes if kind == _NTZ}
+    frame.withColumns(times).write.options(
         **_CSV_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat=TIMESTAMP_FORMAT,
         maxRecordsPerFile=ROWS_PER_CSV_FILE,
     ).csv(folder, mode="overwrite")
 
@@ -29,13 +32,12 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     text = spark.read.options(
         **_CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
     ).csv(folder)
-    return text.select([text[field.name].cast(field.dataType) for field in schema])
+    return text.select([column_named(field.name).cast(field.dataType) for field in schema])
 
 
 def write_json(frame: DataFrame, folder: str) -> DataFrame:
     """Write one JSON object per row and return the rows as they read back."""
-    writer = frame.write.options(timestampNTZFormat=TIMESTAMP_FORMAT, ignoreNullFields=False)
-    writer.json(folder, mode="overwrite")
+    frame.write.json(folder, mode="overwrite", ignoreNullFields=False)
     return frame.sparkSession.read.schema(frame.schema).json(folder, mode="FAILFAST")
 
 

@@ -11,9 +11,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segue.session import run_together
 from segue.sources.filesystem import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,6 +58,12 @@ def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_together(**frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent DataFrames, labelled by their keywords, side by side."""
+    spark = next(iter(frames.values())).sparkSession
+    return run_together(spark, *(partial(materialize, f, label) for label, f in frames.items()))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends.

@@ -86,9 +86,12 @@ def uploads_from_folder(spark: SparkSession, folder: str) -> Uploads:
     # Only Spark's listing of the folder knows the files that have no line at all.
     names = spark.createDataFrame([(path,) for path in source.inputFiles()], "path string")
     name = _plain_path(F.col("path"))
-    headers = blocks.where(F.col("lines_before") == 0).select("file_id", "received_at", "header")
-    files = names.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"))
-    return Uploads(files.join(headers, "file_id", "left"), _bind(lines))
+    files = (
+        names.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"))
+        .join(blocks.where(F.col("lines_before") == 0), "file_id", "left")
+        .select("file_id", "file_name", "received_at", _header(F.col("header_line")).alias("header"))
+    )
+    return Uploads(files, _bind(lines))
 
 
 def file_contents(spark: SparkSession, folder: str) -> DataFrame:
