@@ -1,13 +1,13 @@
 """Item-to-item music recommendation, evaluation and upkeep on Apache Spark."""
 
 from segue.evaluation.metrics import leave_one_out
-from segue.model import Model, Recommender, fit_model, refresh_model
 from segue.operators.events import InvalidEventsError, to_interactions
 from segue.plans.batch_run import run_batch
 from segue.plans.datasets import load_and_validate
 from segue.plans.experiments import run_suite, run_sweep, run_tracked
 from segue.plans.ledger import RunLedger
 from segue.plans.model_store import ModelStore
+from segue.recommend.model import Model, Recommender, fit_model, refresh_model
 from segue.session import build_session
 from segue.settings import Settings
 

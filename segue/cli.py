@@ -7,8 +7,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.evaluation.metrics import RATE_COLUMNS
-from segue.model import fit_model
 from segue.operators.events import to_interactions
 from segue.operators.run_history import flatten_runs
 from segue.plans.batch_run import run_batch
@@ -19,6 +17,8 @@ from segue.plans.ledger import RunLedger
 from segue.plans.model_store import ModelStore
 from segue.plans.publishing import serve_requests, write_recommendations
 from segue.queries.catalog import all_queries
+from segue.recommend.model import fit_model
+from segue.schema import RATE_COLUMNS
 from segue.session import build_session
 from segue.settings import DEFAULTS, Settings
 from segue.sources.exports import write_parquet

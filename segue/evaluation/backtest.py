@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import ratio
-from segue.model import fit_model
-from segue.operators.events import PAIR, REQUIRED_COLUMNS, clean_events, sum_plays
+from segue.operators.events import clean_events, sum_plays
+from segue.recommend.model import fit_model
+from segue.schema import PAIR, REQUIRED_COLUMNS
 from segue.session import run_together
 from segue.settings import DEFAULTS, Settings
 from segue.sources.scratch import materialize
 
 
-def backtest(events: DataFrame, cutoffs: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
+def backtest(
+    events: DataFrame, cutoffs: Sequence[date], settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per cutoff, how well the lists of that day foresaw the songs new to each user that month.
 
     A play trains only if it had also been received by the cutoff, so late rows can't leak in.

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.evaluation.folds import Scorer, build_folds
-from segue.operators.events import PAIR
+from segue.schema import PAIR
 from segue.settings import DEFAULTS, Settings
 from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
@@ -28,7 +28,9 @@ def paired_ranks(interactions: DataFrame, settings: Settings = DEFAULTS) -> Data
 def compare_by_history(ranks: DataFrame) -> DataFrame:
     """Hits and reciprocal ranks of both methods, overall and by length of history."""
     heard, model, baseline = F.col("heard"), F.col("model_rank"), F.col("baseline_rank")
-    segment = F.when(heard == 1, "1").when(heard < 5, "2-4").when(heard < 20, "5-19").otherwise("20+")
+    segment = (
+        F.when(heard == 1, "1").when(heard < 5, "2-4").when(heard < 20, "5-19").otherwise("20+")
+    )
     return (
         ranks.withColumn("segment", F.explode(F.array(segment, F.lit("all"))))
         .groupBy("segment")

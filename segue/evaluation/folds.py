@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from segue.evaluation.holdout import select_holdouts
 from segue.functions.lists import joined_song_ids
 from segue.functions.numeric import ratio, square
-from segue.model import Model
-from segue.operators.events import PAIR
-from segue.operators.neighbors import list_entry, song_neighbors, song_vectors, songs_of
 from segue.operators.popularity import chart_order, most_played_unheard
 from segue.operators.ranking import top_per_group
-from segue.operators.scoring import contribution, exclude_heard, score_order
+from segue.recommend.model import Model
+from segue.recommend.scoring import contribution, exclude_heard, score_order
+from segue.schema import PAIR
 from segue.session import run_together
 from segue.settings import Settings
+from segue.similarity.songs import list_entry, song_neighbors, song_vectors, songs_of
 from segue.similarity.vectors import CROWD_SIZE, SparseVectors
 from segue.sources.scratch import materialize
 
@@ -80,7 +80,8 @@ class Folds:
         served = served.agg(F.collect_list("scorer").alias("served"))
         unserved = F.array_except(F.lit(list(range(len(scorers)))), F.coalesce("served", F.array()))
         popular = self.popular.join(served, "user_id", "left")
-        return personal.unionByName(popular.withColumn("scorer", F.explode(unserved)).select(columns))
+        fallback = popular.withColumn("scorer", F.explode(unserved))
+        return personal.unionByName(fallback.select(columns))
 
     def details(self, lists: DataFrame) -> DataFrame:
         """Per user of one scorer's ``lists``: whether and where the hidden song came back."""
@@ -150,8 +151,11 @@ def build_folds(
 def _train(
     interactions: DataFrame, songs: DataFrame, holdouts: DataFrame, vectors: SparseVectors
 ) -> DataFrame:
-    hidden = songs.select("song_id", "sq_norm", "listeners")
-    hidden = holdouts.join(hidden.toDF("held_out_song_id", "other_sq", "listeners"), "held_out_song_id")
+    """The interactions that stay, each with its song's similarity to the user's hidden song."""
+    totals = songs.select(
+        F.col("song_id").alias("held_out_song_id"), F.col("sq_norm").alias("other_sq"), "listeners"
+    )
+    hidden = holdouts.join(totals, "held_out_song_id")
     pairs = (
         interactions.select(*PAIR, "play_count")
         .join(hidden, "user_id")

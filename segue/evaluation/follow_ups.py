@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.dates import epoch_micros
@@ -64,7 +64,7 @@ def totals_before(readings: DataFrame, amounts: DataFrame, keys: Sequence[str])
         "timeline",
     )
 
-    def before(order: str, *within: str):
+    def before(order: str, *within: str) -> Column:
         return F.sum("amount").over(Window.partitionBy(*within).orderBy(order)) - F.col("amount")
 
     hours = (

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.events import PAIR
-from segue.operators.neighbors import song_totals
+from segue.operators.popularity import song_totals
+from segue.schema import PAIR
 from segue.sources.scratch import materialize
 
 HOLDOUT = "holdout"
@@ -38,7 +38,8 @@ def fold_table(interactions: DataFrame) -> DataFrame:
     return (
         label_split(interactions)
         .join(materialize(totals, "songs"), "song_id")
-        .select(*PAIR, "play_count", "split", (F.col("song_plays") - hidden).alias("fold_song_plays"))
+        .withColumn("fold_song_plays", F.col("song_plays") - hidden)
+        .select(*PAIR, "play_count", "split", "fold_song_plays")
     )
 
 
@@ -59,4 +60,5 @@ class Split:
 def split_history(interactions: DataFrame) -> Split:
     cells = materialize(interactions.select(*PAIR, "play_count"), "interactions")
     labelled = materialize(label_split(cells), "split")
-    return Split(*(labelled.where(F.col("split") == part).drop("split") for part in (TRAIN, HOLDOUT)))
+    trains = F.col("split") == TRAIN
+    return Split(labelled.where(trains).drop("split"), labelled.where(~trains).drop("split"))

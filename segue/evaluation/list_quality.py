@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from segue.functions.lists import collect_in_order
 from segue.functions.numeric import ratio
-from segue.model import Model
-from segue.operators.neighbors import song_neighbors, song_vectors, songs_of
-from segue.operators.scoring import PERSONALIZED
+from segue.recommend.model import Model
+from segue.recommend.scoring import PERSONALIZED
 from segue.settings import DEFAULTS, Settings
+from segue.similarity.songs import song_neighbors, song_vectors, songs_of
 from segue.similarity.vectors import cosine
 from segue.sources.scratch import materialize
 

@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 
 from segue.evaluation.folds import Folds, Scorer, build_folds
 from segue.functions.numeric import ratio
-from segue.operators.events import PAIR, sum_plays, valid_events
+from segue.operators.events import sum_plays, valid_events
+from segue.schema import METRIC_COLUMNS, PAIR, SETTING_COLUMNS, SETTINGS_SCHEMA
 from segue.settings import DEFAULTS, NORMS, SIMPLE, WEIGHTED, Settings
 from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
 
-SETTINGS_SCHEMA = "n_neighbors long, k long, norm string, score_policy string"
-SETTING_COLUMNS = ["n_neighbors", "k", "norm", "score_policy"]
-RATE_COLUMNS = ["hit_rate_at_k", "precision_at_k", "mrr_at_k", "catalog_coverage"]
-METRIC_COLUMNS = ["users_evaluated", "hits", *RATE_COLUMNS]
-
 # Scorers that share a pass are columns of one aggregate, which should stay narrow.
 _SCORERS_PER_PASS = 16
 
@@ -59,7 +55,9 @@ def evaluate_many(interactions: DataFrame, settings: Sequence[Settings]) -> Data
 def evaluate_configs(interactions: DataFrame, configs: DataFrame) -> DataFrame:
     """Evaluate a table of configurations. An invalid one gets its ``outcome`` and no metrics."""
     outcome = (
-        F.when(~F.col("norm").isin(*NORMS), "bad_norm").when(F.col("k") < 1, "bad_k").otherwise("ok")
+        F.when(~F.col("norm").isin(*NORMS), "bad_norm")
+        .when(F.col("k") < 1, "bad_k")
+        .otherwise("ok")
     )
     policy = F.when(F.col("score_policy") == WEIGHTED, WEIGHTED).otherwise(SIMPLE)
     checked = configs.fillna(asdict(DEFAULTS)).withColumns({"outcome": outcome, "policy": policy})

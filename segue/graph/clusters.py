@@ -1,32 +1,12 @@
-"""The neighbour lists as a graph of songs: clusters, bridges, hubs and reachability.
+"""Taste clusters, the connected sets of mutual neighbours, and the songs that bridge them."""
 
-A song has a fixed number of outgoing edges, so each pass is linear in the catalog. Messages to a
-hub are combined before their shuffle. Passes end in a stored table, which cuts the lineage.
-"""
-
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.popularity import chart_order
+from segue.graph.edges import positive_edges
 from segue.operators.ranking import first_per_group
 from segue.sources.scratch import materialize
 
-# Steps that are chained into one Spark job before their result is stored and tested.
-_STEPS_PER_PASS = 6
-
-
-def positive_edges(neighbors: DataFrame) -> DataFrame:
-    """The neighbours that share a listener with their song."""
-    return neighbors.where(F.col("similarity") > 0).select("song_id", "neighbor_id", "similarity")
-
-
-def transitions(neighbors: DataFrame) -> DataFrame:
-    """Each positive edge with its ``share`` of the similarity that leaves its song."""
-    share = F.col("similarity") / F.sum("similarity").over(Window.partitionBy("song_id"))
-    return positive_edges(neighbors).select("song_id", "neighbor_id", share.alias("share"))
-
 
 def mutual_links(neighbors: DataFrame) -> DataFrame:
     """The pairs (``low``, ``high``) of songs that list each other with a positive similarity."""
@@ -107,63 +87,3 @@ def cluster_bridges(interactions: DataFrame, members: DataFrame) -> DataFrame:
         )
         .where(F.col("visitor_clusters") > 0)
     )
-
-
-def page_rank(
-    neighbors: DataFrame, songs: DataFrame, damping: float = 0.85, tolerance: float = 0.01
-) -> DataFrame:
-    """Each song's weighted PageRank, to a relative error below ``tolerance``, and in-degree.
-
-    Jumps, also those from songs without edges, land uniformly, so the ranks are proportional to
-    the solution of x = 1 + damping * (x flowing in). If a step changes no song by more than d,
-    every song is within a factor 1 +- d of that solution, which is the stopping rule.
-    """
-    edges = materialize(transitions(neighbors), "transitions")
-    jumps = songs.select("song_id", F.lit(1.0).alias("visits"))
-
-    def step(state: DataFrame) -> DataFrame:
-        flow = F.col("visits") * F.col("share") * damping
-        inflow = state.join(edges, "song_id").select("neighbor_id", flow)
-        return jumps.union(inflow).groupBy("song_id").agg(F.sum("visits").alias("visits"))
-
-    state = jumps.withColumn("visits", F.lit(1 / (1 - damping)))
-    unsettled = F.abs(F.col("visits") - F.col("next")) > tolerance / (2 + tolerance)
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = step(state)
-        state = materialize(state, "visits")
-        if state.join(step(state).toDF("song_id", "next"), "song_id").where(unsettled).isEmpty():
-            break
-    degrees = edges.groupBy(F.col("neighbor_id").alias("song_id")).count()
-    return state.join(degrees, "song_id", "left").select(
-        "song_id",
-        (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("centrality"),
-        F.zeroifnull("count").alias("in_degree"),
-    )
-
-
-def hops_from_chart(neighbors: DataFrame, songs: DataFrame, starts: int = 5) -> DataFrame:
-    """The fewest edges from the top of the chart to each song, and the lowest such start.
-
-    A breadth-first search without a depth limit. Songs that it never reaches have nulls.
-    """
-    edges = positive_edges(neighbors)
-    frontier = (
-        songs.orderBy(*chart_order())
-        .limit(starts)
-        .select("song_id", F.lit(0).cast("long").alias("hops"), F.col("song_id").alias("start_song_id"))
-    )
-    levels = [materialize(frontier, "frontier")]
-    frontier = levels[0]
-    while not frontier.isEmpty():
-        if len(levels) > _STEPS_PER_PASS:
-            levels = [materialize(reduce(DataFrame.unionByName, levels), "reached")]
-        onward = (
-            frontier.join(edges, "song_id")
-            .groupBy(F.col("neighbor_id").alias("song_id"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("start_song_id").alias("start_song_id"))
-            .join(reduce(DataFrame.unionByName, levels), "song_id", "left_anti")
-        )
-        frontier = materialize(onward, "frontier")
-        levels.append(frontier)
-    return songs.select("song_id").join(reduce(DataFrame.unionByName, levels), "song_id", "left")

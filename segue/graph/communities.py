@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from segue.functions.hashing import uniform
 from segue.functions.numeric import ratio, score_key, square, total
-from segue.operators.events import PAIR
 from segue.operators.matrix import unit_weights
 from segue.operators.ranking import top_per_group
+from segue.schema import PAIR
 from segue.session import large
 from segue.sources.scratch import materialize, materialize_together
 
@@ -36,7 +36,8 @@ def find_communities(
     cells = unit_weights(interactions).select(*PAIR, F.col("l2_weight").alias("weight"))
     cells = materialize(cells, "weights")
     masses = materialize(cells.groupBy("user_id").agg(F.sum("weight").alias("mass")), "masses")
-    degrees = cells.join(masses, "user_id").groupBy("song_id").agg(F.sum(_to_others()).alias("degree"))
+    degree = F.sum(_to_others()).alias("degree")
+    degrees = cells.join(masses, "user_id").groupBy("song_id").agg(degree)
     state = materialize(degrees.withColumn("community", F.col("song_id")), "communities")
     volume = state.agg(F.sum("degree")).first()[0] or 1.0
 
@@ -76,16 +77,15 @@ def _rate(cells: DataFrame, state: DataFrame, volume: float) -> DataFrame:
     give, and the best ``target`` to move to with the ``gain`` in surplus. Edges into a target count
     only through the listeners who propose it, so a gain is never overrated.
     """
-    members = cells.join(state.select("song_id", F.col("community").alias("target")), "song_id")
-    masses = members.groupBy("user_id", "target").agg(F.sum("weight").alias("mass"))
+    members = cells.join(state, "song_id")
+    placed = members.withColumn("target", F.col("community"))
+    masses = placed.groupBy("user_id", "target").agg(F.sum("weight").alias("mass"))
     totals = state.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("total"))
     masses, totals = materialize_together(masses=masses, totals=totals)
     strongest = [score_key(F.col("mass")).desc(), "target"]
     proposals = materialize(top_per_group(masses, ["user_id"], strongest, _PROPOSALS), "proposals")
-    own = members.join(large(masses), ["user_id", "target"]).select("song_id", "target", _to_others(), F.lit(0))
-    drawn = cells.join(proposals, "user_id").select(
-        "song_id", "target", F.lit(0), F.col("weight") * F.col("mass")
-    )
+    own = placed.join(large(masses), ["user_id", "target"]).withColumn("inside", _to_others())
+    drawn = members.join(proposals, "user_id").withColumn("drawn", F.col("weight") * F.col("mass"))
 
     is_own = F.col("target") == F.col("community")
     by_chance = F.col("degree") * F.col("total") / volume
@@ -94,13 +94,11 @@ def _rate(cells: DataFrame, state: DataFrame, volume: float) -> DataFrame:
     # A song that leaves takes its own degree out of its community's total.
     staying = surplus + square(F.col("degree")) / volume
     return (
-        own.union(drawn)
-        .toDF("song_id", "target", "inside", "drawn")
-        .groupBy("song_id", "target")
+        own.unionByName(drawn, allowMissingColumns=True)
+        .groupBy(*state.columns, "target")
         .agg(F.sum("inside").alias("inside"), F.sum("drawn").alias("drawn"))
         .join(totals, "target")
-        .join(state, "song_id")
-        .groupBy("song_id", "degree", "community")
+        .groupBy(state.columns)
         .agg(
             F.sum("inside").alias("inside"),
             surplus.alias("surplus"),

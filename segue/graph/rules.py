@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.events import PAIR
-from segue.session import shuffle_partitions
+from segue.schema import PAIR
+from segue.session import spread
 from segue.similarity.search import pairs_above
 from segue.similarity.vectors import CROWD_SIZE, prepare
 from segue.sources.scratch import materialize
@@ -61,14 +61,13 @@ def _frequent_pairs(
 
 def _frequent_triples(baskets: DataFrame, pairs: DataFrame, min_users: int) -> DataFrame:
     """The frequent triples (``x``, ``y``, ``z``), each found once: at ``x``, its rarest corner."""
-    width = shuffle_partitions(baskets.sparkSession)
-    held = materialize(
-        baskets.toDF("user_id", "x")
-        .repartition(width)
+    held = (
+        spread(baskets, *PAIR)
+        .toDF("user_id", "x")
         .join(materialize(_toward_hubs(pairs), "edges"), "x")
-        .join(baskets.toDF("user_id", "y"), ["user_id", "y"], "left_semi"),
-        "held-pairs",
-    ).repartition(width, "user_id", "x")
+        .join(baskets.toDF("user_id", "y"), ["user_id", "y"], "left_semi")
+    )
+    held = spread(materialize(held, "held-pairs"), "user_id", "x")
     return (
         held.join(held.withColumnRenamed("y", "z"), ["user_id", "x"])
         .where(F.col("y") < F.col("z"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from segue.evaluation.holdout import Split, split_history
 from segue.learning.inner_product import best_unheard
 from segue.operators.matrix import dense_index
-from segue.operators.neighbors import song_totals
-from segue.operators.popularity import most_played_unheard
-from segue.operators.scoring import history_sizes
+from segue.operators.popularity import most_played_unheard, song_totals
+from segue.recommend.scoring import history_sizes
+from segue.schema import LIST_COLUMNS
 from segue.session import run_together, shuffle_partitions
 from segue.sources.exports import write_json, write_parquet
 from segue.sources.scratch import enable_checkpoints
@@ -22,18 +22,28 @@ from segue.sources.tables import literal_table
 class FactorSettings:
     """Settings of implicit-feedback least squares (Hu, Koren and Volinsky, 2008).
 
-    A heard song counts as a preference with confidence 1 + ``alpha`` * ln(1 + plays).
+    A heard song counts as a preference with confidence 1 + ``alpha`` * ln(1 + plays). Factors
+    learn that whoever lacks a hit doesn't want it, so each score also gets ``popularity_weight``
+    times the song's plays as a share of the top song's.
     """
 
-    rank: int = 32
-    iterations: int = 6
+    rank: int = 16
+    iterations: int = 5
     regularization: float = 0.1
-    alpha: float = 4.0
+    alpha: float = 10.0
+    popularity_weight: float = 1.0
     seed: int = 42
 
 
+DEFAULT_FACTORS = FactorSettings()
+_SETTINGS_SCHEMA = (
+    "rank int, iterations int, regularization double, alpha double, popularity_weight double, "
+    "seed long"
+)
+
+
 def train_factor_model(
-    interactions: DataFrame, output: str, k: int = 5, settings: FactorSettings = FactorSettings()
+    interactions: DataFrame, output: str, k: int = 5, settings: FactorSettings = DEFAULT_FACTORS
 ) -> DataFrame:
     """Learn without each user's favourite, recommend, and mark where the favourite came back.
 
@@ -45,7 +55,7 @@ def train_factor_model(
 
     def recommend() -> DataFrame:
         users, songs = _fit_factors(split.train, output, settings)
-        lists = best_unheard(users, songs, split.train, k).select("user_id", "rank", "song_id", "score")
+        lists = best_unheard(users, songs, split.train, k).select(LIST_COLUMNS[:-1])
         return write_parquet(split.mark_hits(lists), f"{output}/lists")
 
     lists, popularity_hits = run_together(spark, recommend, lambda: _popularity_hits(split, k))
@@ -88,13 +98,18 @@ def _fit_factors(train: DataFrame, output: str, settings: FactorSettings) -> lis
         ).fit(ratings)
         user_side, song_side = model.userFactors, model.itemFactors
     users = user_ids.join(user_side.toDF("user_idx", "factors"), "user_idx")
-    songs = song_ids.join(song_side.toDF("song_idx", "factors"), "song_idx")
-    schema = "rank int, iterations int, regularization double, alpha double, seed long"
+    plays = song_totals(train)
+    top_plays = plays.agg(F.max("play_count")).scalar()
+    bias = settings.popularity_weight * F.col("play_count") / top_plays
+    songs = song_ids.join(song_side.toDF("song_idx", "factors"), "song_idx").join(
+        plays.select("song_id", bias.alias("bias")), "song_id"
+    )
+    recorded = literal_table(spark, [asdict(settings)], _SETTINGS_SCHEMA)
     return run_together(
         spark,
         lambda: write_parquet(users, f"{output}/user_factors"),
         lambda: write_parquet(songs, f"{output}/song_factors"),
-        lambda: write_json(literal_table(spark, [asdict(settings)], schema), f"{output}/settings"),
+        lambda: write_json(recorded, f"{output}/settings"),
     )[:2]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import ratio
-from segue.operators.events import PAIR
+from segue.schema import PAIR
 from segue.sources.exports import write_json, write_parquet
 from segue.sources.scratch import materialize
 

@@ -1,9 +1,9 @@
 """Each user's best unheard songs by inner product, without scoring every user with every song.
 
-Songs are sorted by the length of their factors and cut into blocks. Everyone is scored against
-the first block, which sets a floor. A score is at most the product of the two lengths, so a user
-goes on only to the blocks that could still reach the floor (Teflioudi et al., 2015). The result
-is exact.
+A score is the inner product of the factors plus the song's bias. Songs are sorted by the length
+of their factors and cut into blocks, and everyone is scored against the first block, which sets a
+floor. An inner product is at most the product of the two lengths, so a user goes on only to the
+blocks that could still reach the floor (Teflioudi et al., 2015). The result is exact.
 """
 
 import numpy as np
@@ -11,61 +11,72 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segue.functions.numeric import square
 from segue.operators.ranking import number_rows, top_per_group
-from segue.session import shuffle_partitions
+from segue.session import spread
 from segue.sources.scratch import materialize
 
 SONGS_PER_BLOCK = 2000
 USERS_PER_SHARD = 2000
 
+_VISIT = ["user_id", "block"]
+_TIE_MARGIN = 1e-9
+
 
 def best_unheard(
-    users: DataFrame, songs: DataFrame, history: DataFrame, k: int, block_size: int = SONGS_PER_BLOCK
+    users: DataFrame,
+    songs: DataFrame,
+    history: DataFrame,
+    k: int,
+    block_size: int = SONGS_PER_BLOCK,
 ) -> DataFrame:
-    """``user_id``, ``song_id``, ``score`` and ``rank`` from two stored tables of ``factors``."""
-    by_length = number_rows(songs.withColumn("length", _length()), [F.desc("length"), "song_id"], "n")
-    blocks = materialize(by_length.withColumn("block", F.floor(F.col("n") / block_size)), "blocks")
-    heard = history.join(blocks.select("song_id", "block"), "song_id").groupBy("user_id", "block")
+    """``user_id``, ``song_id``, ``score`` and ``rank`` from stored ``factors`` and ``bias``."""
+    measured = songs.withColumn("length", _length())
+    ordered = number_rows(measured, [F.desc("length"), "song_id"], "position")
+    block = F.floor(F.col("position") / block_size)
+    blocks = materialize(ordered.withColumn("block", block), "blocks")
+    heard = history.join(blocks.select("song_id", "block"), "song_id").groupBy(_VISIT)
     heard = materialize(heard.agg(F.collect_list("song_id").alias("heard")), "heard")
 
     def best(scores: DataFrame) -> DataFrame:
         return top_per_group(scores, ["user_id"], [F.desc("score"), "song_id"], k)
 
     def score(visits: DataFrame) -> DataFrame:
-        visits = visits.select("user_id", "factors", "block").join(heard, ["user_id", "block"], "left")
+        visits = visits.select(*_VISIT, "factors").join(heard, _VISIT, "left")
         return _score_blocks(materialize(visits, "visits"), blocks, k)
 
     first = materialize(best(score(users.withColumn("block", F.lit(0).cast("long")))), "first")
     floors = first.where(F.col("rank") == k).select("user_id", F.col("score").alias("floor"))
-    # Blocks are bounded in tiers that double in size, so there are at most 64 bounds.
-    tiers = (
-        blocks.where(F.col("block") > 0)
-        .groupBy(F.floor(F.log2("block")))
-        .agg(F.max("length").alias("length"), F.max("block").alias("last"))
-        .agg(F.collect_list(F.struct("length", "last")))
-        .scalar()
-    )
-    floor = F.coalesce("floor", F.lit(float("-inf")))
-    in_reach = F.filter("tiers", lambda tier: tier["length"] * F.col("length") * 1.000001 >= floor)
-    later = (
-        users.join(floors, "user_id", "left")
-        .withColumns({"length": _length(), "tiers": tiers})
-        .withColumn("block", F.explode(F.sequence(F.lit(1), F.array_max(in_reach["last"]))))
-    )
+    later = _blocks_in_reach(users.join(floors, "user_id", "left"), blocks)
     return best(first.drop("rank").unionByName(score(later)))
 
 
 def _length() -> Column:
-    return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, value: total + value * value))
+    return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, value: total + square(value)))
+
+
+def _blocks_in_reach(users: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each user with every later ``block`` that may reach their ``floor``; all if it is null."""
+    # Blocks are bounded in tiers that double in size, so there are at most 64 bounds.
+    maxima = F.struct([F.max(name).alias(name) for name in ("length", "bias", "block")])
+    tiers = blocks.where(F.col("block") > 0).groupBy(F.floor(F.log2("block")))
+    bounds = tiers.agg(maxima.alias("tier")).agg(F.collect_list("tier")).scalar()
+    floor = F.coalesce(F.col("floor") - _TIE_MARGIN, F.lit(float("-inf")))
+    length = F.col("length")
+    in_reach = F.filter("bounds", lambda tier: tier["length"] * length + tier["bias"] >= floor)
+    each_block = F.explode(F.sequence(F.lit(1), F.array_max(in_reach["block"])))
+    measured = users.withColumns({"length": _length(), "bounds": bounds})
+    return measured.withColumn("block", each_block)
 
 
 def _score_blocks(visits: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
     """The best ``k`` unheard songs of each visited block. A busy block is copied to many shards."""
     shards = visits.groupBy("block").agg(F.ceil(F.count("*") / USERS_PER_SHARD).alias("shards"))
     shards = materialize(shards, "shards")
-    visitors = visits.join(shards, "block").withColumn("shard", F.pmod(F.xxhash64("user_id"), "shards"))
+    own_shard = F.pmod(F.xxhash64("user_id"), "shards")
+    visitors = visits.join(shards, "block").withColumn("shard", own_shard)
     each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    copies = blocks.join(shards, "block").select("block", each_shard, "song_id", "factors")
+    copies = blocks.join(shards, "block").select("block", each_shard, "song_id", "factors", "bias")
 
     def multiply(users: pa.Table, songs: pa.Table) -> pa.Table:
         def matrix(table: pa.Table) -> np.ndarray:
@@ -74,18 +85,19 @@ def _score_blocks(visits: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
 
         songs = songs.sort_by("song_id")
         song_ids, heard = songs["song_id"].to_numpy(), users["heard"].combine_chunks()
-        scores = matrix(users) @ matrix(songs).T
+        scores = matrix(users) @ matrix(songs).T + songs["bias"].to_numpy()
         heard_places = np.searchsorted(song_ids, heard.flatten().to_numpy())
         scores[heard.value_parent_indices().to_numpy(), heard_places] = -np.inf
         everyone, picks = np.arange(len(users)), []
         for _ in range(min(k, len(songs))):
             # argmax takes the first of equal scores, which is the lowest song id.
             places = scores.argmax(axis=1)
-            best = {"song_id": song_ids[places], "score": scores[everyone, places]}
-            picks.append(pa.table({"user_id": users["user_id"], **best}).filter(best["score"] > -np.inf))
+            best = scores[everyone, places]
+            pick = {"user_id": users["user_id"], "song_id": song_ids[places], "score": best}
+            picks.append(pa.table(pick).filter(best > -np.inf))
             scores[everyone, places] = -np.inf
         return pa.concat_tables(picks)
 
-    width, keys = shuffle_partitions(visits.sparkSession), ["block", "shard"]
-    left, right = (side.repartition(width, *keys).groupBy(keys) for side in (visitors, copies))
+    keys = ["block", "shard"]
+    left, right = (spread(side, *keys).groupBy(keys) for side in (visitors, copies))
     return left.cogroup(right).applyInArrow(multiply, "user_id long, song_id long, score double")

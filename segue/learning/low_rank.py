@@ -5,6 +5,7 @@ on the number of components alone, is solved with NumPy (Halko, Martinsson and T
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.hashing import uniform
-from segue.operators.events import PAIR
+from segue.schema import PAIR
+from segue.session import run_together
 from segue.sources.scratch import materialize
 
 # Directions tracked beyond those asked for. More of them cost width and save passes.
@@ -22,7 +24,7 @@ _NEGLIGIBLE = 1e-11
 
 
 def song_directions(
-    interactions: DataFrame, components: int = 10, tolerance: float = 0.001, seed: int = 42
+    interactions: DataFrame, components: int = 10, tolerance: float = 0.002, seed: int = 42
 ) -> DataFrame:
     """The leading right singular vectors of the matrix of ln(1 + plays).
 
@@ -33,17 +35,23 @@ def song_directions(
     width = components + SPARE_DIRECTIONS
     noise = F.array([uniform(seed + index, "user_id") - 0.5 for index in range(width)])
     basis = materialize(_sum_by(cells.withColumn("vector", noise), "song_id", width), "basis")
-    values, rotation = np.zeros(0), np.eye(width)
-    while rotation.size:
+    values = np.zeros(0)
+    while True:
         users = _sum_by(cells.join(basis, "song_id"), "user_id", width)
         users = materialize(users, "user-side")
         previous = values[:components]
-        values, rotation = _ritz_pairs(_gram(basis, width), _gram(users, width))
+        grams = [partial(_gram, side, width) for side in (basis, users)]
+        values, rotation = _ritz_pairs(*run_together(cells.sparkSession, *grams))
         leading = values[:components]
         if len(leading) == len(previous) and np.allclose(leading, previous, tolerance, 0):
             break
-        image = _sum_by(cells.join(users, "user_id"), "song_id", width)
-        basis, width = materialize(_times(image, rotation / values**2), "basis"), len(values)
+        # Shifting the spectrum centres its unwanted part on 0, where it dies out fastest.
+        shift = float(values[-1]) ** 2 / 2
+        shifted = basis.withColumn("value", F.lit(-shift))
+        terms = cells.join(users, "user_id").drop("user_id").unionByName(shifted)
+        image = _sum_by(terms, "song_id", width)
+        basis = materialize(_times(image, rotation / (values**2 - shift)), "basis")
+        width = len(values)
 
     kept = F.lit(values[:components].tolist()).cast("array<double>")
     loadings = _times(basis, rotation[:, :components]).select("song_id", F.posexplode("vector"))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.evaluation.holdout import split_history
-from segue.model import Model, fit_model
-from segue.operators.events import PAIR
 from segue.operators.ranking import top_per_group
-from segue.operators.scoring import best_candidates, both_scores, history_sizes, score_candidates
+from segue.recommend.model import Model, fit_model
+from segue.recommend.scoring import best_candidates, both_scores, history_sizes, score_candidates
+from segue.schema import PAIR
 from segue.sources.exports import write_json, write_parquet
 from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
@@ -73,7 +73,8 @@ def _fit_weights(examples: DataFrame, features: list[str]) -> dict[str, float]:
     table = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     table = table.select("features", F.col("is_holdout").cast("double").alias("label"))
     model = LogisticRegression(regParam=1e-5, maxIter=30, tol=1e-5).fit(table)
-    return dict(zip(features, model.coefficients.tolist(), strict=True)) | {INTERCEPT: model.intercept}
+    weights = dict(zip(features, model.coefficients.tolist(), strict=True))
+    return weights | {INTERCEPT: model.intercept}
 
 
 def _hits(lists: DataFrame, method: str) -> DataFrame:

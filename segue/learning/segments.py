@@ -48,7 +48,7 @@ def segment_listeners(
         "genre_plays",
         "top_genre",
         F.col("segment").cast("long"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, part: total + part)).alias("distance"),
+        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"),
     )
 
 

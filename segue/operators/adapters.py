@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import is_finite
-from segue.operators.events import PAIR
+from segue.schema import PAIR
 
 # Spark's JSON parser is lenient by default; these options hold it to the standard.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -13,10 +13,10 @@ from pyspark.sql.types import StringType
 
 from segue.functions.csv_text import parse_integer, parse_timestamp
 from segue.functions.names import column_named
+from segue.schema import PAIR, REQUIRED_COLUMNS
+from segue.sources.scratch import materialize
 
-REQUIRED_COLUMNS = ("user_id", "song_id", "play_count", "last_played")
 NUMBER_COLUMNS = ("user_id", "song_id", "play_count")
-PAIR = ["user_id", "song_id"]
 COPIES = "_copies"
 
 # Provenance tags.
@@ -58,7 +58,7 @@ def raise_first_problem(rows: DataFrame, problem: Column) -> None:
 def cast_events(
     rows: DataFrame, parse_time: Callable[[Column], Column] = parse_timestamp
 ) -> DataFrame:
-    """Give the required columns their types, and name each row's first broken rule in ``problem``."""
+    """Cast the required columns, and name each row's first broken rule in ``problem``."""
     time = F.col("last_played")
     if isinstance(rows.schema["last_played"].dataType, StringType):
         time = parse_time(time)
@@ -140,6 +140,16 @@ def add_plays(interactions: DataFrame, new_plays: DataFrame) -> DataFrame:
     return interactions.join(new_plays, PAIR, "left_anti").unionByName(sum_plays(changed))
 
 
+def rows_of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of the given users, as a stored table.
+
+    Storing them also ends the join's partitioning by user, which later steps would otherwise
+    inherit along with the whole history of the busiest account in one task.
+    """
+    wanted = materialize(users.select("user_id").distinct(), "users")
+    return materialize(rows.join(wanted, "user_id", "left_semi"), "rows-of-users")
+
+
 def append_sources(*sources: DataFrame, default_origin: str = ORIGINAL) -> DataFrame:
     """Append event tables by column name, tagging those that have no ``data_origin`` column."""
     tagged = [

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from segue.operators.events import (
     COPIES,
     MISSING_COLUMN,
-    PAIR,
-    REQUIRED_COLUMNS,
     RULES,
     InvalidEventsError,
     cast_events,
     require_columns,
 )
 from segue.operators.quality import AUDIT_COLUMNS, audit_aggregates, tally_aggregates
+from segue.schema import PAIR, REQUIRED_COLUMNS
 from segue.sources.uploads import NAMED_EXTRAS, Uploads
 
 ACCEPTED = "accepted"
@@ -91,8 +90,8 @@ def require_accepted(verdicts: DataFrame) -> None:
 
 
 def accepted_events(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The distinct lines of accepted files, as typed events."""
+    """The distinct lines of accepted files, as typed events with all their extra cells."""
     accepted = verdicts.where(F.col("verdict") == ACCEPTED)
     return lines.join(accepted, "file_id", "left_semi").select(
-        "file_id", "row_no", *REQUIRED_COLUMNS, *NAMED_EXTRAS
+        "file_id", "row_no", *REQUIRED_COLUMNS, *NAMED_EXTRAS, "extras"
     )

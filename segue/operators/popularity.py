@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.events import PAIR
-from segue.operators.neighbors import song_totals
+from segue.functions.numeric import square
 from segue.operators.ranking import SHORT_HEAD, leading_rows, number_rows, top_per_group
-from segue.session import large, shuffle_partitions
+from segue.schema import PAIR
+from segue.session import large, spread
 from segue.sources.scratch import materialize
 
 
@@ -14,6 +14,15 @@ def chart_order() -> list[Column]:
     return [F.desc("play_count"), F.asc("song_id")]
 
 
+def song_totals(interactions: DataFrame) -> DataFrame:
+    """Per song: total ``play_count``, ``listeners`` and the squared length of its vector."""
+    return interactions.groupBy("song_id").agg(
+        F.sum("play_count").alias("play_count"),
+        F.count("*").alias("listeners"),
+        F.sum(square(F.col("play_count"))).alias("sq_norm"),
+    )
+
+
 def song_chart(interactions: DataFrame) -> DataFrame:
     """All songs ranked by total plays, with their number of listeners."""
     songs = materialize(song_totals(interactions).drop("sq_norm"), "songs")
@@ -57,6 +66,6 @@ def _positions(users: DataFrame, last: Column, deepest: int) -> DataFrame:
     """One row per user and ``position`` from 1 to ``last``; long ranges go to many tasks."""
     stretches = users.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(SHORT_HEAD))))
     if deepest > SHORT_HEAD:
-        stretches = stretches.repartition(shuffle_partitions(users.sparkSession), "user_id", "start")
+        stretches = spread(stretches, "user_id", "start")
     stretch = F.sequence("start", F.least(F.col("start") + SHORT_HEAD - 1, last))
     return stretches.withColumn("position", F.explode(stretch)).drop("start")

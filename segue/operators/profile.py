@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import power_of_two_floor, ratio, square, total
-from segue.operators.events import PAIR, clean_events
+from segue.operators.events import clean_events
 from segue.operators.quality import SCOPES, with_all_labels, with_scopes
+from segue.schema import PAIR
 from segue.sources.scratch import materialize
 
 # The levels at which plays are described, with the columns that they are summed by.
@@ -26,7 +27,10 @@ def profile_aggregates() -> list[Column]:
 
 def profile_by_scope(events: DataFrame) -> DataFrame:
     """Size, density and period of all events and of the original events."""
-    period = [F.min("first_played").alias("first_played"), F.max("last_played").alias("last_played")]
+    period = [
+        F.min("first_played").alias("first_played"),
+        F.max("last_played").alias("last_played"),
+    ]
     profiles = (
         with_scopes(clean_events(events))
         .withColumn("first_played", F.col("last_played"))

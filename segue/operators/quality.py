@@ -12,7 +12,8 @@ from pyspark.sql.types import StringType, StructField
 
 from segue.functions.names import column_named
 from segue.functions.numeric import total
-from segue.operators.events import COPIES, ORIGINAL, PAIR, counted_events, is_original, is_valid
+from segue.operators.events import COPIES, ORIGINAL, counted_events, is_original, is_valid
+from segue.schema import PAIR
 from segue.sources.tables import literal_table
 
 EXPANDED = "expanded"

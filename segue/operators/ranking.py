@@ -41,28 +41,30 @@ def first_per_group(
 
 
 def number_rows(
-    frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+    frame: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 0,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Number all rows in the given order without gaps.
+    """Number the rows of a table, or of each group ``within`` it, in order and without gaps.
 
-    Rows are sorted into ranges that count their own rows, and each range is then shifted by the
-    sizes of those before it. Finding the ranges reads ``frame`` twice, so pass a stored table.
+    Rows are sorted into ranges of similar size, which cuts a large group into many slices. Each
+    slice counts its own rows and is then shifted by the sizes of the slices before it. Finding
+    the ranges reads ``frame`` twice, so pass a stored table.
     """
     # Range bounds come from a sample, so the ranges are stored before anything relies on them.
-    ranges = materialize(
-        frame.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        ),
-        "ranges",
-    )
-    earlier = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    # One row per partition, whatever the size of the table.
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = materialize(frame.orderBy(*within, *order).withColumns(places), "ranges")
+    # This window holds at most one row per partition, whatever the size of the table.
+    earlier = F.sum("size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("size")
+    slices = ["_range", *within]
     shifts = (
-        ranges.groupBy("_range")
+        ranges.groupBy(slices)
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-        .select("_range", (earlier - F.col("first") + start).alias("_shift"))
+        .select(*slices, (earlier - F.col("first") + start).alias("_shift"))
     )
-    numbered = ranges.join(F.broadcast(shifts), "_range")
+    numbered = ranges.join(shifts if within else F.broadcast(shifts), slices)
     return numbered.select(*frame.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.evaluation.metrics import RATE_COLUMNS, SETTING_COLUMNS
 from segue.functions.numeric import is_finite
+from segue.schema import RATE_COLUMNS, SETTING_COLUMNS
 from segue.settings import RUN_NAME_FORMAT
 from segue.sources.scratch import materialize
 
@@ -96,5 +96,7 @@ def _final_value(metric: str) -> Column:
     usable = F.filter(
         "metric_log", lambda e: (e["metric_name"] == metric) & is_finite(e["metric_value"])
     )
-    timed = F.transform(usable, lambda e: F.struct(e["logged_at"], e["metric_value"].alias("value")))
+    timed = F.transform(
+        usable, lambda entry: F.struct(entry["logged_at"], entry["metric_value"].alias("value"))
+    )
     return F.array_max(timed)["value"]

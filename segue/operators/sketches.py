@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.dates import month_label
-from segue.operators.events import PAIR, clean_events, valid_events
+from segue.operators.events import clean_events, valid_events
 from segue.operators.profile import summed_plays
+from segue.schema import PAIR
 from segue.sources.scratch import materialize
 
 ALL_TIME = "all"
@@ -41,7 +42,9 @@ def estimate_listeners(sketches: DataFrame) -> DataFrame:
     return sketches.unionByName(overall).select("song_id", "period", estimate, "last_played")
 
 
-def monthly_play_quantiles(events: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def monthly_play_quantiles(
+    events: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Approximate percentiles of each month's plays per user and per song."""
     period = month_label(F.col("last_played")).alias("period")
     clean = materialize(clean_events(events).select(*PAIR, "play_count", period), "clean")

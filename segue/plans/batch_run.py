@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.evaluation.folds import Folds, build_folds
-from segue.evaluation.metrics import METRIC_COLUMNS, evaluate_one
-from segue.model import Model
-from segue.operators.events import PAIR, REQUIRED_COLUMNS
+from segue.evaluation.metrics import evaluate_one
 from segue.operators.fingerprints import dataset_sha256
 from segue.operators.matrix import wide_matrix
 from segue.operators.popularity import chart_order, user_totals
@@ -18,6 +16,8 @@ from segue.operators.profile import profile_aggregates
 from segue.operators.quality import audit_aggregates, tallied_interactions
 from segue.operators.ranking import number_rows
 from segue.plans.datasets import quarantine
+from segue.recommend.model import Model
+from segue.schema import METRIC_COLUMNS, PAIR, REQUIRED_COLUMNS
 from segue.session import run_together
 from segue.settings import DEFAULTS, Settings
 from segue.sources.exports import write_csv, write_json

@@ -7,11 +7,11 @@ the same rows adds any plays again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.operators.events import PAIR, REQUIRED_COLUMNS, to_interactions
+from segue.operators.events import to_interactions
 from segue.operators.fingerprints import dataset_sha256
-from segue.operators.neighbors import NEIGHBOR_COLUMNS
 from segue.plans.datasets import quarantine
 from segue.plans.model_store import ModelStore
+from segue.schema import NEIGHBOR_COLUMNS, PAIR, REQUIRED_COLUMNS
 from segue.sources.keyed_table import KeyedTable
 from segue.sources.scratch import materialize
 from segue.sources.versions import ChangeId

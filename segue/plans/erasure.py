@@ -52,7 +52,8 @@ class ListeningHistory:
         self._rewrite(entry)
         run_together(self.spark, *(partial(self._verify, table, users) for table in TABLES))
         removed = self.spark.read.parquet(*entry.folders)
-        return removed.join(_per_song(self.read("interactions"), "left"), "song_id", "full").fillna(0)
+        left = _per_song(self.read("interactions"), "left")
+        return removed.join(left, "song_id", "full").fillna(0)
 
     def _stage(self, users: DataFrame) -> str:
         """Copy the rows to keep, and return the folder of the per-song totals of the others."""
@@ -63,7 +64,8 @@ class ListeningHistory:
             write_parquet(kept, f"{self.root}/staged/{table}")
 
         folder = self._journal.draft()
-        removed = _per_song(self.read("interactions").join(users, "user_id", "left_semi"), "removed")
+        erased = self.read("interactions").join(users, "user_id", "left_semi")
+        removed = _per_song(erased, "removed")
         copies = [partial(keep, table) for table in TABLES]
         run_together(self.spark, lambda: write_parquet(removed, folder), *copies)
         return folder

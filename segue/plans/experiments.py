@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.evaluation.metrics import RATE_COLUMNS, SETTINGS_SCHEMA, evaluate_configs
+from segue.evaluation.metrics import evaluate_configs
 from segue.operators.events import ORIGINAL, to_interactions
 from segue.operators.quality import EXPANDED
 from segue.operators.run_history import FINISHED
@@ -16,6 +16,7 @@ from segue.plans.batch_run import SUMMARY_SCHEMA, Dataset, prepare_dataset, repo
 from segue.plans.datasets import publish_datasets
 from segue.plans.ledger import RunLedger
 from segue.plans.model_store import ModelStore
+from segue.schema import RATE_COLUMNS, SETTINGS_SCHEMA
 from segue.session import run_together
 from segue.settings import DEFAULTS, STANDARD_RUNS, Settings
 from segue.sources.exports import write_json
@@ -97,7 +98,11 @@ def run_sweep(events: DataFrame, configs: DataFrame, output: str) -> DataFrame:
 
 
 def _track(
-    prepare: Callable[[], Dataset], folder: str, ledger: RunLedger, settings: Settings, data_type: str
+    prepare: Callable[[], Dataset],
+    folder: str,
+    ledger: RunLedger,
+    settings: Settings,
+    data_type: str,
 ) -> str:
     spark = ledger.spark
     with ledger.track(EXPERIMENT, settings, folder) as record:
@@ -120,4 +125,5 @@ def _finished_run(ledger: RunLedger, folder: str, dataset: Dataset) -> str | Non
     last = attempts.orderBy(F.desc("started_at")).first()
     if last is None or last.run_status != FINISHED:
         return None
-    return last.run_id if last.run_tags.dataset_sha256 == dataset.figures["dataset_sha256"] else None
+    same_data = last.run_tags.dataset_sha256 == dataset.figures["dataset_sha256"]
+    return last.run_id if same_data else None

@@ -1,5 +1,7 @@
 """Validating uploaded CSV files and loading them into an event table, each file once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,13 @@ from segue.operators.file_checks import (
 )
 from segue.sources.exports import write_parquet
 from segue.sources.scratch import materialize
-from segue.sources.uploads import Uploads, uploads_from_folder
+from segue.sources.uploads import (
+    Uploads,
+    list_files,
+    uploads_from_files,
+    uploads_from_folder,
+    uploads_from_table,
+)
 from segue.sources.versions import VersionedFolder
 
 
@@ -26,19 +34,13 @@ class UploadStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._versions = VersionedFolder(spark, root)
 
-    def load(self, uploads: Uploads) -> None:
-        latest = self._versions.latest()
-        if latest.folders:
-            known = self.verdicts()
-            files = materialize(uploads.files.join(known, "file_id", "left_anti"), "files")
-            if files.isEmpty():
-                return
-            uploads = Uploads(files, uploads.lines.join(files, "file_id", "left_semi"))
-        draft = self._versions.draft()
-        lines = materialize(distinct_lines(uploads), "lines")
-        verdicts = write_parquet(file_verdicts(uploads.files, lines), f"{draft}/verdicts")
-        write_parquet(accepted_events(lines, verdicts), f"{draft}/events")
-        self._versions.publish(latest, [*latest.folders, draft])
+    def load_folder(self, folder: str) -> None:
+        """Load the new CSV files of a folder. Known files aren't even read."""
+        self._load(list_files(self._versions.spark, folder), uploads_from_files)
+
+    def load_table(self, event_files: DataFrame) -> None:
+        """Load the new files of a table that holds one whole file per row."""
+        self._load(event_files, uploads_from_table)
 
     def events(self) -> DataFrame:
         return self._read("events")
@@ -65,6 +67,18 @@ class UploadStore:
             )
         )
 
+    def _load(self, files: DataFrame, scan: Callable[[DataFrame], Uploads]) -> None:
+        latest = self._versions.latest()
+        if latest.folders:
+            files = files.join(self.verdicts(), "file_id", "left_anti")
+            if files.isEmpty():
+                return
+        uploads, draft = scan(files), self._versions.draft()
+        lines = materialize(distinct_lines(uploads), "lines")
+        verdicts = write_parquet(file_verdicts(uploads.files, lines), f"{draft}/verdicts")
+        write_parquet(accepted_events(lines, verdicts), f"{draft}/events")
+        self._versions.publish(latest, [*latest.folders, draft])
+
     def _read(self, table: str) -> DataFrame:
         folders = self._versions.latest().folders
         if not folders:
@@ -89,5 +103,5 @@ def validate_folder(spark: SparkSession, folder: str, strict: bool = False) -> D
 def load_folder(spark: SparkSession, folder: str, output: str) -> UploadStore:
     """Load the files of ``folder`` that the store in ``output`` hasn't seen."""
     store = UploadStore(spark, output)
-    store.load(uploads_from_folder(spark, folder))
+    store.load_folder(folder)
     return store

@@ -10,8 +10,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segue.evaluation.metrics import SETTINGS_SCHEMA
 from segue.operators.run_history import FAILED, FINISHED, RUNNING
+from segue.schema import SETTINGS_SCHEMA
 from segue.settings import Settings
 from segue.sources.keyed_table import KeyedTable
 from segue.sources.tables import literal_table
@@ -76,7 +76,12 @@ class RunLedger:
                 {"metric_name": name, "metric_value": value, "logged_at": ended}
                 for name, value in run.metrics.items()
             ]
-            ending = {"run_status": status, "ended_at": ended, "run_tags": run.tags, "metric_log": log}
+            ending = {
+                "run_status": status,
+                "ended_at": ended,
+                "run_tags": run.tags,
+                "metric_log": log,
+            }
             self._record(self._rows(opening | ending))
 
     def _rows(self, *rows: Mapping[str, Any]) -> DataFrame:

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.evaluation.list_quality import DELETE, list_changes
-from segue.model import Model, fit_model
 from segue.operators.events import to_interactions
-from segue.operators.serving import ANSWERED, respond, response_entries, screen_requests
+from segue.recommend.model import Model, fit_model
+from segue.recommend.serving import ANSWERED, respond, response_entries, screen_requests
 from segue.settings import DEFAULTS, Settings
 from segue.sources.exports import write_parquet
 from segue.sources.keyed_table import DELETED, KeyedTable
 from segue.sources.scratch import materialize
 
 
-def write_recommendations(events: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+def write_recommendations(
+    events: DataFrame, output: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit on the clean events and write every user's list, replacing earlier lists."""
     return write_parquet(fit_model(to_interactions(events), settings).recommend(), output)
 

@@ -9,12 +9,13 @@ from segue.evaluation.baseline import bootstrap_intervals, compare_by_history, p
 from segue.evaluation.folds import Scorer, build_folds
 from segue.evaluation.holdout import fold_table
 from segue.evaluation.list_quality import exposure_by_song, list_overlap, novelty_and_diversity
-from segue.evaluation.metrics import METRIC_COLUMNS, evaluate_many
-from segue.model import fit_model
+from segue.evaluation.metrics import evaluate_many
 from segue.operators.adapters import activity_interactions
 from segue.operators.events import is_original, to_interactions, valid_events
-from segue.operators.serving import MAX_K
 from segue.queries.inputs import fitted_model, interactions, play_events, stored_plays
+from segue.recommend.model import fit_model
+from segue.recommend.serving import MAX_K
+from segue.schema import METRIC_COLUMNS
 from segue.session import run_together
 from segue.settings import DEFAULTS, STANDARD_RUNS, Settings
 from segue.sources.exports import write_parquet

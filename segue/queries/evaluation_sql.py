@@ -113,7 +113,9 @@ SYNTHETIC_DATA_EFFECT = f"""
            coalesce(array_to_string(b.ids, ','), '') AS expanded_song_ids,
            coalesce(len(list_intersect(a.ids, b.ids)), 0) AS shared_songs
     FROM (SELECT DISTINCT user_id FROM inter_real)
-    LEFT JOIN (SELECT user_id, list(song_id ORDER BY rank) AS ids FROM lists_real GROUP BY user_id) a
-        USING (user_id)
-    LEFT JOIN (SELECT user_id, list(song_id ORDER BY rank) AS ids FROM lists GROUP BY user_id) b
-        USING (user_id)"""
+    LEFT JOIN (
+        SELECT user_id, list(song_id ORDER BY rank) AS ids FROM lists_real GROUP BY user_id
+    ) a USING (user_id)
+    LEFT JOIN (
+        SELECT user_id, list(song_id ORDER BY rank) AS ids FROM lists GROUP BY user_id
+    ) b USING (user_id)"""

@@ -5,12 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.operators.events import REQUIRED_COLUMNS, append_sources
+from segue.operators.events import append_sources
 from segue.operators.fingerprints import daily_digests
 from segue.operators.quality import audit_by_scope
 from segue.operators.synthetic import clustered_events
 from segue.plans.datasets import publish_datasets, quarantine, store_clean_events
 from segue.queries.inputs import interactions, play_events
+from segue.schema import REQUIRED_COLUMNS
 from segue.sources.scratch import scratch_path
 from segue.sources.tables import read_table
 

@@ -27,8 +27,10 @@ QUARANTINE_INVALID_EVENTS = f"""
            nullif(missing, '') AS missing_columns
     FROM (
         SELECT *, concat_ws(',',
-            if(last_played IS NULL, 'last_played', NULL), if(play_count IS NULL, 'play_count', NULL),
-            if(song_id IS NULL, 'song_id', NULL), if(user_id IS NULL, 'user_id', NULL)
+            if(last_played IS NULL, 'last_played', NULL),
+            if(play_count IS NULL, 'play_count', NULL),
+            if(song_id IS NULL, 'song_id', NULL),
+            if(user_id IS NULL, 'user_id', NULL)
         ) AS missing
         FROM play_events WHERE NOT ({VALID})
     )"""

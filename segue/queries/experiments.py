@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.evaluation.metrics import RATE_COLUMNS, SETTING_COLUMNS
 from segue.operators.run_history import flatten_runs, rerun_agreement, setting_effects, winning_runs
 from segue.plans.batch_run import run_batch
 from segue.plans.experiments import report_rows, run_suite, run_sweep, run_tracked
 from segue.plans.ledger import RunLedger
 from segue.queries.inputs import play_events
+from segue.schema import RATE_COLUMNS, SETTING_COLUMNS
 from segue.settings import PLAY_WEIGHTED
 from segue.sources.scratch import scratch_path
 from segue.sources.tables import read_table

@@ -52,7 +52,8 @@ PARAMETER_SWEEP = f"""
     configs AS (SELECT DISTINCT n_neighbors, k, score_policy FROM checked WHERE outcome = 'ok'),
     {leave_one_out()}
     SELECT * FROM checked
-    LEFT JOIN (SELECT *, 'ok' AS outcome FROM metrics) USING (n_neighbors, k, score_policy, outcome)"""
+    LEFT JOIN (SELECT *, 'ok' AS outcome FROM metrics)
+        USING (n_neighbors, k, score_policy, outcome)"""
 
 _FINAL_VALUES = ", ".join(
     f"""(SELECT e.metric_value FROM unnest(metric_log) AS t(e)

@@ -2,16 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segue.operators.communities import find_communities
+from segue.graph.clusters import cluster_bridges, mutual_clusters, with_cluster_totals
+from segue.graph.communities import find_communities
+from segue.graph.rules import listening_rules
+from segue.graph.walks import hops_from_chart, page_rank
 from segue.operators.events import valid_events
-from segue.operators.graph import (
-    cluster_bridges,
-    hops_from_chart,
-    mutual_clusters,
-    page_rank,
-    with_cluster_totals,
-)
-from segue.operators.rules import listening_rules
 from segue.queries.inputs import fitted_model, interactions, play_events
 from segue.settings import Settings
 

@@ -11,7 +11,8 @@ _CLUSTERS = f"""{MODEL},
     connected(song_id, origin) AS (
         SELECT song_id, song_id FROM songs
         UNION
-        SELECT neighbor_id, origin FROM connected JOIN links USING (song_id) WHERE origin < neighbor_id
+        SELECT neighbor_id, origin FROM connected JOIN links USING (song_id)
+        WHERE origin < neighbor_id
     ),
     clusters AS (SELECT song_id, min(origin) AS cluster_id FROM connected GROUP BY song_id)"""
 
@@ -27,7 +28,9 @@ BRIDGE_SONGS = f"""
     homes AS (
         SELECT user_id, cluster_id AS home FROM inter JOIN clusters USING (song_id)
         GROUP BY user_id, cluster_id
-        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sum(play_count) DESC, cluster_id) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id ORDER BY sum(play_count) DESC, cluster_id
+        ) = 1
     )
     SELECT song_id, cluster_id, listeners, sum(n)::BIGINT AS visitors, count(*) AS visitor_clusters,
            first(home ORDER BY n DESC, home) AS top_visitor_cluster
@@ -60,7 +63,7 @@ CO_LISTENING_RULES = f"""
     )
     SELECT song_a, song_b, song_id AS song_c, count(*) AS support_users,
            count(*) / co_listeners AS confidence,
-           count(*) / co_listeners / (listeners / (SELECT count(DISTINCT user_id) FROM inter)) AS lift
+           confidence / (listeners / (SELECT count(DISTINCT user_id) FROM inter)) AS lift
     FROM holders JOIN inter USING (user_id) JOIN songs USING (song_id)
     WHERE song_id NOT IN (song_a, song_b)
     GROUP BY song_a, song_b, song_id, co_listeners, listeners

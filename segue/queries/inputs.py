@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segue.model import Model, fit_model
 from segue.operators.events import to_interactions
 from segue.plans.model_store import ModelStore
+from segue.recommend.model import Model, fit_model
 from segue.settings import DEFAULTS, Settings
 from segue.sources.scratch import materialize, scratch_path
 from segue.sources.tables import read_table

@@ -66,7 +66,9 @@ PLAY_COUNT_STATISTICS = f"""
 
 PLAY_COUNT_HISTOGRAM = f"""
     WITH {_GRAINS},
-    bins AS (SELECT 1::BIGINT << power AS bin_low, 2 * bin_low - 1 AS bin_high FROM range(62) t(power))
+    bins AS (
+        SELECT 1::BIGINT << power AS bin_low, 2 * bin_low - 1 AS bin_high FROM range(62) t(power)
+    )
     SELECT grain, bin_low, bin_high, count(*) AS n, sum(plays)::BIGINT AS plays,
            count(*) / sum(count(*)) OVER (PARTITION BY grain) AS share
     FROM grains JOIN bins ON plays BETWEEN bin_low AND bin_high

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segue.model import fit_model
 from segue.operators.adapters import purchase_interactions
 from segue.operators.events import to_interactions
-from segue.operators.neighbors import co_listened_pairs, song_totals, song_vectors
-from segue.operators.scoring import both_scores, history_sizes, popular_lists, score_candidates
-from segue.operators.serving import daily_serving_report, respond, screen_requests
-from segue.operators.variants import (
+from segue.operators.popularity import song_totals
+from segue.plans.publishing import serve_requests, write_recommendations
+from segue.queries.inputs import fitted_model, interactions, play_events, saved_model, stored_plays
+from segue.recommend.model import fit_model
+from segue.recommend.scoring import both_scores, history_sizes, popular_lists, score_candidates
+from segue.recommend.serving import daily_serving_report, respond, screen_requests
+from segue.recommend.variants import (
     available_lists,
     explained_lists,
     first_audiences,
@@ -16,9 +18,8 @@ from segue.operators.variants import (
     multi_hop_lists,
     recent_taste_lists,
 )
-from segue.plans.publishing import serve_requests, write_recommendations
-from segue.queries.inputs import fitted_model, interactions, play_events, saved_model, stored_plays
 from segue.settings import DEFAULTS, PLAY_WEIGHTED
+from segue.similarity.songs import co_listened_pairs, song_vectors
 from segue.sources.scratch import scratch_path
 from segue.sources.tables import read_table
 
@@ -52,7 +53,7 @@ def recommend_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_fallback_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity baseline for all known users and for the unknown users who sent requests."""
     history = stored_plays(spark, data_dir)
-    askers = read_table(spark, data_dir, "rec_requests").select("user_id").dropna()
+    askers = read_table(spark, data_dir, "rec_requests")
     return popular_lists(history_sizes(history, askers), history, song_totals(history), DEFAULTS.k)
 
 

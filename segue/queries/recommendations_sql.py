@@ -123,7 +123,8 @@ NEW_SONG_AUDIENCE = f"""
     WITH {interactions()},
     fans AS (
         SELECT artist, user_id, sum(play_count)::BIGINT AS artist_plays,
-               row_number() OVER (PARTITION BY artist ORDER BY sum(play_count) DESC, user_id) AS rank
+               row_number() OVER (PARTITION BY artist ORDER BY sum(play_count) DESC, user_id)
+                   AS rank
         FROM inter JOIN song_catalog USING (song_id) GROUP BY artist, user_id
     )
     SELECT song_id, rank, user_id, artist_plays

@@ -164,7 +164,8 @@ def leave_one_out(tag: str = "") -> str:
     ),
     fold_chart{tag} AS (
         SELECT * FROM (
-            SELECT user_id, song_id, (plays - if(song_id = hidden, hidden_plays, 0))::DOUBLE AS score
+            SELECT user_id, song_id,
+                   (plays - if(song_id = hidden, hidden_plays, 0))::DOUBLE AS score
             FROM held{tag}, songs{tag}
         ) ANTI JOIN train{tag} USING (user_id, song_id)
         WHERE score > 0
@@ -187,7 +188,8 @@ def leave_one_out(tag: str = "") -> str:
         SELECT {config}, user_id, heard, hidden AS held_out_song_id,
                count(*) FILTER (song_id = hidden) AS hit,
                min(place) FILTER (song_id = hidden) AS rank,
-               coalesce(string_agg(song_id::VARCHAR, ',' ORDER BY place), '') AS recommended_song_ids
+               coalesce(string_agg(song_id::VARCHAR, ',' ORDER BY place), '')
+                   AS recommended_song_ids
         FROM (SELECT * FROM configs{tag}, held{tag})
         LEFT JOIN fold_lists{tag} USING ({config}, user_id)
         GROUP BY {config}, user_id, heard, hidden

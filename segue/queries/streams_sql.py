@@ -44,7 +44,8 @@ STREAM_WEEKLY_CHART = f"""
     QUALIFY rank <= 5"""
 
 STREAM_MODEL_REFRESH = f"""
-    WITH {MODEL} SELECT neighbors.*, plays AS song_plays FROM neighbors JOIN songs USING (song_id)"""
+    WITH {MODEL}
+    SELECT neighbors.*, plays AS song_plays FROM neighbors JOIN songs USING (song_id)"""
 
 STREAM_ANSWER_REQUESTS = f"""
     WITH {answers()}

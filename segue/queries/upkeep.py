@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segue.model import refresh_model
 from segue.operators.events import to_interactions
 from segue.plans.deliveries import InteractionStore, refresh_with_delivery
 from segue.plans.erasure import ListeningHistory
 from segue.plans.publishing import PublishedLists
 from segue.queries.inputs import fitted_model, interactions, play_events, saved_model
+from segue.recommend.model import refresh_model
 from segue.session import run_together
-from segue.sources.scratch import scratch_path
+from segue.sources.scratch import materialize, scratch_path
 from segue.sources.tables import read_table
 
 
@@ -29,7 +29,8 @@ def refresh_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the published lists that the backfill changes."""
     model = fitted_model(spark, data_dir)
-    new_plays = to_interactions(read_table(spark, data_dir, "play_backfill"))
+    delivery = read_table(spark, data_dir, "play_backfill")
+    new_plays = materialize(to_interactions(delivery), "new-plays")
     published = PublishedLists(spark, scratch_path(spark, "published"))
     new_lists, _ = run_together(
         spark,

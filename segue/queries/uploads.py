@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segue.operators.events import REQUIRED_COLUMNS, cast_events
+from segue.operators.events import cast_events
 from segue.operators.file_checks import required_field_report
 from segue.operators.fingerprints import fingerprint_files
 from segue.operators.quality import AUDIT_COLUMNS
 from segue.plans.file_loading import UploadStore, validate_uploads
+from segue.schema import REQUIRED_COLUMNS
 from segue.sources.scratch import scratch_path
 from segue.sources.tables import read_table
 from segue.sources.uploads import Uploads, uploads_from_table
@@ -36,8 +37,8 @@ def validate_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, deduplicated event table that loading the accepted files gives."""
     store = UploadStore(spark, scratch_path(spark, "uploads"))
-    store.load(_uploads(spark, data_dir))
-    return store.events()
+    store.load_table(read_table(spark, data_dir, "event_files"))
+    return store.events().drop("extras")
 
 
 def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ _LINES = rf'''
                list_transform(
                    list_filter(
                        range(1, len(header) + 1),
-                       lambda i: header[i] NOT IN {_REQUIRED} OR list_position(header, header[i]) < i
+                       lambda i: header[i] NOT IN {_REQUIRED}
+                           OR list_position(header, header[i]) < i
                    ),
                    lambda i: cells[i]
                ) AS extras

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from segue.functions.hashing import uniform
 from segue.functions.lists import collect_in_order
 from segue.functions.numeric import square
-from segue.operators.events import PAIR
-from segue.operators.neighbors import song_cells, song_totals, song_vectors
-from segue.operators.scoring import best_candidates, contribution, exclude_heard
+from segue.operators.popularity import song_totals
+from segue.recommend.scoring import best_candidates, contribution, exclude_heard
+from segue.schema import PAIR
 from segue.similarity.search import pairs_above
 from segue.similarity.shortlist import Quality, approximate_nearest
+from segue.similarity.songs import song_cells, song_vectors
 from segue.sources.scratch import materialize
 
 
@@ -44,13 +45,13 @@ def peer_lists(interactions: DataFrame, peers: DataFrame, k: int = 5) -> DataFra
         )
     )
     chosen = peers.groupBy("user_id").agg(F.sort_array(F.collect_list("peer_id")).alias("peer_ids"))
-    arrays = [F.coalesce(name, F.array()).alias(name) for name in ("peer_ids", "song_ids", "scores")]
+    never_null = {name: F.coalesce(name, F.array()) for name in ("peer_ids", "song_ids", "scores")}
     return (
         interactions.select("user_id")
         .distinct()
         .join(chosen, "user_id", "left")
         .join(lists, "user_id", "left")
-        .select("user_id", *arrays)
+        .withColumns(never_null)
     )
 
 

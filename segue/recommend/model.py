@@ -5,22 +5,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.events import add_plays, sum_plays, valid_events
-from segue.operators.neighbors import (
-    fill_lists,
-    song_neighbors,
-    song_totals,
-    song_vectors,
-    songs_of,
-)
-from segue.operators.scoring import (
-    LIST_COLUMNS,
-    contribution,
-    lists_with_fallback,
-    score_candidates,
-)
+from segue.operators.events import add_plays, rows_of_users, sum_plays, valid_events
+from segue.operators.popularity import song_totals
+from segue.recommend.scoring import contribution, lists_with_fallback, score_candidates
+from segue.schema import LIST_COLUMNS
 from segue.settings import DEFAULTS, Settings
 from segue.similarity.search import nearest
+from segue.similarity.songs import fill_lists, song_neighbors, song_vectors, songs_of
 from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
 
@@ -44,11 +35,14 @@ class Model:
 
     def recommend(self, users: DataFrame | None = None, k: int | None = None) -> DataFrame:
         """Lists for the ``user_id`` values of ``users``, known or not; by default for all known."""
+        history = self.interactions if users is None else rows_of_users(self.interactions, users)
+        return self.recommend_from(history, users, k)
+
+    def recommend_from(
+        self, history: DataFrame, users: DataFrame | None = None, k: int | None = None
+    ) -> DataFrame:
+        """Lists for stored histories other than the model's own, and for ``users`` without one."""
         settings = self.settings if k is None else replace(self.settings, k=k)
-        history = self.interactions
-        if users is not None:
-            users = materialize(users.select("user_id").dropna().distinct(), "users")
-            history = history.join(users, "user_id", "left_semi")
         score = F.sum(contribution(settings.weighted)).alias("score")
         candidates = score_candidates(history, self.neighbors, score)
         return lists_with_fallback(candidates, history, self.songs, settings.k, users)
@@ -68,7 +62,7 @@ def fit_model(interactions: DataFrame, settings: Settings = DEFAULTS) -> Model:
 
 
 def refresh_model(model: Model, new_plays: DataFrame) -> Model:
-    """Add interactions to a model. The result equals a new fit, but pairs fewer histories.
+    """Add stored interactions to a model. The result equals a new fit, but pairs fewer histories.
 
     Only similarities to a newly played song change. A list is *stale* if its song or one of its
     entries is such a song, and only the listeners of stale songs are searched again. That search
@@ -76,15 +70,13 @@ def refresh_model(model: Model, new_plays: DataFrame) -> Model:
     list is the best of its old entries and the newly found ones.
     """
     count = model.settings.others
-    new_plays = materialize(new_plays, "new-plays")
+    played = materialize(new_plays.select("song_id").distinct(), "played")
     listing = model.neighbors.where(F.col("similarity") > 0).join(
-        new_plays.select(F.col("song_id").alias("neighbor_id")), "neighbor_id", "left_semi"
+        played.toDF("neighbor_id"), "neighbor_id", "left_semi"
     )
-    stale = listing.select("song_id").union(new_plays.select("song_id")).distinct()
-    stale = materialize(stale, "stale")
-    interactions = materialize(add_plays(model.interactions, new_plays), "interactions")
-    listeners = interactions.join(stale, "song_id", "left_semi").select("user_id").distinct()
-    searched = interactions.join(materialize(listeners, "listeners"), "user_id", "left_semi")
+    stale = materialize(listing.select("song_id").union(played).distinct(), "stale")
+    interactions = add_plays(model.interactions, new_plays)
+    searched = rows_of_users(interactions, interactions.join(stale, "song_id", "left_semi"))
     vectors = song_vectors(searched, song_totals(interactions))
     found = (
         model.neighbors.join(stale, "song_id", "left_anti")

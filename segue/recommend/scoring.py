@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import score_key
-from segue.operators.events import PAIR
 from segue.operators.popularity import most_played_unheard
 from segue.operators.ranking import top_per_group
+from segue.schema import LIST_COLUMNS, PAIR
 from segue.session import large
 from segue.sources.scratch import materialize
 
@@ -15,8 +15,6 @@ PERSONALIZED = "personalizado"
 NO_CANDIDATES = "popularidade_sem_candidatos"
 UNKNOWN_USER = "popularidade_usuario_desconhecido"
 
-LIST_COLUMNS = ["user_id", "rank", "song_id", "score", "origin"]
-
 
 def expand_candidates(history: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Pair each heard song, now ``source_id``, with each of its neighbours, now ``song_id``."""
@@ -65,7 +63,7 @@ def history_sizes(history: DataFrame, users: DataFrame | None = None) -> DataFra
     """How many songs each user ``heard``; 0 for those of ``users`` without a history."""
     rows = history.select("user_id", F.lit(1).alias("heard"))
     if users is not None:
-        rows = rows.unionByName(users.select("user_id", F.lit(0).alias("heard")))
+        rows = rows.unionByName(users.select("user_id", F.lit(0).alias("heard")).dropna())
     return rows.groupBy("user_id").agg(F.sum("heard").alias("heard"))
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.lists import collect_in_order
-from segue.model import Model
-from segue.operators.scoring import NO_CANDIDATES, PERSONALIZED, UNKNOWN_USER
+from segue.recommend.model import Model
+from segue.recommend.scoring import NO_CANDIDATES, PERSONALIZED, UNKNOWN_USER
 from segue.settings import DEFAULTS
 from segue.sources.scratch import materialize
 

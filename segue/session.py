@@ -30,8 +30,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The width of a shuffle in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of a shuffle in this session, before adaptive execution merges small parts."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by keys at full width, ahead of a step that does much work per row.
+
+    Adaptive execution would merge these partitions by their bytes, not by that work.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def large(table: DataFrame) -> DataFrame:

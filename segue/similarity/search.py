@@ -66,7 +66,7 @@ def best_pairs(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def heaviest_partners(cells: DataFrame, count: int) -> DataFrame:
-    """Pair each item with the ``count`` heaviest of its features, with that part of their ``dot``."""
+    """Pair each item with the ``count`` heaviest items of its features, with a partial ``dot``."""
     heaviest = top_per_group(cells, ["feature"], [squared_weight().desc(), "item"], count)
     return shared_dots(cells, materialize(heaviest.drop("rank"), "heaviest"))
 

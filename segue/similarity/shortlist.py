@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import similarity_key
-from segue.session import run_together, shuffle_partitions
+from segue.session import run_together, spread
 from segue.similarity.search import best_pairs, heaviest_partners, nearest
 from segue.similarity.vectors import PAIR_COLUMNS, add_dots, prepare, shared_dots
 from segue.sources.scratch import materialize
@@ -50,8 +50,7 @@ def approximate_nearest(
     ``breadth`` is both the number of items that a feature puts forward and of those measured.
     """
     norms = materialize(norms.select("item", "sq_norm"), "norms")
-    spread = cells.join(norms, "item").repartition(shuffle_partitions(cells.sparkSession))
-    scaled = materialize(spread, "cells")
+    scaled = materialize(spread(cells.join(norms, "item"), "item", "feature"), "cells")
 
     def search() -> DataFrame:
         width = max(breadth, count + 1)

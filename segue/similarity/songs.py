@@ -3,22 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.functions.numeric import similarity_key, square
+from segue.functions.numeric import similarity_key
+from segue.operators.popularity import song_totals
 from segue.operators.ranking import SHORT_HEAD
+from segue.schema import NEIGHBOR_COLUMNS
 from segue.similarity.search import nearest
 from segue.similarity.vectors import CROWD_SIZE, SparseVectors, cosine, prepare
 
-NEIGHBOR_COLUMNS = ["song_id", "neighbor_rank", "neighbor_id", "similarity"]
-
-
-def song_totals(interactions: DataFrame) -> DataFrame:
-    """Per song: total ``play_count``, ``listeners`` and the squared length of its vector."""
-    return interactions.groupBy("song_id").agg(
-        F.sum("play_count").alias("play_count"),
-        F.count("*").alias("listeners"),
-        F.sum(square(F.col("play_count"))).alias("sq_norm"),
-    )
-
 
 def song_cells(interactions: DataFrame) -> DataFrame:
     """The interactions as cells of song vectors, with users as their features."""

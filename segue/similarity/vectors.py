@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import square
-from segue.session import large, run_together, shuffle_partitions
+from segue.session import large, run_together, spread
 from segue.sources.scratch import materialize
 
 # A feature with more items than this is a crowd. A cell of any other feature is in fewer than
@@ -53,7 +53,7 @@ class SparseVectors:
             return self.small_pairs.drop("headroom")
         tiles = F.ceil(F.col("size") / TILE_SIZE)
         own, each = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-        cells = _spread(self.crowded, ["item", "feature"])
+        cells = spread(self.crowded, "item", "feature")
         left = cells.withColumn("row", own).withColumn("column", each)
         right = cells.withColumn("row", each).withColumn("column", own)
         products = _pair_up(left, right, ["feature", "row", "column"]).select(
@@ -168,10 +168,5 @@ def _small_pairs(cells: DataFrame) -> DataFrame:
 
 def _pair_up(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join cells, as ``a`` and ``b``, on keys that each hold a bounded number of items."""
-    joined = _spread(left, keys).alias("a").join(_spread(right, keys).alias("b"), keys)
+    joined = spread(left, *keys).alias("a").join(spread(right, *keys).alias("b"), keys)
     return joined.where(F.col("a.item") < F.col("b.item"))
-
-
-def _spread(cells: DataFrame, keys: list[str]) -> DataFrame:
-    # A fixed width: adaptive execution would size tasks by the cells, not by the pairs they make.
-    return cells.repartition(shuffle_partitions(cells.sparkSession), *keys)

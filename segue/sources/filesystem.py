@@ -1,6 +1,7 @@
 """Small metadata files on whatever file system Spark itself reads: local, HDFS or object store."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -13,6 +14,11 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)

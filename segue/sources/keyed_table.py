@@ -70,7 +70,8 @@ class KeyedTable:
             merged = self._resolve(folders[-_FOLDERS_PER_MERGE:], rows.schema)
             folders[-_FOLDERS_PER_MERGE:] = [self._write(merged)]
             period *= _FOLDERS_PER_MERGE
-        self._versions.publish(base, folders, change, changes=changes, schema=rows.schema.jsonValue())
+        schema = rows.schema.jsonValue()
+        self._versions.publish(base, folders, change, changes=changes, schema=schema)
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._versions.draft()

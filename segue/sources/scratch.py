@@ -50,7 +50,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute a DataFrame once into a scratch table, and read that in its own or another session."""
+    """Compute a DataFrame once into a scratch table, read by its own or by the given session."""
     spark = spark or frame.sparkSession
     path = scratch_path(spark, label)
     # These tables hold mostly ids and scores, for which building dictionaries only costs time.

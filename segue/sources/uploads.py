@@ -5,13 +5,16 @@ and are accepted or rejected one by one, so here each line keeps its file's layo
 """
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segue.functions.csv_text import missing_to_null, split_fields, split_lines
-from segue.operators.events import REQUIRED_COLUMNS
-from segue.session import shuffle_partitions
+from segue.schema import REQUIRED_COLUMNS
+from segue.session import spread
+from segue.sources.filesystem import escape_glob
 from segue.sources.scratch import materialize
 
 NAMED_EXTRAS = ("data_origin", "note")
@@ -41,23 +44,34 @@ def uploads_from_table(event_files: DataFrame) -> Uploads:
         files.select("file_id", _layout(), "lines")
         .select("file_id", "layout", F.posexplode("lines").alias("row_no", "line"))
         .where(F.col("row_no") > 0)
-        # Lines are spread before they are parsed, so one large file doesn't hold up one task.
-        .repartition(shuffle_partitions(event_files.sparkSession), "file_id", "row_no")
     )
+    # Lines are spread before they are parsed, so one large file doesn't hold up one task.
+    lines = spread(lines, "file_id", "row_no")
     return Uploads(files.select("file_id", "file_name", "received_at", "header"), _bind(lines))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a folder. ``file_name`` is the path, and ``file_id`` a stable hash of it."""
+    paths = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listing.select(_identity(F.col("path")))
+
+
 def uploads_from_folder(spark: SparkSession, folder: str) -> Uploads:
-    """Uploads lying in a folder. A large file is read in blocks by many tasks.
+    """All uploads lying in a folder."""
+    return uploads_from_files(list_files(spark, folder))
 
-    ``file_name`` is the file's path and ``file_id`` a hash of it, so both are stable across runs.
-    """
-    source = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+
+def uploads_from_files(listed: DataFrame) -> Uploads:
+    """Uploads chosen from ``list_files``. A large file is read in blocks by many tasks."""
+    # A reader takes its paths as a list, and as globs rather than as the URIs of a listing.
+    names = [unquote(file.file_name) for file in listed.select("file_name").collect()]
+    source = listed.sparkSession.read.text([escape_glob(name) for name in names], lineSep="\n")
     text = materialize(
         source.select(
-            F.xxhash64(_plain_path(F.col("_metadata.file_path"))).alias("file_id"),
+            _identity(F.col("_metadata.file_path"))[0],
             F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+            _received_at(),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
         .where(F.col("line") != "")
@@ -83,13 +97,8 @@ def uploads_from_folder(spark: SparkSession, folder: str) -> Uploads:
         .withColumn("row_no", F.col("serial") + F.col("offset"))
         .where(F.col("row_no") > 0)
     )
-    # Only Spark's listing of the folder knows the files that have no line at all.
-    names = spark.createDataFrame([(path,) for path in source.inputFiles()], "path string")
-    name = _plain_path(F.col("path"))
-    files = (
-        names.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"))
-        .join(blocks.where(F.col("lines_before") == 0), "file_id", "left")
-        .select("file_id", "file_name", "received_at", _header(F.col("header_line")).alias("header"))
+    files = listed.join(blocks.where(F.col("lines_before") == 0), "file_id", "left").select(
+        "file_id", "file_name", "received_at", _header(F.col("header_line")).alias("header")
     )
     return Uploads(files, _bind(lines))
 
@@ -97,13 +106,25 @@ def uploads_from_folder(spark: SparkSession, folder: str) -> Uploads:
 def file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes of each non-empty file in a folder: ``file_id``, ``file_name``, ``content``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    name = _plain_path(F.col("_metadata.file_path"))
-    return files.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), "content")
+    return files.select(*_identity(F.col("_metadata.file_path")), "content")
 
 
-def _plain_path(uri: Column) -> Column:
+def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder as a stream of whole non-empty files, ready for ``uploads_from_table``."""
+    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(
+        *_identity(F.col("_metadata.file_path")), _received_at(), F.col("value").alias("csv_text")
+    )
+
+
+def _identity(uri: Column) -> list[Column]:
     # Listings spell a local path file:///a, and row metadata spells it file:/a.
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+    name = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+    return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]
+
+
+def _received_at() -> Column:
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")
 
 
 def _header(line: Column) -> Column:

@@ -30,7 +30,8 @@ class WeeklyChart(StreamJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         new = self.first_arrivals(valid_events(events), "received_at")
-        return new.select(week_start(F.col("last_played")).alias("week_start"), "song_id", "play_count")
+        week = week_start(F.col("last_played")).alias("week_start")
+        return new.select(week, "song_id", "play_count")
 
     def apply(self, batch: DataFrame, change: ChangeId) -> None:
         self.totals.upsert(batch, change)

@@ -1,21 +1,21 @@
 """Streams that take in data: uploaded files, play events and their daily audit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segue.functions.numeric import total
 from segue.operators.events import (
     COUNT_NOT_POSITIVE,
     MISSING_VALUE,
-    PAIR,
     invalid_events,
     is_valid,
     rejection_reason,
     valid_events,
 )
 from segue.plans.file_loading import UploadStore
+from segue.schema import PAIR
 from segue.sources.exports import write_parquet
 from segue.sources.keyed_table import KeyedTable
-from segue.sources.uploads import uploads_from_table
 from segue.sources.versions import ChangeId
 from segue.streaming.job import StreamJob
 
@@ -23,7 +23,10 @@ LATE_AFTER_HOURS = 48
 
 
 class FileIngest(StreamJob):
-    """Validates and loads CSV files, one per row of the stream, as they arrive."""
+    """Validates and loads CSV files, one per row of the stream, as they arrive.
+
+    The stream follows either a table of files or, through ``stream_folder``, a folder.
+    """
 
     @property
     def store(self) -> UploadStore:
@@ -33,7 +36,7 @@ class FileIngest(StreamJob):
         return files
 
     def apply(self, batch: DataFrame, change: ChangeId) -> None:
-        self.store.load(uploads_from_table(batch))
+        self.store.load_table(batch)
 
     def result(self) -> DataFrame:
         return self.store.daily_report()
@@ -64,35 +67,41 @@ class InteractionUpsert(StreamJob):
 class QualityMonitor(StreamJob):
     """Counts invalid, repeated, late and early events per day of arrival."""
 
-    _RECEIVED = ("received_rows", "missing_value_rows", "not_positive_rows")
-    _CLEAN = ("clean_rows", "late_rows", "ahead_rows")
+    _OF_ALL_ROWS = ("received_rows", "missing_value_rows", "not_positive_rows")
+    _OF_CLEAN_ROWS = ("clean_rows", "late_rows", "ahead_rows")
 
     @property
     def table(self) -> KeyedTable:
-        sums = [F.sum(name).alias(name) for name in (*self._RECEIVED, *self._CLEAN)]
+        sums = [total(name).alias(name) for name in (*self._OF_ALL_ROWS, *self._OF_CLEAN_ROWS)]
         return KeyedTable(self.spark, f"{self.root}/audit", ["received_on"], sums)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        def tally(rows: DataFrame, names: tuple[str, ...], *conditions) -> DataFrame:
-            ones = (F.lit(1), *(condition.cast("int") for condition in conditions))
-            return rows.select(F.to_date("received_at"), *ones).toDF("received_on", *names)
-
         reason, delay = rejection_reason(), F.col("received_at") - F.col("last_played")
-        received = tally(events, self._RECEIVED, reason == MISSING_VALUE, reason == COUNT_NOT_POSITIVE)
-        clean = tally(
+        received = _daily_flags(
+            events,
+            received_rows=F.lit(True),
+            missing_value_rows=reason == MISSING_VALUE,
+            not_positive_rows=reason == COUNT_NOT_POSITIVE,
+        )
+        clean = _daily_flags(
             self.first_arrivals(valid_events(events), "received_at"),
-            self._CLEAN,
-            delay > F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS)),
-            F.col("last_played") > F.col("received_at"),
+            clean_rows=F.lit(True),
+            late_rows=delay > F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS)),
+            ahead_rows=F.col("last_played") > F.col("received_at"),
         )
-        return received.unionByName(clean, allowMissingColumns=True).fillna(0)
+        return received.unionByName(clean, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, change: ChangeId) -> None:
         self.table.upsert(batch, change)
 
     def result(self) -> DataFrame:
-        received, missing, not_positive = map(F.col, self._RECEIVED)
-        duplicates = (received - missing - not_positive - F.col("clean_rows")).alias("duplicate_rows")
-        return self.table.read().select(
-            "received_on", *self._RECEIVED, "clean_rows", duplicates, "late_rows", "ahead_rows"
-        )
+        received, missing, not_positive = map(F.col, self._OF_ALL_ROWS)
+        clean, late, ahead = map(F.col, self._OF_CLEAN_ROWS)
+        duplicates = (received - missing - not_positive - clean).alias("duplicate_rows")
+        counts = [received, missing, not_positive, clean, duplicates, late, ahead]
+        return self.table.read().select("received_on", *counts)
+
+
+def _daily_flags(events: DataFrame, **conditions: Column) -> DataFrame:
+    flags = [condition.cast("int").alias(name) for name, condition in conditions.items()]
+    return events.select(F.to_date("received_at").alias("received_on"), *flags)

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.model import Model
-from segue.operators.events import REQUIRED_COLUMNS, valid_events
-from segue.operators.follow_ups import follow_up_plays
-from segue.operators.serving import ANSWERED, respond, screen_requests
+from segue.evaluation.follow_ups import follow_up_plays
+from segue.operators.events import rows_of_users, valid_events
+from segue.recommend.model import Model
+from segue.recommend.serving import ANSWERED, respond, screen_requests
+from segue.schema import REQUIRED_COLUMNS
 from segue.sources.exports import write_parquet
 from segue.sources.keyed_table import KeyedTable
 from segue.sources.versions import ChangeId
@@ -62,10 +63,10 @@ class RequestOutcomes(StreamJob):
 
     def prepare(self, requests: DataFrame, events: DataFrame) -> DataFrame:
         start = F.lit(self.since.isoformat()).cast("timestamp_ntz")
-        requests = self.first_arrivals(requests.where(F.col("requested_at") >= start), "requested_at")
+        due = self.first_arrivals(requests.where(F.col("requested_at") >= start), "requested_at")
         events = valid_events(events).where(F.col("last_played") >= start)
         plays = self.first_arrivals(events, "received_at").select(*REQUIRED_COLUMNS)
-        return screen_requests(requests).unionByName(plays, allowMissingColumns=True)
+        return screen_requests(due).unionByName(plays, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, change: ChangeId) -> None:
         if self._outcomes.has_applied(change):
@@ -90,11 +91,11 @@ class RequestOutcomes(StreamJob):
     def result(self) -> DataFrame:
         return self._outcomes.read()
 
-    def _log_since(self, log: str, time: str, partners: DataFrame, reach) -> DataFrame:
+    def _log_since(self, log: str, time: str, partners: DataFrame, reach: Column) -> DataFrame:
         """The rows of a log for the users in ``partners``, from their earliest ``reach`` on."""
         earliest = F.lit(partners.agg(F.min(reach).cast("string")).first()[0]).cast("timestamp_ntz")
         rows = self.spark.read.parquet(f"{self.root}/{log}").where(F.col(time) >= earliest)
-        return rows.join(partners.select("user_id"), "user_id", "left_semi")
+        return rows_of_users(rows, partners)
 
     def _match(self, served: DataFrame, plays: DataFrame) -> DataFrame:
         requests = served.select("request_id", "user_id", "origin")

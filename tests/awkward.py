@@ -77,7 +77,8 @@ def write_tables(data_dir, tables):
 
 
 def _table(rows, **types):
-    return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], pa.schema(types))
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
 
 
 def _time(rng):
@@ -125,8 +126,9 @@ def _backfill(rng):
 def _catalog(rng):
     artists = ["Various", "various ", "Ana", None]
     genres = ["rock", " Rock ", "JAZZ", "pop", "", " ", None]
+    offered = [True, True, False, None]
     rows = [
-        (song, f"t{song}", rng.choice(artists), rng.choice(genres), rng.choice([True, True, False, None]))
+        (song, f"t{song}", rng.choice(artists), rng.choice(genres), rng.choice(offered))
         for song in [*SONGS[2:], *range(200, 212)]
     ]
     return _table(rows, song_id=LONG, title=TEXT, artist=TEXT, genre=TEXT, is_available=pa.bool_())
@@ -144,6 +146,8 @@ def _ledger(rng):
     names = ["hit_rate_at_k", "precision_at_k", "mrr_at_k", "catalog_coverage", "MRR_at_k", None]
     values = [0.0, 0.25, 0.25, 0.25, 0.5, None, float("nan"), float("inf")]
     times = [None, datetime(2024, 1, 1), datetime(2024, 1, 2)]
+    tags = [("aa", "x", None), ("aa", None, "n"), ("bb", "x", ""), (None, "x", ""), None]
+    entry = pa.struct({"metric_name": TEXT, "metric_value": REAL, "logged_at": TIME})
 
     def run(number):
         log = [(rng.choice(names), rng.choice(values), rng.choice(times)) for _ in range(14)]
@@ -157,7 +161,7 @@ def _ledger(rng):
             rng.choice([5, 5, 5, None]),
             rng.choice(["l2", "l2", "L1", None]),
             "simple",
-            rng.choice([("aa", "x", None), ("aa", None, "n"), ("bb", "x", ""), (None, "x", ""), None]),
+            rng.choice(tags),
             rng.choice([log, log, log, [*log, None], [], None]),
         )
 
@@ -166,13 +170,15 @@ def _ledger(rng):
         run_id=TEXT, experiment=TEXT, run_status=TEXT, started_at=TIME, ended_at=TIME,
         n_neighbors=LONG, k=LONG, norm=TEXT, score_policy=TEXT,
         run_tags=pa.struct({"dataset_sha256": TEXT, "data_type": TEXT, "note": TEXT}),
-        metric_log=pa.list_(pa.struct({"metric_name": TEXT, "metric_value": REAL, "logged_at": TIME})),
+        metric_log=pa.list_(entry),
     )
 
 
 def _other_logs(rng):
     quantities = [0.5, 1.0, 2.9, 7.0, -3.0, float("nan"), float("inf")]
-    lines = [(rng.randrange(45), rng.randrange(20), rng.choice(quantities), i % 2) for i in range(200)]
+    lines = [
+        (rng.randrange(45), rng.randrange(20), rng.choice(quantities), i % 2) for i in range(200)
+    ]
     props = PROPS + [f'{{"k": {item}}}' for item in range(12)] * 3
     activity = [(i // 2, rng.randrange(15), rng.choice(props)) for i in range(150)]
     activity += [(1000 + i, 100 + i, text) for i, text in enumerate(PROPS)]
@@ -185,5 +191,7 @@ def _other_logs(rng):
             _spoil(rng, lines, nullable=[1, 2]),
             l_orderkey=LONG, l_partkey=LONG, l_quantity=REAL, l_linenumber=LONG,
         ),
-        "events": _table(_spoil(rng, activity, nullable=[1]), event_id=LONG, user_id=LONG, props=TEXT),
+        "events": _table(
+            _spoil(rng, activity, nullable=[1]), event_id=LONG, user_id=LONG, props=TEXT
+        ),
     }

@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
-from segue.operators.scoring import NO_CANDIDATES, PERSONALIZED, UNKNOWN_USER
+from segue.recommend.scoring import NO_CANDIDATES, PERSONALIZED, UNKNOWN_USER
 
 
 def cosines(plays):

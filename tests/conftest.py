@@ -6,6 +6,9 @@ from segue.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run thousands of tiny plans, so a quick start matters more than peak speed.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,9 +21,8 @@ def spark(tmp_path_factory):
             # A zone with daylight saving time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            # The tests run thousands of tiny plans, so a quick start beats peak speed.
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",

@@ -2,6 +2,7 @@ import pytest
 
 from segue import cli
 from segue.sources.exports import write_csv
+from segue.sources.tables import STREAM_SCHEMAS
 from tests.demo import base_events
 from tests.support import SOME_DAY, assert_same_rows, table
 
@@ -14,8 +15,7 @@ def shared_session(spark, monkeypatch):
 def test_fit_from_csv_then_serve_requests(spark, folder):
     write_csv(base_events(spark), f"{folder}/events.csv")
     rows = [(1, 3, 2, SOME_DAY), (2, 99, 1, SOME_DAY), (3, 1, 11, SOME_DAY)]
-    requests = table(spark, "request_id long, user_id long, k long, requested_at timestamp_ntz", rows)
-    requests.write.parquet(f"{folder}/requests")
+    table(spark, STREAM_SCHEMAS["rec_requests"], rows).write.parquet(f"{folder}/requests")
     cli.main(["fit", f"{folder}/events.csv", f"{folder}/model", "--norm", "l1"])
     cli.main(["serve", f"{folder}/model", f"{folder}/requests", f"{folder}/out"])
     answers = spark.read.parquet(f"{folder}/out/answers").select("request_id", "song_id", "score")

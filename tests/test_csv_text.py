@@ -14,7 +14,9 @@ from segue.sources.exports import read_csv, write_csv
 from segue.sources.scratch import scratch_path
 from tests.support import assert_same_rows, table
 
-few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+few_examples = settings(
+    max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate]
+)
 NUMBERS = st.from_regex(r"[+-]?[0-9]{1,21}(\.[0-9]{1,21})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
 NOTES = st.text('a ,"\\#\r\n\té\0\ufeff', max_size=4)
 WALL_CLOCK_TIMES = st.datetimes().map(lambda time: time.replace(fold=0))
@@ -42,7 +44,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 @given(st.lists(NUMBERS, min_size=30, max_size=40))
 def test_numbers_are_cut_toward_zero_exactly(spark, texts):
     wholes = [int(Decimal(text)) for text in texts]
-    assert apply(spark, parse_integer, texts) == [n if -(2**63) <= n < 2**63 else None for n in wholes]
+    expected = [whole if -(2**63) <= whole < 2**63 else None for whole in wholes]
+    assert apply(spark, parse_integer, texts) == expected
 
 
 def test_numbers_at_the_edges(spark):
@@ -66,7 +69,8 @@ def test_only_real_iso_times_are_accepted(spark):
         "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
         "1500-01-01 23:59:59": datetime(1500, 1, 1, 23, 59, 59),
         **dict.fromkeys(["2023-02-29", "2024-1-1", "2024-01-01 24:00:00", "2024-01-01 10:00:60"]),
-        **dict.fromkeys(["2024-01-01 10:00", "2024-01-01T10:00:00Z", "0000-01-01", "2024", "today"]),
+        **dict.fromkeys(["2024-01-01 10:00", "2024-01-01T10:00:00Z", "0000-01-01"]),
+        **dict.fromkeys(["2024", "today"]),
     }
     assert apply(spark, parse_timestamp, cases) == list(cases.values())
 

@@ -41,7 +41,7 @@ class Case:
         self.data_dir = data_dir
         self.events = self.sql(f"SELECT DISTINCT * FROM play_events WHERE {VALID}")
         self.events["period"] = self.events.last_played.dt.strftime("%Y-%m")
-        self.matrix = self.events.pivot_table("play_count", "user_id", "song_id", "sum", fill_value=0)
+        self.matrix = plays_by(self.events, "song_id")
 
         def compute(query):
             return query.__name__, query(spark, data_dir).toArrow().to_pandas()
@@ -60,6 +60,10 @@ def case(request, spark, data_root, tmp_path_factory):
     return Case(spark, write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=3)))
 
 
+def plays_by(events, column):
+    return events.pivot_table("play_count", "user_id", column, "sum", fill_value=0)
+
+
 def cosines(matrix):
     """The cosines between a matrix's rows, with 0 on the diagonal."""
     unit = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)
@@ -76,7 +80,8 @@ def recorded(folder):
 
 def test_approximate_song_neighbours_have_the_promised_recall(case):
     found, true = case.results["approx_song_neighbors"], cosines(case.matrix.T)
-    assert found.similarity.to_numpy() == pytest.approx(cells(true, found.song_id, found.neighbor_id))
+    actual = cells(true, found.song_id, found.neighbor_id)
+    assert found.similarity.to_numpy() == pytest.approx(actual)
     best = np.sort(true, axis=1)[:, -4:]
     good = found.similarity >= best[true.index.get_indexer(found.song_id), 0] - 1e-12
     assert good.sum() >= 0.9 * (best > 0).sum()
@@ -151,7 +156,7 @@ def test_song_directions_stop_at_the_rank(spark):
 
 def test_segments_are_tight_and_distances_are_to_their_means(case):
     genres = case.sql("SELECT song_id, nullif(lower(trim(genre)), '') AS genre FROM song_catalog")
-    plays = case.events.merge(genres).pivot_table("play_count", "user_id", "genre", "sum", fill_value=0)
+    plays = plays_by(case.events.merge(genres), "genre")
     profiles = plays.div(plays.sum(axis=1), axis=0)
     found = case.results["listener_segments"].set_index("user_id").sort_index()
     assert found.genre_plays.equals(plays.sum(axis=1))
@@ -169,14 +174,16 @@ def test_pruned_inner_product_search_is_exact(spark):
     rng = np.random.default_rng(1)
     users = rng.integers(-4, 5, (30, 3)).astype(float) * (np.arange(30) > 0)[:, None]
     songs = rng.integers(-3, 4, (60, 3)) * 2.0 ** rng.integers(-4, 3, (60, 1))
+    bias = rng.integers(0, 3, 60) ** 4.0
     heard = rng.random((30, 60)) < np.linspace(0, 1, 30)[:, None]
     expected = []
-    for user, scores in enumerate(users @ songs.T):
+    for user, scores in enumerate(users @ songs.T + bias):
         order = [int(song) for song in np.argsort(-scores, kind="stable") if not heard[user, song]]
         expected += [(user, s, float(scores[s]), rank) for rank, s in enumerate(order[:3], start=1)]
+    song_rows = zip(range(60), songs.tolist(), bias.tolist(), strict=True)
     found = best_unheard(
         table(spark, "user_id long, factors array<float>", enumerate(users.tolist())),
-        table(spark, "song_id long, factors array<float>", enumerate(songs.tolist())),
+        table(spark, "song_id long, factors array<float>, bias double", song_rows),
         table(spark, "user_id long, song_id long", np.argwhere(heard).tolist()),
         k=3,
         block_size=4,
@@ -186,7 +193,7 @@ def test_pruned_inner_product_search_is_exact(spark):
 
 @pytest.fixture(scope="module")
 def learned(spark, data_root, tmp_path_factory):
-    """The sample's held-out and training pairs, and the lists and folder of each learned ranking."""
+    """The sample's split, and the lists and folder of each learned ranking."""
     data_dir, root = f"{data_root}/sf0.01", tmp_path_factory.mktemp("learned")
     split = {row[:2]: row[3] for row in run_sql(HOLDOUT_SPLIT, data_dir).fetchall()}
 

@@ -38,7 +38,7 @@ def test_known_results(spark):
 
 
 def test_one_fit_equals_a_refit_per_user(spark):
-    settings = [Settings(1, 4), Settings(2, 4), Settings(4, 4), Settings(7, 4, "l1", "weighted_log1p")]
+    settings = [Settings(n, 4) for n in (1, 2, 4)] + [Settings(7, 4, "l1", "weighted_log1p")]
 
     def check(seed, crowd_size):
         plays = random_plays(seed)

@@ -13,9 +13,9 @@ from segue import (
     run_suite,
     run_sweep,
 )
-from segue.evaluation.metrics import METRIC_COLUMNS, SETTINGS_SCHEMA
 from segue.operators.run_history import flatten_runs
 from segue.plans.experiments import report_rows
+from segue.schema import METRIC_COLUMNS, SETTINGS_SCHEMA
 from segue.settings import PLAY_WEIGHTED
 from tests.demo import base_events, expanded_events
 from tests.support import assert_same_rows, rows_of, stop_at, table
@@ -49,9 +49,9 @@ def test_the_suite_gives_the_known_figures(suite):
         ("run-n7-k5-l1-weighted_log1p", 13, 13, 1.000000, 0.200000, 0.876923, 0.833333),
     ]
     assert_same_rows(report.select("run_name", *METRIC_COLUMNS), expected, tolerance=1e-6)
-    sizes = report.select("raw_rows", "matrix_shape", "unique_pairs", "total_plays", "matrix_density")
+    sizes = ["raw_rows", "matrix_shape", "unique_pairs", "total_plays", "matrix_density"]
     expected = [(16, [3, 8], 14, 60, 0.583333)] + [(79, [13, 18], 77, 465, 0.329060)] * 3
-    assert_same_rows(sizes, expected, tolerance=1e-6)
+    assert_same_rows(report.select(sizes), expected, tolerance=1e-6)
 
 
 def test_a_restart_repeats_only_the_stopped_run(spark, suite):
@@ -102,7 +102,8 @@ def test_a_run_in_progress_is_not_finished_and_earlier_runs_stay(spark, folder,
 
 def test_a_sweep_records_each_configuration_once(spark, folder):
     rows = [(1, 3, 3, "l2", "simple"), (2, 5, 0, "l2", "simple"), (3, None, None, "l1", None)]
-    configs, events = table(spark, f"config_id long, {SETTINGS_SCHEMA}", rows), expanded_events(spark)
+    configs = table(spark, f"config_id long, {SETTINGS_SCHEMA}", rows)
+    events = expanded_events(spark)
     run_sweep(events, configs.where("config_id = 1"), folder)
     run_sweep(events, configs, folder)
     results = run_sweep(events, configs, folder).select("config_id", "outcome", "hits")

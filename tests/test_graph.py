@@ -6,9 +6,10 @@ from functools import partial
 import numpy as np
 import pytest
 
-from segue.operators.communities import find_communities
-from segue.operators.graph import connected_components, hops_from_chart, page_rank
-from segue.operators.rules import listening_rules
+from segue.graph.clusters import connected_components
+from segue.graph.communities import find_communities
+from segue.graph.rules import listening_rules
+from segue.graph.walks import hops_from_chart, page_rank
 from segue.session import run_together
 from tests import brute_force
 from tests.support import assert_same_rows, plays_table, random_plays, rows_of, table
@@ -41,7 +42,8 @@ def test_page_rank_is_close_to_the_solution_of_its_equations(spark):
         weights[songs.index(song), songs.index(other)] = similarity
     moves = np.where(weights.any(axis=1, keepdims=True), weights, 1.0)
     moves /= moves.sum(axis=1, keepdims=True)
-    limit = np.linalg.solve(np.eye(len(songs)) - 0.85 * moves.T, np.full(len(songs), 0.15 / len(songs)))
+    jumps = np.full(len(songs), 0.15 / len(songs))
+    limit = np.linalg.solve(np.eye(len(songs)) - 0.85 * moves.T, jumps)
 
     song_table = table(spark, "song_id long", [(song,) for song in songs])
     ranks = page_rank(table(spark, NEIGHBORS, edges), song_table).orderBy("song_id").toPandas()
@@ -66,7 +68,8 @@ def test_planted_communities_are_found_with_their_true_modularity(spark):
     for (song, _), weight in edges.items():
         degrees[community[song]] += weight
     inside = sum(weight for (a, b), weight in edges.items() if community[a] == community[b])
-    modularity = inside / degrees.total() - sum((d / degrees.total()) ** 2 for d in degrees.values())
+    volume = degrees.total()
+    modularity = inside / volume - sum((degree / volume) ** 2 for degree in degrees.values())
     assert found["modularity"][0].as_py() == pytest.approx(modularity)
 
 

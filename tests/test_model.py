@@ -3,7 +3,7 @@ from functools import partial
 import pytest
 
 from segue import ModelStore, Recommender, Settings, fit_model, refresh_model
-from segue.operators.scoring import NO_CANDIDATES, PERSONALIZED, UNKNOWN_USER
+from segue.recommend.scoring import NO_CANDIDATES, PERSONALIZED, UNKNOWN_USER
 from segue.session import run_together
 from segue.sources.versions import ChangeId, VersionedFolder
 from tests import brute_force
@@ -107,7 +107,8 @@ def test_refresh_equals_a_new_fit(spark):
 
 def test_saved_versions_survive_stopped_saves_and_refreshes(spark, folder):
     settings = Settings(3, 2, "l1", "weighted_log1p")
-    model, store = fit_model(plays_table(spark, random_plays(5)), settings), ModelStore(spark, folder)
+    model = fit_model(plays_table(spark, random_plays(5)), settings)
+    store = ModelStore(spark, folder)
     with stop_at(VersionedFolder, "publish"):
         store.save(model)
     with pytest.raises(FileNotFoundError):

@@ -43,7 +43,8 @@ def results(request, spark, data_dirs):
     def compute(name, tables):
         return QUERIES[name](spark, data_dirs[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

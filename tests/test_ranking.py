@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from segue.operators import popularity, ranking
 from segue.operators.popularity import most_played_unheard
 from segue.operators.ranking import leading_rows, number_rows, top_per_group
-from segue.operators.scoring import history_sizes
+from segue.recommend.scoring import history_sizes
 from tests.support import assert_same_rows, plays_table, session_conf, table
 
 
@@ -31,7 +31,7 @@ def test_leading_rows_for_short_and_long_heads(spark, count):
 def test_fallback_reaches_past_a_long_history(spark, monkeypatch):
     monkeypatch.setattr(popularity, "SHORT_HEAD", 4)
     monkeypatch.setattr(ranking, "SHORT_HEAD", 4)
-    songs = table(spark, "song_id long, play_count long", [(song, 100 - song) for song in range(30)])
+    songs = table(spark, "song_id long, play_count long", enumerate(range(100, 70, -1)))
     heard = {1: set(range(30)) - {11, 28, 29}, 2: {1}, 3: set(range(29))}
     history = plays_table(spark, {(user, song): 1 for user in heard for song in heard[user]})
     lists = most_played_unheard(history_sizes(history), history, songs, 2)

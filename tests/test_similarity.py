@@ -6,16 +6,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from segue.operators.neighbors import (
-    co_listened_pairs,
-    song_cells,
-    song_neighbors,
-    song_totals,
-    song_vectors,
-)
+from segue.operators.popularity import song_totals
 from segue.session import run_together
 from segue.similarity import search, shortlist, vectors
 from segue.similarity.shortlist import Quality, approximate_nearest
+from segue.similarity.songs import co_listened_pairs, song_cells, song_neighbors, song_vectors
 from segue.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, plays_table, random_plays, rows_of

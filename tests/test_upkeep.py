@@ -22,7 +22,8 @@ def users(spark, *ids):
 
 def stored_users(folder):
     tables = [pq.read_table(path) for path in Path(folder).rglob("*.parquet")]
-    return {user for t in tables if "user_id" in t.column_names for user in t["user_id"].to_pylist()}
+    columns = [rows["user_id"] for rows in tables if "user_id" in rows.column_names]
+    return {user for column in columns for user in column.to_pylist()}
 
 
 def test_a_delivery_is_merged_once_despite_stops_and_repeats(spark, folder):

@@ -88,7 +88,7 @@ def test_each_file_in_a_folder_is_judged_by_its_own_header(spark, tmp_path):
         tmp_path / "up loads",
         dirty=DIRTY,
         turned="\ufefflast_played,play_count,song_id,user_id\r\n\r\n2024-01-01,3,2,1\r\n",
-        bare=HEADER,
+        **{"bare[1]": HEADER},
         empty="",
         narrow="play_count,last_played\n1,2024-01-01\n",
         zero=f"{HEADER}\n1,2,0,2024-01-01\n",
@@ -96,7 +96,7 @@ def test_each_file_in_a_folder_is_judged_by_its_own_header(spark, tmp_path):
     assert by_file(validate_folder(spark, path), "verdict", "clean_rows") == {
         "dirty": ["accepted", 3],
         "turned": ["accepted", 1],
-        "bare": ["accepted", 0],
+        "bare%5B1%5D": ["accepted", 0],
         "empty": ["missing_column", None],
         "narrow": ["missing_column", None],
         "zero": ["count_not_positive", None],
