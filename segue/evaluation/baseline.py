@@ -4,21 +4,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.evaluation.folds import Scorer, build_folds
-from segue.schema import PAIR
+from segue.evaluation.metrics import Evaluation
+from segue.operators.events import SYNTHETIC, valid_events
 from segue.settings import DEFAULTS, Settings
-from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
 
 INTERVAL_SCHEMA = "metric string, users long, estimate double, ci_low double, ci_high double"
 
 
 def paired_ranks(interactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per user: songs ``heard``, and the hidden song's ``model_rank`` and ``baseline_rank``."""
-    interactions = materialize(interactions.select(*PAIR, "play_count"), "interactions")
-    folds = build_folds(interactions, [settings])
-    ranks = folds.holdouts.select("user_id", "heard")
-    methods = {"model": folds.lists([Scorer.of(settings)], settings.k), "baseline": folds.popular}
+    """Per user of stored interactions: songs ``heard``, ``model_rank`` and ``baseline_rank``."""
+    evaluation = Evaluation(interactions, [settings])
+    ranks = evaluation.folds.holdouts.select("user_id", "heard")
+    methods = {"model": evaluation.lists(settings), "baseline": evaluation.folds.popular}
     for method, lists in methods.items():
         hits = lists.where("is_hit").select("user_id", F.col("rank").alias(f"{method}_rank"))
         ranks = ranks.join(hits, "user_id", "left")
@@ -27,22 +25,21 @@ def paired_ranks(interactions: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def compare_by_history(ranks: DataFrame) -> DataFrame:
     """Hits and reciprocal ranks of both methods, overall and by length of history."""
-    heard, model, baseline = F.col("heard"), F.col("model_rank"), F.col("baseline_rank")
+    heard = F.col("heard")
     segment = (
         F.when(heard == 1, "1").when(heard < 5, "2-4").when(heard < 20, "5-19").otherwise("20+")
     )
-    return (
-        ranks.withColumn("segment", F.explode(F.array(segment, F.lit("all"))))
-        .groupBy("segment")
-        .agg(
-            F.count("*").alias("users"),
-            F.count(model).alias("model_hits"),
-            F.count(baseline).alias("baseline_hits"),
-            F.count_if(model.isNotNull() & baseline.isNotNull()).alias("both_hits"),
-            F.avg(_reciprocal(model)).alias("model_mrr"),
-            F.avg(_reciprocal(baseline)).alias("baseline_mrr"),
-        )
-    )
+    return _compare(ranks.withColumn("segment", F.explode(F.array(segment, F.lit("all")))))
+
+
+def compare_by_origin(ranks: DataFrame, events: DataFrame) -> DataFrame:
+    """The same figures for real and for synthetic listeners, who may distort the metrics.
+
+    A user is synthetic if any of their valid events is tagged so.
+    """
+    synthetic = valid_events(events).where(F.col("data_origin") == SYNTHETIC)
+    labels = synthetic.select("user_id").distinct().withColumn("segment", F.lit(SYNTHETIC))
+    return _compare(ranks.join(labels, "user_id", "left").fillna({"segment": "real"}))
 
 
 def bootstrap_intervals(
@@ -72,5 +69,17 @@ def bootstrap_intervals(
     return literal_table(ranks.sparkSession, rows, INTERVAL_SCHEMA)
 
 
+def _compare(ranks: DataFrame) -> DataFrame:
+    model, baseline = F.col("model_rank"), F.col("baseline_rank")
+    return ranks.groupBy("segment").agg(
+        F.count("*").alias("users"),
+        F.count(model).alias("model_hits"),
+        F.count(baseline).alias("baseline_hits"),
+        F.count_if(model.isNotNull() & baseline.isNotNull()).alias("both_hits"),
+        F.avg(_reciprocal(model)).alias("model_mrr"),
+        F.avg(_reciprocal(baseline)).alias("baseline_mrr"),
+    )
+
+
 def _reciprocal(rank: Column) -> Column:
     return F.coalesce(1 / rank, F.lit(0.0))

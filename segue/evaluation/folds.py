@@ -12,13 +12,14 @@ that h drops out. The cost is a few rows per interaction instead of one fit per
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.evaluation.holdout import select_holdouts
-from segue.functions.lists import joined_song_ids
 from segue.functions.numeric import ratio, square
 from segue.operators.popularity import chart_order, most_played_unheard
 from segue.operators.ranking import top_per_group
@@ -31,6 +32,9 @@ from segue.similarity.songs import list_entry, song_neighbors, song_vectors, son
 from segue.similarity.vectors import CROWD_SIZE, SparseVectors
 from segue.sources.scratch import materialize
 
+# Scorers that share a pass are columns of one aggregate, which should stay narrow.
+_SCORERS_PER_PASS = 16
+
 
 class Scorer(NamedTuple):
     """The part of the settings that decides the order of a list."""
@@ -74,7 +78,10 @@ class Folds:
         Returns ``scorer`` (its index), ``user_id``, ``rank``, ``song_id`` and ``is_hit``.
         """
         columns = ["scorer", "user_id", "rank", "song_id", "is_hit"]
-        best = top_per_group(self._candidates(scorers), ["user_id", "scorer"], score_order(), k)
+        edges = self._edges()
+        passes = batched(enumerate(scorers), _SCORERS_PER_PASS)
+        candidates = reduce(DataFrame.union, (self._score(edges, dict(some)) for some in passes))
+        best = top_per_group(candidates, ["user_id", "scorer"], score_order(), k)
         personal = materialize(best.select(columns), "fold-lists")
         served = personal.where(F.col("rank") == 1).groupBy("user_id")
         served = served.agg(F.collect_list("scorer").alias("served"))
@@ -83,21 +90,11 @@ class Folds:
         fallback = popular.withColumn("scorer", F.explode(unserved))
         return personal.unionByName(fallback.select(columns))
 
-    def details(self, lists: DataFrame) -> DataFrame:
-        """Per user of one scorer's ``lists``: whether and where the hidden song came back."""
-        outcomes = lists.groupBy("user_id").agg(
-            F.min(F.when(F.col("is_hit"), F.col("rank"))).alias("rank"),
-            joined_song_ids().alias("song_ids"),
-        )
-        return self.holdouts.join(outcomes, "user_id", "left").select(
-            "user_id",
-            "held_out_song_id",
-            F.col("rank").isNotNull().cast("long").alias("hit"),
-            "rank",
-            F.coalesce("song_ids", F.lit("")).alias("recommended_song_ids"),
-        )
+    def _edges(self) -> DataFrame:
+        """Each training row with each neighbour that its song has in the user's fold.
 
-    def _candidates(self, scorers: Sequence[Scorer]) -> DataFrame:
+        The neighbour is ``song_id``, with its ``similarity`` and its ``place`` counted from 0.
+        """
         held_out, similarity = F.col("held_out_song_id"), F.col("fold_similarity")
         fitted = self.neighbors.groupBy("song_id").agg(
             F.collect_list(list_entry(F.col("neighbor_id"), F.col("similarity"))).alias("fitted")
@@ -106,24 +103,37 @@ class Folds:
         moved = F.when(similarity.isNull(), kept).otherwise(
             F.concat(kept, F.array(list_entry(held_out, similarity)))
         )
-        edges = (
+        return (
             self.train.join(materialize(fitted, "fitted"), "song_id", "left")
-            .select("user_id", "play_count", held_out, F.posexplode(F.sort_array(moved)))
-            .where(F.col("pos") < max(scorer.others for scorer in scorers))
-            .select("*", F.col("col.neighbor_id").alias("song_id"), "col.similarity")
+            .select("*", F.posexplode(F.sort_array(moved)).alias("place", "entry"))
+            .select(
+                "user_id",
+                "play_count",
+                "place",
+                F.col("entry.neighbor_id").alias("song_id"),
+                "entry.similarity",
+                (F.col("entry.neighbor_id") == held_out).alias("is_hit"),
+            )
         )
-        # One shuffle serves all scorers. A sum stays null where the song isn't a candidate.
-        scores = [
-            F.sum(F.when(F.col("pos") < scorer.others, contribution(scorer.weighted)))
-            for scorer in scorers
+
+    def _score(self, edges: DataFrame, scorers: dict[int, Scorer]) -> DataFrame:
+        """The unheard candidates of some numbered scorers, all from one shuffle."""
+        place = F.col("place")
+        # A sum stays null where the song isn't among that scorer's candidates.
+        sums = [
+            F.sum(F.when(place < scorer.others, contribution(scorer.weighted)))
+            for scorer in scorers.values()
         ]
-        scored = edges.groupBy(PAIR).agg(
-            F.array(scores).alias("scores"), F.max(F.col("song_id") == held_out).alias("is_hit")
+        scored = (
+            edges.where(place < max(scorer.others for scorer in scorers.values()))
+            .groupBy(*PAIR, "is_hit")
+            .agg(F.array(sums).alias("scores"))
         )
         return (
             exclude_heard(scored, self.train)
-            .select(*PAIR, "is_hit", F.posexplode("scores").alias("scorer", "score"))
+            .select(*PAIR, "is_hit", F.posexplode("scores").alias("index", "score"))
             .where(F.col("score").isNotNull())
+            .select(*PAIR, "is_hit", "score", F.get(F.lit(list(scorers)), "index").alias("scorer"))
         )
 
 

@@ -6,50 +6,91 @@ k however short the lists are. A ratio over nothing is 0.
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segue.evaluation.folds import Folds, Scorer, build_folds
-from segue.functions.numeric import ratio
+from segue.evaluation.folds import Scorer, build_folds
+from segue.functions.lists import joined_song_ids
+from segue.functions.numeric import ratio, row_count
 from segue.operators.events import sum_plays, valid_events
-from segue.schema import METRIC_COLUMNS, PAIR, SETTING_COLUMNS, SETTINGS_SCHEMA
+from segue.schema import METRIC_COLUMNS, SETTING_COLUMNS, SETTINGS_SCHEMA
 from segue.settings import DEFAULTS, NORMS, SIMPLE, WEIGHTED, Settings
+from segue.similarity.vectors import CROWD_SIZE
 from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
 
-# Scorers that share a pass are columns of one aggregate, which should stay narrow.
-_SCORERS_PER_PASS = 16
+
+class Evaluation:
+    """The leave-one-out lists of several configurations, from one fit on stored interactions."""
+
+    def __init__(
+        self, interactions: DataFrame, settings: Sequence[Settings], crowd_size: int = CROWD_SIZE
+    ) -> None:
+        self.settings = list(dict.fromkeys(settings))
+        self.folds = build_folds(interactions, settings, crowd_size)
+        self._scorers = sorted({Scorer.of(each) for each in settings})
+        self._lists = self.folds.lists(self._scorers, max(each.k for each in settings))
+
+    def lists(self, settings: Settings) -> DataFrame:
+        """Every user's list in their own fold: ``user_id``, ``rank``, ``song_id``, ``is_hit``."""
+        own = (F.col("scorer") == self._scorer_of(settings)) & (F.col("rank") <= settings.k)
+        return self._lists.where(own).drop("scorer")
+
+    def details(self, settings: Settings) -> DataFrame:
+        """Per user: the hidden song, whether and where it came back, and the whole list."""
+        outcomes = (
+            self.lists(settings)
+            .groupBy("user_id")
+            .agg(
+                F.min(F.when(F.col("is_hit"), F.col("rank"))).alias("rank"),
+                joined_song_ids().alias("song_ids"),
+            )
+        )
+        return self.folds.holdouts.join(outcomes, "user_id", "left").select(
+            "user_id",
+            "held_out_song_id",
+            F.col("rank").isNotNull().cast("long").alias("hit"),
+            "rank",
+            F.coalesce("song_ids", F.lit("")).alias("recommended_song_ids"),
+        )
+
+    def metrics(self, *only: Settings) -> DataFrame:
+        """One row of settings and ``METRIC_COLUMNS`` per configuration, or for ``only`` some."""
+        rows = [asdict(each) | {"scorer": self._scorer_of(each)} for each in only or self.settings]
+        wanted = literal_table(self._lists.sparkSession, rows, f"{SETTINGS_SCHEMA}, scorer int")
+        totals = _running_totals(self._lists)
+        within_k = (wanted["scorer"] == totals["scorer"]) & (totals["rank"] <= wanted["k"])
+        at_k = [F.zeroifnull(F.max(name)).alias(name) for name in ("hits", "reciprocals", "songs")]
+        users = F.col("users_evaluated")
+        return (
+            wanted.join(totals, within_k, "left")
+            .groupBy(SETTING_COLUMNS)
+            .agg(*at_k)
+            .withColumn("users_evaluated", row_count(self.folds.holdouts))
+            .select(
+                *SETTING_COLUMNS,
+                users,
+                "hits",
+                ratio(F.col("hits"), users).alias("hit_rate_at_k"),
+                ratio(F.col("hits"), users.cast("double") * F.col("k")).alias("precision_at_k"),
+                ratio(F.col("reciprocals"), users).alias("mrr_at_k"),
+                ratio(F.col("songs"), row_count(self.folds.songs)).alias("catalog_coverage"),
+            )
+        )
+
+    def _scorer_of(self, settings: Settings) -> int:
+        return self._scorers.index(Scorer.of(settings))
 
 
 def leave_one_out(
     events: DataFrame, settings: Settings = DEFAULTS
 ) -> tuple[dict[str, float], DataFrame]:
     """The metrics and the per-user details for the valid rows of ``events``, all counted."""
-    folds = build_folds(materialize(sum_plays(valid_events(events)), "interactions"), [settings])
-    metrics, details = evaluate_one(folds, settings)
-    return metrics.select(METRIC_COLUMNS).first().asDict(), details
-
-
-def evaluate_one(folds: Folds, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """The one-row metrics and the per-user details of one configuration."""
-    scorers = [Scorer.of(settings)]
-    lists = folds.lists(scorers, settings.k)
-    return _summarize(folds, lists, scorers, [settings]), folds.details(lists)
-
-
-def evaluate_many(interactions: DataFrame, settings: Sequence[Settings]) -> DataFrame:
-    """One row of settings and metrics per configuration, all from the same fit."""
-    interactions = materialize(interactions.select(*PAIR, "play_count"), "interactions")
-    folds = build_folds(interactions, settings)
-    results = []
-    for scorers in batched(sorted({Scorer.of(each) for each in settings}), _SCORERS_PER_PASS):
-        covered = [each for each in settings if Scorer.of(each) in scorers]
-        lists = folds.lists(scorers, max(each.k for each in covered))
-        results.append(_summarize(folds, lists, scorers, covered))
-    return reduce(DataFrame.unionByName, results)
+    interactions = materialize(sum_plays(valid_events(events)), "interactions")
+    evaluation = Evaluation(interactions, [settings])
+    metrics = evaluation.metrics().select(METRIC_COLUMNS).first()
+    return metrics.asDict(), evaluation.details(settings)
 
 
 def evaluate_configs(interactions: DataFrame, configs: DataFrame) -> DataFrame:
@@ -66,7 +107,8 @@ def evaluate_configs(interactions: DataFrame, configs: DataFrame) -> DataFrame:
     # These rows are the parameters of the job: one per distinct model to evaluate.
     settings = [Settings(n, k, score_policy=policy) for n, k, policy in distinct.collect()]
     metrics = (
-        evaluate_many(interactions, settings or [DEFAULTS])
+        Evaluation(materialize(interactions, "interactions"), settings or [DEFAULTS])
+        .metrics()
         .withColumns({"policy": F.col("score_policy"), "outcome": F.lit("ok")})
         .select(*effective, "outcome", *METRIC_COLUMNS)
     )
@@ -74,31 +116,6 @@ def evaluate_configs(interactions: DataFrame, configs: DataFrame) -> DataFrame:
     return results.select("config_id", *SETTING_COLUMNS, "outcome", *METRIC_COLUMNS)
 
 
-def _summarize(
-    folds: Folds, lists: DataFrame, scorers: Sequence[Scorer], settings: Sequence[Settings]
-) -> DataFrame:
-    rows = [{**asdict(each), "scorer": scorers.index(Scorer.of(each))} for each in settings]
-    wanted = literal_table(lists.sparkSession, rows, f"{SETTINGS_SCHEMA}, scorer int")
-    totals = _running_totals(lists)
-    within_k = (wanted["scorer"] == totals["scorer"]) & (totals["rank"] <= wanted["k"])
-    figures = (
-        wanted.join(totals, within_k, "left")
-        .groupBy(SETTING_COLUMNS)
-        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("hits", "reciprocals", "songs")))
-    )
-    users, songs = (table.agg(F.count("*")).scalar() for table in (folds.holdouts, folds.songs))
-    evaluated = F.col("users_evaluated")
-    return figures.withColumn("users_evaluated", users).select(
-        *SETTING_COLUMNS,
-        evaluated,
-        "hits",
-        ratio(F.col("hits"), evaluated).alias("hit_rate_at_k"),
-        ratio(F.col("hits"), evaluated.cast("double") * F.col("k")).alias("precision_at_k"),
-        ratio(F.col("reciprocals"), evaluated).alias("mrr_at_k"),
-        ratio(F.col("songs"), songs).alias("catalog_coverage"),
-    )
-
-
 def _running_totals(lists: DataFrame) -> DataFrame:
     """Per scorer and rank: hits, their reciprocal ranks and distinct songs up to that rank."""
     # After each aggregation, a window holds at most one row per rank.

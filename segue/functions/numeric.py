@@ -1,6 +1,6 @@
 """Arithmetic shared by scores and reports."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIMILARITY_DECIMALS = 12
@@ -17,6 +17,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def row_count(table: DataFrame) -> Column:
+    """The number of rows of another table, as a scalar subquery."""
+    return table.agg(F.count("*")).scalar()
+
+
 def square(values: Column) -> Column:
     """The square as a double: exact for everyday counts, and safe from overflow for huge ones."""
     return values.cast("double") * values

@@ -12,7 +12,7 @@ from segue.operators.matrix import dense_index
 from segue.operators.popularity import most_played_unheard, song_totals
 from segue.recommend.scoring import history_sizes
 from segue.schema import LIST_COLUMNS
-from segue.session import run_together, shuffle_partitions
+from segue.session import run_together, task_count
 from segue.sources.exports import write_json, write_parquet
 from segue.sources.scratch import enable_checkpoints
 from segue.sources.tables import literal_table
@@ -83,7 +83,7 @@ def _fit_factors(train: DataFrame, output: str, settings: FactorSettings) -> lis
         user_side = song_side = literal_table(spark, [], "id int, features array<float>")
     else:
         enable_checkpoints(spark)
-        blocks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        blocks = task_count(train)
         model = ALS(
             userCol="user_idx",
             itemCol="song_idx",

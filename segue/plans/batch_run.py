@@ -7,14 +7,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.evaluation.folds import Folds, build_folds
-from segue.evaluation.metrics import evaluate_one
+from segue.evaluation.metrics import Evaluation
 from segue.operators.fingerprints import dataset_sha256
-from segue.operators.matrix import wide_matrix
+from segue.operators.matrix import dense_index, wide_matrix
 from segue.operators.popularity import chart_order, user_totals
 from segue.operators.profile import profile_aggregates
 from segue.operators.quality import audit_aggregates, tallied_interactions
-from segue.operators.ranking import number_rows
 from segue.plans.datasets import quarantine
 from segue.recommend.model import Model
 from segue.schema import METRIC_COLUMNS, PAIR, REQUIRED_COLUMNS
@@ -37,10 +35,14 @@ READABLE_WIDTH = 100
 
 @dataclass(frozen=True)
 class Dataset:
-    """What runs on the same events share: their audit, digest and profile, and one fit."""
+    """What runs on the same events share: their audit, digest and profile, and one evaluation."""
 
     figures: dict[str, Any]
-    folds: Folds
+    evaluation: Evaluation
+    song_index: DataFrame
+
+    def model(self, settings: Settings) -> Model:
+        return self.evaluation.folds.model(settings)
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def run_batch(
 def prepare_dataset(
     events: DataFrame, quarantine_folder: str, settings: Sequence[Settings], strict: bool = False
 ) -> Dataset:
-    """Validate, audit, profile and fit once, for runs with any of the given settings."""
+    """Validate, audit, profile, fit and evaluate once, for runs with any of the given settings."""
     spark = events.sparkSession
     rejected_rows = quarantine(events, quarantine_folder, strict).count()
     tallies, sha256 = run_together(
@@ -73,9 +75,10 @@ def prepare_dataset(
         lambda: materialize(tallied_interactions(events), "interactions"),
         lambda: dataset_sha256(events),
     )
-    folds, audit, profile = run_together(
+    evaluation, song_index, audit, profile = run_together(
         spark,
-        lambda: build_folds(tallies.select(*REQUIRED_COLUMNS), settings),
+        lambda: Evaluation(tallies.select(*REQUIRED_COLUMNS), settings),
+        lambda: dense_index(tallies, "song_id"),
         tallies.agg(*audit_aggregates()).first,
         tallies.agg(*profile_aggregates()).first,
     )
@@ -84,36 +87,26 @@ def prepare_dataset(
         "dataset_sha256": sha256,
         "matrix_shape": [profile.users, profile.songs],
     }
-    return Dataset(figures | audit.asDict() | profile.asDict(), folds)
+    return Dataset(figures | audit.asDict() | profile.asDict(), evaluation, song_index)
 
 
 def report_run(dataset: Dataset, output: str, settings: Settings) -> Run:
-    """Evaluate one configuration and write its evidence. The summary is written last."""
-    model = dataset.folds.model(settings)
+    """Write the evidence of one configuration. The summary is written last."""
+    model, evaluation = dataset.model(settings), dataset.evaluation
     spark = model.songs.sparkSession
-
-    def evaluate() -> dict[str, Any]:
-        metrics, details = evaluate_one(dataset.folds, settings)
-        row, _ = run_together(
-            spark,
-            metrics.select(METRIC_COLUMNS).first,
-            lambda: write_csv(details, f"{output}/leave_one_out_details"),
-        )
-        return row.asDict()
-
-    def export_samples() -> None:
-        samples = model.sample_lists().repartition(1).sortWithinPartitions("user_id", "rank")
-        write_csv(samples, f"{output}/sample_recommendations")
-
     metrics, *_ = run_together(
-        spark, evaluate, export_samples, lambda: _export_tables(dataset, output)
+        spark,
+        evaluation.metrics(settings).select(METRIC_COLUMNS).first,
+        lambda: write_csv(evaluation.details(settings), f"{output}/leave_one_out_details"),
+        lambda: write_csv(model.sample_lists(), f"{output}/sample_recommendations"),
+        lambda: _export_tables(dataset, model, output),
     )
-    summary = literal_table(spark, [dataset.figures | metrics], SUMMARY_SCHEMA)
+    summary = literal_table(spark, [dataset.figures | metrics.asDict()], SUMMARY_SCHEMA)
     return Run(model, write_json(summary, f"{output}/summary"))
 
 
-def _export_tables(dataset: Dataset, output: str) -> None:
-    interactions, songs = dataset.folds.interactions, dataset.folds.songs
+def _export_tables(dataset: Dataset, model: Model, output: str) -> None:
+    interactions, songs = model.interactions, model.songs
     readable = dataset.figures["songs"] <= READABLE_WIDTH
     cells = interactions.select(*PAIR, "play_count")
     volume = user_totals(interactions).select("user_id", "play_count")
@@ -125,4 +118,4 @@ def _export_tables(dataset: Dataset, output: str) -> None:
     }
     for name, table in tables.items():
         write_csv(table, f"{output}/{name}")
-    write_json(number_rows(songs.select("song_id"), ["song_id"], "idx"), f"{output}/song_to_idx")
+    write_json(dataset.song_index, f"{output}/song_to_idx")

@@ -112,7 +112,7 @@ def _track(
         run, *_ = run_together(
             spark,
             lambda: report_run(dataset, folder, settings),
-            lambda: ModelStore(spark, f"{folder}/model").save(dataset.folds.model(settings)),
+            lambda: ModelStore(spark, f"{folder}/model").save(dataset.model(settings)),
             lambda: write_json(identity, f"{folder}/run_id"),
         )
         record.metrics.update(run.summary.select(RATE_COLUMNS).first().asDict())

@@ -5,11 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.evaluation.backtest import backtest
-from segue.evaluation.baseline import bootstrap_intervals, compare_by_history, paired_ranks
-from segue.evaluation.folds import Scorer, build_folds
+from segue.evaluation.baseline import (
+    bootstrap_intervals,
+    compare_by_history,
+    compare_by_origin,
+    paired_ranks,
+)
 from segue.evaluation.holdout import fold_table
 from segue.evaluation.list_quality import exposure_by_song, list_overlap, novelty_and_diversity
-from segue.evaluation.metrics import evaluate_many
+from segue.evaluation.metrics import Evaluation
 from segue.operators.adapters import activity_interactions
 from segue.operators.events import is_original, to_interactions, valid_events
 from segue.queries.inputs import fitted_model, interactions, play_events, stored_plays
@@ -19,7 +23,7 @@ from segue.schema import METRIC_COLUMNS
 from segue.session import run_together
 from segue.settings import DEFAULTS, STANDARD_RUNS, Settings
 from segue.sources.exports import write_parquet
-from segue.sources.scratch import scratch_path
+from segue.sources.scratch import materialize, scratch_path
 from segue.sources.tables import read_table
 
 BACKTEST_CUTOFFS = (date(2024, 4, 1), date(2024, 5, 1), date(2024, 6, 1))
@@ -33,30 +37,35 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leave_one_out_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, whether and at what rank their hidden favourite is recommended back."""
-    folds = build_folds(stored_plays(spark, data_dir), [DEFAULTS])
-    return folds.details(folds.lists([Scorer.of(DEFAULTS)], DEFAULTS.k))
+    return Evaluation(stored_plays(spark, data_dir), [DEFAULTS]).details(DEFAULTS)
 
 
 def metrics_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leave-one-out metrics at every list length that a request may ask for."""
     lengths = [Settings(k=k) for k in range(1, MAX_K + 1)]
-    return evaluate_many(interactions(spark, data_dir), lengths).select("k", *METRIC_COLUMNS)
+    return Evaluation(stored_plays(spark, data_dir), lengths).metrics().select("k", *METRIC_COLUMNS)
 
 
 def activity_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard configurations, evaluated on the activity log in ``events``."""
     plays = activity_interactions(read_table(spark, data_dir, "events"))
-    return evaluate_many(plays, STANDARD_RUNS).drop("norm")
+    return Evaluation(materialize(plays, "interactions"), STANDARD_RUNS).metrics().drop("norm")
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model against plain popularity on the same folds, by length of history."""
-    return compare_by_history(paired_ranks(interactions(spark, data_dir)))
+    return compare_by_history(paired_ranks(stored_plays(spark, data_dir)))
+
+
+def synthetic_listener_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model against plain popularity, separately for real and for synthetic listeners."""
+    ranks = paired_ranks(stored_plays(spark, data_dir))
+    return compare_by_origin(ranks, play_events(spark, data_dir))
 
 
 def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals for hit rate, reciprocal rank and the gain over popularity."""
-    return bootstrap_intervals(paired_ranks(interactions(spark, data_dir)))
+    return bootstrap_intervals(paired_ranks(stored_plays(spark, data_dir)))
 
 
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

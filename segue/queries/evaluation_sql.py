@@ -44,21 +44,30 @@ ACTIVITY_LEAVE_ONE_OUT = f"""
     {STANDARD_CONFIGS}, {leave_one_out()}
     SELECT * FROM metrics"""
 
-BASELINE_COMPARISON = f"""
+
+def _comparison(segment: str) -> str:
+    return f"""
     WITH {interactions()}, {configs((5, 5, "simple"), (1, 5, "simple"))}, {leave_one_out()}
     SELECT segment, count(*) AS users, count(model) AS model_hits, count(baseline) AS baseline_hits,
            count(model + baseline) AS both_hits, avg(coalesce(1 / model, 0)) AS model_mrr,
            avg(coalesce(1 / baseline, 0)) AS baseline_mrr
     FROM (
-        SELECT m.rank AS model, b.rank AS baseline,
-               unnest(['all', CASE WHEN m.heard >= 20 THEN '20+' WHEN m.heard >= 5 THEN '5-19'
-                                   WHEN m.heard >= 2 THEN '2-4' ELSE '1' END]) AS segment
+        SELECT m.rank AS model, b.rank AS baseline, {segment} AS segment
         FROM details m JOIN details b USING (user_id)
         WHERE m.n_neighbors = 5 AND b.n_neighbors = 1
     )
     GROUP BY segment"""
 
 
+BASELINE_COMPARISON = _comparison("""
+    unnest(['all', CASE WHEN m.heard >= 20 THEN '20+' WHEN m.heard >= 5 THEN '5-19'
+                        WHEN m.heard >= 2 THEN '2-4' ELSE '1' END])""")
+
+SYNTHETIC_LISTENER_BIAS = _comparison("""
+    if(user_id IN (SELECT user_id FROM clean WHERE data_origin = 'synthetic'),
+       'synthetic', 'real')""")
+
+
 def _backtest_month(cutoff: str) -> str:
     start = f"TIMESTAMP '{cutoff}'"
     return f"""(

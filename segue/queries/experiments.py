@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segue.functions.numeric import row_count
 from segue.operators.run_history import flatten_runs, rerun_agreement, setting_effects, winning_runs
 from segue.plans.batch_run import run_batch
 from segue.plans.experiments import report_rows, run_suite, run_sweep, run_tracked
@@ -34,7 +35,7 @@ def tracked_experiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
         *RATE_COLUMNS,
         "dataset_sha256",
         "data_type",
-        runs.agg(F.count("*")).scalar().alias("ledger_runs"),
+        row_count(runs).alias("ledger_runs"),
     )
 
 

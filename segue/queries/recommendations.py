@@ -19,14 +19,14 @@ from segue.recommend.variants import (
     recent_taste_lists,
 )
 from segue.settings import DEFAULTS, PLAY_WEIGHTED
-from segue.similarity.songs import co_listened_pairs, song_vectors
+from segue.similarity.songs import co_listened_pairs
 from segue.sources.scratch import scratch_path
 from segue.sources.tables import read_table
 
 
 def item_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact cosine of every pair of songs that share a listener."""
-    return co_listened_pairs(song_vectors(stored_plays(spark, data_dir)))
+    return co_listened_pairs(stored_plays(spark, data_dir))
 
 
 def fit_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from segue.functions.hashing import uniform
 from segue.functions.lists import collect_in_order
 from segue.functions.numeric import square
-from segue.operators.popularity import song_totals
 from segue.recommend.scoring import best_candidates, contribution, exclude_heard
 from segue.schema import PAIR
 from segue.similarity.search import pairs_above
 from segue.similarity.shortlist import Quality, approximate_nearest
-from segue.similarity.songs import song_cells, song_vectors
+from segue.similarity.songs import song_cells, song_norms
+from segue.similarity.vectors import CELL_COLUMNS, prepare, squared_weight
 from segue.sources.scratch import materialize
 
 
@@ -20,8 +20,7 @@ def similar_users(interactions: DataFrame, count: int = 5, quality: float = 0.9)
 
     The similarities add up to at least the share ``quality`` of those of the true peers.
     """
-    cells = interactions.select(*PAIR, F.col("play_count").cast("double"))
-    cells = cells.toDF("item", "feature", "value")
+    cells = interactions.select(*PAIR, F.col("play_count").cast("double")).toDF(*CELL_COLUMNS)
     norms = cells.groupBy("item").agg(F.sum(square(F.col("value"))).alias("sq_norm"))
     peers = approximate_nearest(cells, norms, count, Quality.SIMILARITY, quality)
     peers = peers.select("item", "other", "rank", "similarity")
@@ -57,8 +56,8 @@ def peer_lists(interactions: DataFrame, peers: DataFrame, k: int = 5) -> DataFra
 
 def near_song_neighbors(interactions: DataFrame, count: int = 4, recall: float = 0.9) -> DataFrame:
     """At least the share ``recall`` of all songs' true neighbours, with their exact cosine."""
-    norms = song_totals(interactions).withColumnRenamed("song_id", "item")
-    found = approximate_nearest(song_cells(interactions), norms, count, Quality.RECALL, recall)
+    cells, norms = song_cells(interactions), song_norms(interactions)
+    found = approximate_nearest(cells, norms, count, Quality.RECALL, recall)
     found = found.select("item", "other", "rank", "similarity")
     return found.toDF("song_id", "neighbor_id", "neighbor_rank", "similarity")
 
@@ -73,14 +72,15 @@ def strongly_similar_songs(
     thins out just the widely heard songs. The estimate is unbiased, and its standard deviation
     is below sqrt(3) / oversampling: 0.03 by default.
     """
-    songs = materialize(song_totals(interactions), "songs")
-    chance = F.least(F.lit(1.0), oversampling * F.col("play_count") / F.sqrt("sq_norm"))
+    norms = materialize(song_norms(interactions), "norms")
+    chance = F.least(F.lit(1.0), oversampling * F.sqrt(squared_weight()))
     thinned = (
-        interactions.join(songs.select("song_id", "sq_norm"), "song_id")
-        .where(uniform(seed, *PAIR) < chance)
-        .select(*PAIR, (F.col("play_count") / chance).alias("play_count"))
+        song_cells(interactions)
+        .join(norms, "item")
+        .where(uniform(seed, "item", "feature") < chance)
+        .select("item", "feature", (F.col("value") / chance).alias("value"))
     )
-    pairs = pairs_above(song_vectors(materialize(thinned, "thinned"), songs), threshold)
+    pairs = pairs_above(prepare(materialize(thinned, "thinned"), norms), threshold)
     return pairs.select("item", "other", F.least("similarity", F.lit(1.0))).toDF(
         "song_a", "song_b", "estimated_similarity"
     )

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.operators.events import add_plays, rows_of_users, sum_plays, valid_events
-from segue.operators.popularity import song_totals
 from segue.recommend.scoring import contribution, lists_with_fallback, score_candidates
 from segue.schema import LIST_COLUMNS
 from segue.settings import DEFAULTS, Settings
 from segue.similarity.search import nearest
-from segue.similarity.songs import fill_lists, song_neighbors, song_vectors, songs_of
+from segue.similarity.songs import (
+    fill_lists,
+    song_cells,
+    song_neighbors,
+    song_norms,
+    song_vectors,
+    songs_of,
+)
+from segue.similarity.vectors import prepare
 from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
 
@@ -50,7 +57,8 @@ class Model:
     def sample_lists(self) -> DataFrame:
         """The lists of the lowest user ids: a small, repeatable exhibit of what the model does."""
         users = self.interactions.select("user_id").distinct().orderBy("user_id")
-        return self.recommend(users.limit(SAMPLE_USERS)).select(*LIST_COLUMNS[1:], "user_id")
+        lists = self.recommend(materialize(users.limit(SAMPLE_USERS), "sample-users"))
+        return lists.orderBy("user_id", "rank").select(*LIST_COLUMNS[1:], "user_id")
 
 
 def fit_model(interactions: DataFrame, settings: Settings = DEFAULTS) -> Model:
@@ -77,7 +85,7 @@ def refresh_model(model: Model, new_plays: DataFrame) -> Model:
     stale = materialize(listing.select("song_id").union(played).distinct(), "stale")
     interactions = add_plays(model.interactions, new_plays)
     searched = rows_of_users(interactions, interactions.join(stale, "song_id", "left_semi"))
-    vectors = song_vectors(searched, song_totals(interactions))
+    vectors = prepare(song_cells(searched), song_norms(interactions))
     found = (
         model.neighbors.join(stale, "song_id", "left_anti")
         .drop("neighbor_rank")

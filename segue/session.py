@@ -29,18 +29,23 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The width of a shuffle in this session, before adaptive execution merges small parts."""
+def task_count(rows: DataFrame) -> int:
+    """How many tasks should share heavy work on rows that come from stored tables.
+
+    At least one per core, and more as the tables grow, up to the session's widest shuffle.
+    """
+    spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    widest = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(widest, max(spark.sparkContext.defaultParallelism, 2 * len(rows.inputFiles())))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows by keys at full width, ahead of a step that does much work per row.
+    """Partition rows by keys ahead of a step that does much work per row.
 
-    Adaptive execution would merge these partitions by their bytes, not by that work.
+    Adaptive execution would size these partitions by their bytes, not by that work.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def large(table: DataFrame) -> DataFrame:

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from segue.functions.numeric import SIMILARITY_DECIMALS, similarity_key
 from segue.operators.ranking import top_per_group
-from segue.session import run_together, shuffle_partitions
+from segue.session import run_together, spread
 from segue.similarity.vectors import (
     PAIR_COLUMNS,
     TILE_SIZE,
     SparseVectors,
     add_dots,
     cosine,
+    heaviest_first,
     shared_dots,
     squared_weight,
 )
@@ -42,10 +43,9 @@ def nearest(vectors: SparseVectors, count: int) -> DataFrame:
     Returns ``item``, ``other``, ``similarity`` and ``rank``; ties go to the lower id.
     """
     if vectors.crowded is None:
-        pairs = _both_ways(_similarities(vectors.small_pairs), ["item", "other"], "similarity")
-    else:
-        pairs = _similarities(_contenders(vectors, count))
-    return _best(pairs, count)
+        pairs = _similarities(_not_outweighed(vectors.small_pairs, count))
+        return _best(_both_ways(pairs, ["item", "other"], "similarity"), count)
+    return _best(_similarities(_contenders(vectors, count)), count)
 
 
 def pairs_above(vectors: SparseVectors, threshold: float) -> DataFrame:
@@ -67,18 +67,18 @@ def best_pairs(pairs: DataFrame, count: int) -> DataFrame:
 
 def heaviest_partners(cells: DataFrame, count: int) -> DataFrame:
     """Pair each item with the ``count`` heaviest items of its features, with a partial ``dot``."""
-    heaviest = top_per_group(cells, ["feature"], [squared_weight().desc(), "item"], count)
+    heaviest = top_per_group(cells, ["feature"], heaviest_first(), count)
     return shared_dots(cells, materialize(heaviest.drop("rank"), "heaviest"))
 
 
 def _contenders(vectors: SparseVectors, count: int) -> DataFrame:
     """Directed pairs with their whole dot product, among which are all nearest neighbours."""
     crowded = vectors.crowded
-    partial = _both_ways(vectors.small_pairs, PAIR_COLUMNS, "dot", "headroom")
 
     def first_guesses() -> DataFrame:
         by_crowds = best_pairs(heaviest_partners(crowded, count + 1), count).select(PAIR_COLUMNS)
-        guesses = best_pairs(partial, count).select(PAIR_COLUMNS).union(by_crowds).distinct()
+        small = _both_ways(_not_outweighed(vectors.small_pairs, count), PAIR_COLUMNS, "dot")
+        guesses = best_pairs(small, count).select(PAIR_COLUMNS).union(by_crowds).distinct()
         return materialize(best_pairs(vectors.with_dots(guesses), count), "found")
 
     def tails_of_several() -> DataFrame:
@@ -89,7 +89,8 @@ def _contenders(vectors: SparseVectors, count: int) -> DataFrame:
     found, tails = run_together(crowded.sparkSession, first_guesses, tails_of_several)
     floor = (F.col("similarity") - _TIE_MARGIN).alias("floor")
     floors = found.where(F.col("rank") == count).select("item", floor)
-    improvable = partial.where(F.col("headroom") > 0).join(floors, "item")
+    improvable = vectors.small_pairs.where(F.col("headroom") > 0)
+    improvable = _both_ways(improvable, PAIR_COLUMNS, "dot", "headroom").join(floors, "item")
     matches = _tail_matches(tails.join(floors, "item"), tails.where("is_first"))
     rivals = _measure(vectors, improvable, matches)
     return rivals.unionByName(found.select(rivals.columns)).dropDuplicates(["item", "other"])
@@ -105,6 +106,11 @@ def _measure(vectors: SparseVectors, small_pairs: DataFrame, matches: DataFrame)
     return add_dots(pairs.groupBy(PAIR_COLUMNS).agg(F.max("dot").alias("dot")), vectors.crowded)
 
 
+def _not_outweighed(small_pairs: DataFrame, count: int) -> DataFrame:
+    """Leave out pairs whose only shared feature has ``count`` better partners for both items."""
+    return small_pairs.where((F.col("shared") > 1) | (F.col("place") <= count + 1))
+
+
 def _similarities(pairs: DataFrame) -> DataFrame:
     return pairs.select("item", "other", cosine().alias("similarity"))
 
@@ -176,11 +182,11 @@ def _tail_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
         probes.join(bands, "feature")
         .where(F.col("tail") * F.col("longest") >= F.col("floor"))
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .repartition(shuffle_partitions(probes.sparkSession), *keys)
     )
     bound = F.col("a.weight") * F.col("b.weight") + F.col("a.rest") * F.col("b.rest")
     return (
-        visits.alias("a")
+        spread(visits, *keys)
+        .alias("a")
         .join(tiled.alias("b"), keys)
         .where((bound >= F.col("floor")) & (F.col("a.item") != F.col("b.item")))
         .select("a.item", "b.item", "a.sq_norm", "b.sq_norm")

@@ -8,28 +8,25 @@ from segue.operators.popularity import song_totals
 from segue.operators.ranking import SHORT_HEAD
 from segue.schema import NEIGHBOR_COLUMNS
 from segue.similarity.search import nearest
-from segue.similarity.vectors import CROWD_SIZE, SparseVectors, cosine, prepare
+from segue.similarity.vectors import CELL_COLUMNS, CROWD_SIZE, SparseVectors, cosine, prepare
 
 
 def song_cells(interactions: DataFrame) -> DataFrame:
     """The interactions as cells of song vectors, with users as their features."""
     cells = interactions.select("song_id", "user_id", F.col("play_count").cast("double"))
-    return cells.toDF("item", "feature", "value")
+    return cells.toDF(*CELL_COLUMNS)
+
+
+def song_norms(interactions: DataFrame) -> DataFrame:
+    """The ``song_totals`` as the norms of song vectors."""
+    return song_totals(interactions).withColumnRenamed("song_id", "item")
 
 
 def song_vectors(
-    interactions: DataFrame,
-    totals: DataFrame | None = None,
-    crowd_size: int = CROWD_SIZE,
-    reuse: bool = False,
+    interactions: DataFrame, crowd_size: int = CROWD_SIZE, reuse: bool = False
 ) -> SparseVectors:
-    """Songs as vectors over users, from stored interactions.
-
-    Their lengths come from ``totals``, by default the ``song_totals`` of these interactions.
-    """
-    totals = song_totals(interactions) if totals is None else totals
-    norms = totals.withColumnRenamed("song_id", "item")
-    return prepare(song_cells(interactions), norms, crowd_size, reuse)
+    """Songs as vectors over users, from stored interactions."""
+    return prepare(song_cells(interactions), song_norms(interactions), crowd_size, reuse)
 
 
 def songs_of(vectors: SparseVectors) -> DataFrame:
@@ -37,13 +34,16 @@ def songs_of(vectors: SparseVectors) -> DataFrame:
     return vectors.items.withColumnRenamed("item", "song_id")
 
 
-def co_listened_pairs(vectors: SparseVectors) -> DataFrame:
-    """The similarity of every pair of songs that share a listener."""
+def co_listened_pairs(interactions: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """The similarity of every pair of songs that share a listener, from stored interactions."""
+    # The plays stay integers here, since the dot product is part of the result.
+    cells = interactions.select("song_id", "user_id", "play_count").toDF(*CELL_COLUMNS)
+    vectors = prepare(cells, song_norms(interactions), crowd_size)
     return vectors.all_pairs().select(
         F.col("item").alias("song_a"),
         F.col("other").alias("song_b"),
         F.col("shared").alias("co_listeners"),
-        F.col("dot").cast("long").alias("dot_product"),
+        F.col("dot").alias("dot_product"),
         cosine().alias("similarity"),
     )
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import square
@@ -15,6 +15,7 @@ CROWD_SIZE = 1000
 # How many of a crowd's items may share one join key.
 TILE_SIZE = 500
 
+CELL_COLUMNS = ["item", "feature", "value"]
 # A pair names two items with their squared lengths.
 PAIR_COLUMNS = ["item", "other", "item_sq", "other_sq"]
 
@@ -25,8 +26,9 @@ class SparseVectors:
 
     Attributes:
         items: The table of norms, stored.
-        small_pairs: One row per pair, ``item`` below ``other``, that shares a small feature:
-            ``PAIR_COLUMNS``, the ``dot`` product and the number ``shared`` over such features, and
+        small_pairs: One row per pair, ``item`` below ``other``, that shares a small feature. It has
+            the ``PAIR_COLUMNS``; the ``dot`` product over such features and their number,
+            ``shared``; the best ``place`` by weight that either item has in one of them; and
             ``headroom``, the most that crowds can add to its cosine.
         crowded: The cells of crowds: ``item``, ``feature``, ``value``, ``sq_norm`` and the
             crowd's ``size``. None when there is no crowd.
@@ -49,18 +51,18 @@ class SparseVectors:
 
         This result is itself quadratic in a crowd. Crowds are cut into tiles to spread the work.
         """
+        small = self.small_pairs.select(*PAIR_COLUMNS, "dot", "shared")
         if self.crowded is None:
-            return self.small_pairs.drop("headroom")
+            return small
         tiles = F.ceil(F.col("size") / TILE_SIZE)
         own, each = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-        cells = spread(self.crowded, "item", "feature")
-        left = cells.withColumn("row", own).withColumn("column", each)
-        right = cells.withColumn("row", each).withColumn("column", own)
-        products = _pair_up(left, right, ["feature", "row", "column"]).select(
-            *_product_columns(), F.lit(1).alias("shared")
-        )
+        cells, tile = spread(self.crowded, "item", "feature"), ["feature", "row", "column"]
+        left = spread(cells.withColumn("row", own).withColumn("column", each), *tile)
+        right = spread(cells.withColumn("row", each).withColumn("column", own), *tile)
         return (
-            products.unionByName(self.small_pairs.drop("headroom"))
+            _pair_up(left, right, tile)
+            .select(*_product_columns(), F.lit(1).alias("shared"))
+            .unionByName(small)
             .groupBy(PAIR_COLUMNS)
             .agg(F.sum("dot").alias("dot"), F.sum("shared").alias("shared"))
         )
@@ -106,7 +108,7 @@ def add_dots(pairs: DataFrame, cells: DataFrame) -> DataFrame:
         "short": F.when(flipped, F.col("other")).otherwise(F.col("item")),
         "long": F.when(flipped, F.col("item")).otherwise(F.col("other")),
     }
-    values = cells.select("item", "feature", "value")
+    values = cells.select(CELL_COLUMNS)
     keys = [name for name in pairs.columns if name != "dot"]
     products = F.sum(F.col("short_value") * F.col("long_value"))
     return (
@@ -135,6 +137,11 @@ def squared_weight() -> Column:
     return square(F.col("value")) / F.col("sq_norm")
 
 
+def heaviest_first() -> list[Column]:
+    """The order of a feature's items by how much of their vector it makes up."""
+    return [squared_weight().desc(), F.asc("item")]
+
+
 def cosine() -> Column:
     """The similarity of a pair that has its ``dot`` product."""
     return F.col("dot") / F.sqrt(F.col("item_sq") * F.col("other_sq"))
@@ -152,21 +159,23 @@ def _product_columns() -> list[Column]:
 
 
 def _small_pairs(cells: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("feature").orderBy(*heaviest_first()))
+    cells = spread(cells, "feature").withColumn("place", place)
     # By Cauchy-Schwarz, crowds add at most the product of the two items' lengths within crowds.
     headroom = (F.col("a.reach") * F.col("b.reach")).alias("headroom")
     return (
         _pair_up(cells, cells, ["feature"])
-        .select(*_product_columns(), headroom)
+        .select(*_product_columns(), headroom, F.least("a.place", "b.place").alias("place"))
         .groupBy("item", "other")
         .agg(
             *(F.max(name).alias(name) for name in ("item_sq", "other_sq", "headroom")),
             F.sum("dot").alias("dot"),
             F.count("*").alias("shared"),
+            F.min("place").alias("place"),
         )
     )
 
 
 def _pair_up(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join cells, as ``a`` and ``b``, on keys that each hold a bounded number of items."""
-    joined = spread(left, *keys).alias("a").join(spread(right, *keys).alias("b"), keys)
-    return joined.where(F.col("a.item") < F.col("b.item"))
+    return left.alias("a").join(right.alias("b"), keys).where(F.col("a.item") < F.col("b.item"))

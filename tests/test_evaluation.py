@@ -4,8 +4,7 @@ import pytest
 
 from segue import Settings, leave_one_out
 from segue.evaluation.baseline import bootstrap_intervals
-from segue.evaluation.folds import Scorer, build_folds
-from segue.evaluation.metrics import evaluate_many
+from segue.evaluation.metrics import Evaluation
 from segue.session import run_together
 from tests import brute_force
 from tests.demo import base_events
@@ -42,11 +41,9 @@ def test_one_fit_equals_a_refit_per_user(spark):
 
     def check(seed, crowd_size):
         plays = random_plays(seed)
-        folds = build_folds(plays_table(spark, plays), settings, crowd_size)
-        lists = folds.lists([Scorer.of(each) for each in settings], 4)
-        for index, each in enumerate(settings):
-            details = folds.details(lists.where(f"scorer = {index}"))
-            assert_same_rows(details, brute_force.holdout_rows(plays, each))
+        evaluation = Evaluation(plays_table(spark, plays), settings, crowd_size)
+        for each in settings:
+            assert_same_rows(evaluation.details(each), brute_force.holdout_rows(plays, each))
 
     run_together(spark, *(partial(check, *case) for case in [(1, 1000), (2, 1000), (3, 6), (4, 2)]))
 
@@ -58,7 +55,7 @@ def test_more_configurations_than_fit_in_one_pass(spark):
         (each.n_neighbors, sum(row[2] for row in brute_force.holdout_rows(plays, each)))
         for each in settings
     ]
-    metrics = evaluate_many(plays_table(spark, plays), settings)
+    metrics = Evaluation(plays_table(spark, plays), settings).metrics()
     assert_same_rows(metrics.select("n_neighbors", "hits"), expected)
 
 

@@ -6,11 +6,16 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from segue.operators.popularity import song_totals
 from segue.session import run_together
 from segue.similarity import search, shortlist, vectors
 from segue.similarity.shortlist import Quality, approximate_nearest
-from segue.similarity.songs import co_listened_pairs, song_cells, song_neighbors, song_vectors
+from segue.similarity.songs import (
+    co_listened_pairs,
+    song_cells,
+    song_neighbors,
+    song_norms,
+    song_vectors,
+)
 from segue.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, plays_table, random_plays, rows_of
@@ -26,6 +31,11 @@ CASES = [
 ]
 
 
+def true_pairs(plays, threshold):
+    cosines = brute_force.cosines(plays).items()
+    return [(a, b, value) for (a, b), value in cosines if a < b and value >= threshold]
+
+
 @pytest.fixture(autouse=True)
 def small_tiles(monkeypatch):
     monkeypatch.setattr(vectors, "TILE_SIZE", 3)
@@ -50,17 +60,21 @@ def test_nearest_neighbours_are_exact(for_all_cases, count):
     for_all_cases(check)
 
 
-def test_all_pairs_and_pairs_above_a_threshold_are_exact(for_all_cases):
+def test_pairs_above_a_threshold_are_exact(for_all_cases):
     def check(plays, prepared):
-        pairs = [(a, b, value) for (a, b), value in brute_force.cosines(plays).items() if a < b]
-        found = co_listened_pairs(prepared).select("song_a", "song_b", "similarity")
-        assert_same_rows(found, [pair for pair in pairs if pair[2] > 0])
-        strong = search.pairs_above(prepared, 0.55)
-        assert_same_rows(strong, [pair for pair in pairs if pair[2] >= 0.55])
+        assert_same_rows(search.pairs_above(prepared, 0.55), true_pairs(plays, 0.55))
 
     for_all_cases(check)
 
 
+def test_tiles_cover_every_pair_once(spark):
+    def check(plays, crowd_size):
+        found = co_listened_pairs(plays_table(spark, plays), crowd_size)
+        assert_same_rows(found.select("song_a", "song_b", "similarity"), true_pairs(plays, 1e-9))
+
+    run_together(spark, *(partial(check, *case) for case in CASES))
+
+
 def test_one_user_who_heard_a_huge_catalog_is_never_paired_up(spark):
     # Pairing this history would take 450 million rows.
     songs = spark.range(30_000).toDF("song_id")
@@ -77,7 +91,7 @@ def test_a_failed_audit_falls_back_on_the_exact_search(spark, heavy_users, falls
     # In a dense, even matrix, no single listener tells which songs are alike.
     plays = random_plays(6, users=20, songs=60, heavy_users=heavy_users)
     interactions = plays_table(spark, plays)
-    norms = song_totals(interactions).withColumnRenamed("song_id", "item")
+    norms = song_norms(interactions)
     with mock.patch.object(shortlist, "nearest", wraps=search.nearest) as exact_search:
         found = approximate_nearest(song_cells(interactions), norms, 2, Quality.RECALL)
     assert exact_search.called == falls_back
