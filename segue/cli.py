@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.operators.events import to_interactions
+from segue.operators.profile import profile_by_scope
+from segue.operators.quality import EXPANDED
 from segue.operators.run_history import flatten_runs
 from segue.plans.batch_run import run_batch
-from segue.plans.datasets import read_events
+from segue.plans.datasets import build_datasets, read_events
 from segue.plans.experiments import report_rows, run_suite, run_sweep, run_tracked
 from segue.plans.file_loading import load_folder, validate_folder
 from segue.plans.ledger import RunLedger
@@ -34,7 +36,7 @@ _POSITIONALS = {
     "model": "folder of a saved model",
     "name": "a function in segue.queries, such as taste_clusters",
     "data_dir": "folder of input tables",
-    "output": "folder to write to",
+    "output": "folder below which the results are written",
 }
 
 
@@ -48,6 +50,12 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
     return load_folder(spark, args.folder, args.output).daily_report()
 
 
+def datasets(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the events as CSV, without and with synthetic listeners."""
+    events = read_events(spark, args.events)
+    return profile_by_scope(build_datasets(events, args.output, args.synthetic_users)[EXPANDED])
+
+
 def fit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit a model and save it as a new version."""
     store = ModelStore(spark, args.model)
@@ -93,7 +101,8 @@ def sweep(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the result of a ready-made query as Parquet."""
-    return write_parquet(all_queries()[args.name](spark, args.data_dir), args.output)
+    result = all_queries()[args.name](spark, args.data_dir)
+    return write_parquet(result, f"{args.output}/{args.name}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -101,7 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Command, *names: str, settings: bool = False, strict: bool = False) -> None:
+    def add(
+        command: Command, *names: str, settings: bool = False, strict: bool = False
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
         for name in names:
@@ -113,9 +124,11 @@ def build_parser() -> argparse.ArgumentParser:
             for name, default in asdict(DEFAULTS).items():
                 flag = f"--{name.replace('_', '-')}"
                 options.add_argument(flag, type=type(default), default=default)
+        return options
 
     add(validate, "folder", strict=True)
     add(load, "folder", "output")
+    add(datasets, "events", "output").add_argument("--synthetic-users", type=int, default=10)
     add(fit, "events", "model", settings=True)
     add(recommend, "events", "output", settings=True)
     add(serve, "model", "requests", "output")

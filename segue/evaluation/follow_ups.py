@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.dates import epoch_micros
+from segue.session import large
 from segue.sources.scratch import materialize
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -78,4 +79,4 @@ def totals_before(readings: DataFrame, amounts: DataFrame, keys: Sequence[str])
         .join(hours, [*keys, "hour"])
         .select(*keys, "at", (F.col("earlier_hours") + F.col("this_hour")).alias("total"))
     )
-    return readings.join(totals, [*keys, "at"])
+    return readings.join(large(totals), [*keys, "at"])

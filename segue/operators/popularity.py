@@ -57,6 +57,7 @@ def most_played_unheard(
         depth = max(min(depth, songs.count()), 1)
     chart = leading_rows(songs.select("song_id", "play_count"), chart_order(), depth, "position")
     reached = _positions(users, F.least(F.col("heard") + min(k, depth), F.lit(depth)), depth)
+    chart = large(chart) if depth > SHORT_HEAD else F.broadcast(chart)
     heard = history.join(users, "user_id", "left_semi")
     unheard = reached.join(chart, "position").join(large(heard), PAIR, "left_anti")
     return top_per_group(unheard, ["user_id"], ["position"], k).drop("position")

@@ -60,16 +60,16 @@ def run_batch(
 
     Invalid rows go to ``output/quarantine``. If ``strict``, one of them stops the job.
     """
-    dataset = prepare_dataset(events, f"{output}/quarantine", [settings], strict)
+    dataset = prepare_dataset(events, output, [settings], strict)
     return report_run(dataset, output, settings)
 
 
 def prepare_dataset(
-    events: DataFrame, quarantine_folder: str, settings: Sequence[Settings], strict: bool = False
+    events: DataFrame, output: str, settings: Sequence[Settings], strict: bool = False
 ) -> Dataset:
     """Validate, audit, profile, fit and evaluate once, for runs with any of the given settings."""
     spark = events.sparkSession
-    rejected_rows = quarantine(events, quarantine_folder, strict).count()
+    rejected_rows = quarantine(events, output, strict).count()
     tallies, sha256 = run_together(
         spark,
         lambda: materialize(tallied_interactions(events), "interactions"),

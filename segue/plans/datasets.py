@@ -9,6 +9,7 @@ from segue.functions.csv_text import missing_to_null, parse_any_timestamp
 from segue.functions.names import column_named
 from segue.operators.events import (
     ORIGINAL,
+    append_sources,
     cast_events,
     counted_events,
     invalid_events,
@@ -17,6 +18,7 @@ from segue.operators.events import (
     require_columns,
 )
 from segue.operators.quality import EXPANDED, audit_aggregates, tallied_interactions
+from segue.operators.synthetic import clustered_events
 from segue.session import run_together
 from segue.sources.exports import read_csv, write_csv, write_parquet
 from segue.sources.scratch import materialize
@@ -58,27 +60,35 @@ def load_and_validate(
     return events.distinct(), tallied_interactions(events).agg(*audit_aggregates()).first().asDict()
 
 
-def quarantine(events: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Write the invalid events with their reason. If ``strict``, any such event then raises."""
-    rejected = write_parquet(invalid_events(events), folder)
+def quarantine(events: DataFrame, output: str, strict: bool = False) -> DataFrame:
+    """Write invalid events and their reason to ``output/quarantine``. If ``strict``, then raise."""
+    rejected = write_parquet(invalid_events(events), f"{output}/quarantine")
     if strict:
         raise_first_problem(rejected, F.col("reason"))
     return rejected
 
 
-def store_clean_events(events: DataFrame, folder: str) -> DataFrame:
-    """Write each distinct valid event once, with its extras and its number of ``copies``."""
-    return write_parquet(counted_events(events, "copies"), folder)
+def store_clean_events(events: DataFrame, output: str) -> DataFrame:
+    """Write each distinct valid event, with its extras and ``copies``, to ``output/events``."""
+    return write_parquet(counted_events(events, "copies"), f"{output}/events")
 
 
-def publish_datasets(events: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the original and the expanded dataset as CSV, and return both as they read back."""
+def build_datasets(
+    events: DataFrame, output: str, synthetic_users: int = 10, seed: int = 42
+) -> dict[str, DataFrame]:
+    """Supplement real events with synthetic listeners, and publish both datasets."""
+    synthetic = clustered_events(events.sparkSession, synthetic_users, seed)
+    return publish_datasets(append_sources(events, synthetic), output)
+
+
+def publish_datasets(events: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Write the folders ``original.csv`` and ``expanded.csv``, and return what reads back."""
     spark = events.sparkSession
     datasets = {ORIGINAL: events.where(is_original()), EXPANDED: events}
 
     def round_trip(name: str) -> DataFrame:
-        write_csv(datasets[name], f"{folder}/{name}")
-        return read_csv(spark, f"{folder}/{name}", events.schema)
+        write_csv(datasets[name], f"{output}/{name}.csv")
+        return read_csv(spark, f"{output}/{name}.csv", events.schema)
 
     tables = run_together(spark, *(partial(round_trip, name) for name in datasets))
     return dict(zip(datasets, tables, strict=True))

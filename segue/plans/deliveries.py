@@ -36,11 +36,11 @@ class InteractionStore:
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Merge a delivery, and return the table with what it did to each row: ``merge_action``.
 
-        Only the changed rows are written. Invalid ones go to ``quarantine/<digest>``.
+        Only the changed rows are written. Invalid ones go to ``deliveries/<digest>``.
         """
         digest = dataset_sha256(delivery)
         if not self._table.has_applied(ChangeId(digest)):
-            quarantine(delivery, f"{self.root}/quarantine/{digest}")
+            quarantine(delivery, f"{self.root}/deliveries/{digest}")
             changes = self._changes(materialize(to_interactions(delivery), "delivery"))
             self._table.upsert(changes.withColumn("delivery", F.lit(digest)), ChangeId(digest))
         action = F.when(F.col("delivery") == digest, F.col("action")).otherwise(UNCHANGED)

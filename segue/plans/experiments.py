@@ -40,7 +40,7 @@ def run_tracked(
 ) -> str:
     """Run the batch job into ``root/<run name>``, record it in the ledger and return its id."""
     folder = f"{root}/{settings.run_name}"
-    prepare = partial(prepare_dataset, events, f"{folder}/quarantine", [settings])
+    prepare = partial(prepare_dataset, events, folder, [settings])
     return _track(prepare, folder, ledger, settings, data_type)
 
 
@@ -73,7 +73,7 @@ def run_suite(
         return entry(settings.run_name, run_id, settings)
 
     def expanded() -> list[dict[str, Any]]:
-        dataset = prepare_dataset(datasets[EXPANDED], f"{root}/quarantine", configurations)
+        dataset = prepare_dataset(datasets[EXPANDED], root, configurations)
         runs = [partial(tracked, dataset, settings) for settings in dict.fromkeys(configurations)]
         return run_together(spark, *runs)
 

@@ -16,8 +16,9 @@ from segue.sources.scratch import materialize
 def write_recommendations(
     events: DataFrame, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit on the clean events and write every user's list, replacing earlier lists."""
-    return write_parquet(fit_model(to_interactions(events), settings).recommend(), output)
+    """Fit on the clean events and replace ``output/lists`` with every known user's list."""
+    model = fit_model(to_interactions(events), settings)
+    return write_parquet(model.recommend(), f"{output}/lists")
 
 
 def serve_requests(model: Model, requests: DataFrame, output: str) -> DataFrame:

@@ -122,7 +122,8 @@ class Recommender:
 
     def recommend(self, users: DataFrame | int | None = None, k: int = DEFAULTS.k) -> DataFrame:
         """Lists for a table of users, for one user id, or by default for all known users."""
-        if not isinstance(users, int):
+        if users is None or isinstance(users, DataFrame):
             return self.model.recommend(users, k)
-        user = literal_table(self.model.songs.sparkSession, [{"user_id": users}], "user_id long")
+        spark = self.model.songs.sparkSession
+        user = literal_table(spark, [{"user_id": int(users)}], "user_id long")
         return self.model.recommend(user, k).orderBy("rank")

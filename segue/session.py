@@ -49,7 +49,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def large(table: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the log, so it isn't broadcast for compressing well."""
+    """Rule out a broadcast join with this table, where compression or fan-out hides its size."""
     return table.hint("merge")
 
 

@@ -60,7 +60,7 @@ class SparseVectors:
         left = spread(cells.withColumn("row", own).withColumn("column", each), *tile)
         right = spread(cells.withColumn("row", each).withColumn("column", own), *tile)
         return (
-            _pair_up(left, right, tile)
+            _pair_up(left, large(right), tile)
             .select(*_product_columns(), F.lit(1).alias("shared"))
             .unionByName(small)
             .groupBy(PAIR_COLUMNS)

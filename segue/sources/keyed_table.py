@@ -45,7 +45,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, with no change applied to it yet."""
-        self._add(Version(self._versions.latest().number), rows, None)
+        self._add(self._versions.latest().emptied(), rows, None)
 
     def upsert(self, rows: DataFrame, change: ChangeId | None = None) -> None:
         """Apply rows in one step, unless ``change`` was applied before.

@@ -16,9 +16,12 @@ from segue.schema import REQUIRED_COLUMNS
 from segue.session import spread
 from segue.sources.filesystem import escape_glob
 from segue.sources.scratch import materialize
+from segue.sources.tables import file_stream
 
 NAMED_EXTRAS = ("data_origin", "note")
 
+_SOURCE_PATH = "_metadata.file_path"
+
 
 @dataclass(frozen=True)
 class Uploads:
@@ -54,7 +57,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder. ``file_name`` is the path, and ``file_id`` a stable hash of it."""
     paths = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
     listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listing.select(_identity(F.col("path")))
+    return listing.select(_file_id("path"), _file_name("path"))
 
 
 def uploads_from_folder(spark: SparkSession, folder: str) -> Uploads:
@@ -69,7 +72,7 @@ def uploads_from_files(listed: DataFrame) -> Uploads:
     source = listed.sparkSession.read.text([escape_glob(name) for name in names], lineSep="\n")
     text = materialize(
         source.select(
-            _identity(F.col("_metadata.file_path"))[0],
+            _file_id(_SOURCE_PATH),
             F.col("_metadata.file_block_start").alias("block"),
             _received_at(),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -106,21 +109,23 @@ def uploads_from_files(listed: DataFrame) -> Uploads:
 def file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes of each non-empty file in a folder: ``file_id``, ``file_name``, ``content``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(*_identity(F.col("_metadata.file_path")), "content")
+    return files.select(_file_id(_SOURCE_PATH), _file_name(_SOURCE_PATH), "content")
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder as a stream of whole non-empty files, ready for ``uploads_from_table``."""
-    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        *_identity(F.col("_metadata.file_path")), _received_at(), F.col("value").alias("csv_text")
-    )
+    files = file_stream(spark).text(folder, wholetext=True, recursiveFileLookup=True)
+    text = F.col("value").alias("csv_text")
+    return files.select(_file_id(_SOURCE_PATH), _file_name(_SOURCE_PATH), _received_at(), text)
 
 
-def _identity(uri: Column) -> list[Column]:
+def _file_name(uri: str) -> Column:
     # Listings spell a local path file:///a, and row metadata spells it file:/a.
-    name = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
-    return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("file_name")
+
+
+def _file_id(uri: str) -> Column:
+    return F.xxhash64(_file_name(uri)).alias("file_id")
 
 
 def _received_at() -> Column:

@@ -1,6 +1,7 @@
 import pytest
 
 from segue import cli
+from segue.plans.file_loading import UploadStore
 from segue.sources.exports import write_csv
 from segue.sources.tables import STREAM_SCHEMAS
 from tests.demo import base_events
@@ -24,6 +25,15 @@ def test_fit_from_csv_then_serve_requests(spark, folder):
     assert_same_rows(rejected, [(3, "bad_k")])
 
 
+def test_published_datasets_are_valid_uploads(spark, folder, capsys):
+    base_events(spark).drop("data_origin").write.parquet(f"{folder}/events")
+    cli.main(["datasets", f"{folder}/events", f"{folder}/sets"])
+    assert "|expanded|13   |18   |77 " in capsys.readouterr().out
+    cli.main(["load", f"{folder}/sets", f"{folder}/store"])
+    origins = UploadStore(spark, f"{folder}/store").events().groupBy("data_origin").count()
+    assert_same_rows(origins, [("original", 2 * 16), ("synthetic", 63)])
+
+
 def test_a_ready_made_query_is_written_and_shown(data_root, folder, capsys):
     cli.main(["query", "event_quality_audit", f"{data_root}/sf0.001", f"{folder}/audit"])
     assert "expanded" in capsys.readouterr().out

@@ -3,6 +3,7 @@ from functools import partial
 import pytest
 
 from segue import ModelStore, Recommender, Settings, fit_model, refresh_model
+from segue.plans import model_store
 from segue.recommend.scoring import NO_CANDIDATES, PERSONALIZED, UNKNOWN_USER
 from segue.session import run_together
 from segue.sources.versions import ChangeId, VersionedFolder
@@ -105,7 +106,8 @@ def test_refresh_equals_a_new_fit(spark):
     run_together(spark, *(partial(check, delivery) for delivery in deliveries))
 
 
-def test_saved_versions_survive_stopped_saves_and_refreshes(spark, folder):
+def test_saved_versions_survive_stopped_saves_and_refreshes(spark, folder, monkeypatch):
+    monkeypatch.setattr(model_store, "REFRESHES_PER_REWRITE", 2)
     settings = Settings(3, 2, "l1", "weighted_log1p")
     model = fit_model(plays_table(spark, random_plays(5)), settings)
     store = ModelStore(spark, folder)
@@ -128,3 +130,5 @@ def test_saved_versions_survive_stopped_saves_and_refreshes(spark, folder):
     assert store.latest_version() == 2
     assert again.songs.where("song_id = 99").first().play_count == 7
     assert store.load(1).songs.where("song_id = 99").isEmpty()
+    rewritten = store.refresh(delivery, ChangeId("another delivery"))
+    assert_same_rows(rewritten.interactions, plays_table(spark, random_plays(5) | {(1, 99): 14}))

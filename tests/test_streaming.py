@@ -1,5 +1,6 @@
 """Streams fed in shuffled batches, and stopped inside one, end with the batch answers."""
 
+import os
 import random
 from collections import Counter
 from functools import partial
@@ -14,12 +15,13 @@ from segue.queries.events_sql import QUARANTINE_INVALID_EVENTS
 from segue.queries.streams import SERVING_START
 from segue.session import run_together
 from segue.sources.tables import read_table, stream_table
+from segue.sources.uploads import stream_folder
 from segue.streaming.charts import HeavySongs, WeeklyChart
 from segue.streaming.ingest import FileIngest, InteractionUpsert, QualityMonitor
 from segue.streaming.models import ModelRefresh
 from segue.streaming.requests import RequestAnswers, RequestOutcomes
-from tests.awkward import awkward_tables, write_tables
-from tests.support import SOME_DAY, Stopped, add_file, assert_matches_sql, rows_of
+from tests.awkward import HEADER, awkward_tables, write_tables
+from tests.support import SOME_DAY, Stopped, add_file, assert_matches_sql, assert_same_rows, rows_of
 
 TABLES = awkward_tables(seed=2)
 BATCHES = 3
@@ -93,6 +95,17 @@ def test_invalid_events_are_quarantined_once(spark, finished):
     assert_matches_sql(quarantined, QUARANTINE_INVALID_EVENTS, data_dir)
 
 
+def test_files_dropped_into_a_folder_are_loaded_however_old_they_look(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", FileIngest(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(f"{HEADER}\n1,2,3,2024-01-01\n")
+    job.catch_up(stream_folder(spark, str(inbox)))
+    (inbox / "b.csv").write_text(f"{HEADER}\n1,2,0,2024-01-01\n")
+    os.utime(inbox / "b.csv", (10**9, 10**9))
+    report = job.catch_up(stream_folder(spark, str(inbox))).drop("received_on")
+    assert_same_rows(report, [("accepted", 1, 1, 3), ("count_not_positive", 1, 0, 0)])
+
+
 def test_a_bounded_memory_forgets_old_rows_but_still_spots_recent_copies(spark, folder):
     events = TABLES["play_events"].sort_by("received_at")
     job, half = InteractionUpsert(spark, f"{folder}/job", memory="30 days"), len(events) // 2

@@ -39,7 +39,7 @@ def test_a_delivery_is_merged_once_despite_stops_and_repeats(spark, folder):
     ]
     assert_same_rows(store.merge(table(spark, PLAYS_SCHEMA, rows)), expected)
     assert_same_rows(store.merge(table(spark, PLAYS_SCHEMA, rows[::-1])), expected)
-    assert spark.read.parquet(f"{folder}/quarantine/*").count() == 1
+    assert spark.read.parquet(f"{folder}/deliveries/*/quarantine").count() == 1
 
     merged = store.merge(plays_table(spark, {(3, 10): 1})).select("play_count", "merge_action")
     assert_same_rows(merged, [(7, "unchanged"), (3, "unchanged"), (2, "updated")])

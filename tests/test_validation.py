@@ -105,6 +105,10 @@ def test_each_file_in_a_folder_is_judged_by_its_own_header(spark, tmp_path):
         validate_folder(spark, path, strict=True)
 
 
+def test_an_empty_folder_has_no_verdicts(spark, folder):
+    assert validate_folder(spark, folder, strict=True).isEmpty()
+
+
 def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, tmp_path):
     lines = "".join(f"{number},1,1,2024-01-01\n\n" for number in range(1, 1001))
     path = write_files(tmp_path, large="\n" * 3000 + f"{HEADER}\n{lines}")
@@ -129,11 +133,11 @@ def test_strict_quarantine_and_rerun_of_the_clean_store(spark, folder):
     rows = [(1, 2, 0, SOME_DAY), (None, 2, 1, None), (1, 2, 3, SOME_DAY), (1, 2, 3, SOME_DAY)]
     events = table(spark, PLAYS_SCHEMA, rows)
     with pytest.raises(InvalidEventsError, match="missing_value"):
-        quarantine(events, f"{folder}/quarantine", strict=True)
+        quarantine(events, folder, strict=True)
     with pytest.raises(InvalidEventsError, match="lacks song_id"):
-        store_clean_events(events.drop("song_id"), f"{folder}/clean")
-    store_clean_events(events, f"{folder}/clean")
-    assert rows_of(store_clean_events(events, f"{folder}/clean")) == [(1, 2, 3, SOME_DAY, 2)]
+        store_clean_events(events.drop("song_id"), folder)
+    store_clean_events(events, folder)
+    assert rows_of(store_clean_events(events, folder)) == [(1, 2, 3, SOME_DAY, 2)]
 
 
 def test_files_in_a_folder_are_fingerprinted_by_their_bytes(spark, tmp_path):
