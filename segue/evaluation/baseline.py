@@ -1,5 +1,7 @@
 """The neighbour model against plain popularity, user by user on the same folds."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,12 @@ INTERVAL_SCHEMA = "metric string, users long, estimate double, ci_low double, ci
 
 def paired_ranks(interactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per user of stored interactions: songs ``heard``, ``model_rank`` and ``baseline_rank``."""
-    evaluation = Evaluation(interactions, [settings])
+    methods = {"model": settings, "baseline": replace(settings, n_neighbors=1)}
+    evaluation = Evaluation(interactions, list(methods.values()))
     ranks = evaluation.folds.holdouts.select("user_id", "heard")
-    methods = {"model": evaluation.lists(settings), "baseline": evaluation.folds.popular}
-    for method, lists in methods.items():
-        hits = lists.where("is_hit").select("user_id", F.col("rank").alias(f"{method}_rank"))
-        ranks = ranks.join(hits, "user_id", "left")
+    for method, its_settings in methods.items():
+        hits = evaluation.lists(its_settings).where("is_hit").select("user_id", "rank")
+        ranks = ranks.join(hits.toDF("user_id", f"{method}_rank"), "user_id", "left")
     return ranks
 
 

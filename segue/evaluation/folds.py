@@ -57,7 +57,6 @@ class Folds:
         holdouts: One row per user, from ``select_holdouts``.
         train: The remaining interactions, each with ``held_out_song_id`` and its
             ``fold_similarity`` to that song; null if the song left the fold's catalog.
-        popular: Each user's popularity fallback in their own fold.
     """
 
     interactions: DataFrame
@@ -65,7 +64,6 @@ class Folds:
     neighbors: DataFrame
     holdouts: DataFrame
     train: DataFrame
-    popular: DataFrame
 
     def model(self, settings: Settings) -> Model:
         """The model fitted on all interactions, which the folds already contain."""
@@ -83,12 +81,7 @@ class Folds:
         candidates = reduce(DataFrame.union, (self._score(edges, dict(some)) for some in passes))
         best = top_per_group(candidates, ["user_id", "scorer"], score_order(), k)
         personal = materialize(best.select(columns), "fold-lists")
-        served = personal.where(F.col("rank") == 1).groupBy("user_id")
-        served = served.agg(F.collect_list("scorer").alias("served"))
-        unserved = F.array_except(F.lit(list(range(len(scorers)))), F.coalesce("served", F.array()))
-        popular = self.popular.join(served, "user_id", "left")
-        fallback = popular.withColumn("scorer", F.explode(unserved))
-        return personal.unionByName(fallback.select(columns))
+        return personal.unionByName(self._fallback(personal, len(scorers), k).select(columns))
 
     def _edges(self) -> DataFrame:
         """Each training row with each neighbour that its song has in the user's fold.
@@ -136,26 +129,48 @@ class Folds:
             .select(*PAIR, "is_hit", "score", F.get(F.lit(list(scorers)), "index").alias("scorer"))
         )
 
+    def _fallback(self, personal: DataFrame, scorers: int, k: int) -> DataFrame:
+        """The fold's popularity list for every user and scorer that has no ``personal`` list.
 
-def build_folds(
-    interactions: DataFrame, settings: Sequence[Settings], crowd_size: int = CROWD_SIZE
-) -> Folds:
-    """Fit once on stored interactions, and derive the folds for all of the given settings."""
+        It is the chart without the user's songs, to which the hidden one returns with fewer plays.
+        """
+        served = personal.where(F.col("rank") == 1).groupBy("user_id")
+        served = served.agg(F.collect_list("scorer").alias("served"))
+        lacking = F.array_except(F.lit(list(range(scorers))), F.coalesce("served", F.array()))
+        users = self.holdouts.join(served, "user_id", "left").withColumn("lacking", lacking)
+        users = materialize(users.where(F.size("lacking") > 0), "unserved")
+        entry = [*PAIR, "play_count"]
+        unheard = most_played_unheard(users, self.interactions, self.songs, k)
+        hidden = (
+            users.withColumnRenamed("held_out_song_id", "song_id")
+            .join(self.songs.where(F.col("listeners") > 1), "song_id")
+            .withColumn("play_count", F.col("play_count") - F.col("held_out_plays"))
+        )
+        entries = unheard.select(*entry, F.lit(False).alias("is_hit")).unionByName(
+            hidden.select(*entry, F.lit(True).alias("is_hit"))
+        )
+        return (
+            top_per_group(entries, ["user_id"], chart_order(), k)
+            .join(users.select("user_id", "lacking"), "user_id")
+            .withColumn("scorer", F.explode("lacking"))
+        )
+
+
+def build_folds(interactions: DataFrame, others: int, crowd_size: int = CROWD_SIZE) -> Folds:
+    """Fit once on stored interactions, and derive the folds for up to ``others`` neighbours."""
     spark = interactions.sparkSession
-    others, k = max(each.others for each in settings), max(each.k for each in settings)
     vectors, holdouts = run_together(
         spark,
-        lambda: song_vectors(interactions, crowd_size=crowd_size, reuse=True),
+        lambda: song_vectors(interactions, crowd_size, reuse=True),
         lambda: materialize(select_holdouts(interactions), "holdouts"),
     )
     songs = songs_of(vectors)
-    neighbors, train, popular = run_together(
+    neighbors, train = run_together(
         spark,
         lambda: materialize(song_neighbors(vectors, others + 1), "neighbors"),
         lambda: materialize(_train(interactions, songs, holdouts, vectors), "train"),
-        lambda: materialize(_popular(interactions, songs, holdouts, k), "popular"),
     )
-    return Folds(interactions, songs, neighbors, holdouts, train, popular)
+    return Folds(interactions, songs, neighbors, holdouts, train)
 
 
 def _train(
@@ -179,17 +194,3 @@ def _train(
     return vectors.with_dots(pairs).select(
         *PAIR, "play_count", "held_out_song_id", similarity.alias("fold_similarity")
     )
-
-
-def _popular(interactions: DataFrame, songs: DataFrame, holdouts: DataFrame, k: int) -> DataFrame:
-    """The chart without the user's songs, into which the hidden one returns with fewer plays."""
-    unheard = most_played_unheard(holdouts, interactions, songs, k)
-    hidden = (
-        holdouts.withColumnRenamed("held_out_song_id", "song_id")
-        .join(songs.where(F.col("listeners") > 1), "song_id")
-        .withColumn("play_count", F.col("play_count") - F.col("held_out_plays"))
-    )
-    entries = unheard.select(*PAIR, "play_count", F.lit(False).alias("is_hit")).unionByName(
-        hidden.select(*PAIR, "play_count", F.lit(True).alias("is_hit"))
-    )
-    return top_per_group(entries, ["user_id"], chart_order(), k).drop("play_count")

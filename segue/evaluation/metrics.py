@@ -28,7 +28,7 @@ class Evaluation:
         self, interactions: DataFrame, settings: Sequence[Settings], crowd_size: int = CROWD_SIZE
     ) -> None:
         self.settings = list(dict.fromkeys(settings))
-        self.folds = build_folds(interactions, settings, crowd_size)
+        self.folds = build_folds(interactions, max(each.others for each in settings), crowd_size)
         self._scorers = sorted({Scorer.of(each) for each in settings})
         self._lists = self.folds.lists(self._scorers, max(each.k for each in settings))
 

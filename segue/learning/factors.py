@@ -14,7 +14,7 @@ from segue.recommend.scoring import history_sizes
 from segue.schema import LIST_COLUMNS
 from segue.session import run_together, task_count
 from segue.sources.exports import write_json, write_parquet
-from segue.sources.scratch import enable_checkpoints
+from segue.sources.scratch import enable_checkpoints, materialize
 from segue.sources.tables import literal_table
 
 
@@ -114,6 +114,6 @@ def _fit_factors(train: DataFrame, output: str, settings: FactorSettings) -> lis
 
 
 def _popularity_hits(split: Split, k: int) -> int:
-    train = split.train
-    lists = most_played_unheard(history_sizes(train), train, song_totals(train), k)
+    users = materialize(history_sizes(split.train), "users")
+    lists = most_played_unheard(users, split.train, song_totals(split.train), k)
     return split.mark_hits(lists).where("is_holdout").count()

@@ -46,12 +46,10 @@ def most_played_unheard(
 ) -> DataFrame:
     """For each user, the first ``k`` songs of the chart that aren't in their history.
 
-    ``users`` holds ``user_id`` and ``heard``, the length of the history. A user who heard n songs
-    finds k others among the first k + n, so the work is linear in the histories and never
-    multiplies users by the catalog. Returns ``users`` with ``rank``, ``song_id`` and the song's
-    total ``play_count``.
+    ``users`` is a stored table of ``user_id`` and ``heard``, the length of the history. A user who
+    heard n songs finds k others among the first k + n, so the work is linear in the histories and
+    never multiplies users by the catalog. Adds ``rank``, ``song_id`` and its total ``play_count``.
     """
-    users = materialize(users.select("user_id", "heard"), "fallback-users")
     depth = k + (users.agg(F.max("heard")).first()[0] or 0)
     if depth > SHORT_HEAD:
         depth = max(min(depth, songs.count()), 1)

@@ -74,11 +74,13 @@ def strongly_similar_songs(
     """
     norms = materialize(song_norms(interactions), "norms")
     chance = F.least(F.lit(1.0), oversampling * F.sqrt(squared_weight()))
+    # Multiples of 1/256 add up without rounding, so the estimate is the same in any order.
+    scaled_up = F.rint(F.col("value") / chance * 256) / 256
     thinned = (
         song_cells(interactions)
         .join(norms, "item")
         .where(uniform(seed, "item", "feature") < chance)
-        .select("item", "feature", (F.col("value") / chance).alias("value"))
+        .select("item", "feature", scaled_up.alias("value"))
     )
     pairs = pairs_above(prepare(materialize(thinned, "thinned"), norms), threshold)
     return pairs.select("item", "other", F.least("similarity", F.lit(1.0))).toDF(

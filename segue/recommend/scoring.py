@@ -69,7 +69,7 @@ def history_sizes(history: DataFrame, users: DataFrame | None = None) -> DataFra
 
 def popular_lists(sizes: DataFrame, history: DataFrame, songs: DataFrame, k: int) -> DataFrame:
     """Fallback lists for the users of a ``history_sizes`` table, scored by total plays."""
-    return most_played_unheard(sizes, history, songs, k).select(
+    return most_played_unheard(materialize(sizes, "unserved"), history, songs, k).select(
         "user_id",
         "rank",
         "song_id",

@@ -7,7 +7,10 @@ from segue.session import build_session
 pytest.register_assert_rewrite("tests.support")
 
 # The tests run thousands of tiny plans, so a quick start matters more than peak speed.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +28,9 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedJobs": "10",
+            "spark.ui.retainedStages": "10",
             "spark.buffer.pageSize": "1m",
         },
     )
