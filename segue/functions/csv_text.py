@@ -65,7 +65,7 @@ def _whole_part(number: Column) -> Column:
     # The point is moved in the text, since a double loses the last digits of a large id and a
     # decimal takes 0.999... up to 1.
     sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, i) for i in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"\A0+", "")
     shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
     width = F.length(digits) - F.length(fraction) + shift
     return F.when((digits == "") | (width <= 0), "0").when(

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import square
-from segue.operators.ranking import SHORT_HEAD, leading_rows, number_rows, top_per_group
+from segue.operators.ranking import number_rows, top_per_group
 from segue.schema import PAIR
 from segue.session import large, spread
 from segue.sources.scratch import materialize
 
+# A head of the chart up to this length is ranked by one task and may be broadcast.
+SHORT_HEAD = 10_000
+
 
 def chart_order() -> list[Column]:
     return [F.desc("play_count"), F.asc("song_id")]
@@ -29,6 +32,22 @@ def song_chart(interactions: DataFrame) -> DataFrame:
     return number_rows(songs, chart_order(), "rank", start=1)
 
 
+def chart_head(songs: DataFrame, length: int) -> DataFrame:
+    """The most played songs: ``song_id``, ``play_count`` and ``position`` from 1."""
+    songs = songs.select("song_id", "play_count")
+    if length > SHORT_HEAD:
+        chart = number_rows(songs, chart_order(), "position", start=1)
+        return chart.where(F.col("position") <= length)
+    entries = F.sort_array(F.collect_list(F.struct(-F.col("play_count"), *songs.columns)))
+    return (
+        songs.orderBy(*chart_order())
+        .limit(length)
+        .agg(entries.alias("entries"))
+        .select(F.posexplode("entries").alias("index", "entry"))
+        .select("entry.song_id", "entry.play_count", (F.col("index") + 1).alias("position"))
+    )
+
+
 def user_totals(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("user_id").agg(
         F.sum("play_count").alias("play_count"), F.count("*").alias("songs")
@@ -53,7 +72,7 @@ def most_played_unheard(
     depth = k + (users.agg(F.max("heard")).first()[0] or 0)
     if depth > SHORT_HEAD:
         depth = max(min(depth, songs.count()), 1)
-    chart = leading_rows(songs.select("song_id", "play_count"), chart_order(), depth, "position")
+    chart = chart_head(songs, depth)
     reached = _positions(users, F.least(F.col("heard") + min(k, depth), F.lit(depth)), depth)
     chart = large(chart) if depth > SHORT_HEAD else F.broadcast(chart)
     heard = history.join(users, "user_id", "left_semi")

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.sources.scratch import materialize
+from segue.sources.tables import literal_table
 
 # Up to this rank (the default of spark.sql.optimizer.windowGroupLimitThreshold) Spark trims
 # every group inside each task before the shuffle.
 _TRIMMED_BEFORE_SHUFFLE = 1000
-# Up to this many rows may be numbered by a single task.
-SHORT_HEAD = 10_000
 
 
 def top_per_group(
@@ -56,23 +55,21 @@ def number_rows(
     # Range bounds come from a sample, so the ranges are stored before anything relies on them.
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ranges = materialize(frame.orderBy(*within, *order).withColumns(places), "ranges")
-    # This window holds at most one row per partition, whatever the size of the table.
-    earlier = F.sum("size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("size")
-    slices = ["_range", *within]
-    shifts = (
-        ranges.groupBy(slices)
-        .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-        .select(*slices, (earlier - F.col("first") + start).alias("_shift"))
-    )
-    numbered = ranges.join(shifts if within else F.broadcast(shifts), slices)
-    return numbered.select(*frame.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    keys = ["_range", *within]
+    slices = ranges.groupBy(keys).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    # A group, or the whole table, has at most one slice per partition.
+    if within:
+        so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_range"))
+        shifts = slices.select(*keys, (so_far - F.col("size") - F.col("first")).alias("_shift"))
+    else:
+        shifts = F.broadcast(_table_shifts(slices))
+    number = F.col("_serial") + F.col("_shift") + start
+    return ranges.join(shifts, keys).select(*frame.columns, number.alias(name))
 
 
-def leading_rows(
-    frame: DataFrame, order: Sequence[Column | str], count: int, rank: str = "rank"
-) -> DataFrame:
-    """The first ``count`` rows of a whole table, numbered from 1, for any ``count``."""
-    if count > SHORT_HEAD:
-        return number_rows(frame, order, rank, start=1).where(F.col(rank) <= count)
-    head = frame.orderBy(*order).limit(count)
-    return head.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("long"))
+def _table_shifts(slices: DataFrame) -> DataFrame:
+    shifts, earlier = [], 0
+    for partition, size, first in sorted(slices.collect()):
+        shifts.append({"_range": partition, "_shift": earlier - first})
+        earlier += size
+    return literal_table(slices.sparkSession, shifts, "_range int, _shift long")

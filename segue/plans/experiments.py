@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.evaluation.metrics import evaluate_configs
-from segue.operators.events import ORIGINAL, to_interactions
+from segue.operators.events import ORIGINAL, append_sources, to_interactions
 from segue.operators.quality import EXPANDED
 from segue.operators.run_history import FINISHED
 from segue.plans.batch_run import SUMMARY_SCHEMA, Dataset, prepare_dataset, report_run, run_batch
@@ -51,11 +51,12 @@ def run_suite(
 
     Writes ``datasets``, one folder per run under ``runs``, the ``ledger`` and the nested
     ``report``, which is also returned. The tracked runs share one fit. After a stop, a restart
-    keeps the tracked runs that had finished on the same data and does the others.
+    keeps the tracked runs that had finished on the same data and does the others. Events without a
+    ``data_origin`` column all count as original.
     """
     spark = events.sparkSession
     ledger = RunLedger(spark, f"{root}/ledger")
-    datasets = publish_datasets(events, f"{root}/datasets")
+    datasets = publish_datasets(append_sources(events), f"{root}/datasets")
 
     def entry(name: str, run_id: str | None, settings: Settings) -> dict[str, Any]:
         summary = spark.read.schema(SUMMARY_SCHEMA).json(f"{root}/runs/{name}/summary").first()

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import similarity_key
-from segue.operators.popularity import song_totals
-from segue.operators.ranking import SHORT_HEAD
+from segue.operators.popularity import SHORT_HEAD, song_totals
 from segue.schema import NEIGHBOR_COLUMNS
 from segue.similarity.search import nearest
 from segue.similarity.vectors import CELL_COLUMNS, CROWD_SIZE, SparseVectors, cosine, prepare

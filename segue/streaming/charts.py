@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from segue.functions.dates import week_start
 from segue.functions.numeric import total
 from segue.operators.events import valid_events
-from segue.operators.popularity import chart_order
-from segue.operators.ranking import leading_rows, top_per_group
+from segue.operators.popularity import chart_head, chart_order
+from segue.operators.ranking import top_per_group
 from segue.sources.keyed_table import KeyedTable
 from segue.sources.scratch import materialize
 from segue.sources.versions import ChangeId, VersionedFolder
@@ -75,8 +75,8 @@ class HeavySongs(StreamJob):
             batch = batch.unionByName(self.spark.read.parquet(*latest.folders))
         merged = batch.groupBy("song_id").agg(F.sum("play_count").alias("play_count"))
         counters = int(4 / self.share)
-        head = materialize(leading_rows(merged, chart_order(), counters + 1), "head")
-        overflow = head.where(F.col("rank") > counters).agg(total("play_count")).scalar()
+        head = materialize(chart_head(merged, counters + 1), "head")
+        overflow = head.where(F.col("position") > counters).agg(total("play_count")).scalar()
         kept = head.select("song_id", (F.col("play_count") - overflow).alias("play_count"))
         folder = self._summaries.draft()
         kept.where(F.col("play_count") > 0).write.parquet(folder)

@@ -21,7 +21,7 @@ def test_the_wide_matrix_is_sorted_and_zero_filled(spark):
 def test_sheets_of_a_wide_catalog_hold_every_cell(spark):
     plays = random_plays(1)
     songs = sorted({song for _, song in plays})
-    rows = rows_of(wide_matrix(plays_table(spark, plays), max_columns=7))
+    rows = rows_of(wide_matrix(plays_table(spark, plays), max_columns=20, sheet_columns=7))
     cells = {
         (user, songs[sheet * 7 + column]): count
         for sheet, user, *counts in rows

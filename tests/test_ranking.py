@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from segue.operators import popularity, ranking
-from segue.operators.popularity import most_played_unheard
-from segue.operators.ranking import leading_rows, number_rows, top_per_group
+from segue.operators import popularity
+from segue.operators.popularity import chart_head, most_played_unheard
+from segue.operators.ranking import number_rows, top_per_group
 from segue.recommend.scoring import history_sizes
 from tests.support import assert_same_rows, plays_table, session_conf, table
 
@@ -15,6 +15,14 @@ def test_rows_are_numbered_across_partitions(spark):
     assert_same_rows(numbered, [(4900 - n, n) for n in range(1, 5001)])
 
 
+def test_a_group_that_spans_partitions_is_numbered_through(spark):
+    rows = spark.range(3000).withColumn("group", F.signum(F.floor((F.col("id") - 10) / 2980)))
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(rows, ["id"], "n", within=["group"])
+    expected = [*range(10), *range(2980), *range(10)]
+    assert_same_rows(numbered.drop("group"), list(enumerate(expected)))
+
+
 @pytest.mark.parametrize("count", [0, 3, 1200])
 def test_top_per_group_for_short_and_long_lists(spark, count):
     rows = spark.range(3000).withColumn("group", F.col("id") % 2)
@@ -22,15 +30,15 @@ def test_top_per_group_for_short_and_long_lists(spark, count):
     assert_same_rows(top_per_group(rows, ["group"], [F.desc("id")], count), expected)
 
 
-@pytest.mark.parametrize("count", [5, ranking.SHORT_HEAD + 1])
-def test_leading_rows_for_short_and_long_heads(spark, count):
-    head = leading_rows(spark.range(12_000), [F.desc("id")], count)
-    assert_same_rows(head, [(12_000 - rank, rank) for rank in range(1, count + 1)])
+@pytest.mark.parametrize("length", [5, popularity.SHORT_HEAD + 1])
+def test_short_and_long_heads_of_the_chart(spark, length):
+    songs = spark.range(12_000).selectExpr("id AS song_id", "9000 - id DIV 2 AS play_count")
+    expected = [(song, 9000 - song // 2, song + 1) for song in range(length)]
+    assert_same_rows(chart_head(songs, length), expected)
 
 
 def test_fallback_reaches_past_a_long_history(spark, monkeypatch):
     monkeypatch.setattr(popularity, "SHORT_HEAD", 4)
-    monkeypatch.setattr(ranking, "SHORT_HEAD", 4)
     songs = table(spark, "song_id long, play_count long", enumerate(range(100, 70, -1)))
     heard = {1: set(range(30)) - {11, 28, 29}, 2: {1}, 3: set(range(29))}
     history = plays_table(spark, {(user, song): 1 for user in heard for song in heard[user]})
