@@ -1,6 +1,7 @@
 """A latent factor model, as a challenger to the neighbour model."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from segue.evaluation.holdout import Split, split_history
 from segue.learning.inner_product import best_unheard
-from segue.operators.matrix import dense_index
 from segue.operators.popularity import most_played_unheard, song_totals
+from segue.operators.ranking import number_rows
 from segue.recommend.scoring import history_sizes
-from segue.schema import LIST_COLUMNS
+from segue.schema import LIST_COLUMNS, PAIR
 from segue.session import run_together, task_count
 from segue.sources.exports import write_json, write_parquet
 from segue.sources.scratch import enable_checkpoints, materialize
@@ -36,6 +37,8 @@ class FactorSettings:
 
 
 DEFAULT_FACTORS = FactorSettings()
+SHARD_SIZE = 5_000_000
+
 _SETTINGS_SCHEMA = (
     "rank int, iterations int, regularization double, alpha double, popularity_weight double, "
     "seed long"
@@ -54,7 +57,14 @@ def train_factor_model(
     split = split_history(interactions)
 
     def recommend() -> DataFrame:
-        users, songs = _fit_factors(split.train, output, settings)
+        user_factors, song_factors = fit_factors(split.train, settings)
+        recorded = literal_table(spark, [asdict(settings)], _SETTINGS_SCHEMA)
+        users, songs, _ = run_together(
+            spark,
+            lambda: write_parquet(user_factors, f"{output}/user_factors"),
+            lambda: write_parquet(song_factors, f"{output}/song_factors"),
+            lambda: write_json(recorded, f"{output}/settings"),
+        )
         lists = best_unheard(users, songs, split.train, k).select(LIST_COLUMNS[:-1])
         return write_parquet(split.mark_hits(lists), f"{output}/lists")
 
@@ -69,48 +79,62 @@ def train_factor_model(
     return lists
 
 
-def _fit_factors(train: DataFrame, output: str, settings: FactorSettings) -> list[DataFrame]:
+def fit_factors(
+    train: DataFrame, settings: FactorSettings = DEFAULT_FACTORS, shard_size: int = SHARD_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """The ``factors`` and ``als_ids`` of each user and, with its ``bias``, of each song.
+
+    ALS solves for each id in a single task. A user or song with more than ``shard_size`` rows is
+    therefore trained as several ids that share those rows, and its factors are the sum of theirs.
+    """
     spark = train.sparkSession
-    # ALS takes 32-bit ids, so both sides are renumbered.
     user_ids, song_ids = run_together(
-        spark,
-        lambda: dense_index(train, "user_id", "user_idx"),
-        lambda: dense_index(train, "song_id", "song_idx"),
+        spark, *(partial(_als_ids, train, key, shard_size) for key in PAIR)
     )
-    ratings = train.join(user_ids, "user_id").join(song_ids, "song_id")
-    ratings = ratings.select("user_idx", "song_idx", F.log1p("play_count").alias("rating"))
-    if train.isEmpty():
-        user_side = song_side = literal_table(spark, [], "id int, features array<float>")
-    else:
-        enable_checkpoints(spark)
-        blocks = task_count(train)
-        model = ALS(
-            userCol="user_idx",
-            itemCol="song_idx",
-            implicitPrefs=True,
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            alpha=settings.alpha,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(ratings)
-        user_side, song_side = model.userFactors, model.itemFactors
-    users = user_ids.join(user_side.toDF("user_idx", "factors"), "user_idx")
+    ratings = train.withColumn("rating", F.log1p("play_count"))
+    for side, key, ids in (("user", "user_id", user_ids), ("item", "song_id", song_ids)):
+        shard_id = F.col("id") + F.pmod(F.xxhash64(*PAIR), "shards")
+        firsts = ids.where(F.col("shard") == 0)
+        ratings = ratings.join(firsts, key).select(*ratings.columns, shard_id.alias(side))
+    user_side, song_side = _solve(ratings, settings, task_count(train))
+
+    def summed(ids: DataFrame, side: DataFrame, key: str) -> DataFrame:
+        factors = F.array([F.sum(F.get("features", index)) for index in range(settings.rank)])
+        shards = ids.join(side, "id").groupBy(key)
+        return shards.agg(factors.alias("factors"), F.collect_list("id").alias("als_ids"))
+
     plays = song_totals(train)
-    top_plays = plays.agg(F.max("play_count")).scalar()
-    bias = settings.popularity_weight * F.col("play_count") / top_plays
-    songs = song_ids.join(song_side.toDF("song_idx", "factors"), "song_idx").join(
-        plays.select("song_id", bias.alias("bias")), "song_id"
-    )
-    recorded = literal_table(spark, [asdict(settings)], _SETTINGS_SCHEMA)
-    return run_together(
-        spark,
-        lambda: write_parquet(users, f"{output}/user_factors"),
-        lambda: write_parquet(songs, f"{output}/song_factors"),
-        lambda: write_json(recorded, f"{output}/settings"),
-    )[:2]
+    share = F.col("play_count") / plays.agg(F.max("play_count")).scalar()
+    bias = plays.select("song_id", (settings.popularity_weight * share).alias("bias"))
+    songs = summed(song_ids, song_side, "song_id").join(bias, "song_id")
+    return summed(user_ids, user_side, "user_id"), songs
+
+
+def _als_ids(train: DataFrame, key: str, shard_size: int) -> DataFrame:
+    """Consecutive small ids, which ALS needs, for the ``shards`` of each user or each song."""
+    sizes = train.groupBy(key).agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+    shards = sizes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    return number_rows(materialize(shards, "shards"), [key, "shard"], "id")
+
+
+def _solve(ratings: DataFrame, settings: FactorSettings, blocks: int) -> list[DataFrame]:
+    """The ``id`` and ``features`` of both sides; ALS itself refuses an empty table."""
+    spark = ratings.sparkSession
+    ratings = materialize(ratings.select("user", "item", "rating"), "ratings")
+    if ratings.isEmpty():
+        return [literal_table(spark, [], "id int, features array<float>")] * 2
+    enable_checkpoints(spark)
+    model = ALS(
+        implicitPrefs=True,
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.regularization,
+        alpha=settings.alpha,
+        seed=settings.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+    ).fit(ratings)
+    return [model.userFactors, model.itemFactors]
 
 
 def _popularity_hits(split: Split, k: int) -> int:

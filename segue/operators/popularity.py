@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import square
-from segue.operators.ranking import number_rows, top_per_group
+from segue.operators.ranking import number_rows, top_per_group, with_positions
 from segue.schema import PAIR
-from segue.session import large, spread
+from segue.session import large
 from segue.sources.scratch import materialize
 
 # A head of the chart up to this length is ranked by one task and may be broadcast.
@@ -73,17 +73,9 @@ def most_played_unheard(
     if depth > SHORT_HEAD:
         depth = max(min(depth, songs.count()), 1)
     chart = chart_head(songs, depth)
-    reached = _positions(users, F.least(F.col("heard") + min(k, depth), F.lit(depth)), depth)
+    last = F.least(F.col("heard") + min(k, depth), F.lit(depth))
+    reached = with_positions(users, last, depth)
     chart = large(chart) if depth > SHORT_HEAD else F.broadcast(chart)
     heard = history.join(users, "user_id", "left_semi")
     unheard = reached.join(chart, "position").join(large(heard), PAIR, "left_anti")
     return top_per_group(unheard, ["user_id"], ["position"], k).drop("position")
-
-
-def _positions(users: DataFrame, last: Column, deepest: int) -> DataFrame:
-    """One row per user and ``position`` from 1 to ``last``; long ranges go to many tasks."""
-    stretches = users.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(SHORT_HEAD))))
-    if deepest > SHORT_HEAD:
-        stretches = spread(stretches, "user_id", "start")
-    stretch = F.sequence("start", F.least(F.col("start") + SHORT_HEAD - 1, last))
-    return stretches.withColumn("position", F.explode(stretch)).drop("start")

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segue.session import spread
 from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
 
 # Up to this rank (the default of spark.sql.optimizer.windowGroupLimitThreshold) Spark trims
 # every group inside each task before the shuffle.
 _TRIMMED_BEFORE_SHUFFLE = 1000
+# Longer ranges of positions are cut into stretches that go to different tasks.
+_STRETCH = 10_000
 
 
 def top_per_group(
@@ -67,6 +70,15 @@ def number_rows(
     return ranges.join(shifts, keys).select(*frame.columns, number.alias(name))
 
 
+def with_positions(rows: DataFrame, last: Column, highest: int) -> DataFrame:
+    """Each row once per ``position`` from 1 to its ``last``, which is at most ``highest``."""
+    stretches = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(_STRETCH))))
+    if highest > _STRETCH:
+        stretches = spread(stretches, *stretches.columns)
+    stretch = F.sequence("_start", F.least(F.col("_start") + _STRETCH - 1, last))
+    return stretches.withColumn("position", F.explode(stretch)).drop("_start")
+
+
 def _table_shifts(slices: DataFrame) -> DataFrame:
     shifts, earlier = [], 0
     for partition, size, first in sorted(slices.collect()):

@@ -9,12 +9,8 @@ from segue.learning.reranker import train_reranker
 from segue.learning.segments import segment_listeners
 from segue.operators.sketches import estimate_listeners, listener_sketches, monthly_play_quantiles
 from segue.queries.inputs import interactions, play_events, stored_plays
-from segue.recommend.lookalikes import (
-    near_song_neighbors,
-    peer_lists,
-    similar_users,
-    strongly_similar_songs,
-)
+from segue.recommend.peers import peer_lists, similar_users
+from segue.similarity.song_estimates import near_song_neighbors, strongly_similar_songs
 from segue.sources.exports import write_parquet
 from segue.sources.scratch import scratch_path
 from segue.sources.tables import read_table

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from segue.learning.factors import train_factor_model
+from segue.learning.factors import FactorSettings, fit_factors, train_factor_model
 from segue.learning.genres import predict_genres
 from segue.learning.inner_product import best_unheard
 from segue.learning.low_rank import song_directions
@@ -17,10 +17,12 @@ from segue.queries import estimates
 from segue.queries.evaluation_sql import HOLDOUT_SPLIT
 from segue.queries.inputs import interactions
 from segue.queries.shared_sql import VALID
+from segue.recommend.peers import peer_lists, similar_users
 from segue.session import run_together
+from segue.sources.scratch import materialize
 from segue.sources.tables import read_table
 from tests.awkward import awkward_tables, write_tables
-from tests.support import assert_same_rows, plays_table, rows_of, run_sql, table
+from tests.support import assert_same_rows, plays_table, random_plays, rows_of, run_sql, table
 
 ESTIMATED = [
     estimates.approx_song_neighbors,
@@ -118,6 +120,17 @@ def test_lists_from_similar_users_follow_from_their_peers(case):
         assert scores == pytest.approx(score[best].to_numpy())
 
 
+def test_trimming_the_history_of_a_long_peer_changes_no_list(spark):
+    plays = plays_table(spark, random_plays(9, users=25, songs=60, heavy_users=4))
+    peers = materialize(similar_users(plays), "peers")
+    whole, trimmed = (
+        peer_lists(plays, peers, 3, crowd_size).selectExpr("user_id", "song_ids", "explode(scores)")
+        for crowd_size in (1000, 10)
+    )
+    assert not peers.where("peer_id < 2 AND user_id >= 2").isEmpty()
+    assert_same_rows(trimmed, whole)
+
+
 def test_listener_counts_stay_within_their_error(case):
     both = pd.concat([case.events, case.events.assign(period="all")])
     true = both.groupby(["song_id", "period"]).agg({"user_id": "nunique", "last_played": "max"})
@@ -191,6 +204,16 @@ def test_pruned_inner_product_search_is_exact(spark):
     assert_same_rows(found, expected)
 
 
+def test_factors_trained_in_shards_still_tell_two_tastes_apart(spark):
+    plays = {(user, user % 2 * 10 + song): 3 for user in range(40) for song in range(6)}
+    users, songs = fit_factors(plays_table(spark, plays), FactorSettings(rank=4), shard_size=10)
+    songs = songs.collect()
+    assert [len(song.als_ids) for song in songs] == [2] * 12
+    for user in users.collect():
+        best = sorted(songs, key=lambda song: -np.dot(song.factors, user.factors))[:6]
+        assert all((user.user_id, song.song_id) in plays for song in best)
+
+
 @pytest.fixture(scope="module")
 def learned(spark, data_root, tmp_path_factory):
     """The sample's split, and the lists and folder of each learned ranking."""

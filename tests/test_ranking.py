@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from segue.operators import popularity
+from segue.operators import popularity, ranking
 from segue.operators.popularity import chart_head, most_played_unheard
 from segue.operators.ranking import number_rows, top_per_group
 from segue.recommend.scoring import history_sizes
@@ -39,6 +39,7 @@ def test_short_and_long_heads_of_the_chart(spark, length):
 
 def test_fallback_reaches_past_a_long_history(spark, monkeypatch):
     monkeypatch.setattr(popularity, "SHORT_HEAD", 4)
+    monkeypatch.setattr(ranking, "_STRETCH", 4)
     songs = table(spark, "song_id long, play_count long", enumerate(range(100, 70, -1)))
     heard = {1: set(range(30)) - {11, 28, 29}, 2: {1}, 3: set(range(29))}
     history = plays_table(spark, {(user, song): 1 for user in heard for song in heard[user]})

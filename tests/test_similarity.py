@@ -1,5 +1,7 @@
 """The bounded searches give the answers of comparing everything, wherever crowds begin."""
 
+import random
+from collections import ChainMap
 from functools import partial
 from unittest import mock
 
@@ -60,6 +62,27 @@ def test_nearest_neighbours_are_exact(for_all_cases, count):
     for_all_cases(check)
 
 
+def test_the_search_is_exact_on_hundreds_of_random_catalogs_at_once(spark):
+    rng, catalogs = random.Random(0), []
+    for base in range(0, 30_000, 100):
+        songs, most_plays = range(base, base + rng.randint(2, 25)), rng.choice([1, 2, 5, 200])
+        pairs = [
+            (user, song)
+            for user in range(base, base + rng.randint(1, 9))
+            for song in rng.sample(songs, rng.randint(1, len(songs)))
+        ]
+        catalogs.append({pair: rng.randint(1, most_plays) for pair in pairs})
+    plays = materialize(plays_table(spark, ChainMap(*catalogs)), "plays")
+
+    def check(count, crowd_size):
+        found = search.nearest(song_vectors(plays, crowd_size), count)
+        rows = [row for catalog in catalogs for row in brute_force.neighbor_rows(catalog, count)]
+        expected = [(song, other, value, rank) for song, rank, other, value in rows if value > 0]
+        assert_same_rows(found, expected)
+
+    run_together(spark, *(partial(check, *case) for case in [(1, 3), (3, 8), (12, 5), (2, 1000)]))
+
+
 def test_pairs_above_a_threshold_are_exact(for_all_cases):
     def check(plays, prepared):
         assert_same_rows(search.pairs_above(prepared, 0.55), true_pairs(plays, 0.55))
