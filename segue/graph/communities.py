@@ -25,9 +25,9 @@ _MOVING_SHARE = 0.85
 
 
 def find_communities(
-    interactions: DataFrame, min_gain: float = 0.01, max_passes: int = 20, seed: int = 42
+    interactions: DataFrame, tolerance: float = 0.02, max_passes: int = 20, seed: int = 42
 ) -> DataFrame:
-    """Move songs between communities until all moves together promise less than ``min_gain``.
+    """Move songs until all open moves would add less than the share ``tolerance`` to modularity.
 
     Returns one row per song: ``community_id`` (the lowest song id in it), ``community_size``,
     ``inside_share``, the part of the song's similarity that stays inside its community, and
@@ -46,7 +46,7 @@ def find_communities(
         rated = materialize(_rate(cells, state, volume), "communities")
         modularity, gain = rated.agg(total("surplus") / volume, 2 * total("gain") / volume).first()
         divisions.append((modularity, rated))
-        if gain < min_gain:
+        if gain <= tolerance * max(modularity, 0):
             break
         moves = (F.col("gain") > 0) & (uniform(seed + number, "song_id") < _MOVING_SHARE)
         community = F.when(moves, F.col("target")).otherwise(F.col("community"))

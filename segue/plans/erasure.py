@@ -78,7 +78,8 @@ class ListeningHistory:
         return self._journal.publish(entry, entry.folders)
 
     def _verify(self, table: str, users: DataFrame) -> None:
-        if not self.read(table).join(users, "user_id", "left_semi").isEmpty():
+        remaining = self.read(table).select("user_id").distinct()
+        if not remaining.join(users, "user_id").isEmpty():
             raise RuntimeError(f"erased users remain in {self.root}/{table}")
 
 
