@@ -12,6 +12,8 @@ from segue.sources.tables import literal_table
 # Up to this rank (the default of spark.sql.optimizer.windowGroupLimitThreshold) Spark trims
 # every group inside each task before the shuffle.
 _TRIMMED_BEFORE_SHUFFLE = 1000
+# Beyond it, each group is first trimmed in this many parts.
+_SALTS = 1024
 # Longer ranges of positions are cut into stretches that go to different tasks.
 _STRETCH = 10_000
 
@@ -30,7 +32,9 @@ def top_per_group(
         return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
     if count >= _TRIMMED_BEFORE_SHUFFLE:
-        salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), F.lit(1024)))
+        # A recomputed sum may differ in its last bit, so floats must not decide where a row goes.
+        exact = [name for name, kind in frame.dtypes if kind != "double"]
+        salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*exact), F.lit(_SALTS)))
         frame = trim(salted, [*keys, "_salt"]).drop("_salt", rank)
     return trim(frame, keys).withColumn(rank, F.col(rank).cast("long"))
 

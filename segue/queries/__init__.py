@@ -1,5 +1,5 @@
 """Ready-made queries over a folder of input tables, each a function of ``(spark, data_dir)``.
 
-A query that wraps a writing job points it at a scratch folder and returns what reads back. Beside
-each module, a ``*_sql`` module states the same results in DuckDB SQL for the tests.
+A query that wraps a writing job points it at a scratch folder and returns what reads back. Where a
+result can be stated exactly, a ``*_sql`` module beside the query states it in SQL for the tests.
 """

@@ -1,5 +1,6 @@
 """What all streaming jobs share: deduplicating state, and exactly-once handling of batches."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ _STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -60,7 +62,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
         )
-        with _with_defaults(self.spark, _STATE_CONF):
+        with _starting, _with_defaults(self.spark, _STATE_CONF):
             return writer.start()
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:
