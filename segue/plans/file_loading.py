@@ -80,9 +80,7 @@ class UploadStore:
         self._versions.publish(latest, [*latest.folders, draft])
 
     def _read(self, table: str) -> DataFrame:
-        folders = self._versions.latest().folders
-        if not folders:
-            raise FileNotFoundError(f"nothing has been loaded into {self._versions.root}")
+        folders = self._versions.current().folders
         return self._versions.spark.read.parquet(*(f"{folder}/{table}" for folder in folders))
 
 

@@ -67,6 +67,15 @@ SYNTHETIC_LISTENER_BIAS = _comparison("""
     if(user_id IN (SELECT user_id FROM clean WHERE data_origin = 'synthetic'),
        'synthetic', 'real')""")
 
+# The exact means around which the confidence intervals are drawn.
+METRIC_ESTIMATES = f"""
+    SELECT unnest(['hit_rate', 'mrr', 'hit_gain']) AS metric, coalesce(max(users), 0) AS users,
+           unnest([
+               coalesce(max(model_hits / users), 0), coalesce(max(model_mrr), 0),
+               coalesce(max((model_hits - baseline_hits) / users), 0)
+           ]) AS estimate
+    FROM ({BASELINE_COMPARISON}) WHERE segment = 'all'"""
+
 
 def _backtest_month(cutoff: str) -> str:
     start = f"TIMESTAMP '{cutoff}'"

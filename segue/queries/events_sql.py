@@ -1,5 +1,6 @@
 """DuckDB statements of what the queries in ``events`` return."""
 
+from segue.operators.synthetic import TASTE_GROUPS
 from segue.queries.shared_sql import IS_ORIGINAL, VALID, audit, interactions
 
 BUILD_EVENT_DATASETS = f"""
@@ -43,3 +44,17 @@ EVENT_QUALITY_AUDIT = f"""
     SELECT 'original', * FROM ({audit(IS_ORIGINAL)})"""
 
 AGGREGATE_INTERACTIONS = f"WITH {interactions()} SELECT * FROM inter"
+
+# All columns of the synthetic events but their randomly jittered play counts.
+CLUSTERED_EVENT_DAYS = f"""
+    WITH users AS (
+        SELECT unnest(range(4, n + 4)) AS user_id
+        FROM (SELECT count(DISTINCT user_id) AS n FROM play_events)
+    )
+    SELECT user_id, ({TASTE_GROUPS})[(user_id - 4) % 3 + 1][p + 1] AS song_id,
+           make_timestamp(2023, 10, 4 + (user_id + p) % 10, 0, 0, 0) AS last_played,
+           'synthetic' AS data_origin
+    FROM users, range(6) t(p)
+    UNION ALL
+    SELECT user_id, 101, TIMESTAMP '2023-10-14', 'synthetic'
+    FROM users WHERE (user_id - 4) % 3 = 2"""

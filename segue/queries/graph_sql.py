@@ -41,6 +41,12 @@ BRIDGE_SONGS = f"""
     ) JOIN songs USING (song_id)
     GROUP BY song_id, cluster_id, listeners"""
 
+SONG_IN_DEGREES = f"""
+    WITH {MODEL}
+    SELECT s.song_id, count(n.song_id) AS in_degree
+    FROM songs s LEFT JOIN neighbors n ON n.neighbor_id = s.song_id AND similarity > 0
+    GROUP BY s.song_id"""
+
 COLD_START_REACHABILITY = f"""
     WITH RECURSIVE {interactions()}, {neighbors(10)},
     reached(song_id, hops, start_song_id) USING KEY (song_id) AS (

@@ -43,6 +43,13 @@ STREAM_WEEKLY_CHART = f"""
     )
     QUALIFY rank <= 5"""
 
+# With fewer songs than counters, the summary of heavy songs loses nothing.
+HEAVY_SONGS_OF_A_SMALL_CATALOG = f"""
+    SELECT song_id, sum(play_count)::BIGINT AS estimated_plays,
+           (sum(sum(play_count)) OVER ())::BIGINT AS total_plays
+    FROM play_events WHERE {VALID} GROUP BY song_id
+    QUALIFY estimated_plays * 1000 >= total_plays"""
+
 STREAM_MODEL_REFRESH = f"""
     WITH {MODEL}
     SELECT neighbors.*, plays AS song_plays FROM neighbors JOIN songs USING (song_id)"""

@@ -37,9 +37,7 @@ class KeyedTable:
         return self._versions.latest().includes(change)
 
     def read(self) -> DataFrame:
-        version = self._versions.latest()
-        if not version.folders:
-            raise FileNotFoundError(f"no table has been written to {self._versions.root}")
+        version = self._versions.current()
         schema = StructType.fromJson(version.details["schema"])
         return self._resolve(version.folders, schema).where(~F.col(DELETED)).drop(DELETED)
 

@@ -55,6 +55,13 @@ class VersionedFolder:
         count = bisect_left(range(1, beyond), True, key=lambda n: not self._is_published(n))
         return self.version(count) if count else Version()
 
+    def current(self) -> Version:
+        """The latest version, for a reader: ``FileNotFoundError`` if there is none."""
+        latest = self.latest()
+        if not latest.number:
+            raise FileNotFoundError(f"nothing complete has been written to {self.root}")
+        return latest
+
     def version(self, number: int) -> Version:
         if not self._is_published(number):
             raise FileNotFoundError(f"{self.root} has no version {number}")

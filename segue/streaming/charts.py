@@ -83,7 +83,7 @@ class HeavySongs(StreamJob):
         self._summaries.publish(latest, [folder], change, plays=plays)
 
     def result(self) -> DataFrame:
-        latest = self._summaries.latest()
+        latest = self._summaries.current()
         plays = latest.details["plays"]
         return (
             self.spark.read.parquet(*latest.folders)

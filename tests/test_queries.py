@@ -5,7 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from segue.queries import estimates, experiments_sql
+from segue.queries import (
+    estimates,
+    evaluation_sql,
+    events_sql,
+    experiments_sql,
+    graph_sql,
+    streams_sql,
+)
 from segue.queries.catalog import MODULES, all_queries
 from tests.awkward import awkward_tables, write_tables
 from tests.support import assert_matches_sql
@@ -18,10 +25,15 @@ WHOLE_SQL = {
     for constant, statement in vars(importlib.import_module(f"{module.__name__}_sql")).items()
     if constant.lower() in QUERIES
 }
+# These statements give the columns that are fixed, of queries whose other columns are open.
 SQL = WHOLE_SQL | {
     "batch_run_summary": experiments_sql.BATCH_RUN_FIGURES,
     "tracked_experiment_run": experiments_sql.TRACKED_RUN_FIGURES,
     "experiment_suite_report": experiments_sql.EXPERIMENT_SUITE_FIGURES,
+    "generate_clustered_events": events_sql.CLUSTERED_EVENT_DAYS,
+    "metric_confidence_intervals": evaluation_sql.METRIC_ESTIMATES,
+    "song_centrality": graph_sql.SONG_IN_DEGREES,
+    "stream_heavy_songs": streams_sql.HEAVY_SONGS_OF_A_SMALL_CATALOG,
 }
 
 
