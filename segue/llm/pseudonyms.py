@@ -119,7 +119,9 @@ def _iban_check(country: str, account: str) -> str:
 
 def _card(match: re.Match, cipher: Feistel) -> str | None:
     number = re.sub("[^0-9]", "", match[0])
-    if number[0] not in "23456" or number[-1] != _luhn_digit(number[:-1]):
+    # Timestamps and barcodes have the rarer lengths, which only these networks' cards share.
+    plausible = len(number) in (15, 16) or number[0] in "23456"
+    if not plausible or number[-1] != _luhn_digit(number[:-1]):
         return None
     body = number[0] + cipher.derange_text(number[1:-1], (digits,), f"card {number[0]}")
     return _refill(match[0], "[0-9]", body + _luhn_digit(body))
