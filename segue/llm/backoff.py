@@ -118,7 +118,7 @@ def score_corpus(
 def _batches(documents: DataFrame, batch_bytes: int) -> tuple[DataFrame, int]:
     """The documents with a ``batch`` that follows from their content, and their total words.
 
-    Texts are ``packed`` for their one shuffle, whose own codec would leave them half as large again.
+    Texts are ``packed`` for their one shuffle, since its own codec compresses prose poorly.
     """
 
     def measure(texts: pa.Array):

@@ -79,8 +79,9 @@ class _Grower:
             on_left = self.bins[rows, feature] <= last_bin
             values = self.features[rows, feature]
             threshold = (values[on_left].max() + values[~on_left].min()) / 2
-            direction = self.directions[feature, 0]
-            limits = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
+            limits = [(low, high)] * 2
+            if direction := self.directions[feature, 0]:
+                limits = [(low, middle), (middle, high)][::direction]
             left = grow(rows[on_left], levels - 1, *limits[0])
             right = grow(rows[~on_left], levels - 1, *limits[1])
             self.nodes.append((feature, threshold, left, right, 0.0))

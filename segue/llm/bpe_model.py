@@ -34,7 +34,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
-        """Read a local ``tokenizer.json`` of plain byte-level BPE. Executors don't need the file."""
+        """Read a local ``tokenizer.json`` of plain byte-level BPE. Executors don't need it."""
         with open(path, encoding="utf-8") as file:
             saved = json.load(file)
         model, cutter = saved["model"], saved["pre_tokenizer"] or {}

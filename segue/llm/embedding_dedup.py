@@ -65,10 +65,10 @@ def embedding_duplicates(
     members = materialize(members.select("vec_id", "fingerprint", "node", "copies"), "members")
     links = links.union(members.where(F.col("node") < F.col("vec_id")).select("node", "vec_id"))
     roots = connected_components(links.toDF("low", "high").distinct()).toDF("vec_id", "root")
-    degrees = materialize(found.groupBy("fingerprint").agg(F.sum("links").alias("links")), "degrees")
+    degrees = found.groupBy("fingerprint").agg(F.sum("links").alias("links"))
     component = F.coalesce("root", "vec_id")
     return (
-        members.join(degrees, "fingerprint", "left")
+        members.join(materialize(degrees, "degrees"), "fingerprint", "left")
         .join(roots, "vec_id", "left")
         .select(
             "vec_id",

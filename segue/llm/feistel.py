@@ -27,7 +27,8 @@ class Feistel:
             halves = [value >> bits, value & mask]
             for number in range(_PASSES)[:: -1 if inverse else 1]:
                 message = prefix + bytes([number]) + halves[1 - number % 2].to_bytes(width)
-                halves[number % 2] ^= int.from_bytes(hashlib.shake_256(message).digest(width)) & mask
+                noise = hashlib.shake_256(message).digest(width)
+                halves[number % 2] ^= int.from_bytes(noise) & mask
             value = halves[0] << bits | halves[1]
             if value < size:
                 return value

@@ -105,6 +105,6 @@ CATEGORIES = {
 
 # Every known sentence holds one of these. Sentences without any aren't looked at.
 LEGAL_WORDS = (
-    r"licen[cs]|copyright|rights|permission|distribut|software|domain|applicable|commons"
-    r"|gpl|\b(?:mit|mpl|bsd|apache|cc0?)\b"
+    r"(?i:licen[cs]|copyright|rights|permission|distribut|software|domain|applicable|commons"
+    r"|gpl|apache)|\b(?:MIT|MPL|BSD|CC0?)\b"
 )

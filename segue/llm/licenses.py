@@ -28,12 +28,13 @@ _ADDED = (
     "licenses array<struct<name: string, start: long, end: long>>, "
     "license_sentences array<string>, license_category string"
 )
-_LEGAL_WORD = re.compile(LEGAL_WORDS, re.IGNORECASE | re.ASCII)
+_LEGAL_WORD = re.compile(LEGAL_WORDS, re.ASCII)
 # Closing punctuation, unless it shortens "version", or a line without words.
 _SENTENCE_END = re.compile(r"(?<!\b[vV])[.!?](?=\s|$)|\n[^\w\n]*\n")
 _PUNCTUATION = re.compile(r"(?:[^\w.]|_|(?<!\d)\.|\.(?!\d))+")
 _SPDX_TAG = re.compile(
-    r"SPDX-License-Identifier: *(?P<spdx>[\w(][\w.+()-]*[\w+)](?: (?:OR|AND|WITH) [\w.+()-]*[\w+)])*)"
+    r"SPDX-License-Identifier: *"
+    r"(?P<spdx>[\w(][\w.+()-]*[\w+)](?: (?:OR|AND|WITH) [\w.+()-]*[\w+)])*)"
 )
 _DENIAL = re.compile(r"\b(?:not|never|no longer|[a-z]+n t)(?: be| been)? $")
 _EQUIVALENTS = [(re.compile(rf"\b(?:{phrase})\b"), word) for phrase, word in EQUIVALENTS]
@@ -71,7 +72,7 @@ def scan_licenses(
 
     def scan(texts: pa.Array):
         results = [([], [], None)] * len(texts)
-        for row, text in texts_matching(texts, f"(?i){LEGAL_WORDS}"):
+        for row, text in texts_matching(texts, LEGAL_WORDS):
             known = list(_known_sentences(text, wordings))
             licenses, unmatched = _apply_rules(known, sequences)
             names = [name for name, _, _ in licenses]

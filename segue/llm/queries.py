@@ -105,7 +105,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_kind(spans: str, kind: str) -> Column:
-    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    of_kind = F.filter(spans, lambda span: span["kind"] == kind)
+    return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
 
 def _span_list(spans: Column, label: str = "kind") -> Column:

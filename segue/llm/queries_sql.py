@@ -2,7 +2,9 @@
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _FOLDED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_FOLDED_WORDS = f"SELECT doc_id, {_WORDS} AS words FROM (SELECT doc_id, {_FOLDED} AS text FROM documents)"
+_FOLDED_WORDS = f"""
+SELECT doc_id, {_WORDS} AS words FROM (SELECT doc_id, {_FOLDED} AS text FROM documents)
+"""
 
 FIXED_SECRET_COUNTS = r"""
 SELECT doc_id,
@@ -17,7 +19,8 @@ FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 WORD_PAIR_COUNTS = f"""
 SELECT doc_id,
   CASE WHEN len(words) < 2 THEN len(words) ELSE list_unique(
-    list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) END AS n_shingles
+    list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])
+  ) END AS n_shingles
 FROM ({_FOLDED_WORDS})
 """
 

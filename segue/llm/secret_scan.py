@@ -25,7 +25,7 @@ FIXED_KINDS = tuple(_FIXED)
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these characters is suspect if some ``window`` of it has ``least_bits`` of entropy."""
+    """A run of these characters is suspect if any ``window`` has ``least_bits`` of entropy."""
 
     kind: str
     characters: str
@@ -148,9 +148,12 @@ def _fixed_secrets(text: str) -> Iterator[tuple]:
 
 
 def _reads_as_name(value: str) -> bool:
-    """Whether nearly all letters form pronounceable words, as in paths and identifiers."""
+    """Whether nearly all letters form pronounceable words, as in paths and identifiers.
+
+    A name may have one number between letters. In capitals, where words show no ends, none.
+    """
     parts = _NAME_PART.findall(value)
     spoken = sum(len(part) for part in parts if len(part) >= 3 and _VOWEL.search(part))
     letters = sum(len(part) for part in parts if part.isalpha())
     glued_digits = len(re.findall("[A-Za-z][0-9]+[A-Za-z]", value))
-    return spoken >= 0.85 * letters and glued_digits <= (value != value.upper())
+    return spoken >= 0.85 * letters and glued_digits <= (0 if value.isupper() else 1)

@@ -17,14 +17,14 @@ _MAX_BANDS = 48
 
 @dataclass(frozen=True)
 class Banding:
-    """A sketch cut into ``bands`` of ``rows`` coordinates. Sets that agree on a band are compared."""
+    """A sketch as ``bands`` of ``rows`` coordinates. Sets that agree on a band are compared."""
 
     bands: int
     rows: int
 
     @classmethod
     def for_similarity(cls, similarity: float, miss_rate: float) -> "Banding":
-        """The most selective bands that miss a pair of this similarity at no more than this rate."""
+        """The most selective bands that miss a pair of this similarity at most at this rate."""
         for rows in range(16, 0, -1):
             agree = similarity**rows
             bands = 1 if agree == 1 else math.ceil(math.log(miss_rate) / math.log1p(-agree))

@@ -38,7 +38,7 @@ def extend(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
 def ngrams(
     words: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of ``width`` words inside each text: hashes, offsets and their first words' places."""
+    """The runs of ``width`` words in each text: hashes, offsets, and their first words."""
     hashes = words
     for step in range(1, width):
         hashes = extend(hashes[:-1], words[step:])

@@ -22,7 +22,8 @@ _FOLD = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 def document_rows(rows):
     """An Arrow table from texts, or from (id, text, lang, source) tuples."""
-    rows = [row if isinstance(row, tuple) else (at, row, "en", "web") for at, row in enumerate(rows)]
+    numbered = enumerate(rows)
+    rows = [row if isinstance(row, tuple) else (at, row, "en", "web") for at, row in numbered]
     complete = [(*row, None if row[1] is None else len(row[1])) for row in rows]
     return pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in complete], SCHEMA)
 
@@ -66,7 +67,8 @@ def graded_texts(seed, count):
     """Texts of which a quarter are junk, and each one's quality."""
     rng = random.Random(seed)
     quality = {at: int(rng.random() > 0.25) for at in range(count)}
-    return [(prose if good else junk)(rng, rng.randint(40, 200)) for good in quality.values()], quality
+    texts = [(prose if good else junk)(rng, rng.randint(40, 200)) for good in quality.values()]
+    return texts, quality
 
 
 def words_of(text, fold=False):

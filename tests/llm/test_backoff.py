@@ -63,7 +63,8 @@ def test_a_stored_model_scores_other_documents(spark, folder):
 
 def test_perplexity_by_hand(spark):
     model = count_ngrams(documents(spark, ["a b c", "a b d", "c a"]))
-    found = by_id(score_documents(documents(spark, ["a b c", "b a", "new", None]), model), "perplexity")
+    scores = score_documents(documents(spark, ["a b c", "b a", "new", None]), model)
+    found = by_id(scores, "perplexity")
     expected = {0: (3 / 8 * 2 / 3 * 1 / 2) ** (-1 / 3), 1: (2 / 8 * 0.4 * 3 / 8) ** -0.5}
     assert found == pytest.approx(expected | {2: 8 / 0.4, 3: None})
 

@@ -27,11 +27,12 @@ LGPL = (
     "the GNU Lesser General Public License as published by the Free Software Foundation; either "
     "version 2.1 of the License, or (at your option) any later version."
 )
+COMMENTED_BSD = textwrap.indent(textwrap.fill(BSD + ENDORSEMENT + AS_IS), " * ")
 RESERVED = "LicenseRef-All-Rights-Reserved"
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
     "no stop here\nLicensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
-    "It is licensed under the GNU General Public Licence, version 3.": (["GPL-3.0-only"], "copyleft"),
+    "Licensed under the GNU General Public Licence, version 3.": (["GPL-3.0-only"], "copyleft"),
     "Distributed under the GPL.": (["GPL"], "copyleft"),
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "restricted"),
     "Available under Creative Commons Attribution-ShareAlike 3.0": (["CC-BY-SA-3.0"], "copyleft"),
@@ -43,7 +44,7 @@ CASES = {
     HEADER + MIT: (["MIT"], "permissive"),
     HEADER + "filler " * 50 + ". " + MIT: ([RESERVED, "MIT"], "proprietary"),
     HEADER + BSD + AS_IS: (["BSD-2-Clause"], "permissive"),
-    textwrap.indent(textwrap.fill(BSD + ENDORSEMENT + AS_IS), " * "): (["BSD-3-Clause"], "permissive"),
+    COMMENTED_BSD: (["BSD-3-Clause"], "permissive"),
     textwrap.indent(textwrap.fill(LGPL, 40), "# "): (["LGPL-2.1-or-later"], "copyleft"),
     ENDORSEMENT + AS_IS: ([], "unknown"),
     "This is not licensed under the MIT License or the GPL.": ([], None),
@@ -69,6 +70,7 @@ def test_a_licence_at_the_end_of_a_long_text_is_found_with_its_place_and_sentenc
 
 def test_a_caller_can_bring_sentences_and_rules(spark):
     sentences = {"Trial": r"licensed for (?P<days>\d+) days", "NoResale": "no rights of resale"}
-    texts = ["Licensed for 30 days. No rights of resale.", "No rights of resale. Licensed for 3 days."]
-    scanned = scan_licenses(documents(spark, texts), sentences, [("Trial-{days}", "Trial NoResale")])
+    clauses = ["Licensed for 30 days.", "No rights of resale."]
+    rows = documents(spark, [" ".join(clauses), " ".join(reversed(clauses))])
+    scanned = scan_licenses(rows, sentences, [("Trial-{days}", "Trial NoResale")])
     assert by_id(scanned, "licenses.name") == {0: ["Trial-30"], 1: []}

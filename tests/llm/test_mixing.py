@@ -78,8 +78,8 @@ def test_only_the_seed_changes_a_mix(rows, mix, monkeypatch):
 
 
 def test_named_weights_a_budget_and_repeated_rows(spark):
-    repeated = [(1, "a b", "en", "kept")] * 10 + [(2, "a b", "en", "unlisted"), (3, "c", "en", None)]
-    rows = documents(spark, repeated)
+    repeated = [(1, "a b", "en", "kept")] * 10
+    rows = documents(spark, [*repeated, (2, "a b", "en", "unlisted"), (3, "c", "en", None)])
     mixed = plan_mix(rows, {"kept": 7.0, None: 1.0}, budget=16).apply(rows)
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 7, 3: 2}
 

@@ -22,7 +22,7 @@ from tests.llm.corpus import base_counts, by_id, documents, graded_texts, junk,
 from tests.support import rows_of, table
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-FRAGMENTS = ["a b c d e ", "a ", "\n", "\r\n", " ", "\x0b", "\x1c", "\xa0", "é😀", "<#>", "longer word"]
+FRAGMENTS = ["a b c d e ", "a ", "\r\n", *"\n \x0b\x1c\xa0", "é😀", "<#>", "longer word"]
 
 
 @settings(deadline=None)

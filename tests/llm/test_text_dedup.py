@@ -37,7 +37,8 @@ def edited_copies(seed):
             texts.append(" ".join(words))
             base = words if size == 12 else base
     texts += [f"{passage} {prose(rng, rng.randint(3, 30))}" for _ in range(60)]
-    texts += [None, "", " \n", "one", "ONE", "É", "é", "a b c", "A\tb\x0bc", "a b", "a\xa0b", "x " * 9]
+    texts += [None, "", " \n", "one", "ONE", "É", "é"]
+    texts += ["a b c", "A\tb\x0bc", "a b", "a\xa0b", "x " * 9]
     # Four of five word pairs are shared, which is exactly the threshold, and then three of four.
     texts += ["p q r s t", "p q r s t u", "f g h i", "f g h i j"]
     rng.shuffle(texts)
