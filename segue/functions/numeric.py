@@ -27,6 +27,11 @@ def square(values: Column) -> Column:
     return values.cast("double") * values
 
 
+def exact_product(left: str, right: str) -> Column:
+    """The product of two integer columns as a decimal, which holds that of any two longs."""
+    return F.col(left).cast("decimal(19,0)") * F.col(right).cast("decimal(19,0)")
+
+
 def similarity_key(similarity: Column) -> Column:
     """The value by which similarities are compared, so that float noise doesn't break a tie."""
     return _in_units(similarity, SIMILARITY_DECIMALS)

@@ -1,4 +1,4 @@
-"""Cosine search over sparse vectors that stays exact and near linear under heavy skew.
+"""Cosine search over sparse vectors that stays exact under heavy skew.
 
 The vectors are *items* and their coordinates *features*. Songs are compared by their listeners
 (item = song, feature = user), and users by their songs (item = user, feature = song).
@@ -11,5 +11,7 @@ account that played half the catalog, or a hit that half of all users heard. Hen
   product by lookup, for just the pairs that are asked for.
 * ``search`` decides which pairs to ask for. It leaves a pair out only where an upper bound proves
   that it can't be in the answer.
+* ``blocks`` compares the items that share several crowds and that no bound rules out. Its
+  arithmetic can be quadratic in their number, but no row is made for a pair that doesn't win.
 * ``shortlist`` is the cheaper, approximate alternative to that search.
 """

@@ -8,7 +8,8 @@ A pair can reach a similarity *floor* in one of three ways, and each has its own
 3. It shares several crowds and nothing else. With crowds ordered by size, its cosine is at most
    the product of the two items' *tails*, their lengths from the smallest shared crowd onward
    (the L2 prefix filter of Anastasiu and Karypis, 2014). Tails are shortest in the largest
-   crowds, which is where pairing would cost most.
+   crowds, which is where pairing would cost most. What this test leaves is multiplied in
+   ``blocks``, which hand back only each item's best pairs.
 """
 
 from collections.abc import Sequence
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 
 from segue.functions.numeric import SIMILARITY_DECIMALS, similarity_key
 from segue.operators.ranking import top_per_group
-from segue.session import run_together, spread
+from segue.session import run_together
+from segue.similarity.blocks import crowd_matches
 from segue.similarity.vectors import (
     PAIR_COLUMNS,
-    TILE_SIZE,
     SparseVectors,
     add_dots,
     cosine,
@@ -33,8 +34,6 @@ from segue.sources.scratch import materialize
 
 # Floors are lowered by this much, so that a pair which only ties with one is still examined.
 _TIE_MARGIN = 2 * 10.0**-SIMILARITY_DECIMALS
-# Tails in one band differ by about 3%.
-_BANDS_PER_E = 32
 
 
 def nearest(vectors: SparseVectors, count: int) -> DataFrame:
@@ -54,7 +53,7 @@ def pairs_above(vectors: SparseVectors, threshold: float) -> DataFrame:
     if vectors.crowded is not None:
         floor = F.lit(threshold * (1 - _TIE_MARGIN))
         tails = materialize(_tails(vectors.crowded), "tails")
-        matches = _tail_matches(tails.withColumn("floor", floor), tails)
+        matches = crowd_matches(vectors.crowded, tails.withColumn("floor", floor), tails)
         matches = matches.where(F.col("item") < F.col("other"))
         pairs = _measure(vectors, pairs.withColumn("floor", floor), matches)
     return _similarities(pairs).where(F.col("similarity") >= threshold)
@@ -91,19 +90,20 @@ def _contenders(vectors: SparseVectors, count: int) -> DataFrame:
     floors = found.where(F.col("rank") == count).select("item", floor)
     improvable = vectors.small_pairs.where(F.col("headroom") > 0)
     improvable = _both_ways(improvable, PAIR_COLUMNS, "dot", "headroom").join(floors, "item")
-    matches = _tail_matches(tails.join(floors, "item"), tails.where("is_first"))
-    rivals = _measure(vectors, improvable, matches)
+    matches = crowd_matches(crowded, tails.join(floors, "item"), tails.where("is_first"), count)
+    rivals = _measure(vectors, improvable, best_pairs(matches, count))
     return rivals.unionByName(found.select(rivals.columns)).dropDuplicates(["item", "other"])
 
 
 def _measure(vectors: SparseVectors, small_pairs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Whole dot products of the tail matches and the small pairs that may reach their ``floor``.
+    """Whole dot products of the crowd matches and the small pairs that may reach their ``floor``.
 
-    A tail match that also shares a small feature passes both tests, so its dot product is whole.
+    A match that also shares a small feature passes both tests, and its greater product is whole.
     """
     promising = small_pairs.where(cosine() + F.col("headroom") >= F.col("floor"))
-    pairs = promising.select(*PAIR_COLUMNS, "dot").union(matches.withColumn("dot", F.lit(0.0)))
-    return add_dots(pairs.groupBy(PAIR_COLUMNS).agg(F.max("dot").alias("dot")), vectors.crowded)
+    measured = add_dots(promising.select(*PAIR_COLUMNS, "dot"), vectors.crowded)
+    pairs = measured.union(matches.select(measured.columns))
+    return pairs.groupBy(PAIR_COLUMNS).agg(F.max("dot").alias("dot"))
 
 
 def _not_outweighed(small_pairs: DataFrame, count: int) -> DataFrame:
@@ -159,36 +159,3 @@ def _tails(crowded: DataFrame) -> DataFrame:
         F.sqrt("tail_sq").alias("tail"),
         F.sqrt(rest_sq).alias("rest"),
     )
-
-
-def _tail_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The pairs within a crowd whose tails can still reach the probing item's ``floor``.
-
-    That inequality becomes an equi-join: targets are grouped into bands of similar tails, a probe
-    visits only the bands that are long enough for it, and large bands are cut into tiles.
-    """
-    targets = targets.withColumn("band", F.floor(F.log("tail") * _BANDS_PER_E))
-    bands = materialize(
-        targets.groupBy("feature", "band").agg(
-            F.max("tail").alias("longest"), F.ceil(F.count("*") / TILE_SIZE).alias("tiles")
-        ),
-        "bands",
-    )
-    keys = ["feature", "band", "tile"]
-    tiled = targets.join(bands, ["feature", "band"]).withColumn(
-        "tile", F.pmod(F.xxhash64("item"), F.col("tiles"))
-    )
-    visits = (
-        probes.join(bands, "feature")
-        .where(F.col("tail") * F.col("longest") >= F.col("floor"))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    )
-    bound = F.col("a.weight") * F.col("b.weight") + F.col("a.rest") * F.col("b.rest")
-    return (
-        spread(visits, *keys)
-        .alias("a")
-        .join(tiled.alias("b"), keys)
-        .where((bound >= F.col("floor")) & (F.col("a.item") != F.col("b.item")))
-        .select("a.item", "b.item", "a.sq_norm", "b.sq_norm")
-        .toDF(*PAIR_COLUMNS)
-    )

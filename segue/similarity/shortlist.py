@@ -1,21 +1,22 @@
-"""Approximate nearest neighbours in linear time, with an audit of how close they came.
+"""Approximate nearest neighbours from shortlists, with an audit of how close they came.
 
 Each feature puts forward its heaviest items, and each item measures exactly the ones that its
 features put forward most strongly. No feature's items are paired up, however few they are.
 
-How much that finds depends on the data, so a random sample of items is also searched in full. If
-the sample doesn't confirm the wanted quality, the exact search answers instead.
+How much that finds depends on the data, so a random sample of items is also searched in full. The
+shortlists are doubled until that sample confirms the wanted quality.
 """
 
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import similarity_key
 from segue.session import run_together, spread
-from segue.similarity.search import best_pairs, heaviest_partners, nearest
-from segue.similarity.vectors import PAIR_COLUMNS, add_dots, prepare, shared_dots
+from segue.similarity.search import best_pairs, heaviest_partners
+from segue.similarity.vectors import PAIR_COLUMNS, add_dots, shared_dots
 from segue.sources.scratch import materialize
 
 AUDITED_ITEMS = 200
@@ -47,13 +48,12 @@ def approximate_nearest(
 ) -> DataFrame:
     """Lists like those of ``nearest``, with exact similarities, that reach the wanted quality.
 
-    ``breadth`` is both the number of items that a feature puts forward and of those measured.
+    ``breadth`` is the first number both of items that a feature puts forward and of those measured.
     """
     norms = materialize(norms.select("item", "sq_norm"), "norms")
     scaled = materialize(spread(cells.join(norms, "item"), "item", "feature"), "cells")
 
-    def search() -> DataFrame:
-        width = max(breadth, count + 1)
+    def search(width: int) -> DataFrame:
         shortlist = best_pairs(heaviest_partners(scaled, width), width).select(PAIR_COLUMNS)
         measured = add_dots(shortlist.withColumn("dot", F.lit(0.0)), scaled)
         return materialize(best_pairs(measured, count), "found")
@@ -63,21 +63,25 @@ def approximate_nearest(
         probes = materialize(scaled.join(F.broadcast(sample), "item", "left_semi"), "sample")
         return materialize(best_pairs(shared_dots(probes, scaled), count), "exact")
 
-    found, exact = run_together(cells.sparkSession, search, search_sample)
-    if _passes_audit(found, exact, measure, at_least):
-        return found.select("item", "other", "similarity", "rank")
-    return nearest(prepare(cells, norms), count)
+    width = max(breadth, count + 1)
+    found, exact = run_together(cells.sparkSession, partial(search, width), search_sample)
+    while not _passes_audit(found, exact, measure, at_least):
+        width *= 2
+        found = search(width)
+    return found.select("item", "other", "similarity", "rank")
 
 
 def _passes_audit(found: DataFrame, exact: DataFrame, measure: Quality, at_least: float) -> bool:
+    """Whether the sample is safely above the bar, or perfect, as it is once nothing is cut off."""
     exact = exact.withColumn("last_exact", F.min("similarity").over(Window.partitionBy("item")))
     audited = found.join(exact.select("item", "last_exact").distinct(), "item")
-    surplus = (
-        audited.select("item", measure.credit().alias("credit"))
-        .union(exact.select("item", -at_least * measure.credit()))
+    credits = (
+        audited.select("item", measure.credit().alias("got"), F.lit(0.0).alias("due"))
+        .union(exact.select("item", F.lit(0.0), measure.credit()))
         .groupBy("item")
-        .agg(F.sum("credit").alias("surplus"))
+        .agg(F.sum("got").alias("got"), F.sum("due").alias("due"))
     )
-    error = F.stddev_pop("surplus") / F.sqrt(F.count("*"))
-    lower_bound = surplus.agg(F.avg("surplus") - _CERTAINTY * error).first()[0]
-    return lower_bound is None or lower_bound >= 0
+    surplus = F.col("got") - at_least * F.col("due")
+    error = F.stddev_pop(surplus) / F.sqrt(F.count("*"))
+    perfect = F.max(F.col("due") - F.col("got")) < 1e-9
+    return credits.agg(perfect | (F.avg(surplus) >= _CERTAINTY * error)).first()[0] is not False

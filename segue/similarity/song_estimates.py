@@ -14,7 +14,7 @@ from segue.sources.scratch import materialize
 def near_song_neighbors(interactions: DataFrame, count: int = 4, recall: float = 0.9) -> DataFrame:
     """At least the share ``recall`` of all songs' true neighbours, with their exact cosine."""
     cells, norms = song_cells(interactions), song_norms(interactions)
-    found = approximate_nearest(cells, norms, count, Quality.RECALL, recall)
+    found = approximate_nearest(cells, norms, count, Quality.RECALL, recall, breadth=count + 2)
     found = found.select("item", "other", "rank", "similarity")
     return found.toDF("song_id", "neighbor_id", "neighbor_rank", "similarity")
 

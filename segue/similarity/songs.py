@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import similarity_key
-from segue.operators.popularity import SHORT_HEAD, song_totals
+from segue.operators.popularity import song_totals
+from segue.operators.ranking import number_rows, top_per_group, with_positions
 from segue.schema import NEIGHBOR_COLUMNS
 from segue.similarity.search import nearest
 from segue.similarity.vectors import CELL_COLUMNS, CROWD_SIZE, SparseVectors, cosine, prepare
 
+# A list of up to this many neighbours is handled as one array, and a longer one row by row.
+SHORT_LIST = 100
+
 
 def song_cells(interactions: DataFrame) -> DataFrame:
     """The interactions as cells of song vectors, with users as their features."""
@@ -49,8 +53,13 @@ def co_listened_pairs(interactions: DataFrame, crowd_size: int = CROWD_SIZE) ->
 
 def song_neighbors(vectors: SparseVectors, count: int) -> DataFrame:
     """Each song's ``count`` most similar other songs, in ``NEIGHBOR_COLUMNS``."""
-    found = nearest(vectors, count).drop("rank").toDF("song_id", "neighbor_id", "similarity")
-    return fill_lists(found, songs_of(vectors), count)
+    return fill_lists(similar_songs(vectors, count), songs_of(vectors), count)
+
+
+def similar_songs(vectors: SparseVectors, count: int) -> DataFrame:
+    """The part of ``song_neighbors`` with a positive similarity."""
+    found = nearest(vectors, count).select("item", "rank", "other", "similarity")
+    return found.toDF(*NEIGHBOR_COLUMNS)
 
 
 def fill_lists(found: DataFrame, songs: DataFrame, count: int) -> DataFrame:
@@ -59,8 +68,8 @@ def fill_lists(found: DataFrame, songs: DataFrame, count: int) -> DataFrame:
     Songs without a common listener are neighbours too. All of them tie, so the lowest ids of the
     catalog win and no other song needs to be considered.
     """
-    if count > SHORT_HEAD:
-        count = min(count, songs.count())
+    if count > SHORT_LIST:
+        return _fill_long_lists(found, songs, count)
     lowest_ids = songs.orderBy("song_id").limit(count + 1).agg(F.collect_list("song_id")).scalar()
     lists = found.groupBy("song_id").agg(
         F.collect_list(list_entry(F.col("neighbor_id"), F.col("similarity"))).alias("found")
@@ -85,3 +94,20 @@ def list_entry(neighbor_id: Column, similarity: Column) -> Column:
         neighbor_id.alias("neighbor_id"),
         similarity.alias("similarity"),
     )
+
+
+def positions_by_id(songs: DataFrame) -> DataFrame:
+    """Each song's ``position`` from 1 in the order in which ties are won."""
+    return number_rows(songs.select("song_id"), ["song_id"], "position", start=1)
+
+
+def _fill_long_lists(found: DataFrame, songs: DataFrame, count: int) -> DataFrame:
+    depth = min(count + 1, songs.count())
+    lowest = positions_by_id(songs).toDF("neighbor_id", "position")
+    zeros = with_positions(songs.select("song_id"), F.lit(depth), depth).join(lowest, "position")
+    zeros = zeros.where(F.col("neighbor_id") != F.col("song_id"))
+    entries = found.unionByName(zeros, allowMissingColumns=True).groupBy("song_id", "neighbor_id")
+    entries = entries.agg(F.coalesce(F.max("similarity"), F.lit(0.0)).alias("similarity"))
+    order = [similarity_key(F.col("similarity")).desc(), "neighbor_id"]
+    ranked = top_per_group(entries, ["song_id"], order, count, "neighbor_rank")
+    return ranked.select(NEIGHBOR_COLUMNS)

@@ -1,11 +1,12 @@
 """Sparse vectors in long form, split into small features and crowds, and their dot products."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segue.functions.numeric import square
+from segue.functions.numeric import exact_product, square
 from segue.session import large, run_together, spread
 from segue.sources.scratch import materialize
 
@@ -18,6 +19,8 @@ TILE_SIZE = 500
 CELL_COLUMNS = ["item", "feature", "value"]
 # A pair names two items with their squared lengths.
 PAIR_COLUMNS = ["item", "other", "item_sq", "other_sq"]
+# The part of a pair that later changes can be added to.
+DOT_COLUMNS = ["item", "other", "dot", "shared"]
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,8 @@ class SparseVectors:
         """Add the whole ``dot`` product, possibly 0, to distinct rows with the ``PAIR_COLUMNS``."""
         ends = {"low": F.least("item", "other"), "high": F.greatest("item", "other")}
         small = self.small_pairs.select("item", "other", "dot").toDF(*ends, "dot")
-        partial = pairs.withColumns(ends).join(large(small), list(ends), "left")
+        # Hashing the few wanted pairs spares sorting all the others.
+        partial = pairs.withColumns(ends).hint("shuffle_hash").join(small, list(ends), "left")
         partial = partial.select(*pairs.columns, F.zeroifnull("dot").alias("dot"))
         return partial if self.crowded is None else add_dots(partial, self.crowded)
 
@@ -80,46 +84,82 @@ def prepare(
         crowd_size: The size above which a feature is a crowd. It affects cost, never results.
         reuse: Whether the vectors will be used more than once, so that the pairs are stored.
     """
-    crowds = cells.groupBy("feature").agg(F.count("*").alias("size"))
-    crowds = crowds.where(F.col("size") > crowd_size)
-    no_crowds, items = run_together(
-        cells.sparkSession, crowds.isEmpty, lambda: materialize(norms, "items")
+    items, lengths, small, crowded = _split(cells, norms, crowd_size)
+    pairs = _small_pairs(small.join(lengths, "item"))
+    stored = reuse or crowded is not None
+    return SparseVectors(items, materialize(pairs, "pairs") if stored else pairs, crowded)
+
+
+def prepare_from_dots(
+    dots: DataFrame, cells: DataFrame, norms: DataFrame, crowd_size: int = CROWD_SIZE
+) -> SparseVectors:
+    """As ``prepare``, but with the pairs of small features given in ``DOT_COLUMNS``."""
+    items, lengths, _, crowded = _split(cells, norms, crowd_size)
+    pairs = (
+        dots.join(lengths.toDF("item", "item_sq", "item_reach"), "item")
+        .join(lengths.toDF("other", "other_sq", "other_reach"), "other")
+        .withColumns({"headroom": F.col("item_reach") * F.col("other_reach"), "place": F.lit(0)})
+        .drop("item_reach", "other_reach")
     )
-    lengths = items.select("item", "sq_norm")
-    if no_crowds:
-        pairs = _small_pairs(cells.join(lengths, "item").withColumn("reach", F.lit(0.0)))
-        return SparseVectors(items, materialize(pairs, "pairs") if reuse else pairs, None)
+    return SparseVectors(items, pairs if crowded is None else materialize(pairs, "pairs"), crowded)
 
-    crowds = materialize(crowds, "crowds")
-    crowded = materialize(cells.join(crowds, "feature").join(lengths, "item"), "crowded")
-    reach = crowded.groupBy("item").agg(F.sqrt(F.sum(squared_weight())).alias("reach"))
-    lengths = materialize(lengths.join(reach, "item", "left").fillna({"reach": 0.0}), "lengths")
-    small = cells.join(crowds, "feature", "left_anti").join(lengths, "item")
-    return SparseVectors(items, materialize(_small_pairs(small), "pairs"), crowded)
+
+def sum_dots(parts: DataFrame) -> DataFrame:
+    """One row per pair from rows in ``DOT_COLUMNS``."""
+    sums = [F.sum(name).alias(name) for name in ("dot", "shared")]
+    return parts.groupBy("item", "other").agg(*sums)
 
 
 def add_dots(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Raise the ``dot`` of distinct rows with the ``PAIR_COLUMNS`` by the part from ``cells``.
+    """Raise the ``dot`` of distinct pairs of ``item`` and ``other`` by the part from ``cells``."""
+    keys = [name for name in pairs.columns if name != "dot"]
+    pairs = materialize(pairs, "asked-pairs")
+    product = (F.col("short_value") * F.col("long_value")).alias("dot")
+    parts = shared_cells(pairs, cells).select(*keys, product).unionByName(pairs)
+    return parts.groupBy(keys).agg(F.sum("dot").alias("dot"))
+
 
-    It walks the shorter vector of each pair and looks its features up in the longer one.
+def shared_cells(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each pair once per ``feature`` of both its items, with ``short_value`` and ``long_value``.
+
+    It walks the vector with fewer cells and looks its features up in the other. All joins are
+    inner joins, so adaptive execution can split a dominant item on either side.
     """
-    flipped = F.col("other_sq") < F.col("item_sq")
-    ends = {
-        "short": F.when(flipped, F.col("other")).otherwise(F.col("item")),
-        "long": F.when(flipped, F.col("item")).otherwise(F.col("other")),
-    }
+    sizes = materialize(cells.groupBy("item").count(), "vector-sizes")
+    flipped = F.col("other_cells") < F.col("item_cells")
+    short = F.when(flipped, F.col("other")).otherwise(F.col("item")).alias("short")
+    long = F.when(flipped, F.col("item")).otherwise(F.col("other")).alias("long")
     values = cells.select(CELL_COLUMNS)
-    keys = [name for name in pairs.columns if name != "dot"]
-    products = F.sum(F.col("short_value") * F.col("long_value"))
     return (
-        pairs.withColumns(ends)
-        .join(values.toDF("short", "feature", "short_value"), "short", "left")
-        .join(values.toDF("long", "feature", "long_value"), ["long", "feature"], "left")
-        .groupBy(keys)
-        .agg((F.max("dot") + F.zeroifnull(products)).alias("dot"))
+        pairs.join(sizes.toDF("item", "item_cells"), "item")
+        .join(sizes.toDF("other", "other_cells"), "other")
+        .select(*pairs.columns, short, long)
+        .join(values.toDF("short", "feature", "short_value"), "short")
+        .join(values.toDF("long", "feature", "long_value"), ["long", "feature"])
+        .drop("short", "long")
     )
 
 
+def exact_dots(pairs: DataFrame, cells: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """The ``dot`` of integer cells, as a decimal, for stored and distinct pairs that overlap.
+
+    The pairs of small features stream past a hash table of the wanted ones, so they are neither
+    stored nor sorted. The features of ``crowded`` are looked up instead.
+    """
+    parts = []
+    if crowded is not None:
+        crowds = materialize(crowded.select("feature").distinct(), "crowds")
+        looked_up = shared_cells(pairs, cells.join(crowds, "feature"))
+        parts.append(looked_up.select("item", "other", "short_value", "long_value"))
+        cells = cells.join(crowds, "feature", "left_anti")
+    cells = spread(cells, "feature")
+    met = _pair_up(cells, cells, ["feature"]).select("a.item", "b.item", "a.value", "b.value")
+    ends = {"low": F.least("item", "other"), "high": F.greatest("item", "other")}
+    met = met.toDF(*ends, "x", "y").join(pairs.withColumns(ends).hint("shuffle_hash"), list(ends))
+    products = reduce(DataFrame.union, parts, met.select("item", "other", "x", "y"))
+    return products.groupBy("item", "other").agg(F.sum(exact_product("x", "y")).alias("dot"))
+
+
 def shared_dots(left: DataFrame, right: DataFrame) -> DataFrame:
     """The ``dot`` between two sets of cells, one of which has only a few items per feature."""
     return (
@@ -147,6 +187,26 @@ def cosine() -> Column:
     return F.col("dot") / F.sqrt(F.col("item_sq") * F.col("other_sq"))
 
 
+def _split(
+    cells: DataFrame, norms: DataFrame, crowd_size: int
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame | None]:
+    """The stored norms, each item's ``reach`` within crowds, the small cells, and the others."""
+    crowds = cells.groupBy("feature").agg(F.count("*").alias("size"))
+    crowds = crowds.where(F.col("size") > crowd_size)
+    no_crowds, items = run_together(
+        cells.sparkSession, crowds.isEmpty, lambda: materialize(norms, "items")
+    )
+    lengths = items.select("item", "sq_norm")
+    if no_crowds:
+        return items, lengths.withColumn("reach", F.lit(0.0)), cells, None
+
+    crowds = materialize(crowds, "crowds")
+    crowded = materialize(cells.join(crowds, "feature").join(lengths, "item"), "crowded")
+    reach = crowded.groupBy("item").agg(F.sqrt(F.sum(squared_weight())).alias("reach"))
+    lengths = materialize(lengths.join(reach, "item", "left").fillna({"reach": 0.0}), "lengths")
+    return items, lengths, cells.join(crowds, "feature", "left_anti"), crowded
+
+
 def _product_columns() -> list[Column]:
     """The pair that two joined cells ``a`` and ``b`` form, and their part of its ``dot``."""
     return [

@@ -4,6 +4,7 @@ import io
 import re
 import threading
 from contextlib import redirect_stdout
+from statistics import median
 from unittest import mock
 
 from pyspark.sql import DataFrameWriter
@@ -14,9 +15,18 @@ from segue.queries.experiments import parameter_sweep
 from segue.queries.recommendations import answer_requests
 from segue.queries.uploads import load_event_files
 from segue.recommend.scoring import expand_candidates
+from segue.similarity.vectors import add_dots
 from segue.sources.scratch import materialize
 from tests.support import rows_of, session_conf
 
+AS_ON_LARGE_DATA = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+}
+
 
 def plan_of(frame):
     with redirect_stdout(io.StringIO()) as text:
@@ -50,14 +60,40 @@ def test_a_hit_song_is_spread_over_tasks_when_neighbours_are_too_many_to_broadca
     song = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("song_id")
     history = materialize(spark.range(80_000).select(F.col("id").alias("user_id"), song), "history")
     neighbors = spark.range(80_000).selectExpr("id song_id", "id + 1 neighbor_id", "1d similarity")
-    as_on_large_data = {
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    }
-    with session_conf(spark, as_on_large_data):
+    with session_conf(spark, AS_ON_LARGE_DATA):
         tasks = expand_candidates(history, neighbors).withColumn("task", F.spark_partition_id())
         sizes = rows_of(tasks.groupBy("task").agg(F.count("user_id").alias("rows")), ["rows"])
     assert max(sizes) < (80_000 / 6,)
+
+
+def shuffle_reads(node):
+    """For every shuffle of a plan that has run, the bytes that each task read of it."""
+    name = node.nodeName()
+    if name == "AQEShuffleRead":
+        sizes = node.partitionSpecs().mkString(" ")
+        yield [int(size) for size in re.findall(r"(\d+)\)+(?: |$)", sizes)]
+        yield from shuffle_reads(node.child().plan())
+    elif name.endswith("QueryStage"):
+        if name == "ShuffleQueryStage":
+            yield list(node.mapStats().get().bytesByPartitionId())
+        yield from shuffle_reads(node.plan())
+    else:
+        for index in range(node.children().size()):
+            yield from shuffle_reads(node.children().apply(index))
+
+
+def test_looking_up_dot_products_splits_an_item_with_a_third_of_the_cells(spark):
+    # Item 0 has the most cells but the shortest vector.
+    is_hit = F.col("id") % 3 == 0
+    cells = spark.range(300_000, numPartitions=16).select(
+        F.when(is_hit, 0).otherwise(F.col("id")).alias("item"),
+        F.floor(F.col("id") / 3).alias("feature"),
+        F.when(is_hit, 1.0).otherwise(1000.0).alias("value"),
+    )
+    pairs = spark.range(1, 300_000, 3, 16).selectExpr("id AS item", "id * 0 AS other", "1d AS dot")
+    with session_conf(spark, AS_ON_LARGE_DATA):
+        dots = add_dots(pairs, cells).agg(F.min("dot"), F.max("dot"), F.count("*"))
+        assert dots.collect() == [(1001.0, 1001.0, 100_000)]
+        reads = list(shuffle_reads(dots._jdf.queryExecution().executedPlan().executedPlan()))
+    busiest = max(map(max, reads))
+    assert len(reads) >= 6 and busiest <= 3 * max(map(median, reads))

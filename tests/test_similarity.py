@@ -5,11 +5,13 @@ from collections import ChainMap
 from functools import partial
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from segue.session import run_together
-from segue.similarity import search, shortlist, vectors
+from segue.similarity import blocks, search, shortlist, vectors
 from segue.similarity.shortlist import Quality, approximate_nearest
 from segue.similarity.songs import (
     co_listened_pairs,
@@ -41,7 +43,8 @@ def true_pairs(plays, threshold):
 @pytest.fixture(autouse=True)
 def small_tiles(monkeypatch):
     monkeypatch.setattr(vectors, "TILE_SIZE", 3)
-    monkeypatch.setattr(search, "TILE_SIZE", 3)
+    monkeypatch.setattr(blocks, "BLOCK_SIZE", 16)
+    monkeypatch.setattr(blocks, "PROBES_PER_TASK", 12)
 
 
 @pytest.fixture(scope="module")
@@ -109,17 +112,46 @@ def test_one_user_who_heard_a_huge_catalog_is_never_paired_up(spark):
     assert_same_rows(neighbors, expected)
 
 
-@pytest.mark.parametrize(("heavy_users", "falls_back"), [(0, False), (20, True)])
-def test_a_failed_audit_falls_back_on_the_exact_search(spark, heavy_users, falls_back):
+def test_twenty_overlapping_accounts_yield_only_each_songs_best_pairs(spark, monkeypatch):
+    # Pairing these histories would take 250 million rows.
+    monkeypatch.undo()
+    rng = np.random.default_rng(0)
+    matrix = rng.integers(1, 11, (10_000, 20)) * (rng.random((10_000, 20)) < 0.5)
+    songs, users = np.nonzero(matrix)
+    plays = pa.table({"user_id": users, "song_id": songs, "play_count": matrix[songs, users]})
+    returned = []
+
+    def counted(*arguments):
+        matches = materialize(blocks.crowd_matches(*arguments), "matches")
+        returned.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(search, "crowd_matches", counted)
+    found = song_neighbors(song_vectors(materialize(spark.createDataFrame(plays), "plays")), 4)
+    matrix, expected = matrix.astype(float), []
+    squares = (matrix**2).sum(axis=1)
+    for song, vector in enumerate(matrix):
+        cosines = matrix @ vector / np.sqrt(squares * squares[song])
+        cosines[song] = -1
+        close = np.flatnonzero(cosines >= np.partition(cosines, -4)[-4] - 1e-9)
+        best = close[np.argsort(-cosines[close].round(12), kind="stable")[:4]].tolist()
+        expected += [(song, rank, other, cosines[other]) for rank, other in enumerate(best, 1)]
+    assert_same_rows(found, expected)
+    assert returned[0] <= 10_000 * 4 * np.ceil(10_000 / blocks.BLOCK_SIZE)
+
+
+@pytest.mark.parametrize(("heavy_users", "widens"), [(0, False), (20, True)])
+def test_a_failed_audit_widens_the_search(spark, heavy_users, widens):
     # In a dense, even matrix, no single listener tells which songs are alike.
     plays = random_plays(6, users=20, songs=60, heavy_users=heavy_users)
     interactions = plays_table(spark, plays)
     norms = song_norms(interactions)
-    with mock.patch.object(shortlist, "nearest", wraps=search.nearest) as exact_search:
+    with mock.patch.object(shortlist, "heaviest_partners", wraps=search.heaviest_partners) as tried:
         found = approximate_nearest(song_cells(interactions), norms, 2, Quality.RECALL)
-    assert exact_search.called == falls_back
-    rows = rows_of(found, ["item", "rank", "other", "similarity"])
+    assert (tried.call_count > 1) == widens
+    rows = rows_of(found, ["item", "other", "similarity"])
     true = brute_force.cosines(plays)
-    assert all(value == pytest.approx(true[song, other]) for song, _, other, value in rows)
-    if falls_back:
-        assert_same_rows(rows, [row for row in brute_force.neighbor_rows(plays, 2) if row[3] > 0])
+    assert all(value == pytest.approx(true[song, other]) for song, other, value in rows)
+    exact = [row for row in brute_force.neighbor_rows(plays, 2) if row[3] > 0]
+    last = {song: value for song, _, _, value in exact}
+    assert sum(value >= last[song] - 1e-12 for song, _, value in rows) >= 0.9 * len(exact)
