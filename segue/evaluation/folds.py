@@ -8,6 +8,8 @@ that fold changes only the vector of h, so for every other song s that the user
 while all other similarities stay, and the popularity of h falls by c. A fold's neighbour list is
 thus the fitted list with h moved to its new place. One spare neighbour per song covers the case
 that h drops out. The cost is a few rows per interaction instead of one fit per user.
+
+Both differences are taken in exact decimals, since c may dwarf everything that remains.
 """
 
 from collections.abc import Sequence
@@ -16,24 +18,34 @@ from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.evaluation.holdout import select_holdouts
-from segue.functions.numeric import ratio, square
+from segue.functions.numeric import exact_product, ratio, similarity_key
 from segue.operators.popularity import chart_order, most_played_unheard
-from segue.operators.ranking import top_per_group
+from segue.operators.ranking import top_per_group, with_positions
 from segue.recommend.model import Model
 from segue.recommend.scoring import contribution, exclude_heard, score_order
 from segue.schema import PAIR
 from segue.session import run_together
 from segue.settings import Settings
-from segue.similarity.songs import list_entry, song_neighbors, song_vectors, songs_of
-from segue.similarity.vectors import CROWD_SIZE, SparseVectors
-from segue.sources.scratch import materialize
+from segue.similarity.songs import (
+    SHORT_LIST,
+    fill_lists,
+    list_entry,
+    positions_by_id,
+    similar_songs,
+    song_vectors,
+    songs_of,
+)
+from segue.similarity.vectors import CELL_COLUMNS, CROWD_SIZE, SparseVectors, exact_dots
+from segue.sources.scratch import materialize, materialize_together
 
 # Scorers that share a pass are columns of one aggregate, which should stay narrow.
 _SCORERS_PER_PASS = 16
+# The key of a neighbour list in a fold.
+_SOURCE = ["user_id", "source_id"]
 
 
 class Scorer(NamedTuple):
@@ -53,7 +65,7 @@ class Folds:
 
     Attributes:
         interactions, songs: The full data, as in a model.
-        neighbors: The fitted neighbour lists, one longer than any of the settings needs.
+        similar: The fitted neighbours of positive similarity, one more than any setting needs.
         holdouts: One row per user, from ``select_holdouts``.
         train: The remaining interactions, each with ``held_out_song_id`` and its
             ``fold_similarity`` to that song; null if the song left the fold's catalog.
@@ -61,13 +73,13 @@ class Folds:
 
     interactions: DataFrame
     songs: DataFrame
-    neighbors: DataFrame
+    similar: DataFrame
     holdouts: DataFrame
     train: DataFrame
 
     def model(self, settings: Settings) -> Model:
         """The model fitted on all interactions, which the folds already contain."""
-        neighbors = self.neighbors.where(F.col("neighbor_rank") <= settings.others)
+        neighbors = materialize(self._neighbors(settings.others), "neighbors")
         return Model(settings, self.interactions, self.songs, neighbors)
 
     def lists(self, scorers: Sequence[Scorer], k: int) -> DataFrame:
@@ -76,29 +88,33 @@ class Folds:
         Returns ``scorer`` (its index), ``user_id``, ``rank``, ``song_id`` and ``is_hit``.
         """
         columns = ["scorer", "user_id", "rank", "song_id", "is_hit"]
-        edges = self._edges()
-        passes = batched(enumerate(scorers), _SCORERS_PER_PASS)
-        candidates = reduce(DataFrame.union, (self._score(edges, dict(some)) for some in passes))
+        short = [each for each in enumerate(scorers) if each[1].others < SHORT_LIST]
+        long = [[each] for each in enumerate(scorers) if each[1].others >= SHORT_LIST]
+        passes = [*batched(short, _SCORERS_PER_PASS), *long]
+        candidates = reduce(DataFrame.union, (self._score(dict(some), k) for some in passes))
         best = top_per_group(candidates, ["user_id", "scorer"], score_order(), k)
         personal = materialize(best.select(columns), "fold-lists")
         return personal.unionByName(self._fallback(personal, len(scorers), k).select(columns))
 
-    def _edges(self) -> DataFrame:
-        """Each training row with each neighbour that its song has in the user's fold.
+    def _neighbors(self, count: int) -> DataFrame:
+        return fill_lists(self.similar.where(F.col("neighbor_rank") <= count), self.songs, count)
+
+    def _short_edges(self, count: int) -> DataFrame:
+        """Each training row with the ``count`` neighbours that its song has in the user's fold.
 
         The neighbour is ``song_id``, with its ``similarity`` and its ``place`` counted from 0.
         """
         held_out, similarity = F.col("held_out_song_id"), F.col("fold_similarity")
-        fitted = self.neighbors.groupBy("song_id").agg(
-            F.collect_list(list_entry(F.col("neighbor_id"), F.col("similarity"))).alias("fitted")
-        )
+        entries = F.collect_list(list_entry(F.col("neighbor_id"), F.col("similarity")))
+        fitted = self._neighbors(count + 1).groupBy("song_id").agg(entries.alias("fitted"))
         kept = F.filter(F.coalesce("fitted", F.array()), lambda e: e["neighbor_id"] != held_out)
         moved = F.when(similarity.isNull(), kept).otherwise(
             F.concat(kept, F.array(list_entry(held_out, similarity)))
         )
+        nearest = F.slice(F.sort_array(moved), 1, count)
         return (
             self.train.join(materialize(fitted, "fitted"), "song_id", "left")
-            .select("*", F.posexplode(F.sort_array(moved)).alias("place", "entry"))
+            .select("*", F.posexplode(nearest).alias("place", "entry"))
             .select(
                 "user_id",
                 "play_count",
@@ -109,7 +125,65 @@ class Folds:
             )
         )
 
-    def _score(self, edges: DataFrame, scorers: dict[int, Scorer]) -> DataFrame:
+    def _long_edges(self, count: int) -> DataFrame:
+        """Each training row with its fold's neighbours of positive similarity, row by row."""
+        held_out = F.col("held_out_song_id")
+        train = self.train.withColumnRenamed("song_id", "source_id")
+        similar = self.similar.drop("neighbor_rank").toDF("source_id", "song_id", "similarity")
+        moved = train.withColumns({"song_id": held_out, "similarity": F.col("fold_similarity")})
+        positive = train.join(similar, "source_id").where(F.col("song_id") != held_out)
+        positive = positive.unionByName(moved.where(F.col("similarity") > 0))
+        order = [similarity_key(F.col("similarity")).desc(), "song_id"]
+        return materialize(top_per_group(positive, _SOURCE, order, count), "long-edges")
+
+    def _zero_edges(self, positive: DataFrame, count: int, k: int) -> DataFrame:
+        """The songs that fill a user's long neighbour lists at similarity 0, once per user.
+
+        A list with z free places reaches up to the z-th lowest id that it doesn't hold already.
+        Ties go to the lowest id, so only the first k + heard ids can be recommended.
+        """
+        catalog = self.songs.count()
+        positions = materialize(positions_by_id(self.songs), "positions")
+        depth = F.least(F.col("heard") + min(k, catalog), F.lit(catalog)).alias("depth")
+        held_out = F.col("held_out_song_id")
+        gone = F.when(F.col("fold_similarity").isNull(), held_out)
+        # Ids that a list passes over without giving them a place: its own, and one that is gone.
+        skipped = self.train.withColumnRenamed("song_id", "source_id").withColumn(
+            "song_id", F.explode(F.array_compact(F.array("source_id", gone)))
+        )
+        passed = positive.unionByName(skipped, allowMissingColumns=True)
+        free = (min(count, catalog) - F.count("rank")).alias("free")
+        lists = passed.groupBy(*_SOURCE, held_out, gone.alias("gone")).agg(free)
+        users = self.holdouts.select("user_id", depth)
+        number = F.row_number().over(Window.partitionBy(_SOURCE).orderBy("position"))
+        early = (
+            passed.join(positions, "song_id")
+            .join(users, "user_id")
+            .where(F.col("position") <= F.col("depth"))
+            .select(*_SOURCE, (F.col("position") - number).alias("zeros_before"))
+        )
+        reach = F.col("free") + F.count_if(F.col("zeros_before") < F.col("free"))
+        reached = (
+            lists.where(F.col("free") > 0)
+            .join(early, _SOURCE, "left")
+            .groupBy(lists.columns)
+            .agg(reach.alias("reach"))
+            .groupBy("user_id", held_out, "gone")
+            .agg(F.max("reach").alias("reach"))
+            .join(users, "user_id")
+        )
+        zeros = with_positions(reached, F.least("reach", "depth"), catalog)
+        return zeros.join(positions, "position").where(~F.col("song_id").eqNullSafe(F.col("gone")))
+
+    def _edges(self, count: int, k: int) -> DataFrame:
+        if count < SHORT_LIST:
+            return self._short_edges(count)
+        positive = self._long_edges(count)
+        edges = positive.unionByName(self._zero_edges(positive, count, k), allowMissingColumns=True)
+        marks = {"place": F.lit(0), "is_hit": F.col("song_id") == F.col("held_out_song_id")}
+        return edges.fillna({"similarity": 0.0, "play_count": 0}).withColumns(marks)
+
+    def _score(self, scorers: dict[int, Scorer], k: int) -> DataFrame:
         """The unheard candidates of some numbered scorers, all from one shuffle."""
         place = F.col("place")
         # A sum stays null where the song isn't among that scorer's candidates.
@@ -117,11 +191,8 @@ class Folds:
             F.sum(F.when(place < scorer.others, contribution(scorer.weighted)))
             for scorer in scorers.values()
         ]
-        scored = (
-            edges.where(place < max(scorer.others for scorer in scorers.values()))
-            .groupBy(*PAIR, "is_hit")
-            .agg(F.array(sums).alias("scores"))
-        )
+        edges = self._edges(max(scorer.others for scorer in scorers.values()), k)
+        scored = edges.groupBy(*PAIR, "is_hit").agg(F.array(sums).alias("scores"))
         return (
             exclude_heard(scored, self.train)
             .select(*PAIR, "is_hit", F.posexplode("scores").alias("index", "score"))
@@ -161,36 +232,38 @@ def build_folds(interactions: DataFrame, others: int, crowd_size: int = CROWD_SI
     spark = interactions.sparkSession
     vectors, holdouts = run_together(
         spark,
-        lambda: song_vectors(interactions, crowd_size, reuse=True),
+        lambda: song_vectors(interactions, crowd_size),
         lambda: materialize(select_holdouts(interactions), "holdouts"),
     )
     songs = songs_of(vectors)
-    neighbors, train = run_together(
+    similar, train = run_together(
         spark,
-        lambda: materialize(song_neighbors(vectors, others + 1), "neighbors"),
+        lambda: materialize(similar_songs(vectors, others + 1), "similar"),
         lambda: materialize(_train(interactions, songs, holdouts, vectors), "train"),
     )
-    return Folds(interactions, songs, neighbors, holdouts, train)
+    return Folds(interactions, songs, similar, holdouts, train)
 
 
 def _train(
     interactions: DataFrame, songs: DataFrame, holdouts: DataFrame, vectors: SparseVectors
 ) -> DataFrame:
     """The interactions that stay, each with its song's similarity to the user's hidden song."""
-    totals = songs.select(
-        F.col("song_id").alias("held_out_song_id"), F.col("sq_norm").alias("other_sq"), "listeners"
+    cells = interactions.select("song_id", "user_id", "play_count").toDF(*CELL_COLUMNS)
+    squares = cells.groupBy(F.col("item").alias("held_out_song_id")).agg(
+        F.sum(exact_product("value", "value")).alias("held_out_sq")
     )
-    hidden = holdouts.join(totals, "held_out_song_id")
-    pairs = (
-        interactions.select(*PAIR, "play_count")
-        .join(hidden, "user_id")
-        .where(F.col("song_id") != F.col("held_out_song_id"))
-        .join(songs.select("song_id", F.col("sq_norm").alias("item_sq")), "song_id")
-        .withColumns({"item": F.col("song_id"), "other": F.col("held_out_song_id")})
+    ends = ["song_id", "held_out_song_id"]
+    train = interactions.join(holdouts, "user_id").where(F.col(ends[0]) != F.col(ends[1]))
+    pairs, squares = materialize_together(
+        pairs=train.select(ends).toDF("item", "other").distinct(), squares=squares
     )
-    dot = F.col("dot") - F.col("play_count").cast("double") * F.col("held_out_plays")
-    sq_norm = F.greatest(F.col("other_sq") - square(F.col("held_out_plays")), F.lit(0.0))
-    similarity = F.when(F.col("listeners") > 1, ratio(dot, F.sqrt(F.col("item_sq") * sq_norm)))
-    return vectors.with_dots(pairs).select(
-        *PAIR, "play_count", "held_out_song_id", similarity.alias("fold_similarity")
+    dots = materialize(exact_dots(pairs, cells, vectors.crowded).toDF(*ends, "dot"), "dots")
+    dot = F.col("dot") - exact_product("play_count", "held_out_plays")
+    rest = (F.col("held_out_sq") - exact_product("held_out_plays", "held_out_plays")).cast("double")
+    similarity = F.when(rest > 0, ratio(dot, F.sqrt(F.col("sq_norm") * rest)))
+    return (
+        train.join(dots, ends)
+        .join(squares, "held_out_song_id")
+        .join(songs.select("song_id", "sq_norm"), "song_id")
+        .select(*PAIR, "play_count", "held_out_song_id", similarity.alias("fold_similarity"))
     )

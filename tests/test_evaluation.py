@@ -3,6 +3,7 @@ from functools import partial
 import pytest
 
 from segue import Settings, leave_one_out
+from segue.evaluation import folds
 from segue.evaluation.baseline import bootstrap_intervals
 from segue.evaluation.metrics import Evaluation
 from segue.session import run_together
@@ -48,6 +49,26 @@ def test_one_fit_equals_a_refit_per_user(spark):
     run_together(spark, *(partial(check, *case) for case in [(1, 1000), (2, 1000), (3, 6), (4, 2)]))
 
 
+def test_a_huge_hidden_count_leaves_the_rest_of_its_song_exact(spark):
+    def check(huge):
+        plays = {(1, 10): huge, (1, 20): 1, (2, 10): 1, (2, 20): 2}
+        plays |= {(3, 5): 4, (3, 20): 1, (4, 5): 9}
+        expected = brute_force.holdout_rows(plays, Settings(2, 1))
+        assert (1, 10, 1, 1, "10") in expected
+        assert_same_rows(leave_one_out(plays_table(spark, plays), Settings(2, 1))[1], expected)
+
+    run_together(spark, partial(check, 10**9), partial(check, 2**62))
+
+
+def test_long_lists_take_their_zeros_per_user_and_still_equal_a_refit(spark, monkeypatch):
+    monkeypatch.setattr(folds, "SHORT_LIST", 3)
+    plays = random_plays(5, users=25, songs=30, heavy_users=0) | {(3, -9): 8}
+    settings = [Settings(n, 6) for n in (3, 4, 7, 10**12)]
+    evaluation = Evaluation(plays_table(spark, plays), settings)
+    for each in settings:
+        assert_same_rows(evaluation.details(each), brute_force.holdout_rows(plays, each))
+
+
 def test_more_configurations_than_fit_in_one_pass(spark):
     plays = random_plays(8, users=12, songs=20)
     settings = [Settings(n, 1 + n % 3) for n in range(1, 20)]
