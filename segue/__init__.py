@@ -7,7 +7,8 @@ from segue.plans.datasets import load_and_validate
 from segue.plans.experiments import run_suite, run_sweep, run_tracked
 from segue.plans.ledger import RunLedger
 from segue.plans.model_store import ModelStore
-from segue.recommend.model import Model, Recommender, fit_model, refresh_model
+from segue.recommend.model import Model, Recommender, fit_model
+from segue.recommend.refresh import refresh_model
 from segue.session import build_session
 from segue.settings import Settings
 

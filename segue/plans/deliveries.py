@@ -61,8 +61,13 @@ class InteractionStore:
 
 
 def refresh_with_delivery(store: ModelStore, delivery: DataFrame) -> DataFrame:
-    """Refresh a saved model, and return its neighbours with the ``previous_rank`` of each."""
-    edge = ["song_id", "neighbor_id"]
-    before = store.load().neighbors.select(*edge, F.col("neighbor_rank").alias("previous_rank"))
-    refreshed = store.refresh(to_interactions(delivery), ChangeId(dataset_sha256(delivery)))
-    return refreshed.neighbors.join(before, edge, "left").select(*NEIGHBOR_COLUMNS, "previous_rank")
+    """Refresh a saved model, and return its neighbours with the ``previous_rank`` of each.
+
+    A retry compares the same two versions again, whatever has been delivered since.
+    """
+    edge, change = ["song_id", "neighbor_id"], ChangeId(dataset_sha256(delivery))
+    store.refresh(to_interactions(delivery), change)
+    version = store.version_of(change)
+    before, after = (store.load(number).neighbors for number in (version - 1, version))
+    before = before.select(*edge, F.col("neighbor_rank").alias("previous_rank"))
+    return after.join(before, edge, "left").select(*NEIGHBOR_COLUMNS, "previous_rank")

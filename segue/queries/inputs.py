@@ -1,5 +1,7 @@
 """The starting points that most queries share."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.operators.events import to_interactions
@@ -9,6 +11,9 @@ from segue.settings import DEFAULTS, Settings
 from segue.sources.scratch import materialize, scratch_path
 from segue.sources.tables import read_table
 
+# Online measurements serve from this day on, with models of what was received before it.
+SERVING_START = date(2024, 4, 1)
+
 
 def play_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "play_events")
@@ -27,8 +32,8 @@ def fitted_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return fit_model(interactions(spark, data_dir), settings)
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> ModelStore:
+def saved_model(spark: SparkSession, data_dir: str, refreshable: bool = False) -> ModelStore:
     """A scratch store that holds the default model of the log as its only version."""
     store = ModelStore(spark, scratch_path(spark, "model"))
-    store.save(fitted_model(spark, data_dir))
+    store.save(fit_model(interactions(spark, data_dir), refreshable=refreshable))
     return store

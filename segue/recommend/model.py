@@ -5,20 +5,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.events import add_plays, rows_of_users, sum_plays, valid_events
+from segue.operators.events import rows_of_users, sum_plays, valid_events
 from segue.recommend.scoring import contribution, lists_with_fallback, score_candidates
 from segue.schema import LIST_COLUMNS
 from segue.settings import DEFAULTS, Settings
-from segue.similarity.search import nearest
-from segue.similarity.songs import (
-    fill_lists,
-    song_cells,
-    song_neighbors,
-    song_norms,
-    song_vectors,
-    songs_of,
-)
-from segue.similarity.vectors import prepare
+from segue.similarity.songs import song_neighbors, song_vectors, songs_of
+from segue.similarity.vectors import CROWD_SIZE, DOT_COLUMNS
 from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
 
@@ -33,12 +25,22 @@ class Model:
         interactions: Total plays and latest play per user and song.
         songs: Total plays, listeners and squared vector length per song.
         neighbors: Each song's ranked neighbours with their similarity.
+        dots: Only in a refreshable model: tables in ``DOT_COLUMNS`` that add up to the dot
+            products of all song pairs over listeners who aren't crowds.
     """
 
     settings: Settings
     interactions: DataFrame
     songs: DataFrame
     neighbors: DataFrame
+    dots: tuple[DataFrame, ...] = ()
+
+    def narrowed(self, settings: Settings) -> "Model":
+        """The model that a fit would give for settings that need no more neighbours."""
+        if settings.others > self.settings.others:
+            raise ValueError(f"the model has only {self.settings.others} neighbours per song")
+        neighbors = self.neighbors.where(F.col("neighbor_rank") <= settings.others)
+        return replace(self, settings=settings, neighbors=neighbors)
 
     def recommend(self, users: DataFrame | None = None, k: int | None = None) -> DataFrame:
         """Lists for the ``user_id`` values of ``users``, known or not; by default for all known."""
@@ -57,44 +59,23 @@ class Model:
     def sample_lists(self) -> DataFrame:
         """The lists of the lowest user ids: a small, repeatable exhibit of what the model does."""
         users = self.interactions.select("user_id").distinct().orderBy("user_id")
-        lists = self.recommend(materialize(users.limit(SAMPLE_USERS), "sample-users"))
+        chosen = [row.user_id for row in users.take(SAMPLE_USERS)]
+        lists = self.recommend_from(self.interactions.where(F.col("user_id").isin(chosen)))
         return lists.orderBy("user_id", "rank").select(*LIST_COLUMNS[1:], "user_id")
 
 
-def fit_model(interactions: DataFrame, settings: Settings = DEFAULTS) -> Model:
-    """Fit on a table with one row, of positive ``play_count``, per user and song."""
-    interactions = materialize(interactions, "interactions")
-    vectors = song_vectors(interactions)
-    neighbors = materialize(song_neighbors(vectors, settings.others), "neighbors")
-    return Model(settings, interactions, songs_of(vectors), neighbors)
-
+def fit_model(
+    interactions: DataFrame, settings: Settings = DEFAULTS, refreshable: bool = False
+) -> Model:
+    """Fit on a table with one row, of positive ``play_count``, per user and song.
 
-def refresh_model(model: Model, new_plays: DataFrame) -> Model:
-    """Add stored interactions to a model. The result equals a new fit, but pairs fewer histories.
-
-    Only similarities to a newly played song change. A list is *stale* if its song or one of its
-    entries is such a song, and only the listeners of stale songs are searched again. That search
-    is exact wherever one side is stale and can only underrate other pairs, so every remaining
-    list is the best of its old entries and the newly found ones.
+    A ``refreshable`` model also keeps the dot products that ``refresh_model`` adds to.
     """
-    count = model.settings.others
-    played = materialize(new_plays.select("song_id").distinct(), "played")
-    listing = model.neighbors.where(F.col("similarity") > 0).join(
-        played.toDF("neighbor_id"), "neighbor_id", "left_semi"
-    )
-    stale = materialize(listing.select("song_id").union(played).distinct(), "stale")
-    interactions = add_plays(model.interactions, new_plays)
-    searched = rows_of_users(interactions, interactions.join(stale, "song_id", "left_semi"))
-    vectors = prepare(song_cells(searched), song_norms(interactions))
-    found = (
-        model.neighbors.join(stale, "song_id", "left_anti")
-        .drop("neighbor_rank")
-        .union(nearest(vectors, count).drop("rank"))
-        .groupBy("song_id", "neighbor_id")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    neighbors = materialize(fill_lists(found, songs_of(vectors), count), "neighbors")
-    return Model(model.settings, interactions, songs_of(vectors), neighbors)
+    interactions = materialize(interactions, "interactions")
+    vectors = song_vectors(interactions, CROWD_SIZE, reuse=refreshable)
+    neighbors = materialize(song_neighbors(vectors, settings.others), "neighbors")
+    dots = (vectors.small_pairs.select(DOT_COLUMNS),) if refreshable else ()
+    return Model(settings, interactions, songs_of(vectors), neighbors, dots)
 
 
 class Recommender:

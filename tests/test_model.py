@@ -1,9 +1,13 @@
+from collections import Counter
 from functools import partial
 
 import pytest
 
 from segue import ModelStore, Recommender, Settings, fit_model, refresh_model
 from segue.plans import model_store
+from segue.plans.deliveries import refresh_with_delivery
+from segue.recommend import model as fitting
+from segue.recommend import refresh
 from segue.recommend.scoring import NO_CANDIDATES, PERSONALIZED, UNKNOWN_USER
 from segue.session import run_together
 from segue.sources.versions import ChangeId, VersionedFolder
@@ -63,6 +67,12 @@ def test_songs_without_common_listeners(spark):
     assert len(everyone) == 4
 
 
+def test_lists_as_long_as_the_catalog_hold_every_other_song(spark):
+    plays = random_plays(2, heavy_users=0)
+    model = fit_model(plays_table(spark, plays), Settings(n_neighbors=10**12))
+    assert_same_rows(model.neighbors, brute_force.neighbor_rows(plays, 10**12))
+
+
 def test_user_who_heard_everything_gets_nothing(spark):
     fitted = Recommender(2).fit(plays_table(spark, {(1, 10): 9, (2, 10): 1, (2, 20): 4}))
     assert fitted.recommend(2).isEmpty()
@@ -90,9 +100,12 @@ def test_lists_equal_brute_force(spark):
     run_together(spark, *(partial(check, seed, settings) for seed, settings in enumerate(cases)))
 
 
-def test_refresh_equals_a_new_fit(spark):
-    plays = random_plays(4, users=40, songs=60, heavy_users=1)
-    model = fit_model(plays_table(spark, plays))
+@pytest.mark.parametrize("crowd_size", [1000, 4])
+def test_refresh_equals_a_new_fit(spark, monkeypatch, crowd_size):
+    for module in (fitting, refresh):
+        monkeypatch.setattr(module, "CROWD_SIZE", crowd_size)
+    plays = random_plays(4, users=40, songs=60, heavy_users=1) | {(50, 1): 10**9, (50, 7): 10**9}
+    model = fit_model(plays_table(spark, plays), refreshable=True)
 
     def check(delivery):
         merged = plays | {pair: plays.get(pair, 0) + count for pair, count in delivery.items()}
@@ -102,10 +115,30 @@ def test_refresh_equals_a_new_fit(spark):
 
     nothing, new_lowest_song, diluted_song = {}, {(77, -50): 1}, {(78, 3): 900}
     mixed = dict.fromkeys(list(plays)[::20], 5) | {(5, 400): 2, (6, 400): 1}
-    deliveries = (nothing, new_lowest_song, diluted_song, mixed)
+    growing = [{(user, song): 2 for song in range(20, 26)} for user in (9, 50)]
+    deliveries = (nothing, new_lowest_song, diluted_song, mixed, *growing)
     run_together(spark, *(partial(check, delivery) for delivery in deliveries))
 
 
+def test_a_delivery_with_the_hit_song_pairs_only_its_own_users(spark):
+    plays = {(user, song): 2 for user in range(1, 200) for song in (0, user, user + 1)}
+    model = fit_model(plays_table(spark, plays), refreshable=True)
+    refreshed = refresh_model(model, plays_table(spark, {(5, 0): 3, (900, 0): 1, (900, 8): 4}))
+    assert refreshed.dots[0] is model.dots[0]
+    assert_same_rows(refreshed.dots[1], [(0, 5, 6.0, 0), (0, 6, 6.0, 0), (0, 8, 4.0, 1)])
+
+
+def test_a_retried_delivery_reports_the_same_previous_ranks(spark, folder):
+    plays, first, second = random_plays(6), {(77, 3): 50, (77, 9): 50}, {(78, 4): 9, (5, 11): 9}
+    store = ModelStore(spark, folder)
+    store.save(fit_model(plays_table(spark, plays), refreshable=True))
+    moves = rows_of(refresh_with_delivery(store, plays_table(spark, first)))
+    assert any(rank != previous for _, rank, _, _, previous in moves)
+    later = refresh_with_delivery(store, plays_table(spark, second)).drop("previous_rank")
+    assert_same_rows(later, brute_force.neighbor_rows(Counter(plays | first) + Counter(second), 4))
+    assert_same_rows(refresh_with_delivery(store, plays_table(spark, first)), moves)
+
+
 def test_saved_versions_survive_stopped_saves_and_refreshes(spark, folder, monkeypatch):
     monkeypatch.setattr(model_store, "REFRESHES_PER_REWRITE", 2)
     settings = Settings(3, 2, "l1", "weighted_log1p")
