@@ -3,9 +3,13 @@
 The graph is never built. With unit song vectors w, the weight of all edges from song s into a
 community C is the sum over its listeners u of w(s, u) * mass(u, C), where mass(u, C) adds up
 w(j, u) over the songs j of C. Modularity, and the gain of a move, thus take linear work.
+
+Songs move first. Then whole communities merge, which is the same search over vectors of masses.
+Both follow only each listener's strongest communities. The last passes weigh all adjacent ones,
+by when few are left.
 """
 
-from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +26,20 @@ from segue.sources.scratch import materialize, materialize_together
 _PROPOSALS = 2
 # The share of songs that may move in one pass. If all did, neighbours would swap for ever.
 _MOVING_SHARE = 0.85
+# A gain in modularity that isn't worth a pass, however low modularity is.
+_LEAST_GAIN = 1e-6
 
 
-def find_communities(
-    interactions: DataFrame, tolerance: float = 0.02, max_passes: int = 20, seed: int = 42
-) -> DataFrame:
-    """Move songs until all open moves would add less than the share ``tolerance`` to modularity.
+class _Division(NamedTuple):
+    """Rated songs, their modularity, and what all their best moves would add to it."""
+
+    rated: DataFrame
+    modularity: float
+    gain: float
+
+
+def find_communities(interactions: DataFrame, tolerance: float = 0.01, seed: int = 42) -> DataFrame:
+    """Divide the songs, until all open moves add less than the share ``tolerance`` to modularity.
 
     Returns one row per song: ``community_id`` (the lowest song id in it), ``community_size``,
     ``inside_share``, the part of the song's similarity that stays inside its community, and
@@ -41,18 +53,9 @@ def find_communities(
     state = materialize(degrees.withColumn("community", F.col("song_id")), "communities")
     volume = state.agg(F.sum("degree")).first()[0] or 1.0
 
-    divisions = []
-    for number in range(max_passes):
-        rated = materialize(_rate(cells, state, volume), "communities")
-        modularity, gain = rated.agg(total("surplus") / volume, 2 * total("gain") / volume).first()
-        divisions.append((modularity, rated))
-        if gain <= tolerance * max(modularity, 0):
-            break
-        moves = (F.col("gain") > 0) & (uniform(seed + number, "song_id") < _MOVING_SHARE)
-        community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-        state = rated.select("song_id", "degree", community.alias("community"))
-
-    modularity, best = max(divisions, key=itemgetter(0))
+    songs = _settle(cells, state, volume, 2 * tolerance, seed, _PROPOSALS).rated
+    state = _merge(cells, songs, volume, tolerance, seed)
+    best, modularity, _ = _settle(cells, state, volume, tolerance, seed, proposals=None)
     names = best.groupBy("community").agg(
         F.min("song_id").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -65,17 +68,69 @@ def find_communities(
     )
 
 
+def _settle(
+    cells: DataFrame,
+    state: DataFrame,
+    volume: float,
+    tolerance: float,
+    seed: int,
+    proposals: int | None,
+) -> _Division:
+    """Move songs while that is worth it. Every pass that is kept raises modularity, so this ends.
+
+    Songs that move at once can undo each other's gains. Then fewer try, in the end only the best.
+    """
+
+    def divide(state: DataFrame) -> _Division:
+        rated = materialize(_rate(cells, state, volume, proposals), "communities")
+        totals = rated.agg(total("surplus") / volume, 2 * total("gain") / volume).first()
+        return _Division(rated, *totals)
+
+    best, share = divide(state), _MOVING_SHARE
+    while best.gain > max(tolerance * abs(best.modularity), _LEAST_GAIN):
+        seed += 1
+        keenest = best.rated.agg(F.max_by("song_id", F.struct("gain", "song_id"))).scalar()
+        drawn = (uniform(seed, "song_id") < share) | (F.col("song_id") == keenest)
+        moves = drawn & (F.col("gain") > 0)
+        community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+        tried = divide(best.rated.select("song_id", "degree", community.alias("community")))
+        if tried.modularity > best.modularity:
+            best = tried
+        else:
+            share /= 2
+    return best
+
+
+def _merge(
+    cells: DataFrame, songs: DataFrame, volume: float, tolerance: float, seed: int
+) -> DataFrame:
+    """The songs' state after their communities have moved as if each were one song."""
+    songs = songs.select("song_id", "degree", "community")
+    as_song = F.col("community").alias("song_id")
+    masses = cells.join(songs, "song_id").groupBy("user_id", as_song)
+    groups = songs.groupBy(as_song).agg(F.sum("degree").alias("degree"))
+    masses, groups = materialize_together(
+        masses=masses.agg(F.sum("weight").alias("weight")),
+        groups=groups.withColumn("community", F.col("song_id")),
+    )
+    merged = _settle(masses, groups, volume, tolerance, seed, _PROPOSALS).rated
+    merged = merged.select("song_id", "community").toDF("community", "merged")
+    state = songs.join(merged, "community").select("song_id", "degree", "merged")
+    return materialize(state.toDF(*songs.columns), "communities")
+
+
 def _to_others() -> Column:
     """What a cell adds to its song's edges into a ``mass`` of which the song is itself a part."""
     return F.col("weight") * (F.col("mass") - F.col("weight"))
 
 
-def _rate(cells: DataFrame, state: DataFrame, volume: float) -> DataFrame:
+def _rate(cells: DataFrame, state: DataFrame, volume: float, proposals: int | None) -> DataFrame:
     """Rate each song's place in ``state``.
 
     Adds the weight of its edges ``inside`` its community, their ``surplus`` over what chance would
     give, and the best ``target`` to move to with the ``gain`` in surplus. Edges into a target count
-    only through the listeners who propose it, so a gain is never overrated.
+    only through the listeners who propose it, so a gain is never overrated. Without a limit on
+    ``proposals`` it is exact.
     """
     members = cells.join(state, "song_id")
     placed = members.withColumn("target", F.col("community"))
@@ -83,9 +138,12 @@ def _rate(cells: DataFrame, state: DataFrame, volume: float) -> DataFrame:
     totals = state.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("total"))
     masses, totals = materialize_together(masses=masses, totals=totals)
     strongest = [score_key(F.col("mass")).desc(), "target"]
-    proposals = materialize(top_per_group(masses, ["user_id"], strongest, _PROPOSALS), "proposals")
+    proposed = masses
+    if proposals is not None:
+        proposed = top_per_group(masses, ["user_id"], strongest, proposals)
+        proposed = materialize(proposed, "proposals")
     own = placed.join(large(masses), ["user_id", "target"]).withColumn("inside", _to_others())
-    drawn = members.join(proposals, "user_id").withColumn("drawn", F.col("weight") * F.col("mass"))
+    drawn = members.join(proposed, "user_id").withColumn("drawn", F.col("weight") * F.col("mass"))
 
     is_own = F.col("target") == F.col("community")
     by_chance = F.col("degree") * F.col("total") / volume

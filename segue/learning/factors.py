@@ -1,21 +1,19 @@
 """A latent factor model, as a challenger to the neighbour model."""
 
 from dataclasses import asdict, dataclass
-from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.evaluation.holdout import Split, split_history
 from segue.learning.inner_product import best_unheard
+from segue.learning.least_squares import alternate
 from segue.operators.popularity import most_played_unheard, song_totals
-from segue.operators.ranking import number_rows
 from segue.recommend.scoring import history_sizes
-from segue.schema import LIST_COLUMNS, PAIR
-from segue.session import run_together, task_count
+from segue.schema import LIST_COLUMNS
+from segue.session import run_together
 from segue.sources.exports import write_json, write_parquet
-from segue.sources.scratch import enable_checkpoints, materialize
+from segue.sources.scratch import materialize
 from segue.sources.tables import literal_table
 
 
@@ -37,7 +35,6 @@ class FactorSettings:
 
 
 DEFAULT_FACTORS = FactorSettings()
-SHARD_SIZE = 5_000_000
 
 _SETTINGS_SCHEMA = (
     "rank int, iterations int, regularization double, alpha double, popularity_weight double, "
@@ -50,7 +47,7 @@ def train_factor_model(
 ) -> DataFrame:
     """Learn without each user's favourite, recommend, and mark where the favourite came back.
 
-    Writes ``user_factors``, ``song_factors`` (both with their id mappings), ``settings``,
+    Writes ``user_factors``, ``song_factors`` (both under their real ids), ``settings``,
     ``lists`` and ``hit_rates``, which sets the model beside the popularity baseline.
     """
     spark = interactions.sparkSession
@@ -80,61 +77,17 @@ def train_factor_model(
 
 
 def fit_factors(
-    train: DataFrame, settings: FactorSettings = DEFAULT_FACTORS, shard_size: int = SHARD_SIZE
+    train: DataFrame, settings: FactorSettings = DEFAULT_FACTORS
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``factors`` and ``als_ids`` of each user and, with its ``bias``, of each song.
-
-    ALS solves for each id in a single task. A user or song with more than ``shard_size`` rows is
-    therefore trained as several ids that share those rows, and its factors are the sum of theirs.
-    """
-    spark = train.sparkSession
-    user_ids, song_ids = run_together(
-        spark, *(partial(_als_ids, train, key, shard_size) for key in PAIR)
+    """The ``factors`` of each user and, with its ``bias``, of each song."""
+    ratings = train.withColumn("confidence", settings.alpha * F.log1p("play_count"))
+    users, songs = alternate(
+        ratings, settings.rank, settings.iterations, settings.regularization, settings.seed
     )
-    ratings = train.withColumn("rating", F.log1p("play_count"))
-    for side, key, ids in (("user", "user_id", user_ids), ("item", "song_id", song_ids)):
-        shard_id = F.col("id") + F.pmod(F.xxhash64(*PAIR), "shards")
-        firsts = ids.where(F.col("shard") == 0)
-        ratings = ratings.join(firsts, key).select(*ratings.columns, shard_id.alias(side))
-    user_side, song_side = _solve(ratings, settings, task_count(train))
-
-    def summed(ids: DataFrame, side: DataFrame, key: str) -> DataFrame:
-        factors = F.array([F.sum(F.get("features", index)) for index in range(settings.rank)])
-        shards = ids.join(side, "id").groupBy(key)
-        return shards.agg(factors.alias("factors"), F.collect_list("id").alias("als_ids"))
-
     plays = song_totals(train)
     share = F.col("play_count") / plays.agg(F.max("play_count")).scalar()
     bias = plays.select("song_id", (settings.popularity_weight * share).alias("bias"))
-    songs = summed(song_ids, song_side, "song_id").join(bias, "song_id")
-    return summed(user_ids, user_side, "user_id"), songs
-
-
-def _als_ids(train: DataFrame, key: str, shard_size: int) -> DataFrame:
-    """Consecutive small ids, which ALS needs, for the ``shards`` of each user or each song."""
-    sizes = train.groupBy(key).agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    shards = sizes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    return number_rows(materialize(shards, "shards"), [key, "shard"], "id")
-
-
-def _solve(ratings: DataFrame, settings: FactorSettings, blocks: int) -> list[DataFrame]:
-    """The ``id`` and ``features`` of both sides; ALS itself refuses an empty table."""
-    spark = ratings.sparkSession
-    ratings = materialize(ratings.select("user", "item", "rating"), "ratings")
-    if ratings.isEmpty():
-        return [literal_table(spark, [], "id int, features array<float>")] * 2
-    enable_checkpoints(spark)
-    model = ALS(
-        implicitPrefs=True,
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        alpha=settings.alpha,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(ratings)
-    return [model.userFactors, model.itemFactors]
+    return users, songs.join(bias, "song_id")
 
 
 def _popularity_hits(split: Split, k: int) -> int:

@@ -1,11 +1,13 @@
 """Taste segments: users grouped by the mix of genres that they play."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segue.functions.lists import collect_in_order
+from segue.functions.numeric import square
 from segue.learning.genres import catalog_genres
 from segue.operators.matrix import dense_index
 from segue.sources.exports import write_parquet
@@ -27,40 +29,52 @@ def segment_listeners(
     )
     plays = materialize(plays, "genre-plays")
     genres = materialize(dense_index(plays, "genre", "axis"), "genres")
-    profiles = materialize(_profiles(plays.join(genres, "genre"), genres.count()), "profiles")
+    profiles = materialize(_profiles(plays.join(genres, "genre")), "profiles")
     if profiles.isEmpty():
         members = profiles.withColumn("segment", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        points = profiles.withColumn("features", _sparse_vector(genres.count()))
         means = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3).fit(points)
         members = materialize(means.transform(points).drop("features"), "members")
 
-    shares = (
-        members.select("segment", F.posexplode("profile").alias("axis", "share"))
-        .groupBy("segment", "axis")
-        .agg(F.avg("share").alias("share"))
-    )
-    centres = write_parquet(shares.join(genres, "axis"), f"{output}/centres").groupBy("segment")
-    centres = centres.agg(collect_in_order("share", "axis").alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
-    return members.join(F.broadcast(centres), "segment").select(
-        "user_id",
-        "genre_plays",
-        "top_genre",
-        F.col("segment").cast("long"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"),
+    user = ["user_id", "genre_plays", "top_genre", "segment"]
+    cells = members.select(*user, F.inline(F.arrays_zip("axis", "share")))
+    sums = cells.groupBy("segment", "axis").agg(F.sum("share").alias("sum"))
+    means = sums.join(members.groupBy("segment").count(), "segment").join(genres, "axis")
+    means = means.select("axis", "segment", (F.col("sum") / F.col("count")).alias("share"), "genre")
+    centres = write_parquet(means, f"{output}/centres").withColumnRenamed("share", "mean")
+    mass = F.sum(square(F.col("mean")))
+    whole = centres.groupBy("segment").agg(mass.alias("mass"), F.count("*").alias("axes"))
+    # On the axes that a user doesn't play, the difference is the centre's own share.
+    unplayed = F.when(F.count("*") < F.col("axes"), F.greatest(F.col("mass") - mass, F.lit(0.0)))
+    distance = F.sqrt(F.sum(square(F.col("share") - F.col("mean"))) + F.zeroifnull(unplayed))
+    return (
+        cells.join(centres, ["segment", "axis"])
+        .join(F.broadcast(whole), "segment")
+        .groupBy(*user, "mass", "axes")
+        .agg(distance.alias("distance"))
+        .select(*user[:-1], F.col("segment").cast("long"), "distance")
     )
 
 
-def _profiles(plays: DataFrame, genres: int) -> DataFrame:
-    """Per user: total plays, top genre, and the ``profile`` of shares along each genre's axis."""
+def _profiles(plays: DataFrame) -> DataFrame:
+    """Per user: total plays, top genre, and the ``axis`` and ``share`` of each genre they play."""
     users = plays.groupBy("user_id").agg(
         F.sum("plays").alias("genre_plays"),
         F.min(F.struct(-F.col("plays"), "genre"))["genre"].alias("top_genre"),
-        F.map_from_entries(F.collect_list(F.struct("axis", "plays"))).alias("by_axis"),
+        F.sort_array(F.collect_list("axis")).alias("axis"),
+        collect_in_order("plays", "axis").alias("share"),
     )
-    profile = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.lit(genres - 1)),
-        lambda axis: F.coalesce(F.try_element_at("by_axis", axis), F.lit(0)) / F.col("genre_plays"),
+    return users.withColumn("share", F.transform("share", lambda own: own / F.col("genre_plays")))
+
+
+def _sparse_vector(size: int) -> Column:
+    """A profile as an MLlib vector. Genres are free text, so a dense one could be of any width."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("axis").alias("indices"),
+        F.col("share").alias("values"),
     )
-    return users.withColumn("profile", profile).drop("by_axis")
+    text = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

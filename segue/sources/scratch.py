@@ -37,13 +37,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative MLlib algorithms cut their lineage in the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused location that lasts until the application or the enclosing scope ends."""
     return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from segue.learning import least_squares
 from segue.learning.factors import FactorSettings, fit_factors, train_factor_model
 from segue.learning.genres import predict_genres
 from segue.learning.inner_product import best_unheard
@@ -22,7 +23,15 @@ from segue.session import run_together
 from segue.sources.scratch import materialize
 from segue.sources.tables import read_table
 from tests.awkward import awkward_tables, write_tables
-from tests.support import assert_same_rows, plays_table, random_plays, rows_of, run_sql, table
+from tests.support import (
+    assert_same_rows,
+    plays_table,
+    random_plays,
+    rows_of,
+    run_sql,
+    session_conf,
+    table,
+)
 
 ESTIMATED = [
     estimates.approx_song_neighbors,
@@ -204,14 +213,25 @@ def test_pruned_inner_product_search_is_exact(spark):
     assert_same_rows(found, expected)
 
 
-def test_factors_trained_in_shards_still_tell_two_tastes_apart(spark):
-    plays = {(user, user % 2 * 10 + song): 3 for user in range(40) for song in range(6)}
-    users, songs = fit_factors(plays_table(spark, plays), FactorSettings(rank=4), shard_size=10)
-    songs = songs.collect()
-    assert [len(song.als_ids) for song in songs] == [2] * 12
-    for user in users.collect():
-        best = sorted(songs, key=lambda song: -np.dot(song.factors, user.factors))[:6]
-        assert all((user.user_id, song.song_id) in plays for song in best)
+def test_factors_solve_their_whole_equations_however_the_ratings_are_split(spark, monkeypatch):
+    plays, settings = random_plays(3), FactorSettings(rank=4, iterations=1)
+
+    def fit():
+        sides = fit_factors(plays_table(spark, plays), settings)
+        return [pd.DataFrame({row[0]: row[1] for row in sorted(rows_of(side))}) for side in sides]
+
+    whole = fit()
+    monkeypatch.setattr(least_squares, "RATINGS_PER_TASK", 2)
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        users, songs = fit()
+    assert np.allclose(users, whole[0]) and np.allclose(songs, whole[1])
+    for user in users:
+        confidence = settings.alpha * np.log1p([plays.get((user, song), 0) for song in songs])
+        heard = confidence > 0
+        penalty = settings.regularization * heard.sum() * np.eye(4)
+        weighted = songs.to_numpy() * (1 + confidence)
+        equations = weighted @ songs.T.to_numpy() + penalty
+        assert np.allclose(equations @ users[user], weighted @ heard)
 
 
 @pytest.fixture(scope="module")
