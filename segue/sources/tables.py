@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+# A backlog is worked off in batches of this many files, so that a stop loses only one of them.
+FILES_PER_BATCH = 256
+
 STREAM_SCHEMAS = {
     "play_events": (
         "user_id long, song_id long, play_count long, last_played timestamp_ntz, "
@@ -23,14 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader that takes every new file. Spark's default skips those a week behind the newest."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow ``<name>.parquet`` as a stream with a declared schema."""
     reader = file_stream(spark, files_per_batch).schema(STREAM_SCHEMAS[name])

@@ -29,7 +29,7 @@ class WeeklyChart(StreamJob):
         return KeyedTable(self.spark, f"{self.root}/chart", ["week_start", "rank"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        new = self.first_arrivals(valid_events(events), "received_at")
+        new = self.first_arrivals(valid_events(events))
         week = week_start(F.col("last_played")).alias("week_start")
         return new.select(week, "song_id", "play_count")
 

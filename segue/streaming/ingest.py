@@ -52,7 +52,7 @@ class InteractionUpsert(StreamJob):
         return KeyedTable(self.spark, f"{self.root}/interactions", PAIR, combine)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        new = self.first_arrivals(valid_events(events), "received_at")
+        new = self.first_arrivals(valid_events(events))
         return new.unionByName(events.where(~is_valid()))
 
     def apply(self, batch: DataFrame, change: ChangeId) -> None:
@@ -84,7 +84,7 @@ class QualityMonitor(StreamJob):
             not_positive_rows=reason == COUNT_NOT_POSITIVE,
         )
         clean = _daily_flags(
-            self.first_arrivals(valid_events(events), "received_at"),
+            self.first_arrivals(valid_events(events)),
             clean_rows=F.lit(True),
             late_rows=delay > F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS)),
             ahead_rows=F.col("last_played") > F.col("received_at"),

@@ -28,17 +28,11 @@ class StreamJob(ABC):
 
     After a stop, Spark repeats the unfinished batch with the same rows and the same number. Every
     table records that number along with the batch's changes and ignores it the second time.
-
-    Args:
-        memory: How long after its arrival time a row is still recognised as a copy, such as
-            ``"60 days"``. It bounds the state, but rows that turn up later than that are dropped.
-            By default every distinct row is remembered and nothing is ever dropped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, memory: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.memory = memory
 
     @abstractmethod
     def prepare(self, *sources: DataFrame) -> DataFrame:
@@ -70,22 +64,18 @@ class StreamJob(ABC):
         self.start(*sources).awaitTermination()
         return self.result()
 
-    def first_arrivals(self, rows: DataFrame, arrival_time: str) -> DataFrame:
-        """Each distinct row once, in the batch that first brings it.
+    def first_arrivals(self, rows: DataFrame) -> DataFrame:
+        """Each distinct row once, in the batch that first brings it, however late that is.
 
         ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them
         before the shuffle, and a row is new if this batch is also the first that held it.
         """
-        keys = rows.columns
-        if self.memory is not None:
-            rows = rows.withColumn("_arrival", F.col(arrival_time).cast("timestamp"))
-            rows = rows.withWatermark("_arrival", self.memory)
         return (
             rows.withColumn("_batch_time", F.current_timestamp())
             .groupBy(rows.columns)
             .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
             .where("_is_new")
-            .select(keys)
+            .select(rows.columns)
         )
 
     def _handle(self, batch: DataFrame, number: int) -> None:

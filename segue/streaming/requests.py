@@ -19,15 +19,13 @@ from segue.streaming.job import StreamJob
 class RequestAnswers(StreamJob):
     """Answers each request once from a fixed model, however often it is sent."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, model: Model, memory: str | None = None
-    ) -> None:
-        super().__init__(spark, root, memory)
+    def __init__(self, spark: SparkSession, root: str, model: Model) -> None:
+        super().__init__(spark, root)
         self.model = model
         self._responses = KeyedTable(spark, f"{root}/responses", ["request_id"])
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return screen_requests(self.first_arrivals(requests, "requested_at"))
+        return screen_requests(self.first_arrivals(requests))
 
     def apply(self, batch: DataFrame, change: ChangeId) -> None:
         self._responses.upsert(respond(self.model, batch), change)
@@ -51,9 +49,8 @@ class RequestOutcomes(StreamJob):
         model: Model,
         since: date,
         days: int = 7,
-        memory: str | None = None,
     ) -> None:
-        super().__init__(spark, root, memory)
+        super().__init__(spark, root)
         self.model = model
         self.since = since
         self.days = days
@@ -63,9 +60,9 @@ class RequestOutcomes(StreamJob):
 
     def prepare(self, requests: DataFrame, events: DataFrame) -> DataFrame:
         start = F.lit(self.since.isoformat()).cast("timestamp_ntz")
-        due = self.first_arrivals(requests.where(F.col("requested_at") >= start), "requested_at")
+        due = self.first_arrivals(requests.where(F.col("requested_at") >= start))
         events = valid_events(events).where(F.col("last_played") >= start)
-        plays = self.first_arrivals(events, "received_at").select(*REQUIRED_COLUMNS)
+        plays = self.first_arrivals(events).select(*REQUIRED_COLUMNS)
         return screen_requests(due).unionByName(plays, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, change: ChangeId) -> None:

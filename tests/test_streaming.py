@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from segue import fit_model, to_interactions
 from segue.queries import streams_sql
 from segue.queries.events_sql import QUARANTINE_INVALID_EVENTS
-from segue.queries.streams import SERVING_START
+from segue.queries.inputs import SERVING_START
 from segue.session import run_together
 from segue.sources.tables import read_table, stream_table
 from segue.sources.uploads import stream_folder
@@ -106,14 +106,20 @@ def test_files_dropped_into_a_folder_are_loaded_however_old_they_look(spark, tmp
     assert_same_rows(report, [("accepted", 1, 1, 3), ("count_not_positive", 1, 0, 0)])
 
 
-def test_a_bounded_memory_forgets_old_rows_but_still_spots_recent_copies(spark, folder):
-    events = TABLES["play_events"].sort_by("received_at")
-    job, half = InteractionUpsert(spark, f"{folder}/job", memory="30 days"), len(events) // 2
-    for part in (events[:half], events[half - 10 :]):
+def test_a_backlog_runs_in_bounded_batches_and_a_stop_keeps_the_finished_ones(spark, folder):
+    # The newest rows come first, and every file repeats some rows of the one before it.
+    events = TABLES["play_events"].sort_by([("received_at", "descending")])
+    third = len(events) // 3
+    for part in (events[: third + 10], events[third : 2 * third + 10], events[2 * third :]):
         add_file(folder, "play_events", part)
-        query = job.start(stream_table(spark, folder, "play_events"))
-        query.awaitTermination()
-    assert sum(step["stateOperators"][0]["numRowsRemoved"] for step in query.recentProgress) > 0
+    job = InteractionUpsert(spark, f"{folder}/job")
+    backlog = partial(stream_table, spark, folder, "play_events", files_per_batch=1)
+    with stop_at(InteractionUpsert, "apply", call=2, raises=StreamingQueryException):
+        job.catch_up(backlog())
+    assert not job.result().isEmpty()
+    restarted = job.start(backlog())
+    restarted.awaitTermination()
+    assert [step["batchId"] for step in restarted.recentProgress] == [1, 2]
     assert_matches_sql(job.result(), streams_sql.STREAM_INTERACTION_UPSERT, folder)
 
 
