@@ -13,8 +13,9 @@ MISSING_TOKENS = (
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_NUMBER = r"\A([+-]?)(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = "[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 _MAX_LONG_DIGITS = 19
 
 
@@ -23,6 +24,12 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r?\n"), "")
 
 
+def first_line(text: Column) -> Column:
+    """The first of ``split_lines``, found without splitting the rest."""
+    line = F.regexp_extract(text, r"(?s)\A\x{FEFF}?+(?:\r?\n)*+(.*?)(?:\r?\n|\z)", 1)
+    return F.nullif(line, F.lit(""))
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted, untrimmed fields of one line, however many it has."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
@@ -41,17 +48,18 @@ def parse_integer(field: Column) -> Column:
     return digits.try_cast("long")
 
 
-def parse_timestamp(field: Column) -> Column:
-    """A real ``yyyy-MM-dd`` date, optionally with ``HH:mm:ss`` after a space or T; else null."""
-    text = F.trim(field)
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+def parse_timestamp(field: Column, fractions: bool = False) -> Column:
+    """A real ``yyyy-MM-dd`` date, optionally with ``HH:mm:ss`` after a space or T; else null.
+
+    With ``fractions``, the seconds may have up to six decimals, as they do in exported CSV.
+    """
+    text, decimals = F.trim(field), r"(\.[0-9]{1,6})?" if fractions else ""
+    return F.when(text.rlike(rf"\A{_DATE}({_TIME}{decimals})?\z"), text.try_cast("timestamp_ntz"))
 
 
-def parse_any_timestamp(field: Column, pattern: str | None = None) -> Column:
-    """A time in the given Spark pattern, or by default in any ISO-like form; else null."""
+def parse_timestamp_as(field: Column, pattern: str) -> Column:
+    """A time in the given Spark pattern; else null."""
     text = F.trim(field)
-    if pattern is None:
-        return text.try_cast("timestamp_ntz")
     readable = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
     return F.when(readable, F.to_timestamp_ntz(text, F.lit(pattern)))
 

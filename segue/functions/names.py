@@ -1,9 +1,17 @@
 """Columns whose names come from the data."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(frame: DataFrame, wanted: str) -> str:
+    """A name for a helper column that replaces none of the frame's own."""
+    taken = {name.lower() for name in frame.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted

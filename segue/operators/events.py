@@ -56,9 +56,11 @@ def raise_first_problem(rows: DataFrame, problem: Column) -> None:
 
 
 def cast_events(
-    rows: DataFrame, parse_time: Callable[[Column], Column] = parse_timestamp
+    rows: DataFrame,
+    parse_time: Callable[[Column], Column] = parse_timestamp,
+    problem_as: str = "problem",
 ) -> DataFrame:
-    """Cast the required columns, and name each row's first broken rule in ``problem``."""
+    """Cast the required columns, and add a column that names each row's first broken rule."""
     time = F.col("last_played")
     if isinstance(rows.schema["last_played"].dataType, StringType):
         time = parse_time(time)
@@ -66,16 +68,15 @@ def cast_events(
         {
             **{name: parse_integer(F.col(name).cast("string")) for name in NUMBER_COLUMNS},
             "last_played": time.cast("timestamp_ntz"),
-            "_incomplete": _any_null(REQUIRED_COLUMNS),
+            problem_as: F.when(_any_null(REQUIRED_COLUMNS), MISSING_VALUE),
         }
     )
     problem = (
-        F.when(F.col("_incomplete"), MISSING_VALUE)
-        .when(F.col("last_played").isNull(), BAD_DATE)
+        F.when(F.col("last_played").isNull(), BAD_DATE)
         .when(_any_null(NUMBER_COLUMNS), BAD_NUMBER)
         .when(F.col("play_count") <= 0, COUNT_NOT_POSITIVE)
     )
-    return typed.withColumn("problem", problem).drop("_incomplete")
+    return typed.withColumn(problem_as, F.coalesce(problem_as, problem))
 
 
 def rejection_reason() -> Column:
@@ -150,6 +151,11 @@ def rows_of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return materialize(rows.join(wanted, "user_id", "left_semi"), "rows-of-users")
 
 
+def without_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of all other users, and those without a user."""
+    return rows.join(users.select("user_id").distinct(), "user_id", "left_anti")
+
+
 def append_sources(*sources: DataFrame, default_origin: str = ORIGINAL) -> DataFrame:
     """Append event tables by column name, tagging those that have no ``data_origin`` column."""
     tagged = [

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from segue.functions.names import column_named
+from segue.functions.names import column_named, unused_name
 from segue.functions.numeric import total
 from segue.operators.events import COPIES, ORIGINAL, counted_events, is_original, is_valid
 from segue.schema import PAIR
@@ -27,12 +27,12 @@ AUDIT_COLUMNS = (
 )
 
 
-def tally_aggregates(missing_cells: Column) -> list[Column]:
-    """Aggregates over the clean rows, with their ``COPIES``, of one user and song."""
+def tally_aggregates(missing_cells: Column, copies: str = COPIES) -> list[Column]:
+    """Aggregates over the clean rows, with their ``copies``, of one user and song."""
     return [
-        F.sum(COPIES).alias("raw_rows"),
+        F.sum(copies).alias("raw_rows"),
         F.count("*").alias("clean_rows"),
-        F.sum(F.col(COPIES) * missing_cells).alias("missing_values"),
+        F.sum(F.col(copies) * missing_cells).alias("missing_values"),
     ]
 
 
@@ -45,13 +45,14 @@ def audit_aggregates() -> list[Column]:
 
 def tallied_interactions(events: DataFrame) -> DataFrame:
     """The interactions together with their tallies, for jobs that need both from one pass."""
+    copies = unused_name(events, COPIES)
     return (
-        counted_events(events)
+        counted_events(events, copies)
         .groupBy(PAIR)
         .agg(
             F.sum("play_count").alias("play_count"),
             F.max("last_played").alias("last_played"),
-            *tally_aggregates(_missing_cells(events)),
+            *tally_aggregates(_missing_cells(events), copies),
         )
     )
 

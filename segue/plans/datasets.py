@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.functions.csv_text import missing_to_null, parse_any_timestamp
-from segue.functions.names import column_named
+from segue.functions.csv_text import missing_to_null, parse_timestamp, parse_timestamp_as
+from segue.functions.names import column_named, unused_name
 from segue.operators.events import (
     ORIGINAL,
     append_sources,
@@ -18,9 +18,9 @@ from segue.operators.events import (
     require_columns,
 )
 from segue.operators.quality import EXPANDED, audit_aggregates, tallied_interactions
-from segue.operators.synthetic import clustered_events
+from segue.operators.synthetic import FIRST_USER, clustered_events
 from segue.session import run_together
-from segue.sources.exports import read_csv, write_csv, write_parquet
+from segue.sources.exports import read_csv, read_csv_text, write_csv, write_parquet
 from segue.sources.scratch import materialize
 
 
@@ -31,20 +31,26 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_event_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """CSV files that all have the same header, as text columns with null for missing values."""
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    raw = read_csv_text(spark, path, line_breaks)
     require_columns(raw.columns, path)
     return raw.withColumns({name: missing_to_null(column_named(name)) for name in raw.columns})
 
 
 def typed_events(rows: DataFrame, time_pattern: str | None = None) -> DataFrame:
-    """All rows with their proper types. One bad row raises ``InvalidEventsError``."""
+    """All rows with their proper types. One bad row raises ``InvalidEventsError``.
+
+    Without a pattern, times follow the rule for uploads, except that seconds may have decimals.
+    """
     require_columns(rows.columns)
-    parse_time = partial(parse_any_timestamp, pattern=time_pattern)
-    typed = materialize(cast_events(rows, parse_time), "typed")
-    raise_first_problem(typed, F.col("problem"))
-    return typed.drop("problem")
+    parse_time = partial(parse_timestamp, fractions=True)
+    if time_pattern is not None:
+        parse_time = partial(parse_timestamp_as, pattern=time_pattern)
+    problem = unused_name(rows, "problem")
+    typed = materialize(cast_events(rows, parse_time, problem), "typed")
+    raise_first_problem(typed, F.col(problem))
+    return typed.drop(problem)
 
 
 def load_and_validate(
@@ -76,8 +82,10 @@ def store_clean_events(events: DataFrame, output: str) -> DataFrame:
 def build_datasets(
     events: DataFrame, output: str, synthetic_users: int = 10, seed: int = 42
 ) -> dict[str, DataFrame]:
-    """Supplement real events with synthetic listeners, and publish both datasets."""
+    """Supplement real events with synthetic listeners under unused ids, and publish both."""
+    user = F.col("user_id") - FIRST_USER + _first_unused_id(events, synthetic_users)
     synthetic = clustered_events(events.sparkSession, synthetic_users, seed)
+    synthetic = synthetic.withColumn("user_id", user)
     return publish_datasets(append_sources(events, synthetic), output)
 
 
@@ -92,3 +100,24 @@ def publish_datasets(events: DataFrame, output: str) -> dict[str, DataFrame]:
 
     tables = run_together(spark, *(partial(round_trip, name) for name in datasets))
     return dict(zip(datasets, tables, strict=True))
+
+
+def publish_and_reload(events: DataFrame, output: str) -> DataFrame:
+    """Publish the datasets and load the expanded one as the batch job does, with its ``copies``.
+
+    Extra columns come back with the types that they had.
+    """
+    publish_datasets(events, output)
+    loaded = read_events(events.sparkSession, f"{output}/{EXPANDED}.csv")
+    typed = [column_named(field.name).cast(field.dataType) for field in events.schema]
+    return counted_events(loaded, "copies").select(*typed, "copies")
+
+
+def _first_unused_id(events: DataFrame, count: int) -> int:
+    """Where ``count`` free user ids begin: above all real ones, or below if there is no room."""
+    lowest, highest = events.agg(F.min("user_id"), F.max("user_id")).first()
+    if highest is None or highest + count < 2**63:
+        return max((highest or 0) + 1, FIRST_USER)
+    if lowest - count < -(2**63):
+        raise ValueError("the real user ids leave no room for synthetic ones at either end")
+    return lowest - count

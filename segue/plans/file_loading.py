@@ -1,6 +1,7 @@
 """Validating uploaded CSV files and loading them into an event table, each file once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,9 @@ from segue.operators.file_checks import (
     require_accepted,
 )
 from segue.sources.exports import write_parquet
+from segue.sources.keyed_table import append_folder
 from segue.sources.scratch import materialize
-from segue.sources.uploads import (
-    Uploads,
-    list_files,
-    uploads_from_files,
-    uploads_from_folder,
-    uploads_from_table,
-)
+from segue.sources.uploads import Uploads, list_files, uploads_from_folder, uploads_from_table
 from segue.sources.versions import VersionedFolder
 
 
@@ -35,8 +31,9 @@ class UploadStore:
         self._versions = VersionedFolder(spark, root)
 
     def load_folder(self, folder: str) -> None:
-        """Load the new CSV files of a folder. Known files aren't even read."""
-        self._load(list_files(self._versions.spark, folder), uploads_from_files)
+        """Load the new CSV files of a folder. Files older than all new ones aren't even read."""
+        spark = self._versions.spark
+        self._load(list_files(spark, folder), partial(uploads_from_folder, spark, folder))
 
     def load_table(self, event_files: DataFrame) -> None:
         """Load the new files of a table that holds one whole file per row."""
@@ -77,10 +74,17 @@ class UploadStore:
         lines = materialize(distinct_lines(uploads), "lines")
         verdicts = write_parquet(file_verdicts(uploads.files, lines), f"{draft}/verdicts")
         write_parquet(accepted_events(lines, verdicts), f"{draft}/events")
-        self._versions.publish(latest, [*latest.folders, draft])
+        folders, changes = append_folder(latest, draft, self._merge)
+        self._versions.publish(latest, folders, changes=changes)
+
+    def _merge(self, folders: Sequence[str]) -> str:
+        merged = self._versions.draft()
+        for table in ("events", "verdicts"):
+            self._read(table, folders).write.parquet(f"{merged}/{table}")
+        return merged
 
-    def _read(self, table: str) -> DataFrame:
-        folders = self._versions.current().folders
+    def _read(self, table: str, folders: Sequence[str] = ()) -> DataFrame:
+        folders = folders or self._versions.current().folders
         return self._versions.spark.read.parquet(*(f"{folder}/{table}" for folder in folders))
 
 

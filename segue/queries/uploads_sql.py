@@ -46,7 +46,7 @@ _LINES = rf'''
 
 
 def _number(column: str) -> str:
-    pattern = r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *"
+    pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast(trunc(try_cast(trim({column}) AS DECIMAL(38, 18))) AS BIGINT)"
     return f"if(regexp_full_match({column}, '{pattern}'), {value}, NULL) AS {column}"
 

@@ -11,7 +11,7 @@ from segue.functions.names import column_named
 ROWS_PER_CSV_FILE = 2_000_000
 
 _NTZ = "timestamp_ntz"
-_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
@@ -20,18 +20,27 @@ def write_csv(frame: DataFrame, folder: str) -> None:
     times = {name: column_named(name).cast("string") for name, kind in frame.dtypes if kind == _NTZ}
     frame.withColumns(times).write.options(
         **_CSV_DIALECT,
+        lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_CSV_FILE,
     ).csv(folder, mode="overwrite")
 
 
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Files in the dialect of ``write_csv``, with LF or CRLF line ends, as text columns.
+
+    Only if fields are known to hold no ``line_breaks`` can several tasks share one file.
+    """
+    # With Spark's default null marker, "" would read as null too. No field equals this one.
+    return spark.read.options(
+        **_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False, nullValue=uuid.uuid4().hex
+    ).csv(path)
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote, picking and casting the schema's columns by name."""
-    # With Spark's default null marker, "" would read as null too. No field equals this one.
-    text = spark.read.options(
-        **_CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
-    ).csv(folder)
+    text = read_csv_text(spark, folder)
     return text.select([column_named(field.name).cast(field.dataType) for field in schema])
 
 

@@ -1,11 +1,10 @@
 """Small metadata files on whatever file system Spark itself reads: local, HDFS or object store."""
 
 import json
-import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -14,9 +13,15 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def escape_glob(path: str) -> str:
-    """A pattern that matches just this path."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def paths_of(source: DataFrame) -> DataFrame:
+    """The ``path`` of each file behind a reader, empty ones included.
+
+    The table is made from Spark's own file index, so the list never passes through Python.
+    """
+    spark, jvm = source.sparkSession, source.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("path")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,6 +1,6 @@
 """A Parquet table with one row per key, changed without rewriting the rows that stay."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,22 @@ _AGE = "_age"
 _FOLDERS_PER_MERGE = 8
 
 
+def append_folder(
+    base: Version, folder: str, merge: Callable[[Sequence[str]], str]
+) -> tuple[list[str], int]:
+    """The folders of the next version, and its number of ``changes``, which it must record.
+
+    Every eighth change merges the last eight folders, every 64th the last eight of those, and so
+    on: reads stay short, and a row is rewritten only a logarithmic number of times.
+    """
+    folders, changes = [*base.folders, folder], base.details.get("changes", 0) + 1
+    period = _FOLDERS_PER_MERGE
+    while changes % period == 0:
+        folders[-_FOLDERS_PER_MERGE:] = [merge(folders[-_FOLDERS_PER_MERGE:])]
+        period *= _FOLDERS_PER_MERGE
+    return folders, changes
+
+
 class KeyedTable:
     """Each upsert adds a folder of changed rows, and reading resolves them by key.
 
@@ -59,15 +75,9 @@ class KeyedTable:
             rows = rows.groupBy(self.keys).agg(*self._combine)
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        folders = [*base.folders, self._write(rows)]
-        changes = base.details.get("changes", 0) + 1
-        # Every eighth change merges the last eight folders, every 64th the last eight of those,
-        # and so on: reads stay short, and a row is rewritten only a logarithmic number of times.
-        period = _FOLDERS_PER_MERGE
-        while changes % period == 0:
-            merged = self._resolve(folders[-_FOLDERS_PER_MERGE:], rows.schema)
-            folders[-_FOLDERS_PER_MERGE:] = [self._write(merged)]
-            period *= _FOLDERS_PER_MERGE
+        folders, changes = append_folder(
+            base, self._write(rows), lambda some: self._write(self._resolve(some, rows.schema))
+        )
         schema = rows.schema.jsonValue()
         self._versions.publish(base, folders, change, changes=changes, schema=schema)
 

@@ -5,22 +5,21 @@ and are accepted or rejected one by one, so here each line keeps its file's layo
 """
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segue.functions.csv_text import missing_to_null, split_fields, split_lines
+from segue.functions.csv_text import first_line, missing_to_null, split_fields, split_lines
 from segue.schema import REQUIRED_COLUMNS
 from segue.session import spread
-from segue.sources.filesystem import escape_glob
+from segue.sources.filesystem import paths_of
 from segue.sources.scratch import materialize
 from segue.sources.tables import file_stream
 
 NAMED_EXTRAS = ("data_origin", "note")
 
 _SOURCE_PATH = "_metadata.file_path"
+_SOURCE_TIME = "_metadata.file_modification_time"
 
 
 @dataclass(frozen=True)
@@ -41,10 +40,11 @@ class Uploads:
 
 def uploads_from_table(event_files: DataFrame) -> Uploads:
     """Uploads held in a table with one whole file per row, in ``csv_text``."""
-    files = event_files.withColumn("lines", split_lines(F.col("csv_text")))
-    files = files.withColumn("header", _header(F.get("lines", 0)))
+    text = F.col("csv_text")
+    files = event_files.withColumn("header_line", first_line(text))
+    files = files.withColumn("header", _header(F.col("header_line")))
     lines = (
-        files.select("file_id", _layout(), "lines")
+        files.select("file_id", _layout(), split_lines(text).alias("lines"))
         .select("file_id", "layout", F.posexplode("lines").alias("row_no", "line"))
         .where(F.col("row_no") > 0)
     )
@@ -55,21 +55,25 @@ def uploads_from_table(event_files: DataFrame) -> Uploads:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder. ``file_name`` is the path, and ``file_id`` a stable hash of it."""
-    paths = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    listing = paths_of(spark.read.text(folder, recursiveFileLookup=True))
     return listing.select(_file_id("path"), _file_name("path"))
 
 
-def uploads_from_folder(spark: SparkSession, folder: str) -> Uploads:
-    """All uploads lying in a folder."""
-    return uploads_from_files(list_files(spark, folder))
+def uploads_from_folder(
+    spark: SparkSession, folder: str, listed: DataFrame | None = None
+) -> Uploads:
+    """The uploads lying in a folder, or those of them that are chosen from ``list_files``.
 
-
-def uploads_from_files(listed: DataFrame) -> Uploads:
-    """Uploads chosen from ``list_files``. A large file is read in blocks by many tasks."""
-    # A reader takes its paths as a list, and as globs rather than as the URIs of a listing.
-    names = [unquote(file.file_name) for file in listed.select("file_name").collect()]
-    source = listed.sparkSession.read.text([escape_glob(name) for name in names], lineSep="\n")
+    A large file is read in blocks by many tasks. Files older than all chosen ones aren't read.
+    """
+    source = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    if listed is None:
+        listed = list_files(spark, folder)
+    else:
+        times = _binary_files(spark, folder).select(_file_id(_SOURCE_PATH), "modificationTime")
+        chosen = times.join(listed, "file_id", "left_semi")
+        oldest = chosen.agg(F.min(F.unix_micros("modificationTime"))).first()[0] or 0
+        source = source.where(F.col(_SOURCE_TIME) >= F.timestamp_micros(F.lit(oldest)))
     text = materialize(
         source.select(
             _file_id(_SOURCE_PATH),
@@ -78,7 +82,8 @@ def uploads_from_files(listed: DataFrame) -> Uploads:
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
         .where(F.col("line") != "")
-        .withColumn("serial", F.monotonically_increasing_id()),
+        .withColumn("serial", F.monotonically_increasing_id())
+        .join(listed, "file_id", "left_semi"),
         "lines",
     )
     in_file = Window.partitionBy("file_id").orderBy("block")
@@ -108,7 +113,7 @@ def uploads_from_files(listed: DataFrame) -> Uploads:
 
 def file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes of each non-empty file in a folder: ``file_id``, ``file_name``, ``content``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = _binary_files(spark, folder)
     return files.select(_file_id(_SOURCE_PATH), _file_name(_SOURCE_PATH), "content")
 
 
@@ -119,6 +124,10 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_file_id(_SOURCE_PATH), _file_name(_SOURCE_PATH), _received_at(), text)
 
 
+def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
 def _file_name(uri: str) -> Column:
     # Listings spell a local path file:///a, and row metadata spells it file:/a.
     return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("file_name")
@@ -129,7 +138,7 @@ def _file_id(uri: str) -> Column:
 
 
 def _received_at() -> Column:
-    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")
+    return F.col(_SOURCE_TIME).cast("timestamp_ntz").alias("received_at")
 
 
 def _header(line: Column) -> Column:

@@ -52,6 +52,7 @@ def test_numbers_at_the_edges(spark):
     cases = {
         " +3 ": 3,
         "-2.7": -2,
+        **{"2.": 2, ".5": 0, "-.5e1": -5, "2.e1": 20, ".": None, "-.e1": None, "1.2.": None},
         "0.99999999999999999999999": 0,
         "9223372036854775807.9": 2**63 - 1,
         "-9223372036854775808": -(2**63),

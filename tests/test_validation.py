@@ -1,6 +1,7 @@
 """Validating and loading event files. The dirty files are made up for these tests."""
 
 import hashlib
+import os
 from datetime import datetime
 
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from segue import InvalidEventsError, load_and_validate
 from segue.operators.events import sum_plays
 from segue.operators.fingerprints import dataset_sha256, fingerprint_files
-from segue.plans.datasets import quarantine, store_clean_events
+from segue.plans.datasets import build_datasets, quarantine, read_events, store_clean_events
 from segue.plans.file_loading import load_folder, validate_folder
+from segue.sources import keyed_table
 from segue.sources.uploads import file_contents, uploads_from_folder
 from segue.sources.versions import VersionedFolder
 from tests.support import (
@@ -65,6 +67,8 @@ def test_duplicates_are_compared_after_casting_and_with_extras(spark, tmp_path):
         (f"{HEADER}\nabc,1,0,never\nNA,1,1,2024-01-01", "missing_value"),
         (f"{HEADER}\nabc,1,0,2024-01-01\n1,1,1,not-a-date", "bad_date"),
         (f"{HEADER}\n1,1,-1,2024-01-01\n1,1,abc,2024-01-01", "bad_number"),
+        (f"{HEADER}\n1,1,1,2024", "bad_date"),
+        (f"{HEADER}\n1,1,1,2024-01-01 10:00", "bad_date"),
         (f"{HEADER}\n1,1,0.5,2024-01-01", "count_not_positive"),
     ],
 )
@@ -129,6 +133,38 @@ def test_loading_again_or_after_a_stop_takes_each_file_once(spark, tmp_path):
     assert by_file(store.rejected_files(), "verdict") == {"bad": ["bad_date"]}
 
 
+def test_loads_are_merged_into_few_folders_despite_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_FOLDERS_PER_MERGE", 2)
+    inbox, output = tmp_path / "inbox", str(tmp_path / "store")
+    load_folder(spark, write_files(inbox, first=f"{HEADER}\n1,2,3,2024-01-01"), output)
+    write_files(inbox, second=f"{HEADER}\n4,5,6,2024-01-01", empty="")
+    os.utime(inbox / "second.csv", (10**9, 10**9))
+    with stop_at(VersionedFolder, "publish"):
+        load_folder(spark, str(inbox), output)
+    store = load_folder(spark, str(inbox), output)
+    assert len(VersionedFolder(spark, output).latest().folders) == 1
+    assert sorted(rows_of(store.events(), ["user_id"])) == [(1,), (4,)]
+    assert store.verdicts().count() == 3
+
+
+@pytest.mark.parametrize("extra", ["problem", "_copies"])
+def test_an_extra_column_may_have_a_helpers_name(spark, tmp_path, extra):
+    text = f"{HEADER},{extra}\r\n1,2,3,2024-01-01,a\r\n1,2,3,2024-01-01,b\r\n"
+    clean, audit = load_and_validate(spark, write_files(tmp_path, events=text))
+    assert sorted(rows_of(clean, [extra])) == [("a",), ("b",)]
+    assert audit["exact_duplicates_removed"] == 0
+
+
+def test_published_datasets_load_again_and_real_users_get_no_synthetic_plays(spark, folder):
+    precise = datetime(2024, 3, 10, 2, 30, 0, 50)
+    rows = [(5, 1, 2, precise, 'two\r\n"lines", é '), (6, 1, 2, SOME_DAY, "a\nb")]
+    build_datasets(table(spark, f"{PLAYS_SCHEMA}, note string", rows), folder, synthetic_users=3)
+    loaded = read_events(spark, f"{folder}/expanded.csv")
+    assert_same_rows(loaded.where("user_id <= 6").drop("data_origin"), rows)
+    synthetic = loaded.where("data_origin = 'synthetic'").select("user_id").distinct()
+    assert_same_rows(synthetic, [(7,), (8,), (9,)])
+
+
 def test_strict_quarantine_and_rerun_of_the_clean_store(spark, folder):
     rows = [(1, 2, 0, SOME_DAY), (None, 2, 1, None), (1, 2, 3, SOME_DAY), (1, 2, 3, SOME_DAY)]
     events = table(spark, PLAYS_SCHEMA, rows)
