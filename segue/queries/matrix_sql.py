@@ -73,3 +73,25 @@ PLAY_COUNT_HISTOGRAM = f"""
            count(*) / sum(count(*)) OVER (PARTITION BY grain) AS share
     FROM grains JOIN bins ON plays BETWEEN bin_low AND bin_high
     GROUP BY grain, bin_low, bin_high"""
+
+MATRIX_CELL_LOOKUP = f"""
+    WITH {interactions()},
+    asked AS (
+        SELECT DISTINCT user_id, song_id,
+               CASE WHEN user_id NOT IN (SELECT user_id FROM inter) THEN 'unknown_user'
+                    WHEN song_id NOT IN (SELECT song_id FROM inter) THEN 'unknown_song'
+                    ELSE 'found' END AS outcome
+        FROM play_backfill WHERE user_id IS NOT NULL AND song_id IS NOT NULL
+    )
+    SELECT asked.*, if(outcome = 'found', coalesce(play_count, 0), NULL) AS play_count
+    FROM asked LEFT JOIN inter USING (user_id, song_id)"""
+
+INTERACTION_MATRIX_WIDE = f"""
+    WITH {interactions()},
+    down AS (
+        SELECT DISTINCT user_id, dense_rank() OVER (ORDER BY user_id) - 1 AS user_idx FROM inter
+    ),
+    across AS (SELECT DISTINCT song_id, dense_rank() OVER (ORDER BY song_id) - 1 AS idx FROM inter)
+    SELECT idx // 256 AS block, user_id, user_idx, list(song_id ORDER BY idx) AS song_ids,
+           list(coalesce(play_count, 0) ORDER BY idx) AS plays
+    FROM (SELECT * FROM down, across) LEFT JOIN inter USING (user_id, song_id) GROUP BY ALL"""

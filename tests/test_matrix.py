@@ -1,35 +1,52 @@
+import csv
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from segue.operators.events import sum_plays
 from segue.operators.matrix import vector_pieces, wide_matrix
 from segue.operators.synthetic import TASTE_GROUPS, clustered_events
+from segue.plans.matrix_export import MatrixExport, write_matrix_sheets
 from tests.demo import base_events, expanded_events
-from tests.support import assert_same_rows, plays_table, random_plays, rows_of
+from tests.support import assert_same_rows, plays_table, rows_of, table
 
 
 def test_the_wide_matrix_is_sorted_and_zero_filled(spark):
-    matrix = wide_matrix(sum_plays(base_events(spark)))
-    assert matrix.columns == ["user_id", *map(str, range(101, 109))]
-    assert rows_of(matrix) == [
-        (1, 5, 3, 2, 6, 0, 4, 0, 0),
-        (2, 11, 0, 0, 8, 1, 0, 0, 0),
-        (3, 0, 0, 3, 4, 1, 7, 3, 2),
+    songs = list(range(101, 109))
+    assert sorted(rows_of(wide_matrix(sum_plays(base_events(spark))))) == [
+        (0, 1, 0, songs, [5, 3, 2, 6, 0, 4, 0, 0]),
+        (0, 2, 1, songs, [11, 0, 0, 8, 1, 0, 0, 0]),
+        (0, 3, 2, songs, [0, 0, 3, 4, 1, 7, 3, 2]),
     ]
 
 
-def test_sheets_of_a_wide_catalog_hold_every_cell(spark):
-    plays = random_plays(1)
-    songs = sorted({song for _, song in plays})
-    rows = rows_of(wide_matrix(plays_table(spark, plays), max_columns=20, sheet_columns=7))
-    cells = {
-        (user, songs[sheet * 7 + column]): count
-        for sheet, user, *counts in rows
-        for column, count in enumerate(counts)
-        if count != 0
-    }
-    assert cells == plays
-    assert rows == sorted(rows)
+@pytest.mark.parametrize("songs", [8, 101, 2001])
+def test_the_wide_matrix_has_one_layout_and_every_cell_at_any_size(spark, songs):
+    plays = {(song % 3 - 1, 7 * song - 20): song + 1 for song in range(songs)}
+    matrix = wide_matrix(plays_table(spark, plays))
+    assert matrix.columns == ["block", "user_id", "user_idx", "song_ids", "plays"]
+    cells = [(row[1], *cell) for row in rows_of(matrix) for cell in zip(*row[3:], strict=True)]
+    pairs = [(user, song) for user in (-1, 0, 1) for _, song in plays]
+    assert sorted(cells) == [(*pair, plays.get(pair, 0)) for pair in pairs]
+
+
+def test_sheets_are_headed_by_song_ids_and_hold_every_cell(spark, tmp_path):
+    plays = {(song % 5, song): song for song in range(1, 301)}
+    write_matrix_sheets(plays_table(spark, plays), str(tmp_path), users_per_sheet=3)
+    sheets = [path.read_text().splitlines() for path in tmp_path.rglob("part-*")]
+    rows = [(int(row.pop("user_id")), row) for lines in sheets for row in csv.DictReader(lines)]
+    cells = {(user, int(song)): int(count) for user, row in rows for song, count in row.items()}
+    assert len(sheets) == 4
+    assert cells == {(user, song): 0 for user in range(5) for _, song in plays} | plays
+
+
+def test_cells_are_looked_up_in_an_export(spark, folder):
+    MatrixExport(spark, folder).write(plays_table(spark, {(1, 10): 4, (2, 20): 1}))
+    asked = [(1, 10), (1, 10), (1, 20), (1, 30), (3, 30), (None, 10)]
+    found = MatrixExport(spark, folder).look_up(table(spark, "user_id long, song_id long", asked))
+    unknown = [(1, 30, "unknown_song", None), (3, 30, "unknown_user", None)]
+    assert_same_rows(found, [(1, 10, "found", 4), (1, 20, "found", 0), *unknown])
 
 
 def test_a_long_vector_is_cut_into_pieces(spark):
