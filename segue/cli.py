@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.operators.events import to_interactions
-from segue.operators.profile import profile_by_scope
+from segue.operators.profile import profile_aggregates, profile_by_scope
 from segue.operators.quality import EXPANDED
 from segue.operators.run_history import flatten_runs
 from segue.plans.batch_run import run_batch
@@ -17,7 +17,9 @@ from segue.plans.datasets import build_datasets, read_events
 from segue.plans.experiments import report_rows, run_suite, run_sweep, run_tracked
 from segue.plans.file_loading import load_folder, validate_folder
 from segue.plans.ledger import RunLedger
+from segue.plans.matrix_export import write_matrix_sheets
 from segue.plans.model_store import ModelStore
+from segue.plans.promotion import ModelService
 from segue.plans.publishing import serve_requests, write_recommendations
 from segue.queries.catalog import all_queries
 from segue.recommend.model import fit_model
@@ -100,6 +102,19 @@ def sweep(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_sweep(read_events(spark, args.events), spark.read.parquet(args.configs), args.output)
 
 
+def promote(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Put the best configuration for each list length into service, if it beats popularity."""
+    service = ModelService(spark, args.output)
+    return service.promote(read_events(spark, args.events), spark.read.parquet(args.configs))
+
+
+def matrix(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the zero-filled user-by-song matrix as sheets."""
+    interactions = to_interactions(read_events(spark, args.events))
+    write_matrix_sheets(interactions, args.output)
+    return interactions.agg(*profile_aggregates())
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the result of a ready-made query as Parquet."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -137,6 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(track, "events", "output", settings=True)
     add(suite, "events", "output")
     add(sweep, "events", "configs", "output")
+    add(promote, "events", "configs", "output")
+    add(matrix, "events", "output")
     add(query, "name", "data_dir", "output")
     return parser
 

@@ -42,6 +42,20 @@ def winning_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def standard_tags(runs: DataFrame) -> list[DataFrame]:
+    """Tags for flattened runs, to be set in this order: their project, candidates and winners."""
+
+    def tagged(chosen: DataFrame, key: Column, value: Column) -> DataFrame:
+        return chosen.select("run_id", key.alias("tag_key"), value.alias("tag_value"))
+
+    stage = F.concat(F.lit("stage/"), "experiment")
+    return [
+        tagged(runs, F.lit("project"), F.col("experiment")),
+        tagged(_competing(runs), stage, F.lit("candidate")),
+        tagged(winning_runs(runs), stage, F.lit("best")),
+    ]
+
+
 def setting_effects(runs: DataFrame) -> DataFrame:
     """Mean hit rate per value of each setting, and its lift over runs on the same data and k."""
     peer_keys = ["dataset_sha256", "k"]

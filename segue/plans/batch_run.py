@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from segue.evaluation.metrics import Evaluation
 from segue.operators.fingerprints import dataset_sha256
-from segue.operators.matrix import dense_index, wide_matrix
+from segue.operators.matrix import dense_index
 from segue.operators.popularity import chart_order, user_totals
 from segue.operators.profile import profile_aggregates
 from segue.operators.quality import audit_aggregates, tallied_interactions
@@ -29,8 +30,6 @@ SUMMARY_SCHEMA = (
     "matrix_density double, total_plays long, users_evaluated long, hits long, "
     "hit_rate_at_k double, precision_at_k double, mrr_at_k double, catalog_coverage double"
 )
-# Up to this many songs the matrix is exported as a pivot that a person can read.
-READABLE_WIDTH = 100
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ def run_batch(
     Invalid rows go to ``output/quarantine``. If ``strict``, one of them stops the job.
     """
     dataset = prepare_dataset(events, output, [settings], strict)
-    return report_run(dataset, output, settings)
+    return report_run(dataset, output, dataset.model(settings))
 
 
 def prepare_dataset(
@@ -69,9 +68,9 @@ def prepare_dataset(
 ) -> Dataset:
     """Validate, audit, profile, fit and evaluate once, for runs with any of the given settings."""
     spark = events.sparkSession
-    rejected_rows = quarantine(events, output, strict).count()
-    tallies, sha256 = run_together(
+    rejected_rows, tallies, sha256 = run_together(
         spark,
+        lambda: quarantine(events, output, strict).count(),
         lambda: materialize(tallied_interactions(events), "interactions"),
         lambda: dataset_sha256(events),
     )
@@ -90,9 +89,9 @@ def prepare_dataset(
     return Dataset(figures | audit.asDict() | profile.asDict(), evaluation, song_index)
 
 
-def report_run(dataset: Dataset, output: str, settings: Settings) -> Run:
-    """Write the evidence of one configuration. The summary is written last."""
-    model, evaluation = dataset.model(settings), dataset.evaluation
+def report_run(dataset: Dataset, output: str, model: Model) -> Run:
+    """Write the evidence of one of the dataset's models. The summary is written last."""
+    settings, evaluation = model.settings, dataset.evaluation
     spark = model.songs.sparkSession
     metrics, *_ = run_together(
         spark,
@@ -107,15 +106,15 @@ def report_run(dataset: Dataset, output: str, settings: Settings) -> Run:
 
 def _export_tables(dataset: Dataset, model: Model, output: str) -> None:
     interactions, songs = model.interactions, model.songs
-    readable = dataset.figures["songs"] <= READABLE_WIDTH
-    cells = interactions.select(*PAIR, "play_count")
     volume = user_totals(interactions).select("user_id", "play_count")
     tables = {
         "aggregated_interactions": interactions,
-        "user_item_matrix": wide_matrix(cells) if readable else cells,
+        "user_item_matrix": interactions.select(*PAIR, "play_count"),
         "song_popularity": songs.select("song_id", "play_count").orderBy(*chart_order()),
         "user_volume": volume.orderBy(F.desc("play_count"), "user_id"),
     }
-    for name, table in tables.items():
-        write_csv(table, f"{output}/{name}")
-    write_json(dataset.song_index, f"{output}/song_to_idx")
+    run_together(
+        songs.sparkSession,
+        *(partial(write_csv, table, f"{output}/{name}") for name, table in tables.items()),
+        partial(write_json, dataset.song_index, f"{output}/song_to_idx"),
+    )

@@ -1,6 +1,6 @@
 """Tracked runs, the standard suite of them, and sweeps over a table of configurations."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 from typing import Any
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from segue.evaluation.metrics import evaluate_configs
 from segue.operators.events import ORIGINAL, append_sources, to_interactions
+from segue.operators.fingerprints import dataset_sha256
 from segue.operators.quality import EXPANDED
 from segue.operators.run_history import FINISHED
 from segue.plans.batch_run import SUMMARY_SCHEMA, Dataset, prepare_dataset, report_run, run_batch
 from segue.plans.datasets import publish_datasets
 from segue.plans.ledger import RunLedger
 from segue.plans.model_store import ModelStore
-from segue.schema import RATE_COLUMNS, SETTINGS_SCHEMA
+from segue.schema import RATE_COLUMNS, SETTING_COLUMNS, SETTINGS_SCHEMA
 from segue.session import run_together
 from segue.settings import DEFAULTS, STANDARD_RUNS, Settings
 from segue.sources.exports import write_json
@@ -36,12 +37,15 @@ def run_tracked(
     root: str,
     ledger: RunLedger,
     settings: Settings = DEFAULTS,
-    data_type: str = EXPANDED_DATA,
+    tags: Mapping[str, str] | None = None,
 ) -> str:
-    """Run the batch job into ``root/<run name>``, record it in the ledger and return its id."""
+    """Run the batch job into ``root/<run name>``, record it in the ledger and return its id.
+
+    The run is tagged with ``dataset_sha256``, ``data_type`` and the given ``tags`` of any name.
+    """
     folder = f"{root}/{settings.run_name}"
     prepare = partial(prepare_dataset, events, folder, [settings])
-    return _track(prepare, folder, ledger, settings, data_type)
+    return _track(prepare, folder, ledger, settings, tags or {})
 
 
 def run_suite(
@@ -70,7 +74,7 @@ def run_suite(
         folder = f"{root}/runs/{settings.run_name}"
         run_id = _finished_run(ledger, folder, dataset)
         if run_id is None:
-            run_id = _track(lambda: dataset, folder, ledger, settings, EXPANDED_DATA)
+            run_id = _track(lambda: dataset, folder, ledger, settings, {})
         return entry(settings.run_name, run_id, settings)
 
     def expanded() -> list[dict[str, Any]]:
@@ -89,13 +93,20 @@ def report_rows(report: DataFrame) -> DataFrame:
 
 
 def run_sweep(events: DataFrame, configs: DataFrame, output: str) -> DataFrame:
-    """Evaluate the configurations whose ``config_id`` has no result in ``output`` yet."""
+    """One result per configuration, kept in ``output`` under its ``config_id``.
+
+    A stored result is used again only if it is for the same settings and the same events.
+    """
     results = KeyedTable(events.sparkSession, output, ["config_id"])
+    digest = F.lit(dataset_sha256(events))
+    pending = configs.fillna(asdict(DEFAULTS))
     if results.exists():
-        configs = configs.join(results.read(), "config_id", "left_anti")
-    if not (results.exists() and configs.isEmpty()):
-        results.upsert(evaluate_configs(to_interactions(events), configs))
-    return results.read()
+        current = results.read().where(F.col("dataset_sha256") == digest)
+        pending = pending.join(current, ["config_id", *SETTING_COLUMNS], "left_anti")
+    if not (results.exists() and pending.isEmpty()):
+        evaluated = evaluate_configs(to_interactions(events), pending)
+        results.upsert(evaluated.withColumn("dataset_sha256", digest))
+    return results.read().join(configs, "config_id", "left_semi").drop("dataset_sha256")
 
 
 def _track(
@@ -103,17 +114,19 @@ def _track(
     folder: str,
     ledger: RunLedger,
     settings: Settings,
-    data_type: str,
+    tags: Mapping[str, str],
 ) -> str:
     spark = ledger.spark
     with ledger.track(EXPERIMENT, settings, folder) as record:
+        record.tags.update({"data_type": EXPANDED_DATA, **tags})
         dataset = prepare()
-        record.tags.update(dataset_sha256=dataset.figures["dataset_sha256"], data_type=data_type)
+        record.tags.update(dataset_sha256=dataset.figures["dataset_sha256"])
+        model = dataset.model(settings)
         identity = literal_table(spark, [{"run_id": record.run_id}], "run_id string")
         run, *_ = run_together(
             spark,
-            lambda: report_run(dataset, folder, settings),
-            lambda: ModelStore(spark, f"{folder}/model").save(dataset.model(settings)),
+            lambda: report_run(dataset, folder, model),
+            lambda: ModelStore(spark, f"{folder}/model").save(model),
             lambda: write_json(identity, f"{folder}/run_id"),
         )
         record.metrics.update(run.summary.select(RATE_COLUMNS).first().asDict())
@@ -126,5 +139,5 @@ def _finished_run(ledger: RunLedger, folder: str, dataset: Dataset) -> str | Non
     last = attempts.orderBy(F.desc("started_at")).first()
     if last is None or last.run_status != FINISHED:
         return None
-    same_data = last.run_tags.dataset_sha256 == dataset.figures["dataset_sha256"]
+    same_data = last.run_tags.get("dataset_sha256") == dataset.figures["dataset_sha256"]
     return last.run_id if same_data else None

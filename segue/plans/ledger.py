@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segue.operators.run_history import FAILED, FINISHED, RUNNING
 from segue.schema import SETTINGS_SCHEMA
@@ -19,7 +21,7 @@ from segue.sources.tables import literal_table
 LEDGER_SCHEMA = (
     "run_id string, experiment string, run_status string, "
     f"started_at timestamp_ntz, ended_at timestamp_ntz, {SETTINGS_SCHEMA}, "
-    "run_tags struct<dataset_sha256 string, data_type string, note string>, "
+    "run_tags map<string, string>, "
     "metric_log array<struct<metric_name string, metric_value double, logged_at timestamp_ntz>>, "
     "output_path string"
 )
@@ -46,10 +48,40 @@ class RunLedger:
         return self._table.read() if self._table.exists() else self._rows()
 
     def import_runs(self, runs: DataFrame) -> None:
-        """Copy runs from another ledger; the columns that they lack are null."""
+        """Copy runs from another ledger; the columns that they lack are null.
+
+        Where ``run_tags`` is a struct, each of its non-null fields becomes a tag.
+        """
+        tags = runs.schema["run_tags"].dataType if "run_tags" in runs.columns else None
+        if isinstance(tags, StructType):
+            values = F.array([F.col("run_tags")[name].cast("string") for name in tags.names])
+            fields = F.map_from_arrays(F.lit(tags.names), values)
+            present = F.map_filter(fields, lambda _, value: value.isNotNull())
+            runs = runs.withColumn("run_tags", F.when(F.col("run_tags").isNotNull(), present))
         empty = self._rows()
         self._record(empty.unionByName(runs, allowMissingColumns=True).select(empty.columns))
 
+    def tags(self) -> DataFrame:
+        """One row of ``run_id``, ``tag_key`` and ``tag_value`` per tag."""
+        return self.runs().select("run_id", F.explode("run_tags").alias("tag_key", "tag_value"))
+
+    def set_tags(self, tags: DataFrame) -> None:
+        """Set a table of tags in one step. Each replaces its key's value and keeps other tags.
+
+        Rows with a null or an unknown run are ignored. Of two values for a key, the greater wins.
+        """
+        as_map = F.map_from_entries(F.collect_list(F.struct("tag_key", "tag_value")))
+        given = (
+            tags.dropna(subset=["tag_key", "tag_value"])
+            .groupBy("run_id", "tag_key")
+            .agg(F.max("tag_value").alias("tag_value"))
+            .groupBy("run_id")
+            .agg(as_map.alias("given"))
+        )
+        kept = F.map_filter("run_tags", lambda key, _: ~F.map_contains_key("given", key))
+        merged = F.coalesce(F.map_concat(kept, "given"), "given")
+        self._record(self.runs().join(given, "run_id").withColumn("run_tags", merged).drop("given"))
+
     @contextmanager
     def track(self, experiment: str, settings: Settings, output: str) -> Iterator[OpenRun]:
         """Record the enclosed work as a run.

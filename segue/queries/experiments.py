@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import row_count
-from segue.operators.run_history import flatten_runs, rerun_agreement, setting_effects, winning_runs
+from segue.operators.run_history import (
+    flatten_runs,
+    rerun_agreement,
+    setting_effects,
+    standard_tags,
+    winning_runs,
+)
+from segue.plans.ab_testing import run_ab_test
 from segue.plans.batch_run import run_batch
 from segue.plans.experiments import report_rows, run_suite, run_sweep, run_tracked
 from segue.plans.ledger import RunLedger
-from segue.queries.inputs import play_events
+from segue.plans.promotion import ModelService
+from segue.queries.inputs import SERVING_START, play_events
 from segue.schema import RATE_COLUMNS, SETTING_COLUMNS
-from segue.settings import PLAY_WEIGHTED
+from segue.settings import DEFAULTS, PLAY_WEIGHTED
 from segue.sources.scratch import scratch_path
 from segue.sources.tables import read_table
 
@@ -51,6 +59,31 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sweep(play_events(spark, data_dir), configs, scratch_path(spark, "sweep"))
 
 
+def select_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each list length, the best configuration and whether it went into service."""
+    service = ModelService(spark, scratch_path(spark, "service"))
+    configs = read_table(spark, data_dir, "run_configs")
+    winner = ["k", "config_id", "n_neighbors", "score_policy", "hits"]
+    outcome = ["baseline_hits", "is_promoted", "published_rows", "published_songs"]
+    return service.promote(play_events(spark, data_dir), configs).select(*winner, *outcome)
+
+
+def ab_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hit rates of the default and the play-weighted model, each serving half of the users."""
+    events, requests = play_events(spark, data_dir), read_table(spark, data_dir, "rec_requests")
+    output = scratch_path(spark, "ab-test")
+    return run_ab_test(events, requests, output, "ab", SERVING_START, DEFAULTS, PLAY_WEIGHTED)
+
+
+def tag_ledger_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tags of a copy of the ledger, after its projects, candidates and winners are marked."""
+    ledger = RunLedger(spark, scratch_path(spark, "ledger"))
+    ledger.import_runs(read_table(spark, data_dir, "experiment_runs"))
+    for tags in standard_tags(flatten_runs(ledger.runs())):
+        ledger.set_tags(tags)
+    return ledger.tags()
+
+
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """One comparable row per run in the ledger, with its final metrics."""
     identity = ["run_id", "experiment", "run_status", "run_name", "dataset_sha256"]

@@ -7,10 +7,14 @@ columns of the queries that contain them.
 from segue.queries.evaluation_sql import STANDARD_CONFIGS
 from segue.queries.shared_sql import (
     IS_ORIGINAL,
+    PLAY_WEIGHT,
+    answers,
     audit,
     configs,
     interactions,
     leave_one_out,
+    lists,
+    neighbors,
     profile,
 )
 
@@ -111,3 +115,59 @@ RUN_REPRODUCIBILITY = f"""
            incomplete_runs = 0 AND metrics_disagreeing = 0 AS is_reproducible
     FROM runs WHERE run_status = 'FINISHED' AND run_name IS NOT NULL AND dataset_sha256 IS NOT NULL
     GROUP BY dataset_sha256, run_name HAVING count(*) >= 2"""
+
+TAG_LEDGER_RUNS = f"""
+    WITH {_RUNS}
+    SELECT * FROM (SELECT run_id, experiment AS project, run_tags.* FROM experiment_runs)
+    UNPIVOT (tag_value FOR tag_key IN (project, dataset_sha256, data_type, note))
+    UNION ALL
+    SELECT run_id, 'stage/' || experiment,
+           if(run_id IN (SELECT run_id FROM ({BEST_RUNS})), 'best', 'candidate')
+    FROM competing"""
+
+# The choice of a model, without the sizes of the lists that are then published.
+PROMOTION_DECISIONS = f"""
+    WITH winners AS MATERIALIZED (
+        SELECT k, config_id, n_neighbors, score_policy, hits FROM ({PARAMETER_SWEEP})
+        WHERE outcome = 'ok'
+        QUALIFY row_number() OVER (
+            PARTITION BY k
+            ORDER BY hits DESC, round(mrr_at_k, 9) DESC, catalog_coverage DESC, config_id
+        ) = 1
+    ),
+    configs AS (SELECT 1 AS n_neighbors, k, 'simple' AS score_policy FROM winners),
+    {interactions()}, {leave_one_out()}
+    SELECT winners.*, metrics.hits AS baseline_hits, winners.hits > metrics.hits AS is_promoted
+    FROM winners JOIN metrics USING (k)"""
+
+AB_TEST_REPORT = f"""
+    WITH {answers("received_at < '2024-04-01'", "requested_at >= '2024-04-01'")},
+    inter_b AS (SELECT * FROM inter), {neighbors(6, "_b")},
+    {lists(10, PLAY_WEIGHT, "_b", users="requests")}, {interactions("_all")},
+    shown AS (SELECT *, 'control' AS arm FROM lists UNION ALL SELECT *, 'treatment' FROM lists_b),
+    asked AS (
+        SELECT *, if(sha256('ab:' || user_id)[1] < '8', 'control', 'treatment') AS arm
+        FROM requests WHERE outcome = 'answered'
+    ),
+    followed AS (
+        SELECT DISTINCT request_id, true AS hit
+        FROM asked JOIN shown USING (user_id, arm) JOIN clean_all USING (user_id, song_id)
+        WHERE rank <= k AND last_played >= requested_at
+            AND last_played < requested_at + INTERVAL 7 DAY
+    ),
+    per_user AS (
+        SELECT arm, count(*) AS n, count(hit) AS h,
+               sum(h) OVER (PARTITION BY arm) / sum(n) OVER (PARTITION BY arm) AS rate
+        FROM asked LEFT JOIN followed USING (request_id) GROUP BY arm, user_id
+    ),
+    arms AS (
+        SELECT arm, count(n) AS users, coalesce(sum(n), 0)::BIGINT AS requests,
+               coalesce(sum(h), 0)::BIGINT AS hits, max(rate) AS hit_rate,
+               sqrt(sum((h - rate * n) ** 2)) / sum(n) AS std_error
+        FROM (VALUES ('control'), ('treatment')) AS names(arm) LEFT JOIN per_user USING (arm)
+        GROUP BY arm
+    )
+    SELECT arms.*,
+           (b.hit_rate - a.hit_rate)
+               / nullif(sqrt(a.std_error ** 2 + b.std_error ** 2), 0) AS z_score
+    FROM arms, arms a, arms b WHERE a.arm = 'control' AND b.arm = 'treatment'"""

@@ -3,6 +3,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from segue import (
     InvalidEventsError,
@@ -12,11 +13,15 @@ from segue import (
     run_batch,
     run_suite,
     run_sweep,
+    to_interactions,
 )
 from segue.operators.run_history import flatten_runs
 from segue.plans.experiments import report_rows
+from segue.plans.promotion import ModelService
 from segue.schema import METRIC_COLUMNS, SETTINGS_SCHEMA
 from segue.settings import PLAY_WEIGHTED
+from segue.sources.versions import VersionedFolder
+from tests import brute_force
 from tests.demo import base_events, expanded_events
 from tests.support import assert_same_rows, rows_of, stop_at, table
 
@@ -70,7 +75,8 @@ def test_a_restart_repeats_only_the_stopped_run(spark, suite):
 def test_a_run_leaves_its_evidence_once(suite):
     run = f"{suite[0]}/runs/original"
     assert len(csv_rows(f"{run}/aggregated_interactions")) == 14
-    assert [row["101"] for row in csv_rows(f"{run}/user_item_matrix")] == ["5", "11", "0"]
+    cells = {tuple(map(int, row.values())) for row in csv_rows(f"{run}/user_item_matrix")}
+    assert len(cells) == 14 and {(1, 101, 5), (2, 101, 11)} <= cells
     assert csv_rows(f"{run}/song_popularity")[0] == {"song_id": "104", "play_count": "18"}
     assert csv_rows(f"{run}/user_volume") == [{"user_id": u, "play_count": "20"} for u in "123"]
     assert {row["rank"] for row in csv_rows(f"{run}/leave_one_out_details")} == {"4", "5", ""}
@@ -95,7 +101,12 @@ def test_a_run_in_progress_is_not_finished_and_earlier_runs_stay(spark, folder,
     ledger.import_runs(earlier)
     with ledger.track("trial", Settings(), "somewhere") as run:
         assert ledger.runs().where(f"run_id = '{run.run_id}'").first().run_status == "RUNNING"
-    after = ledger.runs().select(earlier.columns)
+        run.tags["Any name/é"] = " any value "
+    assert (run.run_id, "Any name/é", " any value ") in rows_of(ledger.tags())
+    tags = F.col("run_tags")
+    fields = F.struct([tags[name].alias(name) for name in ("dataset_sha256", "data_type", "note")])
+    after = ledger.runs().withColumn("run_tags", F.when(tags.isNotNull(), fields))
+    after = after.select(earlier.columns)
     assert earlier.exceptAll(after).isEmpty()
     assert rows_of(after.exceptAll(earlier), ["run_id", "run_status"]) == [(run.run_id, "FINISHED")]
 
@@ -108,3 +119,47 @@ def test_a_sweep_records_each_configuration_once(spark, folder):
     run_sweep(events, configs, folder)
     results = run_sweep(events, configs, folder).select("config_id", "outcome", "hits")
     assert_same_rows(results, [(1, "ok", 5), (2, "bad_k", None), (3, "ok", 6)])
+
+
+def test_a_sweep_evaluates_changed_settings_and_changed_events_again(spark, folder):
+    def swept(events, n_neighbors, k):
+        rows = [(1, n_neighbors, k, None, None)]
+        configs = table(spark, f"config_id long, {SETTINGS_SCHEMA}", rows)
+        results = run_sweep(events, configs, folder)
+        return rows_of(results, ["n_neighbors", "users_evaluated", "hits"])
+
+    assert swept(expanded_events(spark), 3, 3) == [(3, 13, 5)]
+    assert swept(expanded_events(spark), 5, 5) == [(5, 13, 6)]
+    assert swept(base_events(spark), 5, 5) == [(5, 3, 2)]
+
+
+def test_setting_a_tag_replaces_only_that_tag_and_a_stop_changes_nothing(spark, folder):
+    def tags(*rows):
+        return table(spark, "run_id string, tag_key string, tag_value string", rows)
+
+    ledger = RunLedger(spark, folder)
+    ledger.import_runs(table(spark, "run_id string", [("a",), ("b",)]))
+    ledger.set_tags(tags(("a", "x", "1"), ("a", "X", ""), ("b", "x", None), ("c", "x", "1")))
+    with stop_at(VersionedFolder, "publish"):
+        ledger.set_tags(tags(("a", "X", "lost")))
+    ledger.set_tags(tags(("a", "x", "2")))
+    assert_same_rows(ledger.tags(), [("a", "x", "2"), ("a", "X", "")])
+
+
+def test_the_winner_is_served_only_if_it_beats_popularity_and_a_stop_keeps_it(spark, folder):
+    rows = [(1, 5, 5, None, None), (2, 7, None, "l1", "weighted_log1p"), (3, 0, 2, None, None)]
+    configs = table(spark, f"config_id long, {SETTINGS_SCHEMA}", [*rows, (4, 3, 3, "l9", None)])
+    events, service = expanded_events(spark), ModelService(spark, folder)
+    columns = ["k", "config_id", "is_promoted", "published_rows", "published_songs"]
+    decisions = rows_of(service.promote(events, configs), columns)
+    with stop_at(ModelStore, "save"):
+        service.promote(base_events(spark), configs.where("config_id = 3"))
+    plays = {row[:2]: row[2] for row in rows_of(to_interactions(events))}
+    expected = []
+    for settings, config_id, promoted in ((PLAY_WEIGHTED, 2, True), (Settings(1, 2), 3, False)):
+        lists = brute_force.list_rows(plays, range(1, 14), settings)
+        assert service.model(settings.k).settings == settings
+        assert_same_rows(service.lists(settings.k), lists)
+        songs = {row[2] for row in lists}
+        expected.append((settings.k, config_id, promoted, len(lists), len(songs)))
+    assert_same_rows(decisions, expected)
