@@ -1,5 +1,6 @@
 """Row digests and seeded randomness that don't depend on partitioning or time zone."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -26,6 +27,14 @@ def uniform(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
+def hmac_sha256(key: str, text: Column) -> Column:
+    """The HMAC (RFC 2104) of UTF-8 text, in hex. The query plan gives the key away."""
+    secret = key.encode()
+    block = (secret if len(secret) <= 64 else hashlib.sha256(secret).digest()).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))), 256)
+
+
 def _as_text(field: StructField) -> Column:
     value = column_named(field.name)
     if isinstance(field.dataType, TimestampNTZType):

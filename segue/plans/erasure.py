@@ -9,73 +9,62 @@ from segue.operators.events import to_interactions
 from segue.operators.fingerprints import dataset_sha256
 from segue.session import run_together
 from segue.sources.exports import write_parquet
+from segue.sources.partitioned import PART, PartitionedTables
 from segue.sources.scratch import materialize
-from segue.sources.versions import Version, VersionedFolder
+from segue.sources.versions import ChangeId
 
 TABLES = ("events", "interactions")
+BUCKETS = 16
 
 
 class ListeningHistory:
     """Stored ``events`` and ``interactions`` from which users can be erased for good.
 
-    Older versions would keep the erased rows, so these are plain tables, rewritten in place. The
-    rows to keep are first copied to ``staged`` and a journal notes that the copy is whole. A stop
-    before that note leaves the tables untouched; after it, the next call finishes the rewrite.
+    Both are bucketed by user, and an erasure rewrites only the buckets that hold an erased one.
+    Readers see both tables either with or without those users, and no copy of them stays.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._journal = VersionedFolder(spark, f"{root}/journal")
+        self._tables = PartitionedTables(spark, root)
 
-    def create(self, events: DataFrame) -> None:
-        """Store all events, invalid ones too, and their interactions."""
-        self._journal.publish(self._journal.latest().emptied(), [])
-        run_together(
-            self.spark,
-            lambda: write_parquet(events, f"{self.root}/events"),
-            lambda: write_parquet(to_interactions(events), f"{self.root}/interactions"),
-        )
+    def create(self, events: DataFrame, buckets: int = BUCKETS) -> None:
+        """Store all events, invalid ones too, and their interactions.
+
+        Choose many more ``buckets`` than one erasure has users, so that most stay untouched.
+        """
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+        tables = zip(TABLES, (events, to_interactions(events)), strict=True)
+        self._tables.create(**{name: rows.withColumn(PART, bucket) for name, rows in tables})
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        return self._tables.read(table).drop(PART)
 
     def erase(self, requests: DataFrame) -> DataFrame:
-        """Erase every ``user_id`` in ``requests``, and report per song what went and what stays."""
+        """Erase every ``user_id`` in ``requests``, and report per song what went and what stays.
+
+        A restart with the same users completes a stopped erasure and gives the same report.
+        """
         users = materialize(requests.select("user_id").dropna().distinct(), "erased-users")
         digest = dataset_sha256(users)
-        entry = self._journal.latest()
-        if entry.details.get("staged_for", digest) != digest:
-            entry = self._rewrite(entry)
-        if "staged_for" not in entry.details:
-            entry = self._journal.publish(entry, [self._stage(users)], staged_for=digest)
-        self._rewrite(entry)
+        report = f"{self.root}/reports/{digest}"
+        self._tables.finish()
+        if not self._tables.versions.current().includes(ChangeId(digest)):
+            erased = self.read("interactions").join(users, "user_id", "left_semi")
+            write_parquet(_per_song(erased, "removed"), report)
+            self._rewrite_without(users, ChangeId(digest))
         run_together(self.spark, *(partial(self._verify, table, users) for table in TABLES))
-        removed = self.spark.read.parquet(*entry.folders)
         left = _per_song(self.read("interactions"), "left")
-        return removed.join(left, "song_id", "full").fillna(0)
-
-    def _stage(self, users: DataFrame) -> str:
-        """Copy the rows to keep, and return the folder of the per-song totals of the others."""
-
-        def keep(table: str) -> None:
-            rows = self.read(table)
-            kept = rows.join(users, "user_id", "left_anti").select(rows.columns)
-            write_parquet(kept, f"{self.root}/staged/{table}")
-
-        folder = self._journal.draft()
-        erased = self.read("interactions").join(users, "user_id", "left_semi")
-        removed = _per_song(erased, "removed")
-        copies = [partial(keep, table) for table in TABLES]
-        run_together(self.spark, lambda: write_parquet(removed, folder), *copies)
-        return folder
-
-    def _rewrite(self, entry: Version) -> Version:
-        def restore(table: str) -> None:
-            write_parquet(self.read(f"staged/{table}"), f"{self.root}/{table}")
-
-        run_together(self.spark, *(partial(restore, table) for table in TABLES))
-        return self._journal.publish(entry, entry.folders)
+        return self.spark.read.parquet(report).join(left, "song_id", "full").fillna(0)
+
+    def _rewrite_without(self, users: DataFrame, change: ChangeId) -> None:
+        theirs = self._tables.read("events").join(users, "user_id", "left_semi")
+        buckets = [row[PART] for row in theirs.select(PART).distinct().collect()]
+        chosen = F.col(PART).isin(buckets)
+        affected = {name: self._tables.read(name).where(chosen) for name in TABLES}
+        kept = {name: rows.join(users, "user_id", "left_anti") for name, rows in affected.items()}
+        self._tables.rewrite(buckets, kept, [], change)
 
     def _verify(self, table: str, users: DataFrame) -> None:
         remaining = self.read(table).select("user_id").distinct()

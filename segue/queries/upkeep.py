@@ -1,4 +1,6 @@
-"""Queries that change stored tables and models: late deliveries and erasure."""
+"""Queries that change stored tables and models: deliveries, rebuilds, erasure and retention."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,12 +8,20 @@ from segue.operators.events import to_interactions
 from segue.plans.deliveries import InteractionStore, refresh_with_delivery
 from segue.plans.erasure import ListeningHistory
 from segue.plans.publishing import PublishedLists
-from segue.queries.inputs import fitted_model, interactions, play_events, saved_model
-from segue.recommend.model import refresh_model
+from segue.plans.rebuild import Publication
+from segue.plans.release import release_history
+from segue.plans.retention import EventStore
+from segue.queries.inputs import interactions, play_events, saved_model
+from segue.recommend.model import fit_model
+from segue.recommend.refresh import refresh_model
 from segue.session import run_together
 from segue.sources.scratch import materialize, scratch_path
 from segue.sources.tables import read_table
 
+RETENTION_CUTOFFS = (date(2024, 3, 1), date(2024, 4, 1))
+# A public key for the demonstration. A real release takes a secret one.
+DEMO_RELEASE_KEY = "demo-release"
+
 
 def merge_interaction_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored interactions after the backfill is merged in, with what happened to each row."""
@@ -23,12 +33,12 @@ def merge_interaction_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's neighbours after the backfill, each with the rank that it had before."""
     delivery = read_table(spark, data_dir, "play_backfill")
-    return refresh_with_delivery(saved_model(spark, data_dir), delivery)
+    return refresh_with_delivery(saved_model(spark, data_dir, refreshable=True), delivery)
 
 
 def publish_recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the published lists that the backfill changes."""
-    model = fitted_model(spark, data_dir)
+    model = fit_model(interactions(spark, data_dir), refreshable=True)
     delivery = read_table(spark, data_dir, "play_backfill")
     new_plays = materialize(to_interactions(delivery), "new-plays")
     published = PublishedLists(spark, scratch_path(spark, "published"))
@@ -45,3 +55,25 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     history = ListeningHistory(spark, scratch_path(spark, "history"))
     history.create(play_events(spark, data_dir))
     return history.erase(read_table(spark, data_dir, "erasure_requests"))
+
+
+def expire_old_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's archived and still stored plays after two monthly runs of retention."""
+    store = EventStore(spark, scratch_path(spark, "event-store"))
+    store.create(play_events(spark, data_dir))
+    for cutoff in RETENTION_CUTOFFS:
+        store.expire(cutoff)
+    return store.totals()
+
+
+def pseudonymize_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interactions as released: keyed tokens, months, and no erased user or rare song."""
+    erasures, output = read_table(spark, data_dir, "erasure_requests"), scratch_path(spark, "out")
+    return release_history(interactions(spark, data_dir), erasures, output, DEMO_RELEASE_KEY)
+
+
+def publish_lists_from_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists of available songs from the log, the backfill and the uploads, less erased users."""
+    names = ("play_events", "play_backfill", "event_files", "erasure_requests", "song_catalog")
+    publication = Publication(spark, scratch_path(spark, "publication"))
+    return publication.rebuild(*(read_table(spark, data_dir, name) for name in names))

@@ -1,6 +1,7 @@
 """DuckDB statements of what the queries in ``upkeep`` return."""
 
 from segue.queries.shared_sql import MERGED, interactions, lists, neighbors
+from segue.queries.uploads_sql import FILE_FINGERPRINTS, LOADED
 
 _BOTH_MODELS = f"{MERGED}, {neighbors()}, {neighbors(tag='_merged')}"
 
@@ -31,3 +32,34 @@ ERASE_USERS = f"""
         FROM inter
     )
     GROUP BY song_id"""
+
+EXPIRE_OLD_EVENTS = f"""
+    WITH {interactions()}
+    SELECT user_id, song_id, sum(if(kept, 0, play_count))::BIGINT AS archived_plays,
+           count(*) FILTER (kept) AS kept_events,
+           sum(if(kept, play_count, 0))::BIGINT AS kept_plays,
+           max(last_played) AS last_played
+    FROM (SELECT *, received_at >= '2024-04-01' AS kept FROM clean) GROUP BY user_id, song_id"""
+
+# All columns of a release but the token.
+RELEASED_PLAYS = f"""
+    WITH {interactions()}
+    SELECT song_id, play_count, date_trunc('month', last_played)::DATE AS last_played_month
+    FROM inter ANTI JOIN erasure_requests USING (user_id)
+    QUALIFY count(*) OVER (PARTITION BY song_id) >= 5"""
+
+PUBLISH_LISTS_FROM_ALL_SOURCES = f"""
+    WITH {interactions("_log")}, {interactions("_new", table="play_backfill")}, {LOADED},
+    inter AS MATERIALIZED (
+        SELECT user_id, song_id, sum(play_count)::BIGINT AS play_count
+        FROM (
+            SELECT * FROM inter_log UNION ALL SELECT * FROM inter_new
+            UNION ALL
+            SELECT user_id, song_id, play_count, last_played FROM loaded
+            WHERE file_id IN (SELECT min(file_id) FROM ({FILE_FINGERPRINTS}) GROUP BY sha256_lf)
+        ) ANTI JOIN erasure_requests USING (user_id)
+        GROUP BY user_id, song_id
+    ),
+    {neighbors()},
+    {lists(offered="song_id IN (SELECT song_id FROM song_catalog WHERE is_available)")}
+    SELECT lists.*, title, artist FROM lists JOIN song_catalog USING (song_id)"""

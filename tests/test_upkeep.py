@@ -1,13 +1,17 @@
-from datetime import datetime
+import hmac
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from segue.plans import erasure
 from segue.plans.deliveries import InteractionStore
 from segue.plans.erasure import ListeningHistory
 from segue.plans.publishing import PublishedLists
+from segue.plans.rebuild import Publication
+from segue.plans.release import release_history
+from segue.plans.retention import EventStore
+from segue.sources.partitioned import PartitionedTables
 from segue.sources.versions import VersionedFolder
 from tests.support import PLAYS_SCHEMA, SOME_DAY, assert_same_rows, plays_table, stop_at, table
 
@@ -58,24 +62,89 @@ def test_published_changes_can_be_applied_twice(spark, folder):
     assert published.update(new).isEmpty()
 
 
-@pytest.mark.parametrize("stopped_write", [2, 4])
-def test_a_restart_completes_an_erasure(spark, folder, stopped_write):
-    history = ListeningHistory(spark, folder)
+# Where a rewrite can stop, and whether it has been published by then.
+STOPS = [
+    (VersionedFolder, "publish", 1, False),
+    (PartitionedTables, "_write_all", 2, True),
+    (VersionedFolder, "publish", 2, True),
+]
+
+
+@pytest.mark.parametrize(("owner", "step", "call", "published"), STOPS)
+def test_a_restart_completes_an_atomic_erasure(spark, folder, owner, step, call, published):
+    history, left = ListeningHistory(spark, folder), [row for row in EVENTS if row[0] != 1]
     history.create(table(spark, PLAYS_SCHEMA, EVENTS))
-    with stop_at(erasure, "write_parquet", call=stopped_write):
+    with stop_at(owner, step, call):
         history.erase(users(spark, 1, 1, None, 99))
-    report = history.erase(users(spark, 1, 99))
+    assert_same_rows(history.read("events"), left if published else EVENTS)
+    assert history.read("interactions").where("user_id = 1").isEmpty() == published
+    report = ListeningHistory(spark, folder).erase(users(spark, 1, 99))
     assert_same_rows(report, [(10, 1, 2, 2, 8), (11, 1, 4, 0, 0)])
-    assert_same_rows(history.read("events"), [row for row in EVENTS if row[0] != 1])
+    assert_same_rows(history.read("events"), left)
     assert stored_users(folder) == {2, 3, None}
 
 
+def test_an_erasure_rewrites_only_its_buckets_and_leaves_no_second_copy(spark, tmp_path):
+    history = ListeningHistory(spark, str(tmp_path))
+    history.create(plays_table(spark, {(user, 10): 1 for user in range(40)}), buckets=4)
+    before = set(tmp_path.glob("events/*/*.parquet"))
+    history.erase(users(spark, 1))
+    replaced = before - set(tmp_path.glob("events/*/*.parquet"))
+    assert len({path.parent for path in replaced}) == 1
+    assert not list(tmp_path.glob("staged/*"))
+
+
 def test_a_new_erasure_first_finishes_one_that_stopped_with_a_table_emptied(spark, folder):
     history = ListeningHistory(spark, folder)
-    history.create(table(spark, PLAYS_SCHEMA, EVENTS))
-    with stop_at(ListeningHistory, "_rewrite"):
+    history.create(table(spark, PLAYS_SCHEMA, EVENTS), buckets=1)
+    with stop_at(PartitionedTables, "_write_all", call=2):
         history.erase(users(spark, 1))
-    table(spark, PLAYS_SCHEMA, []).write.parquet(f"{folder}/events", mode="overwrite")
+    nothing = table(spark, f"{PLAYS_SCHEMA}, _part long", [])
+    nothing.write.parquet(f"{folder}/events", mode="overwrite", partitionBy="_part")
     assert_same_rows(history.erase(users(spark, 2)), [(10, 1, 3, 1, 5)])
     assert_same_rows(history.read("events"), [row for row in EVENTS if row[0] in (3, None)])
     assert stored_users(folder) == {3, None}
+
+
+@pytest.mark.parametrize(("owner", "step", "call", "published"), STOPS)
+def test_expired_plays_are_archived_once_and_deleted(spark, folder, owner, step, call, published):
+    days = [datetime(2024, 1, 9), datetime(2024, 2, 14), datetime(2024, 2, 15)]
+    rows = [(1, 10, 2**at, day, day) for at, day in enumerate(days)]
+    store = EventStore(spark, folder)
+    store.create(table(spark, f"{PLAYS_SCHEMA}, received_at timestamp_ntz", rows + rows))
+    before, after = [(1, 10, 0, 3, 7, days[2])], [(1, 10, 3, 1, 4, days[2])]
+    with stop_at(owner, step, call):
+        store.expire(date(2024, 2, 15))
+    assert_same_rows(store.totals(), after if published else before)
+    for cutoff in (date(2024, 2, 15), date(2024, 2, 1)):
+        EventStore(spark, folder).expire(cutoff)
+    assert_same_rows(store.totals(), after)
+    files = [pq.ParquetFile(path).read().to_pylist() for path in Path(folder).rglob("*.parquet")]
+    assert {row.get("received_at") for rows in files for row in rows} == {days[2], None}
+
+
+def test_a_release_has_keyed_tokens_and_replaces_the_one_before(spark, folder):
+    plays = plays_table(spark, {(-1, 10): 1, (2, 10): 2, (3, 10): 3, (2, 11): 4, (3, 11): 5})
+    # These keys are made up for the test.
+    for key in ("é", "long " * 20):
+        tokens = [hmac.new(key.encode(), user, "sha256").hexdigest() for user in (b"-1", b"2")]
+        expected = [(token, 10, count, date(2024, 1, 1)) for count, token in enumerate(tokens, 1)]
+        assert_same_rows(release_history(plays, users(spark, 3, None), folder, key, 2), expected)
+
+
+def test_a_rebuild_adds_sources_once_and_keeps_erased_users_out(spark, folder):
+    log = table(spark, PLAYS_SCHEMA, EVENTS)
+    text = "user_id,song_id,play_count,last_played\n2,10,3,2024-01-01\n2,12,1,2024-01-01\n"
+    texts = enumerate([text, text.replace("\n", "\r\n"), None])
+    schema = "file_id long, csv_text string, file_name string, received_at timestamp_ntz"
+    files = table(spark, schema, [(*file, "a.csv", SOME_DAY) for file in texts])
+    schema = "song_id long, title string, artist string, is_available boolean"
+    sources = log, log, files, users(spark, 1), table(spark, schema, [(12, "T", "A", True)])
+    publication = Publication(spark, folder)
+    publication.rebuild(*sources)
+    with stop_at(VersionedFolder, "publish"):
+        publication.rebuild(*sources)
+    plays = publication.model().interactions.drop("last_played")
+    assert_same_rows(plays, [(2, 10, 9), (2, 12, 1), (3, 10, 10)])
+    assert_same_rows(publication.lists(), [(3, 1, 12, 9 / 181**0.5, "personalizado", "T", "A")])
+    assert stored_users(folder) == {2, 3, None}
