@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segue.graph.clusters import cluster_bridges, mutual_clusters, with_cluster_totals
 from segue.graph.communities import find_communities
+from segue.graph.influence import listener_influence
 from segue.graph.rules import listening_rules
 from segue.graph.walks import hops_from_chart, page_rank
 from segue.operators.events import valid_events
@@ -43,3 +44,9 @@ def cold_start_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_listening_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules from two songs to a third that hold for 20 users or more, at least half of the time."""
     return listening_rules(valid_events(play_events(spark, data_dir)))
+
+
+def dominant_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's share in the neighbour links, to find accounts that decide them alone."""
+    model = fitted_model(spark, data_dir)
+    return listener_influence(model.interactions, model.neighbors)

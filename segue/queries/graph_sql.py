@@ -74,3 +74,19 @@ CO_LISTENING_RULES = f"""
     WHERE song_id NOT IN (song_a, song_b)
     GROUP BY song_a, song_b, song_id, co_listeners, listeners
     HAVING support_users >= 20 AND confidence >= 0.5"""
+
+DOMINANT_LISTENERS = f"""
+    WITH {MODEL},
+    links AS (SELECT * FROM neighbors WHERE similarity > 0),
+    parts AS (
+        SELECT a.user_id, a.play_count::HUGEINT * b.play_count AS product,
+               sum(product) OVER (PARTITION BY l.song_id, l.neighbor_id) AS dot
+        FROM links l JOIN inter a ON a.song_id = l.song_id
+        JOIN inter b ON b.song_id = l.neighbor_id AND b.user_id = a.user_id
+    )
+    SELECT user_id, songs, count(dot) AS links,
+           count(*) FILTER (2 * product > dot) AS dominated_links,
+           count(*) FILTER (product = dot) AS sole_links,
+           coalesce(sum(product / dot) / (SELECT count(*) FROM links), 0) AS influence
+    FROM (SELECT user_id, count(*) AS songs FROM inter GROUP BY user_id)
+    LEFT JOIN parts USING (user_id) GROUP BY user_id, songs"""

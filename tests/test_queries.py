@@ -12,6 +12,7 @@ from segue.queries import (
     experiments_sql,
     graph_sql,
     streams_sql,
+    upkeep_sql,
 )
 from segue.queries.catalog import MODULES, all_queries
 from tests.awkward import awkward_tables, write_tables
@@ -34,6 +35,8 @@ SQL = WHOLE_SQL | {
     "metric_confidence_intervals": evaluation_sql.METRIC_ESTIMATES,
     "song_centrality": graph_sql.SONG_IN_DEGREES,
     "stream_heavy_songs": streams_sql.HEAVY_SONGS_OF_A_SMALL_CATALOG,
+    "select_and_promote_model": experiments_sql.PROMOTION_DECISIONS,
+    "pseudonymize_history": upkeep_sql.RELEASED_PLAYS,
 }
 
 
