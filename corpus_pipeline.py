@@ -37,13 +37,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms. Every row stays, and a null text stays null.
 
-    A date's pseudonym may have another length, so ``n_chars`` is set to that of the new text.
+    A date's pseudonym may have another length, and ``n_chars`` then changes by as much.
     """
-    hidden = replace_personal_data(docs, pseudonym_key(spark))
+    key = pseudonym_key(spark)
     if "n_chars" not in docs.columns:
-        return hidden
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return hidden.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return replace_personal_data(docs, key)
+    length = F.zeroifnull(F.length("text"))
+    hidden = replace_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length), key)
+    return hidden.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase, digits
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,12 +98,19 @@ def _email(match: re.Match, cipher: Feistel) -> str:
     """The domain is mapped on its own, so that colleagues still share one."""
     name, domain, alphabets = match["name"], match["domain"], (ascii_lowercase, digits)
     folded = "".join(char.lower() if char.isascii() else char for char in name)
-    new_name = cipher.derange_text(folded, alphabets, f"name at {domain.lower()}")
+    scripts = [_letters_like(char) for char in set(name) if not char.isascii()]
+    new_name = cipher.derange_text(folded, [*alphabets, *scripts], f"name at {domain.lower()}")
     new = f"{new_name}@{cipher.derange_text(domain.lower(), alphabets, 'domain')}"
     cased = (char.upper() if old in ascii_uppercase else char for char, old in zip(new, match[0]))
     return "".join(cased) + match["top"]
 
 
+def _letters_like(char: str) -> str:
+    """The characters of the same category among the 128 code points that hold this one."""
+    first = ord(char) // 128 * 128
+    return "".join(c for c in map(chr, range(first, first + 128)) if category(c) == category(char))
+
+
 def _iban(match: re.Match, cipher: Feistel) -> str | None:
     code = match[0].replace(" ", "")
     country, account = code[:2], code[4:]

@@ -78,6 +78,11 @@ def test_equal_values_stay_linked_across_spellings(new):
     assert len(set(map(datetime.strptime, dates, patterns))) == 1
 
 
+def test_a_name_in_another_script_is_replaced_within_it(spark):
+    [(new, _)] = pseudonyms(spark, ["анна@example.org"], "key").values()
+    assert re.fullmatch(r"[\u0400-\u047f]{4}@[a-z]{7}\.org", new) and "анна" not in new
+
+
 def test_another_key_gives_other_pseudonyms(spark, new):
     other = pseudonyms(spark, VALUES, "another key")
     assert all(other[value][0] != new[value] for value in VALUES)
