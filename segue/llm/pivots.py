@@ -60,6 +60,11 @@ class Pivots:
         A core is the ball of half a radius around a pivot. All its vectors are linked to each
         other, and as pivots lie far apart, no other cell is within their reach.
         """
+        slabs = [slice(start, start + _SLAB) for start in range(0, len(vectors), _SLAB)]
+        cells, core = zip(*(self._place(vectors[rows], usable[rows]) for rows in slabs))
+        return np.concatenate(cells), np.concatenate(core)
+
+    def _place(self, vectors: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cosines = unit(vectors) @ self.points.T
         cosines[np.arange(len(self.points)) >= usable[:, None]] = -np.inf
         nearest = cosines.max(axis=1, keepdims=True)
