@@ -21,7 +21,15 @@ from segue.streaming.ingest import FileIngest, InteractionUpsert, QualityMonitor
 from segue.streaming.models import ModelRefresh
 from segue.streaming.requests import RequestAnswers, RequestOutcomes
 from tests.awkward import HEADER, awkward_tables, write_tables
-from tests.support import SOME_DAY, Stopped, add_file, assert_matches_sql, assert_same_rows, rows_of
+from tests.support import (
+    SOME_DAY,
+    Stopped,
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    stop_at,
+)
 
 TABLES = awkward_tables(seed=2)
 BATCHES = 3
