@@ -8,6 +8,10 @@ N-grams outnumber a corpus's words several times, and a Spark row is far wider t
 hash. Both tables therefore hold one row per hash partition and batch of documents, with its
 n-grams packed in sorted order. A batch lists each n-gram once, so the most frequent one takes no
 more room than any other. The model is never broadcast or collected.
+
+Packing pays while a batch has many more words than there are partitions. The defaults suit tasks
+with a few hundred megabytes, up to some 100 GB of text. Beyond that, raise ``batch_bytes`` and
+``partition_words``: doubling both carries four times the corpus at the same cost per word.
 """
 
 import math
