@@ -155,10 +155,36 @@ def _remaining_links(
         }
     )
     compare = partial(_tile_links, percent=percent)
-    rows = materialize(rows, "pools")
+    rows = _without_loners(materialize(rows, "pools"), percent, block_shingles)
     return compare_in_tiles(rows, ["host"], block_shingles, compare, "low long, high long")
 
 
+def _without_loners(pools: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """Leave out sets that can't reach the threshold, since too much of them is theirs alone.
+
+    A passage that many different documents quote puts them all in one pool. This exact test takes
+    linear work and spares them the tiles. It is only worth making where a pool needs several.
+    """
+    loose = pools.where(~F.col("settled")).groupBy("host").agg(F.sum("weight").alias("weight"))
+    large = materialize(loose.where(F.col("weight") > block_shingles), "large-pools")
+    if large.isEmpty():
+        return pools
+    size = F.size("shingles").cast("long").alias("size")
+    loners = (
+        pools.join(large, "host", "left_semi")
+        .select("host", "node", size, F.explode("shingles").alias("shingle"))
+        .groupBy("host", "shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("node", "size")))
+        .where(F.col("holders") == 1)
+        .groupBy("host", "node", "size")
+        .count()
+        .where(100 * F.col("count") > (100 - percent) * F.col("size"))
+    )
+    keys = ["host", "node", "size"]
+    others = pools.select("*", size).join(materialize(loners, "loners"), keys, "left_anti")
+    return materialize(others.select(pools.columns), "pools")
+
+
 def _tile_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, percent: int) -> pa.Table:
     shingles, components = tile["shingles"], tile["component"].to_numpy()
     sides = [from_lists(shingles.take(side)) for side in (left, right)]

@@ -1,11 +1,13 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from segue.llm import text_dedup
 from segue.llm.arrays import offsets_of
+from segue.llm.joins import compare_in_tiles
 from segue.llm.sketches import EMPTY, Banding, fast_sketches
 from segue.llm.text_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.corpus import by_id, components, documents, prose, runs, words_of
@@ -53,6 +55,15 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, le
     assert by_id(found, "n_shingles", "component_id", "kept") == brute_force(texts, width)
 
 
+def test_documents_that_share_only_a_passage_never_reach_the_tiles(spark):
+    rng = random.Random(1)
+    passage = prose(rng, 120)
+    texts = [f"{passage} {prose(rng, 45)}" for _ in range(3000)]
+    with mock.patch.object(text_dedup, "compare_in_tiles", wraps=compare_in_tiles) as tiles:
+        assert near_duplicates(documents(spark, texts)).where("kept").count() == 3000
+    assert tiles.call_args.args[0].groupBy("host").count().where("count > 512").isEmpty()
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     rng = random.Random(0)
     start, end, other_end = (prose(rng, 90_000) for _ in range(3))
