@@ -43,18 +43,17 @@ def approximate_nearest(
     count: int,
     measure: Quality,
     at_least: float = 0.9,
-    breadth: int = 12,
     seed: int = 42,
 ) -> DataFrame:
     """Lists like those of ``nearest``, with exact similarities, that reach the wanted quality.
 
-    ``breadth`` is the first number both of items that a feature puts forward and of those measured.
+    At first a feature puts forward ``count`` + 2 items, and an item measures twice as many.
     """
     norms = materialize(norms.select("item", "sq_norm"), "norms")
     scaled = materialize(spread(cells.join(norms, "item"), "item", "feature"), "cells")
 
     def search(width: int) -> DataFrame:
-        shortlist = best_pairs(heaviest_partners(scaled, width), width).select(PAIR_COLUMNS)
+        shortlist = best_pairs(heaviest_partners(scaled, width), 2 * width).select(PAIR_COLUMNS)
         measured = add_dots(shortlist.withColumn("dot", F.lit(0.0)), scaled)
         return materialize(best_pairs(measured, count), "found")
 
@@ -63,7 +62,7 @@ def approximate_nearest(
         probes = materialize(scaled.join(F.broadcast(sample), "item", "left_semi"), "sample")
         return materialize(best_pairs(shared_dots(probes, scaled), count), "exact")
 
-    width = max(breadth, count + 1)
+    width = count + 2
     found, exact = run_together(cells.sparkSession, partial(search, width), search_sample)
     while not _passes_audit(found, exact, measure, at_least):
         width *= 2
