@@ -38,7 +38,7 @@ class _Division(NamedTuple):
     gain: float
 
 
-def find_communities(interactions: DataFrame, tolerance: float = 0.01, seed: int = 42) -> DataFrame:
+def find_communities(interactions: DataFrame, tolerance: float = 0.02, seed: int = 42) -> DataFrame:
     """Divide the songs, until all open moves add less than the share ``tolerance`` to modularity.
 
     Returns one row per song: ``community_id`` (the lowest song id in it), ``community_size``,
@@ -53,7 +53,7 @@ def find_communities(interactions: DataFrame, tolerance: float = 0.01, seed: int
     state = materialize(degrees.withColumn("community", F.col("song_id")), "communities")
     volume = state.agg(F.sum("degree")).first()[0] or 1.0
 
-    songs = _settle(cells, state, volume, 2 * tolerance, seed, _PROPOSALS).rated
+    songs = _settle(cells, state, volume, tolerance, seed, _PROPOSALS).rated
     state = _merge(cells, songs, volume, tolerance, seed)
     best, modularity, _ = _settle(cells, state, volume, tolerance, seed, proposals=None)
     names = best.groupBy("community").agg(

@@ -68,24 +68,14 @@ def uploads_from_folder(
     """
     source = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     if listed is None:
-        listed = list_files(spark, folder)
+        listed, text = list_files(spark, folder), _numbered_lines(source)
     else:
         times = _binary_files(spark, folder).select(_file_id(_SOURCE_PATH), "modificationTime")
         chosen = times.join(listed, "file_id", "left_semi")
         oldest = chosen.agg(F.min(F.unix_micros("modificationTime"))).first()[0] or 0
-        source = source.where(F.col(_SOURCE_TIME) >= F.timestamp_micros(F.lit(oldest)))
-    text = materialize(
-        source.select(
-            _file_id(_SOURCE_PATH),
-            F.col("_metadata.file_block_start").alias("block"),
-            _received_at(),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-        .where(F.col("line") != "")
-        .withColumn("serial", F.monotonically_increasing_id())
-        .join(listed, "file_id", "left_semi"),
-        "lines",
-    )
+        recent = source.where(F.col(_SOURCE_TIME) >= F.timestamp_micros(F.lit(oldest)))
+        text = _numbered_lines(recent).join(listed, "file_id", "left_semi")
+    text = materialize(text, "lines")
     in_file = Window.partitionBy("file_id").orderBy("block")
     blocks = materialize(
         text.groupBy("file_id", "received_at", "block")
@@ -124,6 +114,17 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_file_id(_SOURCE_PATH), _file_name(_SOURCE_PATH), _received_at(), text)
 
 
+def _numbered_lines(source: DataFrame) -> DataFrame:
+    """The non-empty lines of text files. ``serial`` counts up within each ``block`` of a file."""
+    lines = source.select(
+        _file_id(_SOURCE_PATH),
+        F.col("_metadata.file_block_start").alias("block"),
+        _received_at(),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    return lines.where(F.col("line") != "").withColumn("serial", F.monotonically_increasing_id())
+
+
 def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
 
