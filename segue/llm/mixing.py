@@ -16,8 +16,10 @@ from segue.llm.words import WORD_PATTERN
 from segue.operators.ranking import first_per_group, number_rows
 from segue.sources.scratch import materialize
 
-# Every ordering is cut into this many ranges of its key, which are sorted and summed apart.
-RANGES = 1 << 14
+# Orderings are cut into ranges of their key, which are sorted and summed apart: each queue into
+# lots, and virtual time into periods.
+LOTS = 1 << 10
+PERIODS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def plan_mix(
 
     rows = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     # The leading bits of a signed hash number its range.
-    lot = F.shiftright("draw.lot", 64 - (RANGES - 1).bit_length())
+    lot = F.shiftright("draw.lot", 64 - (LOTS - 1).bit_length())
     queues = materialize(_running_total(rows, ["queue"], lot, ["draw"], "served"), "queues")
 
     epoch = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
@@ -91,7 +93,7 @@ def plan_mix(
         .select("draw", "queue", "served", "size", finish.alias("finish"))
     )
     # Words are served at an even rate in virtual time, so these ranges need no sampling.
-    period = F.floor(RANGES - RANGES / (1 + F.col("finish")))
+    period = F.floor(PERIODS - PERIODS / (1 + F.col("finish")))
     order = ["finish", "queue", "served"]
     schedule = _running_total(offers, [], period, order, "position", limit=budget)
     return Mix(queues, schedule, seed)

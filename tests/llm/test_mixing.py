@@ -72,7 +72,8 @@ def test_sources_weigh_by_code_point_and_come_within_a_document_of_their_targets
 
 def test_only_the_seed_changes_a_mix(rows, mix, monkeypatch):
     taken = by_id(mix.usage(), "taken")
-    monkeypatch.setattr(mixing, "RANGES", 8)
+    monkeypatch.setattr(mixing, "LOTS", 8)
+    monkeypatch.setattr(mixing, "PERIODS", 8)
     assert by_id(plan_mix(rows.repartition(7), [1, 2, 3]).usage(), "taken") == taken
     assert by_id(plan_mix(rows, [1, 2, 3], seed=1).usage(), "taken") != taken
 
