@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segue.llm.joins import broadcast_if_small
 from segue.llm.words import WORD_PATTERN
 from segue.operators.ranking import first_per_group, number_rows
 from segue.sources.scratch import materialize
@@ -50,8 +51,10 @@ class Mix:
         Among rows equal in id, source and text, one stands for all.
         """
         rows = documents.select(_draw(self.seed).alias("draw"), F.struct("*").alias("row"))
-        rows = first_per_group(rows, ["draw"], [F.xxhash64(F.col("row").cast("string"))])
-        return rows.join(self.schedule, "draw").orderBy("position").select("row.*")
+        if not self.queues.groupBy("draw").count().where(F.col("count") > 1).isEmpty():
+            rows = first_per_group(rows, ["draw"], [F.xxhash64(F.col("row").cast("string"))])
+        positions = materialize(self.schedule.select("draw", "position"), "positions")
+        return rows.join(broadcast_if_small(positions), "draw").orderBy("position").select("row.*")
 
 
 def plan_mix(
