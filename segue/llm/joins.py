@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.session import spread
@@ -27,13 +27,14 @@ def compare_in_tiles(
     block_weight: int,
     compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
     schema: str,
+    flags: Sequence[str] = ("settled",),
 ) -> DataFrame:
     """Let the rows of each group meet in tasks of bounded size, without making rows of pairs.
 
-    ``rows`` come from a stored table and have a ``node``, a ``weight`` and a flag ``settled`` for
-    those that are known to belong together. A group is cut into blocks of about ``block_weight``,
-    and a tile is two blocks of which at least one isn't settled. A group that is nearly all
-    settled therefore costs work in proportion to its size.
+    ``rows`` come from a stored table and have a ``node``, a ``weight`` and the boolean ``flags``.
+    Two rows for which the same flag holds needn't meet. A group is cut into blocks of about
+    ``block_weight`` with equal flags, and a tile is two blocks without a common one. A group in
+    which nearly all rows share a flag therefore costs work in proportion to its size.
 
     ``compare`` gets a tile and the row numbers of its two sides, which are the same array where
     a block meets itself.
@@ -48,15 +49,21 @@ def compare_in_tiles(
         diagonal = tile["left_block"][0] == tile["right_block"][0]
         return compare(tile, left, left if diagonal else np.flatnonzero(~on_left))
 
-    settled, loose, firm = F.col("settled"), F.col("loose_blocks"), F.col("settled_blocks")
+    def partners_among(other: int) -> Column:
+        numbers = F.sequence(F.lit(other), blocks[other] * kinds - 1, F.lit(kinds))
+        wanted = (kind.bitwiseAND(other) == 0) & (blocks[other] > 0)
+        return F.when(wanted, numbers).otherwise(F.array())
+
+    # A row's flags are the bits of its kind, and the lowest bits of its block's number.
+    kind = sum(F.col(flag).cast("int") * (1 << bit) for bit, flag in enumerate(flags))
+    kinds, blocks = 1 << len(flags), F.col("blocks")
     counts = rows.groupBy(*group).agg(
-        blocks_for(~settled).alias("loose_blocks"), blocks_for(settled).alias("settled_blocks")
+        F.array(*(blocks_for(kind == each) for each in range(kinds))).alias("blocks")
     )
-    draw = F.xxhash64("node")
-    block = F.when(settled, loose + F.pmod(draw, firm)).otherwise(F.pmod(draw, loose))
-    partners = F.sequence(F.lit(0), F.when(settled, loose).otherwise(loose + firm) - 1)
+    block = F.pmod(F.xxhash64("node"), blocks[kind]) * kinds + kind
+    partners = F.concat(*map(partners_among, range(kinds)))
     tiles = (
-        rows.join(materialize(counts.where(loose > 0), "block-counts"), list(group))
+        rows.join(materialize(counts, "block-counts"), list(group))
         .withColumn("partner", F.explode(partners))
         .select(
             *rows.columns,

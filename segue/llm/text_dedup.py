@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.graph.clusters import connected_components
@@ -18,7 +18,7 @@ from segue.llm.batches import annotate_texts
 from segue.llm.joins import broadcast_if_small, compare_in_tiles, lowest_reachable
 from segue.llm.sketches import Banding, set_fingerprints, shingle_sets
 from segue.operators.ranking import first_per_group, top_per_group
-from segue.sources.scratch import materialize
+from segue.sources.scratch import materialize, materialize_together
 
 # How many leaders a document tries. This only divides the work between the two checks.
 _LEADERS_TRIED = 2
@@ -26,6 +26,7 @@ _LEADERS_TRIED = 2
 _LEAST_WEIGHT = 512
 # Shingles per matrix product.
 _SLAB = 4096
+_LINKS = "low long, high long"
 
 
 def near_duplicates(
@@ -124,9 +125,7 @@ def _leader_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     shared = members.where(F.col("node") != F.col("leader")).groupBy("node", "leader").count()
     tried = top_per_group(shared, ["node"], [F.desc("count"), "leader"], _LEADERS_TRIED)
     pairs = tried.join(sets, "node").join(sets.toDF("leader", "leader_shingles"), "leader")
-    common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
-    total = F.size("shingles").cast("long") + F.size("leader_shingles")
-    return _links(pairs.where(_similar(common, total, percent)), "leader", "node")
+    return _links(pairs.where(_resembles("leader_shingles", percent)), "leader", "node")
 
 
 def _remaining_links(
@@ -145,44 +144,78 @@ def _remaining_links(
         .groupBy("bucket")
         .agg(F.min(F.struct(-F.col("count"), "component")).alias("host"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
-        .select("bucket", F.col("host.component").alias("host"))
+        .select("bucket", "n", F.col("host.component").alias("host"))
+    )
+    pooled = (
+        labelled.join(materialize(hosts, "hosts"), "bucket")
+        .withColumn("company", F.sum("n").over(Window.partitionBy("node")))
+        .drop("bucket", "n")
+        .distinct()
     )
-    pooled = labelled.join(materialize(hosts, "hosts"), "bucket").drop("bucket").distinct()
     rows = pooled.join(sets, "node").withColumns(
         {
             "settled": F.col("component") == F.col("host"),
             "weight": F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)),
         }
     )
-    compare = partial(_tile_links, percent=percent)
-    rows = _without_loners(materialize(rows, "pools"), percent, block_shingles)
-    return compare_in_tiles(rows, ["host"], block_shingles, compare, "low long, high long")
+    return _pool_links(materialize(rows, "pools"), percent, block_shingles)
 
 
-def _without_loners(pools: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """Leave out sets that can't reach the threshold, since too much of them is theirs alone.
+def _pool_links(pools: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """The links within each pool. Large pools first take three exact tests of linear cost.
 
-    A passage that many different documents quote puts them all in one pool. This exact test takes
-    linear work and spares them the tiles. It is only worth making where a pool needs several.
+    A template or passage that many documents share puts them all in one pool. Those that link to
+    its centre belong together. A set with too many shingles of its own links with nothing, and two
+    sets that each have about half as many can't link with each other. Tiles settle the rest.
     """
+    compare = partial(_tile_links, percent=percent)
     loose = pools.where(~F.col("settled")).groupBy("host").agg(F.sum("weight").alias("weight"))
     large = materialize(loose.where(F.col("weight") > block_shingles), "large-pools")
     if large.isEmpty():
-        return pools
-    size = F.size("shingles").cast("long").alias("size")
-    loners = (
-        pools.join(large, "host", "left_semi")
-        .select("host", "node", size, F.explode("shingles").alias("shingle"))
+        return compare_in_tiles(pools, ["host"], block_shingles, compare, _LINKS)
+    pools = pools.withColumn("set_id", F.xxhash64("shingles"))
+    crowded = pools.join(large, "host", "left_semi")
+    spokes, owned = materialize_together(
+        spokes=_linked_to_centre(crowded, percent), owned=_own_shingles(crowded)
+    )
+    own, allowance = F.zeroifnull("own"), (100 - percent) * F.size("shingles").cast("long")
+    flags = {
+        "settled": F.col("settled"),
+        "central": F.col("centre").isNotNull(),
+        "aloof": (100 + percent) * own > allowance,
+    }
+    rows = (
+        pools.join(owned, ["host", "set_id"], "left")
+        .where(100 * own <= allowance)
+        .join(spokes, ["host", "component"], "left")
+        .withColumns(flags)
+        .select("host", "node", "component", "shingles", "weight", *flags)
+    )
+    rows = materialize(rows, "pools")
+    tiled = compare_in_tiles(rows, ["host"], block_shingles, compare, _LINKS, list(flags))
+    ends = {"low": F.least("component", "centre"), "high": F.greatest("component", "centre")}
+    return tiled.union(_links(spokes.withColumns(ends), *ends))
+
+
+def _linked_to_centre(pools: DataFrame, percent: int) -> DataFrame:
+    """Each ``component`` that links to its pool's ``centre``, the set in the fullest buckets."""
+    best = F.max(F.struct("company", "component", "shingles")).alias("best")
+    centres = pools.groupBy("host").agg(best).select("host", "best.component", "best.shingles")
+    centres = materialize(centres.toDF("host", "centre", "centre_shingles"), "centres")
+    linked = pools.join(centres, "host").where(_resembles("centre_shingles", percent))
+    return linked.select("host", "component", "centre").distinct()
+
+
+def _own_shingles(pools: DataFrame) -> DataFrame:
+    """How many shingles of each set no other set of its pool has."""
+    return (
+        pools.select("host", "set_id", F.explode("shingles").alias("shingle"))
         .groupBy("host", "shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("node", "size")))
+        .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
         .where(F.col("holders") == 1)
-        .groupBy("host", "node", "size")
-        .count()
-        .where(100 * F.col("count") > (100 - percent) * F.col("size"))
+        .groupBy("host", "set_id")
+        .agg(F.count("*").alias("own"))
     )
-    keys = ["host", "node", "size"]
-    others = pools.select("*", size).join(materialize(loners, "loners"), keys, "left_anti")
-    return materialize(others.select(pools.columns), "pools")
 
 
 def _tile_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, percent: int) -> pa.Table:
@@ -213,6 +246,12 @@ def _overlaps(*sides: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     return overlaps
 
 
+def _resembles(other: str, percent: int) -> Column:
+    """Whether a row's ``shingles`` and those in another of its columns reach the threshold."""
+    common = F.size(F.array_intersect("shingles", other)).cast("long")
+    return _similar(common, F.size("shingles").cast("long") + F.size(other), percent)
+
+
 def _similar(common, total, percent: int):
     """The Jaccard test in integers, on columns or arrays. ``total`` is the sum of both sizes."""
     return (100 + percent) * common >= percent * total

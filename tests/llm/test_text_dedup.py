@@ -64,6 +64,41 @@ def test_documents_that_share_only_a_passage_never_reach_the_tiles(spark):
     assert tiles.call_args.args[0].groupBy("host").count().where("count > 512").isEmpty()
 
 
+def filled_templates(own_words):
+    """One template of 200 shingles, continued by each of these numbers of words of its own."""
+    template = " ".join(f"t{at}" for at in range(204))
+    endings = (" ".join(f"w{doc}x{at}" for at in range(n)) for doc, n in enumerate(own_words))
+    return [f"{template} {ending}" for ending in endings]
+
+
+# Two filled templates link if they have at most 50 words of their own between them.
+@pytest.mark.parametrize("lengths", [range(49, 26, -1), range(44, 0, -1)], ids=["apart", "linked"])
+def test_a_template_near_the_threshold_costs_few_comparisons(spark, monkeypatch, lengths):
+    own_words = [lengths[at % len(lengths)] for at in range(4000)]
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting_tiles(rows, group, weight, compare, *rest):
+        def count(tile, left, right):
+            compared.add(len(left) * len(right))
+            return compare(tile, left, right)
+
+        return compare_in_tiles(rows, group, weight, count, *rest)
+
+    monkeypatch.setattr(text_dedup, "compare_in_tiles", counting_tiles)
+    found = near_duplicates(documents(spark, filled_templates(own_words)), block_shingles=32_000)
+    expected = {at: 0 if min(lengths) == 1 else at for at in range(4000)}
+    assert by_id(found, "component_id") == expected
+    assert compared.value < 50 * 4000
+
+
+def test_equally_long_texts_of_one_id_keep_their_links_in_a_large_pool(spark, monkeypatch):
+    monkeypatch.setattr(text_dedup, "_LEADERS_TRIED", 0)
+    texts = filled_templates([30, 30, 5, *[48] * 20])
+    rows = [(max(at, 1), text, None, None) for at, text in enumerate(texts)]
+    found = by_id(near_duplicates(documents(spark, rows), block_shingles=511), "component_id")
+    assert found == {at: 1 if at == 2 else at for at in range(1, 23)}
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     rng = random.Random(0)
     start, end, other_end = (prose(rng, 90_000) for _ in range(3))
