@@ -6,7 +6,9 @@ counts and one link per vector, never pairs.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,10 @@ from segue.sources.scratch import materialize
 _GROUP = ["label", "dimensions"]
 _CELL = [*_GROUP, "cell"]
 _FOUND = "fingerprint struct<a: long, b: long>, node long, links long, lowest long"
+# Vectors per side of a matrix product. This bounds a task's work arrays, whatever its tile's size.
+_SLAB = 1024
+# A block holds ``block_size`` vectors of up to this length, and fewer of longer ones.
+_BLOCK_DIMENSIONS = 128
 
 
 def embedding_duplicates(
@@ -31,7 +37,7 @@ def embedding_duplicates(
     cell_size: int = 512,
     max_pivots: int = 2048,
     sample_size: int = 8192,
-    block_size: int = 1024,
+    block_size: int = 16_384,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -55,7 +61,8 @@ def embedding_duplicates(
     placed = _placed(classes, threshold, cell_size, max_pivots, sample_size)
     placed = materialize(placed, "placed-vectors")
 
-    copies = placed.withColumn("cell", F.explode("cells")).withColumn("weight", F.lit(1))
+    weight = F.ceil(F.col("dimensions") / _BLOCK_DIMENSIONS)
+    copies = placed.withColumn("cell", F.explode("cells")).withColumn("weight", weight)
     compare = partial(_join_tile, threshold=threshold)
     found = compare_in_tiles(copies, _CELL, block_size, compare, _FOUND).union(_core_links(placed))
     found = materialize(found, "vector-links")
@@ -146,32 +153,49 @@ def _core_links(placed: DataFrame) -> DataFrame:
 
 def _join_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float) -> pa.Table:
     vectors = scaled(from_lists(tile["embedding"])[0].reshape(len(tile), -1))
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    cosines = vectors[left] @ vectors[right].T
-    cosines /= np.sqrt(np.outer(squares[left], squares[right]))
-    linked = cosines >= threshold
-    if left is right:
-        linked = np.triu(linked, 1)
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[rows], right[columns], linked[rows][:, columns]
-    # A pair may meet in several cells, and counts in the lowest of them.
-    earlier = _earlier_cells(tile)
-    first, second = np.nonzero(linked & (earlier[left] @ earlier[right].T == 0))
-    first, second = left[first], right[second]
-
-    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(links, first, copies[second])
-    np.add.at(links, second, copies[first])
-    lowest = lowest_reachable(tile["node"].to_numpy(), first, second)
+    cells, cell = tile["cells"].combine_chunks(), tile["cell"][0].as_py()
+    copies, lowest = tile["copies"].to_numpy(), tile["node"].to_numpy()
+    links = np.zeros(len(tile), np.int64)
+    for rows, columns, linked in _linked_slabs(vectors, left, right, threshold):
+        # A pair may meet in several cells, and counts in the lowest of them.
+        earlier = _earlier_cells(cells.take(np.concatenate([rows, columns])), cell)
+        linked &= earlier[: len(rows)] @ earlier[len(rows) :].T == 0
+        links[rows] += linked @ copies[columns]
+        links[columns] += copies[rows] @ linked
+        first, second = np.nonzero(linked & (lowest[rows, None] != lowest[columns]))
+        if len(first):
+            lowest = lowest_reachable(lowest, rows[first], columns[second])
     found = tile.select(["fingerprint", "node"]).append_column("links", [links])
     return found.append_column("lowest", [lowest]).filter(links > 0)
 
 
-def _earlier_cells(tile: pa.Table) -> np.ndarray:
-    """Which vector lies in which of the cells that come before this tile's, as 0 and 1."""
-    cells, offsets = from_lists(tile["cells"])
-    before = cells < tile["cell"][0].as_py()
+def _linked_slabs(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slab by slab, the rows of each side that have links, and the matrix of those links."""
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    slabs = [np.split(side, range(_SLAB, len(side), _SLAB)) for side in (left, right)]
+    pairs = combinations_with_replacement(slabs[0], 2) if left is right else product(*slabs)
+    # Single precision rules out most rows at a fraction of the cost. The margin covers its error.
+    rough = (vectors / np.sqrt(squares)[:, None]).astype(np.float32)
+    floor = threshold - (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for rows, columns in pairs:
+        near = rough[rows] @ rough[columns].T >= floor
+        if rows is columns:
+            near = np.triu(near, 1)
+        if near.any():
+            kept = near.any(axis=1), near.any(axis=0)
+            rows, columns, near = rows[kept[0]], columns[kept[1]], near[kept[0]][:, kept[1]]
+            cosines = vectors[rows] @ vectors[columns].T
+            cosines /= np.sqrt(np.outer(squares[rows], squares[columns]))
+            yield rows, columns, near & (cosines >= threshold)
+
+
+def _earlier_cells(lists: pa.Array, cell: int) -> np.ndarray:
+    """Which vector lies in which of the cells that come before this one, as 0 and 1."""
+    cells, offsets = from_lists(lists)
+    before = cells < cell
     names, column = np.unique(cells[before], return_inverse=True)
-    incidence = np.zeros((len(tile), len(names)), np.float32)
+    incidence = np.zeros((len(lists), len(names)), np.float32)
     incidence[owners_of(offsets)[before], column] = 1
     return incidence

@@ -41,6 +41,28 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, dimensions):
     assert by_id(found, "n_links", "component_id", "kept", key="vec_id") == expected
 
 
+@pytest.mark.parametrize("block_size", [1500, 16_384])
+def test_tiles_of_many_slabs_count_each_link_once(spark, block_size):
+    points = np.vstack([clustered(seed, 8) for seed in range(3)])
+    linked = unit(points) @ unit(points).T >= 0.98
+    lowest = components(range(len(points)), zip(*np.nonzero(linked)))
+    expected = {at: (linked[at].sum() - 1, root) for at, root in lowest.items()}
+    rows = vectors(spark, [(at, 0, point) for at, point in enumerate(points.tolist())])
+    found = embedding_duplicates(rows, max_pivots=1, block_size=block_size)
+    assert by_id(found, "n_links", "component_id", key="vec_id") == expected
+
+
+def test_cosines_are_told_apart_beyond_single_precision(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(64, 64)))[0]
+    rows = []
+    for label in range(32):
+        cosine, (x, y) = 0.98 + (-1) ** label * 1e-12, axes[2 * label : 2 * label + 2]
+        pair = x, cosine * x + math.sqrt(1 - cosine**2) * y
+        rows += [(2 * label + at, label, point.tolist()) for at, point in enumerate(pair)]
+    found = by_id(embedding_duplicates(vectors(spark, rows)), "n_links", key="vec_id")
+    assert found == {at: 1 - label % 2 for at, label, _ in rows}
+
+
 @pytest.mark.parametrize("dimensions", [2, 3, 5])
 def test_every_linked_pair_shares_a_cell_with_few_copies(dimensions):
     points = unit(np.random.default_rng(1).normal(size=(3000, dimensions)))
