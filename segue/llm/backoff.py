@@ -25,9 +25,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.llm.arrays import from_binary, offsets_of, owners_of, row_sums, run_starts, to_binary
+from segue.llm.arrays import (
+    from_binary,
+    offsets_of,
+    owners_of,
+    ranges,
+    row_sums,
+    run_starts,
+    to_binary,
+)
 from segue.llm.batches import annotate_texts, piece_bounds
 from segue.llm.words import hashed_words, ngrams, word_spans
+from segue.operators.ranking import with_positions
 
 BACKOFF = 0.4
 BATCH_BYTES = 6 << 20
@@ -37,6 +46,8 @@ PARTITION_WORDS = 1 << 20
 # grows, so at any size about one n-gram in a million, or fewer, is mistaken for another.
 _KEY_BITS = 40
 _LARGE_COUNT = 255
+# What a row takes up in a batch besides its text.
+_ROW_BYTES = 32
 _PARTITION = ["n", "part"]
 _KEYS = "key_heads binary, key_tails binary"
 _COUNTS = "counts binary, large_counts binary"
@@ -68,6 +79,15 @@ class NgramCounts:
     words: int
 
 
+@dataclass(frozen=True)
+class _Batches:
+    """Packed documents, each with its ``batch`` and the ``copies`` that it stands for."""
+
+    rows: DataFrame
+    words: int
+    most_copies: int
+
+
 def count_ngrams(
     corpus: DataFrame,
     order: int = 3,
@@ -75,9 +95,9 @@ def count_ngrams(
     partition_words: int = PARTITION_WORDS,
 ) -> NgramCounts:
     """Count all n-grams of up to ``order`` words, with A to Z folded, in every row's whole text."""
-    batches, words = _batches(corpus, batch_bytes)
-    layout = _layout(corpus, order, words, partition_words)
-    return NgramCounts(_count_table(_exploded(batches, layout), least=1), layout, words)
+    batches = _batches(corpus, batch_bytes)
+    layout = _layout(corpus, order, batches.words, partition_words)
+    return NgramCounts(_count_table(_exploded(batches, layout), least=1), layout, batches.words)
 
 
 def score_documents(
@@ -96,7 +116,7 @@ def score_documents(
     repeated ids pass through, a row for each input row. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    batches, _ = _batches(documents, batch_bytes)
+    batches = _batches(documents, batch_bytes)
     return _scores(batches, _exploded(batches, model.layout), model, backoff, held_out=False)
 
 
@@ -111,18 +131,19 @@ def score_corpus(
 
     A document's own n-grams would all be known and say nothing about it. Its copies do count.
     """
-    batches, words = _batches(corpus, batch_bytes)
-    layout = _layout(corpus, order, words, partition_words)
+    batches = _batches(corpus, batch_bytes)
+    layout = _layout(corpus, order, batches.words, partition_words)
     exploded = _exploded(batches, layout)
     # An n-gram that occurs once is unknown to the only document that asks for it.
-    model = NgramCounts(_count_table(exploded, least=2), layout, words)
+    model = NgramCounts(_count_table(exploded, least=2), layout, batches.words)
     return _scores(batches, exploded, model, backoff, held_out=True)
 
 
-def _batches(documents: DataFrame, batch_bytes: int) -> tuple[DataFrame, int]:
-    """The documents with a ``batch`` that follows from their content, and their total words.
+def _batches(documents: DataFrame, batch_bytes: int) -> _Batches:
+    """Deal the documents into batches by their content, so that a retried task deals alike.
 
-    Texts are ``packed`` for their one shuffle, since its own codec compresses prose poorly.
+    Texts are ``packed`` for their shuffle, since its own codec compresses prose poorly. Equal rows
+    share a batch, so they are merged beforehand if they would overfill it.
     """
 
     def measure(texts: pa.Array):
@@ -134,13 +155,26 @@ def _batches(documents: DataFrame, batch_bytes: int) -> tuple[DataFrame, int]:
         compress = pa.Codec("zstd").compress
         return np.diff(offsets), [compress(data[a:b], asbytes=True) for a, b in pairwise(offsets)]
 
-    sizes = annotate_texts(documents.select("text"), measure, "bytes long, words long")
-    size, words = sizes.agg(F.sum("bytes"), F.sum("words")).first()
+    draw = F.xxhash64("doc_id", "text")
+    drawn = documents.select(draw.alias("draw"), "text")
+    alike = (
+        annotate_texts(drawn, measure, "bytes long, words long")
+        .groupBy("draw")
+        .agg(F.sum(F.col("bytes") + _ROW_BYTES), F.sum("words"), F.count("*"))
+        .toDF("draw", "bytes", "words", "copies")
+    )
+    overfull = F.bool_or((F.col("copies") > 1) & (F.col("bytes") > batch_bytes))
+    totals = alike.agg(F.sum("bytes"), F.sum("words"), F.when(overfull, F.max("copies")))
+    size, words, most_copies = totals.first()
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    count = max(cores, math.ceil((size or 0) / batch_bytes))
-    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("batch")
+    batch = F.pmod(draw, F.lit(max(cores, math.ceil((size or 0) / batch_bytes)))).alias("batch")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", batch)
-    return annotate_texts(texts, pack, "bytes long, packed binary").drop("text"), words or 0
+    rows = annotate_texts(texts, pack, "bytes long, packed binary").drop("text")
+    if most_copies:
+        rows = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    else:
+        rows = rows.withColumn("copies", F.lit(1).cast("long"))
+    return _Batches(rows, words or 0, most_copies or 1)
 
 
 def _layout(corpus: DataFrame, order: int, words: int, partition_words: int) -> NgramLayout:
@@ -150,12 +184,17 @@ def _layout(corpus: DataFrame, order: int, words: int, partition_words: int) ->
     return NgramLayout(order, math.ceil(math.log2(max(cores, words / partition_words))))
 
 
-def _exploded(batches: DataFrame, layout: NgramLayout) -> DataFrame:
+def _exploded(batches: _Batches, layout: NgramLayout) -> DataFrame:
     def explode(batch: pa.Table) -> pa.Table:
         words, offsets = _words_of(batch)
-        tables = []
+        further = batch["copies"].to_numpy() - 1
+        merged, tables = np.flatnonzero(further), []
         for n in range(1, layout.order + 1):
-            keys, counts = np.unique(layout.keys(ngrams(words, offsets, n)[0]), return_counts=True)
+            hashes, places = ngrams(words, offsets, n)[:2]
+            keys, counts = np.unique(layout.keys(hashes), return_counts=True)
+            sizes = np.diff(places)[merged]
+            repeated = layout.keys(hashes[ranges(places[merged], sizes)])
+            np.add.at(counts, np.searchsorted(keys, repeated), np.repeat(further[merged], sizes))
             parts = (keys >> layout.key_bits).view(np.int64)
             starts = np.flatnonzero(run_starts(parts))
             bounds = np.append(starts, len(keys))
@@ -168,7 +207,7 @@ def _exploded(batches: DataFrame, layout: NgramLayout) -> DataFrame:
         return pa.concat_tables(tables)
 
     schema = f"n long, part long, batch long, {_KEYS}, {_COUNTS}"
-    return batches.groupBy("batch").applyInArrow(explode, schema)
+    return batches.rows.groupBy("batch").applyInArrow(explode, schema)
 
 
 def _count_table(exploded: DataFrame, least: int) -> DataFrame:
@@ -188,7 +227,7 @@ def _count_table(exploded: DataFrame, least: int) -> DataFrame:
 
 
 def _scores(
-    batches: DataFrame, exploded: DataFrame, model: NgramCounts, backoff: float, held_out: bool
+    batches: _Batches, exploded: DataFrame, model: NgramCounts, backoff: float, held_out: bool
 ) -> DataFrame:
     if not 0 < backoff <= 1:
         raise ValueError("backoff must be in (0, 1]")
@@ -200,10 +239,11 @@ def _scores(
     )
     score = partial(_score_batch, model.layout, model.words, backoff, held_out)
     scores = (
-        batches.groupBy("batch")
+        batches.rows.groupBy("batch")
         .cogroup(joined.groupBy("batch"))
-        .applyInArrow(lambda batch, found: score(batch, found), _SCORES)
+        .applyInArrow(lambda batch, found: score(batch, found), f"{_SCORES}, copies long")
     )
+    scores = with_positions(scores, F.col("copies"), batches.most_copies).drop("copies", "position")
     mean = F.try_divide("log10_score", "n_words")
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -mean))
 
@@ -251,6 +291,7 @@ def _score_batch(
             "n_unknown": row_sums(matched == 0, offsets),
             "n_backoffs": row_sums(dropped, offsets),
             "log10_score": row_sums(scores, offsets),
+            "copies": batch["copies"],
         }
     )
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from segue.llm.backoff import count_ngrams, score_corpus, score_documents
+from segue.llm.backoff import _batches, count_ngrams, score_corpus, score_documents
 from tests.llm.corpus import by_id, documents, runs, words_of
 from tests.support import assert_same_rows
 
@@ -51,6 +51,16 @@ def test_each_document_is_scored_by_the_counts_of_all_others(spark, order):
     assert_same_rows(scores.select(COLUMNS), expected)
 
 
+def test_many_equal_rows_travel_as_one_and_all_count(spark):
+    texts, copies = zipf_texts(5), 12_000
+    rows = documents(spark, [*texts, *[(None, texts[1], None, None)] * copies])
+    assert _batches(rows, 700).rows.count() == len(texts) + 1
+    counts = counts_of(texts + texts[1:2] * copies, 3)
+    scores = [plain_score(text, counts - counts_of([text], 3), 3) for text in texts]
+    expected = [(at, *score) for at, score in enumerate(scores)] + [(None, *scores[1])] * copies
+    assert_same_rows(score_corpus(rows, **SMALL_PIECES).select(COLUMNS), expected)
+
+
 def test_a_stored_model_scores_other_documents(spark, folder):
     corpus, texts = zipf_texts(1), zipf_texts(2)
     model = count_ngrams(documents(spark, corpus), **SMALL_PIECES)
