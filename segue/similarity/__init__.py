@@ -14,4 +14,5 @@ account that played half the catalog, or a hit that half of all users heard. Hen
 * ``blocks`` compares the items that share several crowds and that no bound rules out. Its
   arithmetic can be quadratic in their number, but no row is made for a pair that doesn't win.
 * ``shortlist`` is the cheaper, approximate alternative to that search.
+* ``signatures`` lets an approximate threshold join drop unlike pairs where they are formed.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from segue.functions.hashing import uniform
 from segue.similarity.search import pairs_above
 from segue.similarity.shortlist import Quality, approximate_nearest
+from segue.similarity.signatures import screen_for
 from segue.similarity.songs import song_cells, song_norms
 from segue.similarity.vectors import prepare, squared_weight
 from segue.sources.scratch import materialize
@@ -20,7 +21,11 @@ def near_song_neighbors(interactions: DataFrame, count: int = 4, recall: float =
 
 
 def strongly_similar_songs(
-    interactions: DataFrame, threshold: float = 0.5, oversampling: float = 60, seed: int = 42
+    interactions: DataFrame,
+    threshold: float = 0.5,
+    oversampling: float = 60,
+    seed: int = 42,
+    miss_rate: float = 0.01,
 ) -> DataFrame:
     """Pairs of songs in stored interactions whose estimated cosine reaches ``threshold``.
 
@@ -28,6 +33,10 @@ def strongly_similar_songs(
     vector is w stays with probability min(1, oversampling * w) and is scaled up to match. That
     thins out just the widely heard songs. The estimate is unbiased, and its standard deviation
     is below sqrt(3) / oversampling: 0.03 by default.
+
+    Nearly all songs that share a listener are still unlike. Their ``signatures`` tell so, and such
+    pairs are never shuffled. This also loses about ``miss_rate`` of the pairs that lie right on the
+    threshold, and hardly any that lie 0.1 above it.
     """
     norms = materialize(song_norms(interactions), "norms")
     chance = F.least(F.lit(1.0), oversampling * F.sqrt(squared_weight()))
@@ -39,7 +48,9 @@ def strongly_similar_songs(
         .where(uniform(seed, "item", "feature") < chance)
         .select("item", "feature", scaled_up.alias("value"))
     )
-    pairs = pairs_above(prepare(materialize(thinned, "thinned"), norms), threshold)
+    thinned = materialize(thinned, "thinned")
+    screen = screen_for(thinned, threshold, miss_rate, seed)
+    pairs = pairs_above(prepare(thinned, norms, screen=screen), threshold)
     return pairs.select("item", "other", F.least("similarity", F.lit(1.0))).toDF(
         "song_a", "song_b", "estimated_similarity"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from segue.functions.numeric import exact_product, square
 from segue.session import large, run_together, spread
+from segue.similarity.signatures import Screen
 from segue.sources.scratch import materialize
 
 # A feature with more items than this is a crowd. A cell of any other feature is in fewer than
@@ -73,7 +74,11 @@ class SparseVectors:
 
 
 def prepare(
-    cells: DataFrame, norms: DataFrame, crowd_size: int = CROWD_SIZE, reuse: bool = False
+    cells: DataFrame,
+    norms: DataFrame,
+    crowd_size: int = CROWD_SIZE,
+    reuse: bool = False,
+    screen: Screen | None = None,
 ) -> SparseVectors:
     """Find the crowds and set up the pairs of all other features.
 
@@ -83,9 +88,10 @@ def prepare(
             are scaled, and any other columns.
         crowd_size: The size above which a feature is a crowd. It affects cost, never results.
         reuse: Whether the vectors will be used more than once, so that the pairs are stored.
+        screen: For approximate searches: only pairs that pass it are formed from small features.
     """
     items, lengths, small, crowded = _split(cells, norms, crowd_size)
-    pairs = _small_pairs(small.join(lengths, "item"))
+    pairs = _small_pairs(small.join(lengths, "item"), screen)
     stored = reuse or crowded is not None
     return SparseVectors(items, materialize(pairs, "pairs") if stored else pairs, crowded)
 
@@ -218,13 +224,16 @@ def _product_columns() -> list[Column]:
     ]
 
 
-def _small_pairs(cells: DataFrame) -> DataFrame:
+def _small_pairs(cells: DataFrame, screen: Screen | None) -> DataFrame:
+    if screen:
+        cells = cells.join(screen.signatures, "item")
     place = F.row_number().over(Window.partitionBy("feature").orderBy(*heaviest_first()))
     cells = spread(cells, "feature").withColumn("place", place)
     # By Cauchy-Schwarz, crowds add at most the product of the two items' lengths within crowds.
     headroom = (F.col("a.reach") * F.col("b.reach")).alias("headroom")
     return (
         _pair_up(cells, cells, ["feature"])
+        .where(screen.passes("a", "b") if screen else F.lit(True))
         .select(*_product_columns(), headroom, F.least("a.place", "b.place").alias("place"))
         .groupBy("item", "other")
         .agg(
