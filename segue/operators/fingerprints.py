@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.hashing import row_digest
@@ -51,7 +51,15 @@ def daily_digests(events: DataFrame, columns: Sequence[str] = EVENT_DIGEST_COLUM
 
 def dataset_sha256(table: DataFrame) -> str:
     """One SHA-256 for a table of any size, whatever its row order, column order or file layout."""
-    fields = sorted(table.schema, key=lambda field: field.name)
-    rows, digest = table.agg(F.count("*"), F.sum(row_digest(fields))).first()
-    names = ",".join(field.name for field in fields)
-    return hashlib.sha256(f"{names}|{rows}|{digest or 0}".encode()).hexdigest()
+    rows, digest = table.agg(F.count("*"), F.sum(whole_row_digest(table))).first()
+    return sha256_of_totals(table.columns, rows, int(digest or 0))
+
+
+def whole_row_digest(table: DataFrame) -> Column:
+    """A row's digest over all columns of its table, in the order of their names."""
+    return row_digest(sorted(table.schema, key=lambda field: field.name))
+
+
+def sha256_of_totals(columns: Sequence[str], rows: int, digest: int) -> str:
+    """``dataset_sha256`` for jobs that count rows and sum ``whole_row_digest`` along the way."""
+    return hashlib.sha256(f"{','.join(sorted(columns))}|{rows}|{digest}".encode()).hexdigest()

@@ -43,8 +43,11 @@ def audit_aggregates() -> list[Column]:
     return [total(figure).alias(name) for figure, name in zip(figures, AUDIT_COLUMNS, strict=True)]
 
 
-def tallied_interactions(events: DataFrame) -> DataFrame:
-    """The interactions together with their tallies, for jobs that need both from one pass."""
+def tallied_interactions(events: DataFrame, **sums: Column) -> DataFrame:
+    """The interactions together with their tallies, for jobs that need both from one pass.
+
+    ``sums`` are further values to add up over the valid events, exact duplicates included.
+    """
     copies = unused_name(events, COPIES)
     return (
         counted_events(events, copies)
@@ -53,6 +56,7 @@ def tallied_interactions(events: DataFrame) -> DataFrame:
             F.sum("play_count").alias("play_count"),
             F.max("last_played").alias("last_played"),
             *tally_aggregates(_missing_cells(events), copies),
+            *(F.sum(F.col(copies) * value).alias(name) for name, value in sums.items()),
         )
     )
 

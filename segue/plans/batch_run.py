@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.evaluation.metrics import Evaluation
-from segue.operators.fingerprints import dataset_sha256
+from segue.operators.events import is_valid, require_columns
+from segue.operators.fingerprints import sha256_of_totals, whole_row_digest
 from segue.operators.matrix import dense_index
 from segue.operators.popularity import chart_order, user_totals
 from segue.operators.profile import profile_aggregates
@@ -66,24 +67,35 @@ def run_batch(
 def prepare_dataset(
     events: DataFrame, output: str, settings: Sequence[Settings], strict: bool = False
 ) -> Dataset:
-    """Validate, audit, profile, fit and evaluate once, for runs with any of the given settings."""
-    spark = events.sparkSession
-    rejected_rows, tallies, sha256 = run_together(
+    """Validate, audit, profile, fit and evaluate once, for runs with any of the given settings.
+
+    One scan reads the valid events and one the invalid ones. The digest is the sum of both parts.
+    """
+    require_columns(events.columns)
+    spark, digest = events.sparkSession, whole_row_digest(events)
+
+    def set_aside() -> tuple:
+        invalid = materialize(events.where(~is_valid()), "invalid-events")
+        quarantine(invalid, output, strict)
+        return invalid.agg(F.count("*"), F.sum(digest)).first()
+
+    (rejected_rows, rejected_digest), tallies = run_together(
         spark,
-        lambda: quarantine(events, output, strict).count(),
-        lambda: materialize(tallied_interactions(events), "interactions"),
-        lambda: dataset_sha256(events),
+        set_aside,
+        lambda: materialize(tallied_interactions(events, digest=digest), "interactions"),
     )
-    evaluation, song_index, audit, profile = run_together(
+    evaluation, song_index, audit, profile, (valid_digest,) = run_together(
         spark,
         lambda: Evaluation(tallies.select(*REQUIRED_COLUMNS), settings),
         lambda: dense_index(tallies, "song_id"),
         tallies.agg(*audit_aggregates()).first,
         tallies.agg(*profile_aggregates()).first,
+        tallies.agg(F.sum("digest")).first,
     )
+    summed = int(valid_digest or 0) + int(rejected_digest or 0)
     figures = {
         "rejected_rows": rejected_rows,
-        "dataset_sha256": sha256,
+        "dataset_sha256": sha256_of_totals(events.columns, audit.raw_rows + rejected_rows, summed),
         "matrix_shape": [profile.users, profile.songs],
     }
     return Dataset(figures | audit.asDict() | profile.asDict(), evaluation, song_index)

@@ -15,11 +15,13 @@ from segue import (
     run_sweep,
     to_interactions,
 )
+from segue.operators.fingerprints import dataset_sha256
 from segue.operators.run_history import flatten_runs
+from segue.plans.batch_run import prepare_dataset
 from segue.plans.experiments import report_rows
 from segue.plans.promotion import ModelService
 from segue.schema import METRIC_COLUMNS, SETTINGS_SCHEMA
-from segue.settings import PLAY_WEIGHTED
+from segue.settings import DEFAULTS, PLAY_WEIGHTED
 from segue.sources.versions import VersionedFolder
 from tests import brute_force
 from tests.demo import base_events, expanded_events
@@ -89,6 +91,15 @@ def test_a_run_leaves_its_evidence_once(suite):
     assert len(json_rows(f"{suite[0]}/report")[0]["expanded_runs"]) == 3
 
 
+def test_a_runs_digest_covers_repeated_and_invalid_rows(spark, folder):
+    valid = base_events(spark).withColumns({"reason": F.lit("extra"), "digest": F.lit(7)})
+    invalid = valid.withColumn("play_count", F.when(F.col("user_id") > 1, F.lit(0).cast("long")))
+    events = valid.union(valid).union(invalid)
+    figures = prepare_dataset(events, folder, [DEFAULTS]).figures
+    assert figures["dataset_sha256"] == dataset_sha256(events)
+    assert figures["rejected_rows"] == invalid.count()
+
+
 def test_a_strict_run_stops_at_an_invalid_row(spark, folder):
     with pytest.raises(InvalidEventsError, match="count_not_positive"):
         run_batch(base_events(spark).replace(7, 0, "play_count"), folder, strict=True)
