@@ -8,6 +8,7 @@ different ones, without any lookup table or shuffle.
 import re
 from collections.abc import Iterator, Sequence
 from datetime import date
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 from unicodedata import category
 
@@ -25,12 +26,15 @@ _MONTHS = (
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The octets of one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
+# The IPv6 groups of no to four hexadecimal digits, leading zeros aside.
+_HEXTETS = (range(1), *(range(16 ** (length - 1), 16**length) for length in range(1, 5)))
 # The areas, groups and serials that social security numbers are issued with.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 
 # A number stands alone unless it continues a word, a decimal or a longer code.
 _START = r"(?<![0-9A-Za-z])(?<![0-9][.-])"
 _END = r"(?![A-Za-z]{0,8}[0-9]|[.-][0-9])"
+_HEX = "[0-9A-Fa-f]"
 _YEAR = "(?P<year>(?:19|20)[0-9]{2})"
 _DAY = "(?P<day>[0-9]{1,2})"
 _MONTH = "(?P<month>[0-9]{1,2})"
@@ -42,11 +46,12 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace the personal data in ``text``, and add ``pii``: each pseudonym's kind and place.
 
-    The ``KINDS`` are e-mail addresses, IBANs, payment cards, phone numbers, IPv4 addresses, US
-    social security numbers, and dates from 1900 to 2099. What fails its check digits, ranges or
-    the calendar is left alone. A pseudonym passes the same checks and never equals the original.
-    Separators, country codes, top-level domains and a card's first digit stay. Places count code
-    points in the new text, with exclusive ends. Whoever has the key can undo the mapping.
+    The ``KINDS`` are e-mail addresses, IBANs, payment cards, phone numbers, IPv4, IPv6 and MAC
+    addresses, US social security numbers, and dates from 1900 to 2099. What fails its check
+    digits, ranges or the calendar is left alone. A pseudonym passes the same checks and never
+    equals the original. Separators, country codes, top-level domains, a card's first digit and the
+    first group of an IPv6 or MAC address stay. Places count code points in the new text, with
+    exclusive ends. Whoever has the key can undo the mapping.
 
     Texts of any length are scanned whole. A null text stays null, and one without personal data
     is unchanged. Every row is handled on its own, whatever its id. Other columns pass through,
@@ -59,7 +64,7 @@ def pseudonymize(
 
     def rewrite(texts: pa.Array):
         rewritten, spans = texts.to_pylist(), [[]] * len(texts)
-        for row, text in texts_matching(texts, "[0-9@]"):
+        for row, text in texts_matching(texts, f"[0-9@]|[:-]{_HEX}+[:-]"):
             rewritten[row], spans[row] = _rewrite(text, formats, cipher)
         return rewritten, spans
 
@@ -166,6 +171,30 @@ def _ip_address(match: re.Match, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.derange_choices(octets, choices, "ip")))
 
 
+def _ipv6_address(match: re.Match, cipher: Feistel) -> str | None:
+    """Zero groups stay, so every spelling keeps its shape. A slice, as in 2000::2, is too short."""
+    try:
+        groups = [int(group, 16) for group in IPv6Address(match[0]).exploded.split(":")]
+    except ValueError:
+        return None
+    if groups.count(0) > 5:
+        return None
+    choices = [groups[:1], *(_HEXTETS[(group.bit_length() + 3) // 4] for group in groups[1:])]
+    mapped = cipher.derange_choices(groups, choices, f"ipv6 {groups[0]}")
+    new = (_hex_like(match[0], f"{group:x}") for group in mapped if group)
+    return re.sub(f"(?!0){_HEX}+", lambda _: next(new), match[0])
+
+
+def _mac_address(match: re.Match, cipher: Feistel) -> str:
+    code = re.sub("[:-]", "", match[0]).lower()
+    mapped = cipher.derange_text(code[2:], (digits + "abcdef",), f"mac {code[:2]}")
+    return _refill(match[0], _HEX, _hex_like(match[0], code[:2] + mapped))
+
+
+def _hex_like(original: str, number: str) -> str:
+    return number.upper() if original.isupper() else number
+
+
 def _ssn(match: re.Match, cipher: Feistel) -> str | None:
     parts = [int(part) for part in match[0].split("-")]
     if any(part not in options for part, options in zip(parts, _SSN_PARTS)):
@@ -207,6 +236,15 @@ _EMAIL = re.compile(
     r"(?<![\w.%+-])(?P<name>[\w.%+-]{1,64})@"
     r"(?P<domain>[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8})(?P<top>\.[A-Za-z]{2,})"
 )
+# Global, unique local and link-local addresses: the ones that name a device.
+_IPV6 = re.compile(
+    rf"(?<![\w:])(?:[23]{_HEX}{{3}}|[fF][c-eC-E]{_HEX}{{2}})(?:::?{_HEX}{{1,4}}){{2,7}}"
+    r"(?!\w|[:.]\w)"
+)
+# Six decimal pairs with hyphens are more likely a date with its time.
+_MAC = re.compile(
+    rf"(?<![\w:-])(?![0-9-]{{17}}){_HEX}{{2}}([:-])(?:{_HEX}{{2}}\1){{4}}{_HEX}{{2}}(?!\w|[:-]\w)"
+)
 # Each written format: its kind, its pattern, and what validates and maps a match.
 _FORMATS = (
     ("email", _EMAIL, _email),
@@ -224,6 +262,8 @@ _FORMATS = (
     ),
     ("phone", _standalone(r"\+[2-9](?:[ .-]?\(?[0-9]\)?){6,13}[ .-]?[0-9]"), _international_phone),
     ("ip_address", _standalone(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ip_address),
+    ("ip_address", _IPV6, _ipv6_address),
+    ("mac_address", _MAC, _mac_address),
     ("ssn", _standalone("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
     ("date", re.compile(rf"{_START}{_YEAR}([-/]){_MONTH}\2{_DAY}(?:(?=T[0-9])|{_END})"), _date),
     ("date", _standalone(f"{_MONTH}/{_DAY}/{_YEAR}"), _date),

@@ -1,5 +1,6 @@
 import re
 from datetime import datetime
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -83,6 +84,22 @@ def test_a_name_in_another_script_is_replaced_within_it(spark):
     assert re.fullmatch(r"[\u0400-\u047f]{4}@[a-z]{7}\.org", new) and "анна" not in new
 
 
+def test_device_addresses_keep_their_shape_and_stay_linked_across_spellings(spark):
+    ipv6 = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+    mac = ["00:00:5e:00:53:af", "00-00-5E-00-53-AF"]
+    found = pseudonyms(spark, ipv6 + mac, "key")
+    assert [kind for _, kind in found.values()] == ["ip_address"] * 2 + ["mac_address"] * 2
+    for value, (new, _) in found.items():
+        assert new != value and re.sub(r"\w", "x", new) == re.sub(r"\w", "x", value)
+    assert len({IPv6Address(found[value][0]) for value in ipv6}) == 1
+    assert found[mac[0]][0].upper().replace(":", "-") == found[mac[1]][0]
+
+
+def test_code_times_and_fingerprints_are_not_taken_for_device_addresses(spark):
+    text = "x[2000::2] face::add 2024:10:30 24-01-02-10-30-59 00:11:22:33:44:55:66:77 2001::a::b"
+    assert pseudonymize(documents(spark, [text]), "key").first().text == text
+
+
 def test_another_key_gives_other_pseudonyms(spark, new):
     other = pseudonyms(spark, VALUES, "another key")
     assert all(other[value][0] != new[value] for value in VALUES)
