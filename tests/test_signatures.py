@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from segue.similarity.search import pairs_above
 from segue.similarity.signatures import screen_for
+from segue.similarity.songs import co_listened_pairs, song_cells, song_norms
 from segue.similarity.vectors import cosine, prepare
+from tests.support import assert_same_rows, plays_table, random_plays, rows_of
 
 
 def screened_pairs(cells):
@@ -23,3 +26,13 @@ def test_unlike_pairs_are_stopped_before_their_shuffle(spark):
     cells = spark.range(500).selectExpr("stack(2, id, -1L, 1d, id, id, 9d)")
     pairs = screened_pairs(cells.toDF("item", "feature", "value"))
     assert pairs.count() < 0.02 * 500 * 499 / 2
+
+
+def test_screened_pairs_still_get_the_part_that_crowds_add(spark):
+    plays = plays_table(spark, random_plays(1))
+    cells = song_cells(plays)
+    screen = screen_for(cells, 0.41, 1e-6, seed=1)
+    found = pairs_above(prepare(cells, song_norms(plays), crowd_size=5, screen=screen), 0.41)
+    true = co_listened_pairs(plays).where(F.col("similarity") >= 0.41)
+    assert not true.isEmpty()
+    assert_same_rows(found, rows_of(true.select("song_a", "song_b", "similarity")))
