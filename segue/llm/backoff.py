@@ -158,7 +158,7 @@ def _batches(documents: DataFrame, batch_bytes: int) -> _Batches:
     draw = F.xxhash64("doc_id", "text")
     drawn = documents.select(draw.alias("draw"), "text")
     alike = (
-        annotate_texts(drawn, measure, "bytes long, words long")
+        annotate_texts(drawn, measure, "bytes long, words long", keep_text=False)
         .groupBy("draw")
         .agg(F.sum(F.col("bytes") + _ROW_BYTES), F.sum("words"), F.count("*"))
         .toDF("draw", "bytes", "words", "copies")
@@ -169,7 +169,7 @@ def _batches(documents: DataFrame, batch_bytes: int) -> _Batches:
     cores = documents.sparkSession.sparkContext.defaultParallelism
     batch = F.pmod(draw, F.lit(max(cores, math.ceil((size or 0) / batch_bytes)))).alias("batch")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", batch)
-    rows = annotate_texts(texts, pack, "bytes long, packed binary").drop("text")
+    rows = annotate_texts(texts, pack, "bytes long, packed binary", keep_text=False)
     if most_copies:
         rows = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
     else:

@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -16,6 +16,9 @@ from segue.llm.arrays import offsets_of, run_starts
 
 # Bytes of text, or list elements, handled at once. Work arrays are some thirty times as large.
 PIECE_SIZE = 1 << 20
+# Bytes sent to Python at once. Both sides hold them outside the heap, and at times twice.
+TRANSFER_BYTES = 8 << 20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def annotate(
@@ -24,18 +27,22 @@ def annotate(
     added: str,
     sources: Sequence[str],
     piece_size: int = PIECE_SIZE,
+    keep_sources: bool = True,
 ) -> DataFrame:
     """Append the columns of the schema ``added``, which ``compute`` makes from the ``sources``.
 
     Rows map one to one and nothing is shuffled. An input column with the name of an added one is
     replaced in place; all others pass through. Pieces are sized by the first source, and a value
-    longer than a piece is still handled whole.
+    longer than a piece is still handled whole. Spark can't prune what Python returns, so turn off
+    ``keep_sources`` where they are no longer needed.
     """
+    _limit_transfers(rows.sparkSession)
     fields = StructType.fromDDL(added).fields
     given = [name.lower() for name in rows.columns]
     read = [given.index(source) for source in sources]
     made = {field.name: len(given) + at for at, field in enumerate(fields)}
-    chosen = list(dict.fromkeys([*map(made.get, given, range(len(given))), *made.values()]))
+    places = dict.fromkeys([*map(made.get, given, range(len(given))), *made.values()])
+    chosen = [at for at in places if keep_sources or at not in read]
     result = [[*rows.schema, *fields][at] for at in chosen]
     types = [to_arrow_type(field.dataType) for field in fields]
     # Columns travel under their positions, so that no name can be ambiguous or need quoting.
@@ -48,6 +55,8 @@ def annotate(
                 computed = compute(*piece.select(read).columns)
                 columns = [*piece.columns, *map(_as_arrow, computed, types)]
                 yield pa.record_batch([columns[at] for at in chosen], names=names)
+        # Workers outlive their task, and would keep its memory while other stages run.
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([StructField(name, field.dataType) for name, field in zip(names, result)])
     numbered = rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
@@ -59,10 +68,11 @@ def annotate_texts(
     compute: Callable[[pa.Array], Sequence[Any]],
     added: str,
     piece_size: int = PIECE_SIZE,
+    keep_text: bool = True,
 ) -> DataFrame:
     """``annotate`` from ``text``, in which bytes that aren't UTF-8 first become U+FFFD."""
     valid = documents.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
-    return annotate(valid, compute, added, ["text"], piece_size)
+    return annotate(valid, compute, added, ["text"], piece_size, keep_text)
 
 
 def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -87,5 +97,11 @@ def texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Spark's default suits short rows. A limit that the session names itself stands."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

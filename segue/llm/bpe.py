@@ -13,7 +13,7 @@ from segue.llm.bpe_model import Vocabulary, WordEncoder
 from segue.llm.bpe_pieces import PieceCutter
 
 # Each distinct word of this many bytes of text is encoded once.
-_PIECE_SIZE = 1 << 22
+_PIECE_SIZE = 1 << 21
 
 
 class Codec:
@@ -90,3 +90,18 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
     added = "token_ids array<int>, token_bytes binary, decoded string"
     return annotate_texts(documents, convert, added, _PIECE_SIZE)
+
+
+def replace_texts_by_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``text`` by ``token_ids`` and by ``lossless``: whether they decode to it again.
+
+    Only the ids leave the task. Rows and other columns fare as in ``encode_documents``.
+    """
+    codec = Codec(vocabulary)
+
+    def convert(texts: pa.Array):
+        token_ids = codec.encode(texts)
+        return token_ids, pc.equal(codec.decode(token_ids), pc.fill_null(texts, ""))
+
+    added = "token_ids array<int>, lossless boolean"
+    return annotate_texts(documents, convert, added, _PIECE_SIZE, keep_text=False)

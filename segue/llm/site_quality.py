@@ -95,8 +95,8 @@ def classify_with_site_priors(
 
     # A one-element array joins by equality even where its element is null.
     sites = [F.array(host).alias("host"), F.array(path).alias("path")]
-    rows = annotate_texts(documents.select("doc_id", "text", *sites), weigh, "evidence double")
-    rows = materialize(rows.drop("text"), "evidence")
+    texts = documents.select("doc_id", "text", *sites)
+    rows = materialize(annotate_texts(texts, weigh, "evidence double", keep_text=False), "evidence")
     rate = _corpus_rate(rows)
     rows = rows.withColumn("own", _posterior(F.lit(rate)))
     paths = rows.groupBy("host", "path").agg(

@@ -98,7 +98,7 @@ def _sketches(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
         return np.diff(offsets), fingerprints, to_lists(buckets, rows * banding.bands)
 
     added = "n_shingles long, fingerprint binary, buckets array<long>"
-    return annotate_texts(texts, sketch, added).drop("text")
+    return annotate_texts(texts, sketch, added, keep_text=False)
 
 
 def _shared_buckets(classes: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _sets_of(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
     nodes = materialize(members.select("node").distinct(), "candidates")
     wanted = texts.toDF("node", "text").join(broadcast_if_small(nodes), "node", "left_semi")
-    return annotate_texts(wanted.distinct(), shingle, "shingles array<long>").drop("text")
+    return annotate_texts(wanted.distinct(), shingle, "shingles array<long>", keep_text=False)
 
 
 def _leader_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

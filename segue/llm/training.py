@@ -32,9 +32,10 @@ def labelled_features(
         .limit(sample_size)
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    described = annotate_texts(texts, features, ", ".join(f"{name} double" for name in FEATURES))
+    added = ", ".join(f"{name} double" for name in FEATURES)
+    described = annotate_texts(texts, features, added, keep_text=False)
     # Repeated ids could have multiplied the sample, so it is bounded once more.
-    ordered = described.drop("text").orderBy(F.xxhash64("doc_id"), *FEATURES)
+    ordered = described.orderBy(F.xxhash64("doc_id"), *FEATURES)
     sample = ordered.limit(sample_size).toArrow()
     matrix = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     return matrix, sample["quality"].to_numpy()

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from segue.llm.bpe import Codec, decode_documents, encode_documents
+from segue.llm.bpe import Codec, decode_documents, encode_documents, replace_texts_by_tokens
 from segue.llm.bpe_model import Vocabulary, WordEncoder
 from segue.llm.settings import VOCABULARY_FILE, load_vocabulary
 from tests.llm.corpus import by_id, documents, prose
@@ -55,6 +55,14 @@ def test_runs_of_one_character_and_very_long_words(codec, library):
     assert_round_trip(codec, library, [*texts, long_word])
 
 
+def test_texts_give_way_to_their_tokens(spark, vocabulary, library):
+    texts = [None, "", "It's 😀 <|endoftext|>", prose(random.Random(3), 500)]
+    encoded = replace_texts_by_tokens(documents(spark, texts).select("text", "doc_id"), vocabulary)
+    assert encoded.columns == ["doc_id", "token_ids", "lossless"]
+    expected = [(library.encode(text or "", add_special_tokens=False).ids, True) for text in texts]
+    assert by_id(encoded, "token_ids", "lossless") == dict(enumerate(expected))
+
+
 def test_a_pair_is_compatible_exactly_if_merging_its_bytes_gives_it_back(vocabulary, library):
     rng = np.random.default_rng(2)
     left, right = np.hstack([rng.integers(0, top, (2, 10_000)) for top in (1000, 50_256)])
