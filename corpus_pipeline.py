@@ -8,7 +8,7 @@ takes nulls in any column, texts of any length, repeated rows, extra columns and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.llm.bpe import encode_and_decode
+from segue.llm.bpe import replace_texts_by_tokens
 from segue.llm.mixing import plan_mix
 from segue.llm.pseudonyms import replace_personal_data
 from segue.llm.quality_rules import drop_low_quality, fit_quality_rules
@@ -61,14 +61,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``lossless`` tells that the ids decode to the text again. A null text counts as empty.
     """
-    encoded = encode_and_decode(docs.select("doc_id", "source", "text"), load_vocabulary())
-    return encoded.select(
-        "doc_id",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
-    )
+    encoded = replace_texts_by_tokens(docs.select("doc_id", "source", "text"), load_vocabulary())
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "source", "token_ids", n_tokens, "lossless")
 
 
 STAGES = [
