@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from datetime import date
 from ipaddress import IPv6Address
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase, digits
 from unicodedata import category
 
@@ -39,6 +40,11 @@ _YEAR = "(?P<year>(?:19|20)[0-9]{2})"
 _DAY = "(?P<day>[0-9]{1,2})"
 _MONTH = "(?P<month>[0-9]{1,2})"
 _MONTH_NAME = "(?P<month>" + "|".join(f"{m[:3]}(?:{m[3:]})?" for m in _MONTHS) + ")"
+# Every value holds one of these marks. It begins at most this far before one, and ends with the
+# word that lies this far behind one, or sooner.
+_MARK = re.compile(f"[0-9@]+|[:-]{_HEX}+[:-]")
+_REACH = 64
+_REST_OF_WORD = re.compile(r"\S*")
 
 
 def pseudonymize(
@@ -64,7 +70,7 @@ def pseudonymize(
 
     def rewrite(texts: pa.Array):
         rewritten, spans = texts.to_pylist(), [[]] * len(texts)
-        for row, text in texts_matching(texts, f"[0-9@]|[:-]{_HEX}+[:-]"):
+        for row, text in texts_matching(texts, _MARK.pattern):
             rewritten[row], spans[row] = _rewrite(text, formats, cipher)
         return rewritten, spans
 
@@ -89,9 +95,8 @@ def _rewrite(text: str, formats: Sequence[tuple], cipher: Feistel) -> tuple[str,
 
 
 def _values(text: str, formats: Sequence[tuple], cipher: Feistel) -> Iterator[tuple]:
-    for kind, pattern, pseudonym_of in formats:
-        at = 0
-        while match := pattern.search(text, at):
+    for (kind, pattern, pseudonym_of), (at, end) in product(formats, _marked_stretches(text)):
+        while match := pattern.search(text, at, end):
             pseudonym = pseudonym_of(match, cipher)
             if pseudonym:
                 yield *match.span(), kind, pseudonym
@@ -99,6 +104,19 @@ def _values(text: str, formats: Sequence[tuple], cipher: Feistel) -> Iterator[tu
             at = match.end() if pseudonym else match.start() + 1
 
 
+def _marked_stretches(text: str) -> Iterator[tuple[int, int]]:
+    """The disjoint parts of a text that can hold a value, found in one pass for all formats."""
+    start = end = 0
+    for mark in _MARK.finditer(text):
+        if mark.start() - _REACH > end:
+            if end:
+                yield start, end
+            start = mark.start() - _REACH
+        if mark.end() + _REACH > end:
+            end = _REST_OF_WORD.match(text, mark.end() + _REACH).end()
+    yield start, end
+
+
 def _email(match: re.Match, cipher: Feistel) -> str:
     """The domain is mapped on its own, so that colleagues still share one."""
     name, domain, alphabets = match["name"], match["domain"], (ascii_lowercase, digits)

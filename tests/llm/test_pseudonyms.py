@@ -1,3 +1,4 @@
+import random
 import re
 from datetime import datetime
 from ipaddress import IPv6Address
@@ -5,7 +6,7 @@ from ipaddress import IPv6Address
 import pytest
 
 from segue.llm.feistel import Feistel
-from segue.llm.pseudonyms import pseudonymize
+from segue.llm.pseudonyms import _FORMATS, KINDS, _rewrite, pseudonymize
 from segue.llm.settings import KEY_SETTING, pseudonym_key
 from tests.llm.corpus import by_id, documents
 
@@ -113,6 +114,25 @@ def test_invalid_values_stay_and_neighbouring_ones_are_told_apart(spark, new):
     assert by_id(pseudonymize(documents(spark, texts), "key"), "text") == dict(enumerate(expected))
 
 
+def test_searching_near_marks_finds_what_searching_everywhere_does(monkeypatch):
+    far_reaching = [f"{'n' * 64}@{'d' * 63}.{'e' * 63}.{'t' * 90}", "GB11" + " ABCD" * 7]
+    without_digits = ["fdab::abcd:ef", "aa-bb-cc-dd-ee-ff"]
+    parts = [*VALUES, *HARMLESS.split(), *far_reaching, *without_digits, "September 1, 2001"]
+    rng, cipher = random.Random(0), Feistel("key")
+
+    def filler():
+        return (rng.choice(["x", "word ", "é\n"]) * 200)[: rng.randrange(200)] + rng.choice(" ,x")
+
+    def text():
+        return "".join(filler() + part + rng.choice(" ,.x") for part in rng.choices(parts, k=4))
+
+    texts = [text() for _ in range(1000)]
+    found = [_rewrite(each, _FORMATS, cipher) for each in texts]
+    assert {kind for _, spans in found for kind, _, _ in spans} == set(KINDS)
+    monkeypatch.setattr("segue.llm.pseudonyms._marked_stretches", lambda each: [(0, len(each))])
+    assert found == [_rewrite(each, _FORMATS, cipher) for each in texts]
+
+
 def test_kinds_can_be_chosen(spark):
     rows = documents(spark, ["1984-02-29 203.0.113.42"])
     assert [span.kind for span in pseudonymize(rows, "key", ["date"]).first().pii] == ["date"]
