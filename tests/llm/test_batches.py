@@ -1,7 +1,9 @@
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
 from segue.llm.batches import TRANSFER_BYTES, TRANSFER_SETTING, annotate_texts
+from segue.llm.queries import backoff_scores, embedding_near_duplicates
 from tests.llm.corpus import by_id, documents
 
 
@@ -32,3 +34,13 @@ def test_a_sessions_own_transfer_limit_stands(spark):
     before = own.conf.get(TRANSFER_SETTING)
     annotate_texts(documents(own, ["a"]), lambda texts: [texts], "copy string")
     assert own.conf.get(TRANSFER_SETTING) == before
+
+
+@pytest.mark.parametrize("query", [backoff_scores, embedding_near_duplicates])
+def test_groups_that_take_several_transfers_give_the_same_results(spark, data_root, query):
+    def rows_with(limit):
+        own = spark.newSession()
+        own.conf.set(TRANSFER_SETTING, limit)
+        return sorted(query(own, f"{data_root}/sf0.001").collect())
+
+    assert rows_with("1k") == rows_with("64m")
