@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.session import spread
+from segue.session import task_count
 from segue.sources.scratch import materialize
 
 _WORD_BITS = 32
@@ -34,14 +34,15 @@ class Screen:
 def screen_for(cells: DataFrame, similarity: float, miss_rate: float, seed: int) -> Screen:
     """A screen that stops a pair of this cosine at about ``miss_rate``, and closer ones less often.
 
-    One task sums all cells of an item, so thin out very long vectors first.
+    ``cells`` must hold whole vectors, since samples of two vectors lie at a wider angle. They are
+    summed in ranges, so a long vector is shared among tasks while a short one stays together.
     """
     word = F.explode(F.sequence(F.lit(0), F.lit(len(_WORDS) - 1)))
     sides = [F.sum(F.col("value") * _normal(bit)) > 0 for bit in range(_WORD_BITS)]
     bits = [F.shiftleft(side.cast("long"), bit) for bit, side in enumerate(sides)]
     words = [F.max(F.when(F.col("word") == at, F.col("bits"))) for at in range(len(_WORDS))]
     signatures = (
-        spread(cells, "item")
+        cells.repartitionByRange(task_count(cells), "item", "feature")
         .withColumn("word", word)
         .withColumn("draw", F.xxhash64(F.lit(seed), "word", "feature"))
         .groupBy("item", "word")

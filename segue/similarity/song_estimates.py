@@ -36,20 +36,20 @@ def strongly_similar_songs(
 
     Nearly all songs that share a listener are still unlike. Their ``signatures`` tell so, and such
     pairs are never shuffled. This also loses about ``miss_rate`` of the pairs that lie right on the
-    threshold, and hardly any that lie 0.1 above it.
+    threshold, and hardly any that lie 0.1 above it, however many listeners they have: signatures
+    come from the whole vectors, as thinning keeps dot products but not angles.
     """
-    norms = materialize(song_norms(interactions), "norms")
+    cells, norms = song_cells(interactions), materialize(song_norms(interactions), "norms")
     chance = F.least(F.lit(1.0), oversampling * F.sqrt(squared_weight()))
     # Multiples of 1/256 add up without rounding, so the estimate is the same in any order.
     scaled_up = F.rint(F.col("value") / chance * 256) / 256
     thinned = (
-        song_cells(interactions)
-        .join(norms, "item")
+        cells.join(norms, "item")
         .where(uniform(seed, "item", "feature") < chance)
         .select("item", "feature", scaled_up.alias("value"))
     )
     thinned = materialize(thinned, "thinned")
-    screen = screen_for(thinned, threshold, miss_rate, seed)
+    screen = screen_for(cells, threshold, miss_rate, seed)
     pairs = pairs_above(prepare(thinned, norms, screen=screen), threshold)
     return pairs.select("item", "other", F.least("similarity", F.lit(1.0))).toDF(
         "song_a", "song_b", "estimated_similarity"

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from segue.similarity.search import pairs_above
 from segue.similarity.signatures import screen_for
+from segue.similarity.song_estimates import strongly_similar_songs
 from segue.similarity.songs import co_listened_pairs, song_cells, song_norms
 from segue.similarity.vectors import cosine, prepare
 from tests.support import assert_same_rows, plays_table, random_plays, rows_of
@@ -36,3 +37,10 @@ def test_screened_pairs_still_get_the_part_that_crowds_add(spark):
     true = co_listened_pairs(plays).where(F.col("similarity") >= 0.41)
     assert not true.isEmpty()
     assert_same_rows(found, rows_of(true.select("song_a", "song_b", "similarity")))
+
+
+def test_similar_songs_are_found_however_widely_they_are_heard(spark):
+    # Each song has 160,000 listeners, of whom 100,000 also hear the other.
+    plays = spark.range(160_000).selectExpr("stack(2, id, 1L, 1L, id + 60000, 2L, 1L)")
+    found = strongly_similar_songs(plays.toDF("user_id", "song_id", "play_count"))
+    assert_same_rows(found, [(1, 2, 0.625)], tolerance=0.05)
