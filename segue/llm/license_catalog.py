@@ -103,8 +103,10 @@ CATEGORIES = {
     "proprietary": "LicenseRef-All-Rights-Reserved",
 }
 
-# Every known sentence holds one of these. Sentences without any aren't looked at.
+# Every known sentence holds one of these before it is normalised. Sentences without any aren't
+# looked at. Short acronyms count after the last words of ``_UNDER``, as "mit" is common in German.
 LEGAL_WORDS = (
     r"(?i:licen[cs]|copyright|rights|permission|distribut|software|domain|applicable|commons"
-    r"|gpl|apache)|\b(?:MIT|MPL|BSD|CC0?)\b"
+    r"|gpl|apache|clause"
+    r"|(?:under|governed[\W_]+by|terms[\W_]+of)[\W_]+(?:(?:the|an?)[\W_]+)?(?:mit|mpl|cc))"
 )

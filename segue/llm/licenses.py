@@ -29,6 +29,7 @@ _ADDED = (
     "license_sentences array<string>, license_category string"
 )
 _LEGAL_WORD = re.compile(LEGAL_WORDS, re.ASCII)
+_ANY_WORD = re.compile(r"\S+")
 # Closing punctuation, unless it shortens "version", or a line without words.
 _SENTENCE_END = re.compile(r"(?<!\b[vV])[.!?](?=\s|$)|\n[^\w\n]*\n")
 _PUNCTUATION = re.compile(r"(?:[^\w.]|_|(?<!\d)\.|\.(?!\d))+")
@@ -69,11 +70,13 @@ def scan_licenses(
     """
     wordings = {name: re.compile(rf"\b(?:{wording})\b") for name, wording in sentences.items()}
     sequences = [(name, steps.split()) for name, steps in rules]
+    # Only the catalog's own wordings are sure to hold a legal word.
+    hint = _LEGAL_WORD if set(sentences.values()) <= set(SENTENCES.values()) else _ANY_WORD
 
     def scan(texts: pa.Array):
         results = [([], [], None)] * len(texts)
-        for row, text in texts_matching(texts, LEGAL_WORDS):
-            known = list(_known_sentences(text, wordings))
+        for row, text in texts_matching(texts, hint.pattern):
+            known = list(_known_sentences(text, wordings, hint))
             licenses, unmatched = _apply_rules(known, sequences)
             names = [name for name, _, _ in licenses]
             results[row] = licenses, [s.identifier for s in known], _category(names, unmatched)
@@ -89,11 +92,13 @@ def normalize_sentence(sentence: str) -> str:
     return normal
 
 
-def _known_sentences(text: str, wordings: Mapping[str, re.Pattern]) -> Iterator[_Sentence]:
+def _known_sentences(
+    text: str, wordings: Mapping[str, re.Pattern], hint: re.Pattern
+) -> Iterator[_Sentence]:
     tags = {tag.start(): tag for tag in _SPDX_TAG.finditer(text)}
     ends = (match.end() for match in (*_SENTENCE_END.finditer(text), *tags.values()))
     cuts = sorted({0, len(text), *tags, *ends})
-    for place in sorted({bisect_right(cuts, word.start()) for word in _LEGAL_WORD.finditer(text)}):
+    for place in sorted({bisect_right(cuts, word.start()) for word in hint.finditer(text)}):
         sentence = text[cuts[place - 1] : cuts[place]]
         start = cuts[place] - len(sentence.lstrip())
         end = start + len(sentence.strip())

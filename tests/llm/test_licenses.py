@@ -60,6 +60,31 @@ def test_sequences_of_sentences_decide_the_licence(spark):
     assert {text: found[at] for at, text in enumerate(CASES)} == CASES
 
 
+def test_short_notices_are_found_in_any_case_and_spelling(spark):
+    grants = ["Available under", "Released under the", "Governed by a", "Subject to the terms of"]
+    names = {
+        "cc-by-nc 4.0": "CC-BY-NC-4.0",
+        "cc0": "CC0-1.0",
+        "Cc Zero": "CC0-1.0",
+        "CC_BY_SA": "CC-BY-SA",
+        "mit": "MIT",
+        "_MIT_": "MIT",
+        "“mpl” 2.0": "MPL-2.0",
+        "MPLv2": "MPL-2.0",
+        "bsd-2-clause": "BSD-2-Clause",
+        "3-clause": "BSD-3-Clause",
+    }
+    cases = {
+        f"{grant} {written}.".replace(" ", space): [name]
+        for grant in grants
+        for written, name in names.items()
+        for space in (" ", "\n * ")
+    }
+    cases["Wir fahren mit. Sie kommt mit dem Rad."] = []
+    found = by_id(scan_licenses(documents(spark, list(cases))), "licenses.name")
+    assert {text: found[at] for at, text in enumerate(cases)} == cases
+
+
 def test_a_licence_at_the_end_of_a_long_text_is_found_with_its_place_and_sentences(spark):
     text = f"😀 {prose(random.Random(0), 200_000)}\n{HEADER}{MIT} Other words."
     found = scan_licenses(documents(spark, [text])).drop("text").first()
@@ -74,3 +99,9 @@ def test_a_caller_can_bring_sentences_and_rules(spark):
     rows = documents(spark, [" ".join(clauses), " ".join(reversed(clauses))])
     scanned = scan_licenses(rows, sentences, [("Trial-{days}", "Trial NoResale")])
     assert by_id(scanned, "licenses.name") == {0: ["Trial-30"], 1: []}
+
+
+def test_a_callers_sentences_need_no_legal_word(spark):
+    rows = documents(spark, ["Some words. For internal use only."])
+    scanned = scan_licenses(rows, {"Internal": "internal use only"}, [("Internal", "Internal")])
+    assert by_id(scanned, "licenses.name") == {0: ["Internal"]}
