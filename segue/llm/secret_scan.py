@@ -25,12 +25,24 @@ FIXED_KINDS = tuple(_FIXED)
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these characters is suspect if any ``window`` has ``least_bits`` of entropy."""
+    """A run of these characters is suspect if any ``window`` has ``least_bits`` of entropy.
+
+    A shorter run, down to ``shortest`` characters, is scored as one window.
+    """
 
     kind: str
     characters: str
     window: int
     least_bits: float
+    shortest: int = 16
+
+    @property
+    def run_pattern(self) -> str:
+        return f"{self.characters}{{{min(self.shortest, self.window)},}}"
+
+    def bar(self, length: int) -> float:
+        """The entropy that a run needs. It shrinks like log2(length), the most one can have."""
+        return self.least_bits * (math.log(length, self.window) if length < self.window else 1)
 
 
 # Widest alphabet first. A bar misses about 1% of random strings that are only one window long.
@@ -78,7 +90,7 @@ def scan_secrets(
     """
     values = [re.compile(pattern) for pattern in allowed_values]
     contexts = [re.compile(pattern) for pattern in allowed_contexts]
-    runs = [f"{chosen.characters}{{{chosen.window}}}" for chosen in classes]
+    runs = [chosen.run_pattern for chosen in classes]
     hint = "|".join([f"(?i:{_KEYWORDS})", "AKIA", "[0-9a-f]{16}", *runs])
 
     def scan(texts: pa.Array):
@@ -123,19 +135,21 @@ def _secrets_in(
     decided = bytearray(len(text))
     for _, start, end, _ in found:
         decided[start:end] = b"\1" * (end - start)
-    for chosen in classes:
-        for run in re.finditer(f"{chosen.characters}{{{chosen.window},}}", text):
-            start, end = run.span()
-            if decided.find(0, start, end) < 0:
+    runs = [(chosen, run) for chosen in classes for run in re.finditer(chosen.run_pattern, text)]
+    # Longest first, so that a part of a key isn't reported as a key of another class.
+    for chosen, run in sorted(runs, key=lambda each: -len(each[1][0])):
+        start, end = run.span()
+        if decided.find(0, start, end) < 0:
+            continue
+        before = text[max(start - _CONTEXT_LENGTH, 0) : start]
+        allowed = any(pattern.search(run[0]) for pattern in values)
+        if not (allowed or any(pattern.search(before) for pattern in contexts)):
+            window = min(chosen.window, end - start)
+            entropy = 0 if _reads_as_name(run[0]) else peak_entropy(run[0], window)
+            if entropy < chosen.bar(window):
                 continue
-            before = text[max(start - _CONTEXT_LENGTH, 0) : start]
-            allowed = any(pattern.search(run[0]) for pattern in values)
-            if not (allowed or any(pattern.search(before) for pattern in contexts)):
-                entropy = 0 if _reads_as_name(run[0]) else peak_entropy(run[0], chosen.window)
-                if entropy < chosen.least_bits:
-                    continue
-                found.append((chosen.kind, start, end, entropy))
-            decided[start:end] = b"\1" * (end - start)
+            found.append((chosen.kind, start, end, entropy))
+        decided[start:end] = b"\1" * (end - start)
     return sorted(found, key=lambda secret: secret[1])
 
 
