@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 
 from segue.llm.batches import annotate_texts, texts_matching
 
-SECRETS_SCHEMA = "secrets array<struct<kind: string, start: long, end: long, entropy: double>>"
+SECRETS_SCHEMA = (
+    "secrets array<struct<"
+    "kind: string, start: long, end: long, entropy: double, match_start: long>>"
+)
 
 _KEYWORDS = "password|passwd|secret|token|api_?key"
 # The fixed kinds, in order: the pattern, whose last group is the secret, and its least length.
@@ -83,6 +86,7 @@ def scan_secrets(
     credential assignments, cloud access keys and long hexadecimal strings; they may overlap, and
     are never suppressed. Beyond them, a run of one of the ``classes`` is reported whole, with its
     peak ``entropy``, unless it reads as a name or an allow-list matches it or what precedes it.
+    ``match_start`` is where the whole match begins: at an assignment's keyword, else at ``start``.
 
     Texts of any length are scanned whole, and a null or empty one has no secrets. Every row is
     scanned on its own, whatever its id. Other columns pass through, except one named ``secrets``,
@@ -133,7 +137,7 @@ def _secrets_in(
     found = list(_fixed_secrets(text))
     # Characters that are reported or allowed already. A run within them needs no second look.
     decided = bytearray(len(text))
-    for _, start, end, _ in found:
+    for _, start, end, *_ in found:
         decided[start:end] = b"\1" * (end - start)
     runs = [(chosen, run) for chosen in classes for run in re.finditer(chosen.run_pattern, text)]
     # Longest first, so that a part of a key isn't reported as a key of another class.
@@ -148,7 +152,7 @@ def _secrets_in(
             entropy = 0 if _reads_as_name(run[0]) else peak_entropy(run[0], window)
             if entropy < chosen.bar(window):
                 continue
-            found.append((chosen.kind, start, end, entropy))
+            found.append((chosen.kind, start, end, entropy, start))
         decided[start:end] = b"\1" * (end - start)
     return sorted(found, key=lambda secret: secret[1])
 
@@ -158,7 +162,7 @@ def _fixed_secrets(text: str) -> Iterator[tuple]:
         for match in pattern.finditer(text):
             start, end = match.span(pattern.groups)
             if end - start >= least:
-                yield kind, start, end, None
+                yield kind, start, end, None, match.start()
 
 
 def _reads_as_name(value: str) -> bool:
