@@ -7,7 +7,7 @@ from segue.functions.numeric import score_key
 from segue.operators.popularity import most_played_unheard
 from segue.operators.ranking import top_per_group
 from segue.schema import LIST_COLUMNS, PAIR
-from segue.session import large
+from segue.session import large, spread, with_slices
 from segue.sources.scratch import materialize
 
 # The origin labels of a list, as consumers of the output expect them.
@@ -15,6 +15,11 @@ PERSONALIZED = "personalizado"
 NO_CANDIDATES = "popularidade_sem_candidatos"
 UNKNOWN_USER = "popularidade_usuario_desconhecido"
 
+# The candidates of a longer history are shared among tasks. It affects cost, never results.
+SONGS_PER_TASK = 5000
+# About how many candidates a heard song puts forward.
+_FAN_OUT = 4
+
 
 def expand_candidates(history: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Pair each heard song, now ``source_id``, with each of its neighbours, now ``song_id``."""
@@ -37,8 +42,25 @@ def exclude_heard(candidates: DataFrame, history: DataFrame) -> DataFrame:
 
 def score_candidates(history: DataFrame, neighbors: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per user and unheard candidate, aggregated over the heard songs that list it."""
-    candidates = expand_candidates(history, neighbors).groupBy(PAIR).agg(*aggregates)
-    return exclude_heard(candidates, history)
+    return aggregate_unheard(expand_candidates(history, neighbors), history, *aggregates)
+
+
+def aggregate_unheard(rows: DataFrame, history: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate rows per user and song, and drop the songs in the user's stored ``history``.
+
+    One shuffle does both. It leaves a user's candidates in one task, unless the history is very
+    long, so that choosing the best ones afterwards moves only those.
+    """
+    heard = history.select(PAIR).dropna().withColumn("is_heard", F.lit(True))
+    rows = rows.unionByName(heard, allowMissingColumns=True)
+    rows = with_slices(rows, history, "user_id", "song_id", SONGS_PER_TASK)
+    return (
+        spread(rows, "user_id", "slice", fan_out=_FAN_OUT)
+        .groupBy(*PAIR, "slice")
+        .agg(*aggregates, F.max("is_heard").alias("is_heard"))
+        .where(F.col("is_heard").isNull())
+        .drop("slice", "is_heard")
+    )
 
 
 def both_scores() -> list[Column]:

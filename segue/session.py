@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     # Lookups by song or by user meet hit songs and shared accounts. Adaptive execution splits
@@ -30,23 +31,36 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, fan_out: int = 1) -> int:
     """How many tasks should share heavy work on rows that come from stored tables.
 
     At least one per core, and more as the tables grow, up to the session's widest shuffle.
+    ``fan_out`` says by about how much the rows outnumber those of the tables.
     """
     spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     widest = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(widest, max(spark.sparkContext.defaultParallelism, 2 * len(rows.inputFiles())))
+    by_size = max(2, fan_out) * len(rows.inputFiles())
+    return min(widest, max(spark.sparkContext.defaultParallelism, by_size))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, fan_out: int = 1) -> DataFrame:
     """Partition rows by keys ahead of a step that does much work per row.
 
     Adaptive execution would size these partitions by their bytes, not by that work.
     """
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(task_count(rows, fan_out), *keys)
+
+
+def with_slices(rows: DataFrame, counted: DataFrame, key: str, by: str, size: int) -> DataFrame:
+    """Add a ``slice``, chosen ``by`` another column, where a key is too frequent for one task.
+
+    A key gets one slice for every ``size`` of its rows in ``counted``. If one is enough, its slice
+    is null, so only the frequent keys are broadcast.
+    """
+    slices = counted.groupBy(key).agg(F.ceil(F.count("*") / size).alias("slice"))
+    sliced = rows.join(F.broadcast(slices.where(F.col("slice") > 1)), key, "left")
+    return sliced.withColumn("slice", F.pmod(F.xxhash64(by), "slice"))
 
 
 def large(table: DataFrame) -> DataFrame:

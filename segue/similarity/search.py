@@ -12,8 +12,6 @@ A pair can reach a similarity *floor* in one of three ways, and each has its own
    ``blocks``, which hand back only each item's best pairs.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,15 +34,16 @@ from segue.sources.scratch import materialize
 _TIE_MARGIN = 2 * 10.0**-SIMILARITY_DECIMALS
 
 
-def nearest(vectors: SparseVectors, count: int) -> DataFrame:
+def nearest(vectors: SparseVectors, count: int, leading: DataFrame | None = None) -> DataFrame:
     """For each item, exactly the ``count`` most similar others with which it shares a feature.
 
-    Returns ``item``, ``other``, ``similarity`` and ``rank``; ties go to the lower id.
+    Returns ``item``, ``other``, ``similarity`` and ``rank``; ties go to the lower id. Pass the
+    vectors' ``leading`` pairs for this count if they are at hand.
     """
-    if vectors.crowded is None:
-        pairs = _similarities(_not_outweighed(vectors.small_pairs, count))
-        return _best(_both_ways(pairs, ["item", "other"], "similarity"), count)
-    return _best(_similarities(_contenders(vectors, count)), count)
+    if leading is None:
+        leading = vectors.leading_pairs(count)
+    pairs = leading if vectors.crowded is None else _contenders(vectors, count, leading)
+    return _best(_similarities(pairs), count)
 
 
 def pairs_above(vectors: SparseVectors, threshold: float) -> DataFrame:
@@ -70,15 +69,14 @@ def heaviest_partners(cells: DataFrame, count: int) -> DataFrame:
     return shared_dots(cells, materialize(heaviest.drop("rank"), "heaviest"))
 
 
-def _contenders(vectors: SparseVectors, count: int) -> DataFrame:
+def _contenders(vectors: SparseVectors, count: int, leading: DataFrame) -> DataFrame:
     """Directed pairs with their whole dot product, among which are all nearest neighbours."""
     crowded = vectors.crowded
 
     def first_guesses() -> DataFrame:
         by_crowds = best_pairs(heaviest_partners(crowded, count + 1), count).select(PAIR_COLUMNS)
-        small = _both_ways(_not_outweighed(vectors.small_pairs, count), PAIR_COLUMNS, "dot")
-        guesses = best_pairs(small, count).select(PAIR_COLUMNS).union(by_crowds).distinct()
-        return materialize(best_pairs(vectors.with_dots(guesses), count), "found")
+        guesses = best_pairs(leading, count).select(PAIR_COLUMNS).union(by_crowds).distinct()
+        return materialize(best_pairs(vectors.with_dots(guesses, leading), count), "found")
 
     def tails_of_several() -> DataFrame:
         tails = _tails(crowded).where(F.col("crowds_left") > 1)
@@ -88,8 +86,7 @@ def _contenders(vectors: SparseVectors, count: int) -> DataFrame:
     found, tails = run_together(crowded.sparkSession, first_guesses, tails_of_several)
     floor = (F.col("similarity") - _TIE_MARGIN).alias("floor")
     floors = found.where(F.col("rank") == count).select("item", floor)
-    improvable = vectors.small_pairs.where(F.col("headroom") > 0)
-    improvable = _both_ways(improvable, PAIR_COLUMNS, "dot", "headroom").join(floors, "item")
+    improvable = leading.where(F.col("headroom") > 0).join(floors, "item")
     matches = crowd_matches(crowded, tails.join(floors, "item"), tails.where("is_first"), count)
     rivals = _measure(vectors, improvable, best_pairs(matches, count))
     return rivals.unionByName(found.select(rivals.columns)).dropDuplicates(["item", "other"])
@@ -106,11 +103,6 @@ def _measure(vectors: SparseVectors, small_pairs: DataFrame, matches: DataFrame)
     return pairs.groupBy(PAIR_COLUMNS).agg(F.max("dot").alias("dot"))
 
 
-def _not_outweighed(small_pairs: DataFrame, count: int) -> DataFrame:
-    """Leave out pairs whose only shared feature has ``count`` better partners for both items."""
-    return small_pairs.where((F.col("shared") > 1) | (F.col("place") <= count + 1))
-
-
 def _similarities(pairs: DataFrame) -> DataFrame:
     return pairs.select("item", "other", cosine().alias("similarity"))
 
@@ -120,12 +112,6 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["item"], order, count)
 
 
-def _both_ways(pairs: DataFrame, ends: Sequence[str], *kept: str) -> DataFrame:
-    """Each pair as it is and mirrored. ``ends`` names the columns that swap, two by two."""
-    mirrored = [F.col(ends[index ^ 1]).alias(name) for index, name in enumerate(ends)]
-    return pairs.select(F.inline(F.array(F.struct(*ends), F.struct(mirrored))), *kept)
-
-
 def _first_of_alike(crowded: DataFrame, count: int) -> DataFrame:
     """Of items with equal weights in all crowds, the lowest ids, since these win every tie."""
     hashes = [F.xxhash64(F.lit(seed), "feature", squared_weight()) for seed in (0, 1)]

@@ -56,9 +56,11 @@ def song_neighbors(vectors: SparseVectors, count: int) -> DataFrame:
     return fill_lists(similar_songs(vectors, count), songs_of(vectors), count)
 
 
-def similar_songs(vectors: SparseVectors, count: int) -> DataFrame:
+def similar_songs(
+    vectors: SparseVectors, count: int, leading: DataFrame | None = None
+) -> DataFrame:
     """The part of ``song_neighbors`` with a positive similarity."""
-    found = nearest(vectors, count).select("item", "rank", "other", "similarity")
+    found = nearest(vectors, count, leading).select("item", "rank", "other", "similarity")
     return found.toDF(*NEIGHBOR_COLUMNS)
 
 

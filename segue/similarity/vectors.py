@@ -5,9 +5,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from segue.functions.numeric import exact_product, square
+from segue.functions.numeric import exact_product, square, total
 from segue.session import large, run_together, spread
+from segue.similarity.products import SmallFeatures
 from segue.similarity.signatures import Screen
 from segue.sources.scratch import materialize
 
@@ -16,6 +18,10 @@ from segue.sources.scratch import materialize
 CROWD_SIZE = 1000
 # How many of a crowd's items may share one join key.
 TILE_SIZE = 500
+# Up to this many products are formed as rows in the JVM, which spares starting Python workers.
+FEW_PRODUCTS = 200_000
+# Below this, a sum of products of integers is exact in doubles.
+_EXACT_BELOW = 2.0**53
 
 CELL_COLUMNS = ["item", "feature", "value"]
 # A pair names two items with their squared lengths.
@@ -36,18 +42,35 @@ class SparseVectors:
             ``headroom``, the most that crowds can add to its cosine.
         crowded: The cells of crowds: ``item``, ``feature``, ``value``, ``sq_norm`` and the
             crowd's ``size``. None when there is no crowd.
+        small: The other features, from which single pairs are found without forming a row for
+            each of the ``small_pairs``. None if those were given, screened or few, or if the items
+            aren't integers.
     """
 
     items: DataFrame
     small_pairs: DataFrame
     crowded: DataFrame | None
+    small: SmallFeatures | None = None
 
-    def with_dots(self, pairs: DataFrame) -> DataFrame:
-        """Add the whole ``dot`` product, possibly 0, to distinct rows with the ``PAIR_COLUMNS``."""
-        ends = {"low": F.least("item", "other"), "high": F.greatest("item", "other")}
-        small = self.small_pairs.select("item", "other", "dot").toDF(*ends, "dot")
+    def leading_pairs(self, count: int, wanted: DataFrame | None = None) -> DataFrame:
+        """Directed ``small_pairs``: at least the ``wanted``, and all that can be in a top list."""
+        if self.small is not None:
+            return self.small.leading_pairs(count, wanted)
+        pairs = self.small_pairs
+        if self.crowded is None:
+            pairs = _not_outweighed(pairs, count) if wanted is None else materialize(pairs, "pairs")
+        return _both_ways(pairs, "dot", "headroom")
+
+    def with_dots(self, pairs: DataFrame, leading: DataFrame | None = None) -> DataFrame:
+        """Add the whole ``dot`` product, possibly 0, to distinct rows with the ``PAIR_COLUMNS``.
+
+        If ``leading`` pairs are given, any other pair gets only its product within crowds.
+        """
+        ends = ["item", "other"]
+        if leading is None:
+            leading = self.leading_pairs(0, pairs)
         # Hashing the few wanted pairs spares sorting all the others.
-        partial = pairs.withColumns(ends).hint("shuffle_hash").join(small, list(ends), "left")
+        partial = pairs.hint("shuffle_hash").join(leading.select(*ends, "dot"), ends, "left")
         partial = partial.select(*pairs.columns, F.zeroifnull("dot").alias("dot"))
         return partial if self.crowded is None else add_dots(partial, self.crowded)
 
@@ -87,20 +110,23 @@ def prepare(
         norms: One row per ``item`` with ``sq_norm``, the squared length by which its dot products
             are scaled, and any other columns.
         crowd_size: The size above which a feature is a crowd. It affects cost, never results.
-        reuse: Whether the vectors will be used more than once, so that the pairs are stored.
+        reuse: Whether the ``small_pairs`` will be read more than once, so that they are stored.
         screen: For approximate searches: only pairs that pass it are formed from small features.
     """
-    items, lengths, small, crowded = _split(cells, norms, crowd_size)
-    pairs = _small_pairs(small.join(lengths, "item"), screen)
-    stored = reuse or crowded is not None
-    return SparseVectors(items, materialize(pairs, "pairs") if stored else pairs, crowded)
+    items, lengths, cells, crowded, products = _split(cells, norms, crowd_size)
+    pairs = _small_pairs(cells.join(lengths, "item"), screen)
+    numbered = isinstance(cells.schema["item"].dataType, IntegralType)
+    in_blocks = numbered and screen is None and products > FEW_PRODUCTS
+    small = SmallFeatures(cells, lengths, products) if in_blocks else None
+    stored = reuse or (crowded is not None and small is None)
+    return SparseVectors(items, materialize(pairs, "pairs") if stored else pairs, crowded, small)
 
 
 def prepare_from_dots(
     dots: DataFrame, cells: DataFrame, norms: DataFrame, crowd_size: int = CROWD_SIZE
 ) -> SparseVectors:
     """As ``prepare``, but with the pairs of small features given in ``DOT_COLUMNS``."""
-    items, lengths, _, crowded = _split(cells, norms, crowd_size)
+    items, lengths, _, crowded, _ = _split(cells, norms, crowd_size)
     pairs = (
         dots.join(lengths.toDF("item", "item_sq", "item_reach"), "item")
         .join(lengths.toDF("other", "other_sq", "other_reach"), "other")
@@ -195,22 +221,28 @@ def cosine() -> Column:
 
 def _split(
     cells: DataFrame, norms: DataFrame, crowd_size: int
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame | None]:
-    """The stored norms, each item's ``reach`` within crowds, the small cells, and the others."""
-    crowds = cells.groupBy("feature").agg(F.count("*").alias("size"))
-    crowds = crowds.where(F.col("size") > crowd_size)
-    no_crowds, items = run_together(
-        cells.sparkSession, crowds.isEmpty, lambda: materialize(norms, "items")
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame | None, int]:
+    """The stored norms, each item's ``reach`` within crowds, the small cells, and the others.
+
+    Last comes the number of products within small features.
+    """
+    sizes = cells.groupBy("feature").agg(F.count("*").alias("size"))
+    size = F.col("size")
+    crowds = sizes.where(size > crowd_size)
+    squares = total(F.when(size <= crowd_size, size * size))
+    counts = sizes.agg(F.count_if(size > crowd_size), squares)
+    (crowd_count, products), items = run_together(
+        cells.sparkSession, counts.first, lambda: materialize(norms, "items")
     )
     lengths = items.select("item", "sq_norm")
-    if no_crowds:
-        return items, lengths.withColumn("reach", F.lit(0.0)), cells, None
+    if not crowd_count:
+        return items, lengths.withColumn("reach", F.lit(0.0)), cells, None, products
 
     crowds = materialize(crowds, "crowds")
     crowded = materialize(cells.join(crowds, "feature").join(lengths, "item"), "crowded")
     reach = crowded.groupBy("item").agg(F.sqrt(F.sum(squared_weight())).alias("reach"))
     lengths = materialize(lengths.join(reach, "item", "left").fillna({"reach": 0.0}), "lengths")
-    return items, lengths, cells.join(crowds, "feature", "left_anti"), crowded
+    return items, lengths, cells.join(crowds, "feature", "left_anti"), crowded, products
 
 
 def _product_columns() -> list[Column]:
@@ -245,6 +277,17 @@ def _small_pairs(cells: DataFrame, screen: Screen | None) -> DataFrame:
     )
 
 
+def _not_outweighed(small_pairs: DataFrame, count: int) -> DataFrame:
+    """Leave out pairs whose only shared feature has ``count`` better partners for both items."""
+    return small_pairs.where((F.col("shared") > 1) | (F.col("place") <= count + 1))
+
+
+def _both_ways(pairs: DataFrame, *kept: str) -> DataFrame:
+    """Each pair as it is and mirrored."""
+    mirrored = [F.col(PAIR_COLUMNS[at ^ 1]).alias(name) for at, name in enumerate(PAIR_COLUMNS)]
+    return pairs.select(F.inline(F.array(F.struct(*PAIR_COLUMNS), F.struct(mirrored))), *kept)
+
+
 def _pair_up(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join cells, as ``a`` and ``b``, on keys that each hold a bounded number of items."""
     return left.alias("a").join(right.alias("b"), keys).where(F.col("a.item") < F.col("b.item"))
