@@ -26,7 +26,7 @@ from segue.functions.numeric import exact_product, ratio, similarity_key
 from segue.operators.popularity import chart_order, most_played_unheard
 from segue.operators.ranking import top_per_group, with_positions
 from segue.recommend.model import Model
-from segue.recommend.scoring import contribution, exclude_heard, score_order
+from segue.recommend.scoring import aggregate_unheard, contribution, score_order
 from segue.schema import PAIR
 from segue.session import run_together
 from segue.settings import Settings
@@ -46,6 +46,8 @@ from segue.sources.scratch import materialize, materialize_together
 _SCORERS_PER_PASS = 16
 # The key of a neighbour list in a fold.
 _SOURCE = ["user_id", "source_id"]
+# The two songs whose similarity a fold changes.
+_ENDS = ["song_id", "held_out_song_id"]
 
 
 class Scorer(NamedTuple):
@@ -192,9 +194,9 @@ class Folds:
             for scorer in scorers.values()
         ]
         edges = self._edges(max(scorer.others for scorer in scorers.values()), k)
-        scored = edges.groupBy(*PAIR, "is_hit").agg(F.array(sums).alias("scores"))
+        totals = [F.max("is_hit").alias("is_hit"), F.array(sums).alias("scores")]
         return (
-            exclude_heard(scored, self.train)
+            aggregate_unheard(edges, self.train, *totals)
             .select(*PAIR, "is_hit", F.posexplode("scores").alias("index", "score"))
             .where(F.col("score").isNotNull())
             .select(*PAIR, "is_hit", "score", F.get(F.lit(list(scorers)), "index").alias("scorer"))
@@ -236,34 +238,34 @@ def build_folds(interactions: DataFrame, others: int, crowd_size: int = CROWD_SI
         lambda: materialize(select_holdouts(interactions), "holdouts"),
     )
     songs = songs_of(vectors)
+    kept = interactions.join(holdouts, "user_id").where(F.col(_ENDS[0]) != F.col(_ENDS[1]))
+    pairs = materialize(kept.select(_ENDS).toDF("item", "other").distinct(), "pairs")
+    leading = vectors.leading_pairs(others + 1, pairs)
+    cells = interactions.select("song_id", "user_id", "play_count").toDF(*CELL_COLUMNS)
+
+    def training_rows() -> DataFrame:
+        dots = exact_dots(pairs, cells, vectors.crowded, leading).toDF(*_ENDS, "dot")
+        return materialize(_train(kept, cells, songs, dots), "train")
+
     similar, train = run_together(
         spark,
-        lambda: materialize(similar_songs(vectors, others + 1), "similar"),
-        lambda: materialize(_train(interactions, songs, holdouts, vectors), "train"),
+        lambda: materialize(similar_songs(vectors, others + 1, leading), "similar"),
+        training_rows,
     )
     return Folds(interactions, songs, similar, holdouts, train)
 
 
-def _train(
-    interactions: DataFrame, songs: DataFrame, holdouts: DataFrame, vectors: SparseVectors
-) -> DataFrame:
+def _train(kept: DataFrame, cells: DataFrame, songs: DataFrame, dots: DataFrame) -> DataFrame:
     """The interactions that stay, each with its song's similarity to the user's hidden song."""
-    cells = interactions.select("song_id", "user_id", "play_count").toDF(*CELL_COLUMNS)
     squares = cells.groupBy(F.col("item").alias("held_out_song_id")).agg(
         F.sum(exact_product("value", "value")).alias("held_out_sq")
     )
-    ends = ["song_id", "held_out_song_id"]
-    train = interactions.join(holdouts, "user_id").where(F.col(ends[0]) != F.col(ends[1]))
-    pairs, squares = materialize_together(
-        pairs=train.select(ends).toDF("item", "other").distinct(), squares=squares
-    )
-    dots = materialize(exact_dots(pairs, cells, vectors.crowded).toDF(*ends, "dot"), "dots")
+    dots, squares = materialize_together(dots=dots, squares=squares)
+    lengths = songs.select("song_id", "sq_norm")
+    dots = dots.join(squares, "held_out_song_id").join(lengths, "song_id")
     dot = F.col("dot") - exact_product("play_count", "held_out_plays")
     rest = (F.col("held_out_sq") - exact_product("held_out_plays", "held_out_plays")).cast("double")
     similarity = F.when(rest > 0, ratio(dot, F.sqrt(F.col("sq_norm") * rest)))
-    return (
-        train.join(dots, ends)
-        .join(squares, "held_out_song_id")
-        .join(songs.select("song_id", "sq_norm"), "song_id")
-        .select(*PAIR, "play_count", "held_out_song_id", similarity.alias("fold_similarity"))
+    return kept.join(dots, _ENDS).select(
+        *PAIR, "play_count", "held_out_song_id", similarity.alias("fold_similarity")
     )

@@ -172,24 +172,29 @@ def shared_cells(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def exact_dots(pairs: DataFrame, cells: DataFrame, crowded: DataFrame | None) -> DataFrame:
+def exact_dots(
+    pairs: DataFrame, cells: DataFrame, crowded: DataFrame | None, leading: DataFrame
+) -> DataFrame:
     """The ``dot`` of integer cells, as a decimal, for stored and distinct pairs that overlap.
 
-    The pairs of small features stream past a hash table of the wanted ones, so they are neither
-    stored nor sorted. The features of ``crowded`` are looked up instead.
+    Its part from small features is read from the ``leading`` pairs, which must include these.
+    The features of ``crowded`` are looked up, as are those of a sum that a double can't hold.
     """
-    parts = []
+    ends = ["item", "other"]
+
+    def looked_up(some: DataFrame, within: DataFrame) -> DataFrame:
+        return shared_cells(some, within).select(*ends, exact_product("short_value", "long_value"))
+
+    is_exact = F.col("dot") < _EXACT_BELOW
+    parts = [leading.where(is_exact).select(*ends, F.col("dot").cast("long").cast("decimal(38,0)"))]
     if crowded is not None:
         crowds = materialize(crowded.select("feature").distinct(), "crowds")
-        looked_up = shared_cells(pairs, cells.join(crowds, "feature"))
-        parts.append(looked_up.select("item", "other", "short_value", "long_value"))
+        parts.append(looked_up(pairs, cells.join(crowds, "feature")))
         cells = cells.join(crowds, "feature", "left_anti")
-    cells = spread(cells, "feature")
-    met = _pair_up(cells, cells, ["feature"]).select("a.item", "b.item", "a.value", "b.value")
-    ends = {"low": F.least("item", "other"), "high": F.greatest("item", "other")}
-    met = met.toDF(*ends, "x", "y").join(pairs.withColumns(ends).hint("shuffle_hash"), list(ends))
-    products = reduce(DataFrame.union, parts, met.select("item", "other", "x", "y"))
-    return products.groupBy("item", "other").agg(F.sum(exact_product("x", "y")).alias("dot"))
+    if not leading.where(~is_exact).isEmpty():
+        parts.append(looked_up(pairs.join(leading.where(~is_exact), ends, "left_semi"), cells))
+    products = reduce(DataFrame.union, parts).toDF(*ends, "dot")
+    return products.groupBy(ends).agg(F.sum("dot").alias("dot")).join(pairs, ends, "left_semi")
 
 
 def shared_dots(left: DataFrame, right: DataFrame) -> DataFrame:

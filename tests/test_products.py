@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from segue.evaluation import folds
 from segue.recommend import scoring
 from segue.session import run_together
 from segue.similarity import products, vectors
@@ -56,3 +57,14 @@ def test_only_a_long_history_has_its_candidates_in_several_tasks(spark, monkeypa
     expected = [(u, song, 0.5) for u, n in sizes.items() for song in (n, *range(200, 200 + n))]
     assert_same_rows([row[:3] for row in found], expected)
     assert [len({r.task for r in found if r.user_id == u}) > 1 for u in sizes] == [False, True]
+
+
+@pytest.mark.parametrize("crowd_size", [6, 1000])
+def test_fold_similarities_equal_those_of_refitting(spark, small_blocks, crowd_size):
+    plays = random_plays(2) | {(50, 3): 2**60, (50, 4): 3}
+    train = folds.build_folds(plays_table(spark, plays), 2, crowd_size).train.collect()
+    assert len(train) == len(plays) - len({user for user, _ in plays})
+    for user, hidden in {(row.user_id, row.held_out_song_id) for row in train}:
+        cosines = brute_force.cosines({p: n for p, n in plays.items() if p != (user, hidden)})
+        for row in (row for row in train if row.user_id == user):
+            assert (row.fold_similarity or 0) == pytest.approx(cosines.get((row[1], hidden), 0))
