@@ -13,7 +13,7 @@ Both differences are taken in exact decimals, since c may dwarf everything that
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
 from typing import NamedTuple
@@ -21,12 +21,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segue.evaluation.fold_lists import ranked_lists
 from segue.evaluation.holdout import select_holdouts
-from segue.functions.numeric import exact_product, ratio, similarity_key
+from segue.functions.numeric import exact_product, ratio, similarity_key, total
 from segue.operators.popularity import chart_order, most_played_unheard
 from segue.operators.ranking import top_per_group, with_positions
 from segue.recommend.model import Model
-from segue.recommend.scoring import aggregate_unheard, contribution, score_order
+from segue.recommend.scoring import SONGS_PER_TASK, aggregate_unheard, contribution, score_order
 from segue.schema import PAIR
 from segue.session import run_together
 from segue.settings import Settings
@@ -42,8 +43,11 @@ from segue.similarity.songs import (
 from segue.similarity.vectors import CELL_COLUMNS, CROWD_SIZE, SparseVectors, exact_dots
 from segue.sources.scratch import materialize, materialize_together
 
+# Up to this many interactions are scored in the JVM, which spares starting Python workers.
+FEW_INTERACTIONS = 10_000
 # Scorers that share a pass are columns of one aggregate, which should stay narrow.
 _SCORERS_PER_PASS = 16
+_LIST = ["scorer", "user_id", "rank", "song_id", "is_hit"]
 # The key of a neighbour list in a fold.
 _SOURCE = ["user_id", "source_id"]
 # The two songs whose similarity a fold changes.
@@ -89,14 +93,31 @@ class Folds:
 
         Returns ``scorer`` (its index), ``user_id``, ``rank``, ``song_id`` and ``is_hit``.
         """
-        columns = ["scorer", "user_id", "rank", "song_id", "is_hit"]
         short = [each for each in enumerate(scorers) if each[1].others < SHORT_LIST]
         long = [[each] for each in enumerate(scorers) if each[1].others >= SHORT_LIST]
-        passes = [*batched(short, _SCORERS_PER_PASS), *long]
-        candidates = reduce(DataFrame.union, (self._score(dict(some), k) for some in passes))
-        best = top_per_group(candidates, ["user_id", "scorer"], score_order(), k)
-        personal = materialize(best.select(columns), "fold-lists")
-        return personal.unionByName(self._fallback(personal, len(scorers), k).select(columns))
+        parts = self._short_lists(short, k) + [self._best(dict(one), k) for one in long]
+        personal = materialize(reduce(DataFrame.unionByName, parts), "fold-lists")
+        return personal.unionByName(self._fallback(personal, len(scorers), k).select(_LIST))
+
+    def _short_lists(self, scorers: list[tuple[int, Scorer]], k: int) -> list[DataFrame]:
+        """Personal lists, in parts. Only a history too long for one task is scored row by row."""
+        passes = [dict(some) for some in batched(scorers, _SCORERS_PER_PASS)]
+        rows, longest = self.holdouts.agg(total("heard"), F.max("heard")).first()
+        numbered = all(kind == "bigint" for _, kind in self.train.select(PAIR).dtypes)
+        if not (scorers and numbered and rows > FEW_INTERACTIONS):
+            return [self._best(some, k) for some in passes]
+        train, parts = self.train, []
+        if longest > SONGS_PER_TASK:
+            busy = self.holdouts.where(F.col("heard") > SONGS_PER_TASK).select("user_id")
+            theirs = replace(self, train=train.join(F.broadcast(busy), "user_id", "left_semi"))
+            parts = [theirs._best(some, k) for some in passes]
+            train = train.join(F.broadcast(busy), "user_id", "left_anti")
+        neighbors = self._neighbors(max(scorer.others for _, scorer in scorers) + 1)
+        return [ranked_lists(train, neighbors, dict(scorers), k), *parts]
+
+    def _best(self, scorers: dict[int, Scorer], k: int) -> DataFrame:
+        candidates = self._score(scorers, k)
+        return top_per_group(candidates, ["user_id", "scorer"], score_order(), k).select(_LIST)
 
     def _neighbors(self, count: int) -> DataFrame:
         return fill_lists(self.similar.where(F.col("neighbor_rank") <= count), self.songs, count)

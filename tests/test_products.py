@@ -1,11 +1,12 @@
 """Products that are summed and pruned inside tasks give the answers of comparing everything."""
 
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from segue.evaluation import folds
+from segue.evaluation import fold_lists, folds
 from segue.recommend import scoring
 from segue.session import run_together
 from segue.similarity import products, vectors
@@ -68,3 +69,17 @@ def test_fold_similarities_equal_those_of_refitting(spark, small_blocks, crowd_s
         cosines = brute_force.cosines({p: n for p, n in plays.items() if p != (user, hidden)})
         for row in (row for row in train if row.user_id == user):
             assert (row.fold_similarity or 0) == pytest.approx(cosines.get((row[1], hidden), 0))
+
+
+def test_lists_ranked_inside_tasks_equal_those_ranked_row_by_row(spark, monkeypatch):
+    plays = random_plays(5, users=150, songs=50) | {(900, 3): 1, (900, 77): 9}
+    built = folds.build_folds(plays_table(spark, plays), 10)
+    scorers = [folds.Scorer(*each) for each in [(0, False), (1, False), (4, True), (10, False)]]
+    expected = built.lists(scorers, 4)
+    monkeypatch.setattr(folds, "FEW_INTERACTIONS", 0)
+    monkeypatch.setattr(folds, "SONGS_PER_TASK", 20)
+    monkeypatch.setattr(fold_lists, "EDGES_PER_CHUNK", 200)
+    monkeypatch.setattr(folds, "ranked_lists", mock.Mock(wraps=fold_lists.ranked_lists))
+    with session_conf(spark, SMALL_BATCHES):
+        assert_same_rows(built.lists(scorers, 4), expected)
+    folds.ranked_lists.assert_called_once()
