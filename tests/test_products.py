@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from segue.evaluation import fold_lists, folds
-from segue.recommend import scoring
+from segue.recommend import refresh, scoring
+from segue.recommend.model import fit_model
 from segue.session import run_together
 from segue.similarity import products, vectors
 from segue.similarity.songs import song_neighbors, song_vectors
@@ -83,3 +84,15 @@ def test_lists_ranked_inside_tasks_equal_those_ranked_row_by_row(spark, monkeypa
     with session_conf(spark, SMALL_BATCHES):
         assert_same_rows(built.lists(scorers, 4), expected)
     folds.ranked_lists.assert_called_once()
+
+
+def test_a_wide_delivery_leaves_the_kept_pairs_in_place_and_up_to_date(spark, small_blocks):
+    plays, wide, narrow = random_plays(4), {(70, song): 2 for song in range(12)}, {(71, 3): 9}
+    model = fit_model(plays_table(spark, plays), refreshable=True)
+    paired = song_vectors(model.interactions).small_pairs
+    assert_same_rows(model.dots[0], paired.select(vectors.DOT_COLUMNS))
+    with mock.patch.multiple(refresh, FEW_STALE_SONGS=0, prepare_from_dots=None):
+        model = refresh.refresh_model(model, plays_table(spark, wide))
+    assert_same_rows(model.neighbors, brute_force.neighbor_rows(plays | wide, 4))
+    model = refresh.refresh_model(model, plays_table(spark, narrow))
+    assert_same_rows(model.neighbors, brute_force.neighbor_rows(plays | wide | narrow, 4))
