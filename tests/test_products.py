@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segue.evaluation import fold_lists, folds
+from segue.plans import model_store
 from segue.recommend import refresh, scoring
 from segue.recommend.model import fit_model
 from segue.session import run_together
@@ -96,3 +97,11 @@ def test_a_wide_delivery_leaves_the_kept_pairs_in_place_and_up_to_date(spark, sm
     assert_same_rows(model.neighbors, brute_force.neighbor_rows(plays | wide, 4))
     model = refresh.refresh_model(model, plays_table(spark, narrow))
     assert_same_rows(model.neighbors, brute_force.neighbor_rows(plays | wide | narrow, 4))
+
+
+def test_the_pairs_of_a_new_fit_are_saved_without_summing_them_again(spark, folder):
+    model = fit_model(plays_table(spark, random_plays(1)), refreshable=True)
+    store = model_store.ModelStore(spark, folder)
+    with mock.patch.object(model_store, "sum_dots", None):
+        store.save(model)
+    assert_same_rows(store.load().dots[0], model.dots[0])
