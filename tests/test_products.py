@@ -1,5 +1,6 @@
 """Products that are summed and pruned inside tasks give the answers of comparing everything."""
 
+from dataclasses import replace
 from functools import partial
 from unittest import mock
 
@@ -105,3 +106,15 @@ def test_the_pairs_of_a_new_fit_are_saved_without_summing_them_again(spark, fold
     with mock.patch.object(model_store, "sum_dots", None):
         store.save(model)
     assert_same_rows(store.load().dots[0], model.dots[0])
+
+
+def test_single_pairs_are_looked_up_without_the_table_of_all_pairs(spark, small_blocks):
+    plays = random_plays(2)
+    prepared = replace(song_vectors(plays_table(spark, plays)), small_pairs=None)
+    asked = [(a, b) for a in range(-3, 30, 2) for b in range(0, 30, 4)]
+    dots = [
+        sum(n * plays.get((user, b), 0) for (user, song), n in plays.items() if song == a)
+        for a, b in asked
+    ]
+    found = prepared.with_dots(table(spark, "item long, other long", asked))
+    assert_same_rows(found, [(*pair, float(dot)) for pair, dot in zip(asked, dots, strict=True)])
