@@ -15,7 +15,7 @@ from segue.session import run_together
 from segue.similarity import products, vectors
 from segue.similarity.songs import song_neighbors, song_vectors
 from segue.sources.scratch import materialize
-from tests import brute_force
+from tests import brute_force, test_similarity
 from tests.support import assert_same_rows, plays_table, random_plays, session_conf, table
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
@@ -43,6 +43,12 @@ def test_neighbours_are_exact_with_crowds_shared_out_hits_and_extreme_ids(spark,
     run_together(spark, *(partial(check, *case) for case in cases))
 
 
+def test_blocks_are_exact_on_hundreds_of_random_catalogs(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "FEW_PRODUCTS", 0)
+    monkeypatch.setattr(products, "PRODUCTS_PER_BLOCK", 5000)
+    test_similarity.test_the_search_is_exact_on_hundreds_of_random_catalogs_at_once(spark)
+
+
 def test_only_the_best_of_many_tied_pairs_become_rows(spark):
     plays = spark.range(1500).selectExpr("id % 3 user_id", "id div 3 song_id", "1L play_count")
     leading = song_vectors(materialize(plays, "plays")).leading_pairs(2)
