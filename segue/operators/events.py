@@ -13,11 +13,14 @@ from pyspark.sql.types import StringType
 
 from segue.functions.csv_text import parse_integer, parse_timestamp
 from segue.functions.names import column_named
+from segue.operators.large_logs import busy_pairs, has_plain_types, sum_distinct_plays
 from segue.schema import PAIR, REQUIRED_COLUMNS
 from segue.sources.scratch import materialize
 
 NUMBER_COLUMNS = ("user_id", "song_id", "play_count")
 COPIES = "_copies"
+# Up to this many events are reduced in the JVM, which spares starting Python workers.
+FEW_EVENTS = 200_000
 
 # Provenance tags.
 ORIGINAL = "original"
@@ -132,7 +135,29 @@ def sum_plays(events: DataFrame) -> DataFrame:
 
 def to_interactions(events: DataFrame) -> DataFrame:
     """The central table: one row per user and song, from the clean events."""
-    return sum_plays(clean_events(events))
+    return reduce_log(events, lambda some: sum_plays(clean_events(some)), sum_distinct_plays)
+
+
+def reduce_log(
+    events: DataFrame,
+    by_rows: Callable[[DataFrame], DataFrame],
+    in_blocks: Callable[[DataFrame, int], DataFrame],
+) -> DataFrame:
+    """One row per user and song, by whichever of two equivalent reductions moves less.
+
+    A log in files is counted first, and a large one is reduced ``in_blocks``. Only the few pairs
+    with too many events for a block then go ``by_rows``, which spreads them over all tasks.
+    """
+    in_files = not events.isStreaming and has_plain_types(events) and events.inputFiles()
+    rows = events.count() if in_files else 0
+    if rows <= FEW_EVENTS:
+        return by_rows(events)
+    valid = valid_events(events)
+    busy = busy_pairs(valid)
+    if busy.isEmpty():
+        return in_blocks(valid, rows)
+    theirs, rest = (valid.join(F.broadcast(busy), PAIR, how) for how in ("left_semi", "left_anti"))
+    return by_rows(theirs).unionByName(in_blocks(rest, rows))
 
 
 def add_plays(interactions: DataFrame, new_plays: DataFrame) -> DataFrame:

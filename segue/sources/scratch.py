@@ -47,7 +47,7 @@ def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None)
     spark = spark or frame.sparkSession
     path = scratch_path(spark, label)
     # These tables hold mostly ids and scores, for which building dictionaries only costs time.
-    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
