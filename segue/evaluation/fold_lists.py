@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from segue.functions.lists import collect_in_order
 from segue.functions.numeric import SCORE_DECIMALS, SIMILARITY_DECIMALS
+from segue.functions.parcels import apply_in_blocks, block_of
 from segue.functions.runs import (
     in_units,
     places_in_runs,
@@ -20,11 +21,12 @@ from segue.functions.runs import (
     stable_order,
     whole_runs,
 )
-from segue.session import spread
 from segue.sources.scratch import materialize
 
 # About how many neighbours a task ranks at once. It affects cost, never results.
 EDGES_PER_CHUNK = 500_000
+# Until they are ranked, this many neighbours take about the memory of one narrow row.
+_EDGES_PER_ROW = 8
 _LISTS = "scorer int, user_id long, rank long, song_id long, is_hit boolean"
 
 # Tasks carry this module's code with them, so executors don't need segue installed.
@@ -40,28 +42,27 @@ def ranked_lists(
     training rows are shuffled, each with its song's neighbours, however many scorers there are.
     """
     plain = {number: tuple(scorer) for number, scorer in scorers.items()}
-    chunk_size = EDGES_PER_CHUNK // (max(others for others, _ in plain.values()) + 2) + 1
+    edges = max(others for others, _ in plain.values()) + 2
+    chunk_size = EDGES_PER_CHUNK // edges + 1
     entries = [collect_in_order(n, "neighbor_rank").alias(n) for n in ("neighbor_id", "similarity")]
     fitted = materialize(neighbors.groupBy("song_id").agg(*entries), "fitted")
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for histories in whole_runs(batches, chunk_size):
+    def rank(block: pa.Table) -> Iterator[pa.RecordBatch]:
+        ordered = block.sort_by([("user_id", "ascending"), ("song_id", "ascending")])
+        for histories in whole_runs(ordered.to_batches(chunk_size), chunk_size):
             yield from _lists(histories, plain, k)
 
-    return (
-        spread(train.join(fitted, "song_id", "left"), "user_id")
-        .sortWithinPartitions("user_id", "song_id")
-        .select(
-            "user_id",
-            "song_id",
-            "held_out_song_id",
-            "fold_similarity",
-            "neighbor_id",
-            "similarity",
-            F.log1p("play_count").alias("weight"),
-        )
-        .mapInArrow(rank, _LISTS)
+    rows = train.join(fitted, "song_id", "left").select(
+        block_of(train.count() * (1 + edges / _EDGES_PER_ROW), "user_id"),
+        "user_id",
+        "song_id",
+        "held_out_song_id",
+        "fold_similarity",
+        "neighbor_id",
+        "similarity",
+        F.log1p("play_count").alias("weight"),
     )
+    return apply_in_blocks(rank, _LISTS, rows)
 
 
 def _edges(histories: pa.Table) -> list[np.ndarray]:

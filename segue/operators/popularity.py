@@ -73,9 +73,25 @@ def most_played_unheard(
     if depth > SHORT_HEAD:
         depth = max(min(depth, songs.count()), 1)
     chart = chart_head(songs, depth)
+    if depth <= SHORT_HEAD:
+        return _first_gaps(users, history, F.broadcast(chart), min(k, depth))
     last = F.least(F.col("heard") + min(k, depth), F.lit(depth))
     reached = with_positions(users, last, depth)
-    chart = large(chart) if depth > SHORT_HEAD else F.broadcast(chart)
     heard = history.join(users, "user_id", "left_semi")
-    unheard = reached.join(chart, "position").join(large(heard), PAIR, "left_anti")
+    unheard = reached.join(large(chart), "position").join(large(heard), PAIR, "left_anti")
     return top_per_group(unheard, ["user_id"], ["position"], k).drop("position")
+
+
+def _first_gaps(users: DataFrame, history: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` positions of a short chart that a user lacks. Only heard ones travel."""
+    heard = history.select(PAIR).join(chart, "song_id").join(users, "user_id", "left_semi")
+    heard = heard.groupBy("user_id").agg(F.collect_set("position").alias("taken"))
+    taken = F.coalesce("taken", F.array())
+    gaps = F.slice(F.array_except(F.sequence(F.lit(1), F.size(taken) + k), taken), 1, k)
+    others = [name for name in users.columns if name != "user_id"]
+    return (
+        users.join(heard, "user_id", "left")
+        .select(*users.columns, F.posexplode(gaps).alias("index", "position"))
+        .join(chart, "position")
+        .select(*PAIR, *others, "play_count", (F.col("index") + 1).cast("long").alias("rank"))
+    )
