@@ -2,7 +2,8 @@
 
 One side's factors x solve (Y'Y + sum c y y' + lambda n I) x = sum (1 + c) y, where the sums run
 over the id's n ratings, with confidence c and the other side's factors y. Both sums are additive.
-Tasks therefore sum the ratings that they hold, and only those partial sums meet to be solved.
+Most ids are solved by the task that sums them. Only those with very many ratings are summed by
+several tasks, whose partial sums then meet to be solved.
 """
 
 import sys
@@ -10,17 +11,24 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.hashing import uniform
+from segue.functions.parcels import apply_in_blocks, block_of
 from segue.schema import PAIR
 from segue.session import spread
 from segue.sources.scratch import materialize, materialize_together
 
 # An id with more ratings than this is summed by several tasks. It affects cost, never results.
 RATINGS_PER_TASK = 500_000
+_RATINGS_PER_BATCH = 2000
+# This many factors take about the memory of one narrow row.
+_FACTORS_PER_ROW = 12
+# The values are an id's factors, or one task's part of its sums.
+_SOLVED = "id long, values array<double>, is_partial boolean"
 
 # Tasks carry this module's code with them, so executors don't need segue installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,28 +38,39 @@ def alternate(
     ratings: DataFrame, rank: int, iterations: int, regularization: float, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """The stored ``factors`` of users and of songs, from stored pairs with a ``confidence``."""
+    size = ratings.count() * rank / _FACTORS_PER_ROW
     by_user, by_song = materialize_together(
-        by_user=_sliced(ratings, *PAIR), by_song=_sliced(ratings, *PAIR[::-1])
+        by_user=_sliced(ratings, size, *PAIR), by_song=_sliced(ratings, size, *PAIR[::-1])
     )
+    to_users, to_songs = materialize_together(to_users=_routes(by_user), to_songs=_routes(by_song))
     noise = [(uniform(seed, "id", F.lit(axis)) - 0.5) * (12 / rank) ** 0.5 for axis in range(rank)]
     users = by_user.select("id").distinct().withColumn("factors", F.array(noise))
     users = materialize(users, "factors")
     for _ in range(max(iterations, 1)):
-        songs = _solve_side(by_song, users, rank, regularization)
-        users = _solve_side(by_user, songs, rank, regularization)
+        songs = _solve_side(by_song, to_songs, users, rank, regularization)
+        users = _solve_side(by_user, to_users, songs, rank, regularization)
     return users.toDF("user_id", "factors"), songs.toDF("song_id", "factors")
 
 
-def _sliced(ratings: DataFrame, own: str, other: str) -> DataFrame:
+def _sliced(ratings: DataFrame, size: float, own: str, other: str) -> DataFrame:
     slices = ratings.groupBy(own).agg(F.ceil(F.count("*") / RATINGS_PER_TASK).alias("slices"))
     sliced = ratings.join(materialize(slices, "slices"), own)
-    rows = sliced.select(own, other, "confidence", F.pmod(F.xxhash64(other), "slices"))
-    return rows.toDF("id", "other", "confidence", "slice")
+    block = block_of(size, own, F.pmod(F.xxhash64(other), "slices"))
+    rows = sliced.select(block, own, other, "confidence", F.col("slices") > 1)
+    rows = rows.toDF("block", "id", "other", "confidence", "is_partial")
+    rows = rows.withColumn("other", F.col("other").cast("long"))
+    return spread(rows, "block").sortWithinPartitions("block", "id", "other")
+
+
+def _routes(ratings: DataFrame) -> DataFrame:
+    """For each id of the other side, the ``blocks`` that need its factors."""
+    return ratings.groupBy("other").agg(F.collect_set("block").alias("blocks"))
 
 
 def _solve_side(
-    ratings: DataFrame, fixed: DataFrame, rank: int, regularization: float
+    ratings: DataFrame, routes: DataFrame, fixed: DataFrame, rank: int, regularization: float
 ) -> DataFrame:
+    """One side's factors. Those of the ``fixed`` side travel once per block, not per rating."""
     gram, (rows, columns) = _gram(fixed, rank), np.triu_indices(rank)
 
     def terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -61,21 +80,39 @@ def _solve_side(
         triangle[:, rows == columns] += regularization
         return batch["id"].to_numpy(), np.hstack([triangle, (1 + confidence) * factors])
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sums in _sum_runs(map(terms, batches)):
-            yield _batch(ids, sums, "sums")
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sums in _sum_runs((b["id"].to_numpy(), _matrix(b["sums"])) for b in batches):
-            matrices = np.empty((len(ids), rank, rank))
-            matrices[:, rows, columns] = matrices[:, columns, rows] = sums[:, :-rank]
-            solved = np.linalg.solve(matrices + gram, sums[:, -rank:, None])
-            yield _batch(ids, solved[:, :, 0], "factors")
-
-    rated = spread(ratings.join(fixed.toDF("other", "factors"), "other"), "id", "slice")
-    sums = rated.sortWithinPartitions("id", "other").mapInArrow(partial_sums, _schema("sums"))
-    solved = spread(sums, "id").sortWithinPartitions("id").mapInArrow(solve, _schema("factors"))
-    return materialize(solved, "factors")
+    def solve(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        matrices = np.empty((len(ids), rank, rank))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = sums[:, :-rank]
+        solved = np.linalg.solve(matrices + gram, sums[:, -rank:, None])
+        return _batch(ids, solved[:, :, 0], is_partial=False)
+
+    def solve_block(rated: pa.Table, others: pa.Table) -> pa.Table:
+        places = pc.index_in(rated["other"], others["other"].combine_chunks())
+        rated = rated.append_column("place", places).filter(places.is_valid())
+        rated = rated.sort_by([("id", "ascending"), ("other", "ascending")])
+        shared_out = rated["id"].filter(rated["is_partial"]).unique().to_numpy()
+        factors = others["factors"].combine_chunks()
+        batches = filter(len, rated.to_batches(_RATINGS_PER_BATCH))
+        pieces = (terms(b.append_column("factors", factors.take(b["place"]))) for b in batches)
+        results = []
+        for ids, sums in _sum_runs(pieces):
+            partial = np.isin(ids, shared_out)
+            results.append(solve(ids[~partial], sums[~partial]))
+            results.append(_batch(ids[partial], sums[partial], is_partial=True))
+        return pa.Table.from_batches(results).combine_chunks() if results else pa.table({})
+
+    def solve_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sums in _sum_runs((b["id"].to_numpy(), _matrix(b["values"])) for b in batches):
+            yield solve(ids, sums)
+
+    sent = routes.join(fixed.toDF("other", "factors"), "other")
+    sent = sent.select(F.explode("blocks").alias("block"), "other", "factors")
+    solved = materialize(apply_in_blocks(solve_block, _SOLVED, ratings, sent), "factors")
+    parts = solved.where("is_partial")
+    if not parts.isEmpty():
+        late = spread(parts, "id").sortWithinPartitions("id").mapInArrow(solve_parts, _SOLVED)
+        solved = solved.union(materialize(late, "factors"))
+    return solved.where(~F.col("is_partial")).select("id", F.col("values").alias("factors"))
 
 
 def _gram(side: DataFrame, rank: int) -> np.ndarray:
@@ -112,11 +149,8 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _batch(ids: np.ndarray, matrix: np.ndarray, name: str) -> pa.RecordBatch:
+def _batch(ids: np.ndarray, matrix: np.ndarray, is_partial: bool) -> pa.RecordBatch:
     offsets = np.arange(len(ids) + 1, dtype=np.int32) * matrix.shape[1]
     lists = pa.ListArray.from_arrays(offsets, matrix.ravel())
-    return pa.record_batch({"id": ids.astype(np.int64), name: lists})
-
-
-def _schema(name: str) -> str:
-    return f"id long, {name} array<double>"
+    marks = np.full(len(ids), is_partial)
+    return pa.record_batch({"id": ids.astype(np.int64), "values": lists, "is_partial": marks})
