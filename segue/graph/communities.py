@@ -9,6 +9,7 @@ Both follow only each listener's strongest communities. The last passes weigh al
 by when few are left.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from segue.functions.hashing import uniform
 from segue.functions.numeric import ratio, score_key, square, total
+from segue.graph.pulls import edges_in_blocks
 from segue.operators.matrix import unit_weights
 from segue.operators.ranking import top_per_group
 from segue.schema import PAIR
@@ -28,6 +30,20 @@ _PROPOSALS = 2
 _MOVING_SHARE = 0.85
 # A gain in modularity that isn't worth a pass, however low modularity is.
 _LEAST_GAIN = 1e-6
+# Up to this many cells are rated in the JVM, which spares starting Python workers.
+FEW_CELLS = 50_000
+# The edges of a longer history are shuffled as rows. It affects cost, never results.
+SHORT_HISTORY = 1000
+# A block has room for this many edges in place of one cell.
+_EDGES_PER_ROW = 8
+
+
+class _Cells(NamedTuple):
+    """Stored cells of ``short`` histories with the ``rows`` they make, and the rest, if any."""
+
+    short: DataFrame | None
+    rows: float
+    rest: DataFrame | None
 
 
 class _Division(NamedTuple):
@@ -80,9 +96,10 @@ def _settle(
 
     Songs that move at once can undo each other's gains. Then fewer try, in the end only the best.
     """
+    parts = _by_length(cells, proposals)
 
     def divide(state: DataFrame) -> _Division:
-        rated = materialize(_rate(cells, state, volume, proposals), "communities")
+        rated = materialize(_rate(parts, state, volume, proposals), "communities")
         totals = rated.agg(total("surplus") / volume, 2 * total("gain") / volume).first()
         return _Division(rated, *totals)
 
@@ -124,7 +141,38 @@ def _to_others() -> Column:
     return F.col("weight") * (F.col("mass") - F.col("weight"))
 
 
-def _rate(cells: DataFrame, state: DataFrame, volume: float, proposals: int | None) -> DataFrame:
+def _by_length(cells: DataFrame, proposals: int | None) -> _Cells:
+    """Set aside the histories that can be rated inside a task, if there are many."""
+    numbered = all(kind == "bigint" for _, kind in cells.select(PAIR).dtypes)
+    rows = cells.count()
+    if not numbered or rows <= FEW_CELLS or cells.dropna().count() < rows:
+        return _Cells(None, 0, cells)
+    sizes, size = materialize(cells.groupBy("user_id").count(), "history-sizes"), F.col("count")
+    edges = total(F.when(size <= SHORT_HISTORY, size * F.least(size, F.lit(proposals))))
+    rows += sizes.agg(edges).first()[0] / _EDGES_PER_ROW
+    long = F.broadcast(sizes.where(size > SHORT_HISTORY))
+    if long.isEmpty():
+        return _Cells(cells, rows, None)
+    rest = materialize(cells.join(long, "user_id", "left_semi"), "weights")
+    return _Cells(materialize(cells.join(long, "user_id", "left_anti"), "weights"), rows, rest)
+
+
+def _edges_by_rows(members: DataFrame, proposals: int | None) -> DataFrame:
+    """The parts of ``edges_in_blocks``, for histories of any length."""
+    placed = members.withColumn("target", F.col("community"))
+    masses = placed.groupBy("user_id", "target").agg(F.sum("weight").alias("mass"))
+    proposed = masses = materialize(masses, "masses")
+    if proposals is not None:
+        strongest = [score_key(F.col("mass")).desc(), "target"]
+        proposed = top_per_group(masses, ["user_id"], strongest, proposals)
+        proposed = materialize(proposed, "proposals")
+    own = placed.join(large(masses), ["user_id", "target"]).withColumn("inside", _to_others())
+    drawn = members.join(proposed, "user_id").withColumn("drawn", F.col("weight") * F.col("mass"))
+    edges = own.unionByName(drawn, allowMissingColumns=True)
+    return edges.groupBy("song_id", "target").agg(*(F.sum(n).alias(n) for n in ("inside", "drawn")))
+
+
+def _rate(cells: _Cells, state: DataFrame, volume: float, proposals: int | None) -> DataFrame:
     """Rate each song's place in ``state``.
 
     Adds the weight of its edges ``inside`` its community, their ``surplus`` over what chance would
@@ -132,18 +180,12 @@ def _rate(cells: DataFrame, state: DataFrame, volume: float, proposals: int | No
     only through the listeners who propose it, so a gain is never overrated. Without a limit on
     ``proposals`` it is exact.
     """
-    members = cells.join(state, "song_id")
-    placed = members.withColumn("target", F.col("community"))
-    masses = placed.groupBy("user_id", "target").agg(F.sum("weight").alias("mass"))
+    places, edges = state.select("song_id", "community"), []
+    if cells.short is not None:
+        edges.append(edges_in_blocks(cells.short.join(places, "song_id"), cells.rows, proposals))
+    if cells.rest is not None:
+        edges.append(_edges_by_rows(cells.rest.join(places, "song_id"), proposals))
     totals = state.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("total"))
-    masses, totals = materialize_together(masses=masses, totals=totals)
-    strongest = [score_key(F.col("mass")).desc(), "target"]
-    proposed = masses
-    if proposals is not None:
-        proposed = top_per_group(masses, ["user_id"], strongest, proposals)
-        proposed = materialize(proposed, "proposals")
-    own = placed.join(large(masses), ["user_id", "target"]).withColumn("inside", _to_others())
-    drawn = members.join(proposed, "user_id").withColumn("drawn", F.col("weight") * F.col("mass"))
 
     is_own = F.col("target") == F.col("community")
     by_chance = F.col("degree") * F.col("total") / volume
@@ -152,10 +194,11 @@ def _rate(cells: DataFrame, state: DataFrame, volume: float, proposals: int | No
     # A song that leaves takes its own degree out of its community's total.
     staying = surplus + square(F.col("degree")) / volume
     return (
-        own.unionByName(drawn, allowMissingColumns=True)
-        .groupBy(*state.columns, "target")
+        reduce(DataFrame.unionByName, edges)
+        .join(materialize(totals, "totals"), "target")
+        .join(state, "song_id")
+        .groupBy(*state.columns, "target", "total")
         .agg(F.sum("inside").alias("inside"), F.sum("drawn").alias("drawn"))
-        .join(totals, "target")
         .groupBy(state.columns)
         .agg(
             F.sum("inside").alias("inside"),
