@@ -5,6 +5,7 @@ summed. Both combine rows before their shuffle, so a dominant key costs no more
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,15 @@ from pyspark.sql.types import StringType, StructField
 
 from segue.functions.names import column_named, unused_name
 from segue.functions.numeric import total
-from segue.operators.events import COPIES, ORIGINAL, counted_events, is_original, is_valid
+from segue.operators.events import (
+    COPIES,
+    ORIGINAL,
+    counted_events,
+    is_original,
+    is_valid,
+    reduce_log,
+)
+from segue.operators.large_logs import sum_distinct_plays
 from segue.schema import PAIR
 from segue.sources.tables import literal_table
 
@@ -43,22 +52,22 @@ def audit_aggregates() -> list[Column]:
     return [total(figure).alias(name) for figure, name in zip(figures, AUDIT_COLUMNS, strict=True)]
 
 
-def tallied_interactions(events: DataFrame, **sums: Column) -> DataFrame:
-    """The interactions together with their tallies, for jobs that need both from one pass.
-
-    ``sums`` are further values to add up over the valid events, exact duplicates included.
-    """
-    copies = unused_name(events, COPIES)
-    return (
-        counted_events(events, copies)
-        .groupBy(PAIR)
-        .agg(
-            F.sum("play_count").alias("play_count"),
-            F.max("last_played").alias("last_played"),
-            *tally_aggregates(_missing_cells(events), copies),
-            *(F.sum(F.col(copies) * value).alias(name) for name, value in sums.items()),
+def tallied_interactions(events: DataFrame) -> DataFrame:
+    """The interactions together with their tallies, for jobs that need both from one pass."""
+    copies, missing = unused_name(events, COPIES), _missing_cells(events)
+
+    def by_rows(some: DataFrame) -> DataFrame:
+        return (
+            counted_events(some, copies)
+            .groupBy(PAIR)
+            .agg(
+                F.sum("play_count").alias("play_count"),
+                F.max("last_played").alias("last_played"),
+                *tally_aggregates(missing, copies),
+            )
         )
-    )
+
+    return reduce_log(events, by_rows, partial(sum_distinct_plays, missing=missing))
 
 
 def audit_by_scope(events: DataFrame) -> DataFrame:

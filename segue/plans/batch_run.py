@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from segue.evaluation.metrics import Evaluation
 from segue.operators.events import is_valid, require_columns
-from segue.operators.fingerprints import sha256_of_totals, whole_row_digest
+from segue.operators.fingerprints import dataset_sha256
 from segue.operators.matrix import dense_index
 from segue.operators.popularity import chart_order, user_totals
 from segue.operators.profile import profile_aggregates
@@ -69,33 +69,33 @@ def prepare_dataset(
 ) -> Dataset:
     """Validate, audit, profile, fit and evaluate once, for runs with any of the given settings.
 
-    One scan reads the valid events and one the invalid ones. The digest is the sum of both parts.
+    One scan reads the valid events and one the invalid ones. The digest has a scan of its own,
+    since row digests don't compress and would otherwise be shuffled with the events.
     """
     require_columns(events.columns)
-    spark, digest = events.sparkSession, whole_row_digest(events)
+    spark = events.sparkSession
 
-    def set_aside() -> tuple:
+    def set_aside() -> int:
         invalid = materialize(events.where(~is_valid()), "invalid-events")
         quarantine(invalid, output, strict)
-        return invalid.agg(F.count("*"), F.sum(digest)).first()
+        return invalid.count()
 
-    (rejected_rows, rejected_digest), tallies = run_together(
+    rejected_rows, tallies = run_together(
         spark,
         set_aside,
-        lambda: materialize(tallied_interactions(events, digest=digest), "interactions"),
+        lambda: materialize(tallied_interactions(events), "interactions"),
     )
-    evaluation, song_index, audit, profile, (valid_digest,) = run_together(
+    evaluation, song_index, audit, profile, digest = run_together(
         spark,
         lambda: Evaluation(tallies.select(*REQUIRED_COLUMNS), settings),
         lambda: dense_index(tallies, "song_id"),
         tallies.agg(*audit_aggregates()).first,
         tallies.agg(*profile_aggregates()).first,
-        tallies.agg(F.sum("digest")).first,
+        partial(dataset_sha256, events),
     )
-    summed = int(valid_digest or 0) + int(rejected_digest or 0)
     figures = {
         "rejected_rows": rejected_rows,
-        "dataset_sha256": sha256_of_totals(events.columns, audit.raw_rows + rejected_rows, summed),
+        "dataset_sha256": digest,
         "matrix_shape": [profile.users, profile.songs],
     }
     return Dataset(figures | audit.asDict() | profile.asDict(), evaluation, song_index)
