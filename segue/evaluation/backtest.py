@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import ratio
-from segue.operators.events import clean_events, sum_plays
+from segue.operators.events import to_interactions, valid_events
 from segue.recommend.model import fit_model
-from segue.schema import PAIR, REQUIRED_COLUMNS
+from segue.schema import PAIR
 from segue.session import run_together
 from segue.settings import DEFAULTS, Settings
 from segue.sources.scratch import materialize
@@ -23,18 +23,17 @@ def backtest(
 
     A play trains only if it had also been received by the cutoff, so late rows can't leak in.
     """
-    clean = materialize(clean_events(events).select(*REQUIRED_COLUMNS, "received_at"), "clean")
-    months = [partial(_test_month, clean, cutoff, settings) for cutoff in cutoffs]
+    months = [partial(_test_month, valid_events(events), cutoff, settings) for cutoff in cutoffs]
     return reduce(DataFrame.unionByName, run_together(events.sparkSession, *months))
 
 
-def _test_month(clean: DataFrame, cutoff: date, settings: Settings) -> DataFrame:
+def _test_month(events: DataFrame, cutoff: date, settings: Settings) -> DataFrame:
     day = F.lit(cutoff.isoformat()).cast("date")
     start, end = day.cast("timestamp_ntz"), F.add_months(day, 1).cast("timestamp_ntz")
     played = F.col("last_played")
-    known = clean.where((played < start) & (F.col("received_at") < start))
-    model = fit_model(sum_plays(known), settings)
-    in_month = clean.where((played >= start) & (played < end)).select(PAIR).distinct()
+    known = events.where((played < start) & (F.col("received_at") < start))
+    model = fit_model(to_interactions(known), settings)
+    in_month = events.where((played >= start) & (played < end)).select(PAIR).distinct()
     targets = materialize(in_month.join(model.interactions, PAIR, "left_anti"), "targets")
     per_user = (
         targets.join(model.recommend(targets), PAIR, "left")
