@@ -5,10 +5,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.evaluation.holdout import split_history
+from segue.evaluation.holdout import Split, split_history
 from segue.operators.ranking import top_per_group
 from segue.recommend.model import Model, fit_model
-from segue.recommend.scoring import best_candidates, both_scores, history_sizes, score_candidates
+from segue.recommend.scoring import (
+    aggregate_unheard,
+    best_candidates,
+    both_scores,
+    expand_candidates,
+    history_sizes,
+)
 from segue.schema import PAIR
 from segue.sources.exports import write_json, write_parquet
 from segue.sources.scratch import materialize
@@ -25,9 +31,8 @@ def train_reranker(interactions: DataFrame, output: str, k: int = 5) -> DataFram
     """
     split = split_history(interactions)
     features = _features()
-    candidates = _described_candidates(fit_model(split.train)).withColumns(features)
-    examples = split.mark_hits(candidates.select(*PAIR, "simple_score", *features))
-    examples = materialize(examples, "examples")
+    candidates = _described_candidates(fit_model(split.train), split)
+    examples = materialize(candidates, "examples").withColumns(features)
     teaches = F.col("user_id") % 2 == 0
 
     weights = _fit_weights(examples.where(teaches), list(features))
@@ -56,14 +61,23 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _described_candidates(model: Model) -> DataFrame:
+def _described_candidates(model: Model, split: Split) -> DataFrame:
+    """Candidates with their scores, their song's and user's figures, and ``is_holdout``.
+
+    Figures join the neighbours and the histories, so the far more numerous candidates move once.
+    """
     history = model.interactions
+    songs = model.songs.select("song_id", "play_count", "listeners")
+    songs = songs.toDF("neighbor_id", "song_plays", "listeners")
+    hidden = split.holdout.select(PAIR).toDF("user_id", "hidden_id")
+    users = materialize(history_sizes(history).join(hidden, "user_id", "left"), "history-sizes")
+    neighbors = materialize(model.neighbors.join(songs, "neighbor_id"), "neighbors")
+    rows = expand_candidates(history.join(users, "user_id"), neighbors, "song_plays", "listeners")
+    is_holdout = F.coalesce(F.col("song_id") == F.col("hidden_id"), F.lit(False))
+    carried = [F.max(n).alias(n) for n in ("song_plays", "listeners", "heard", "is_holdout")]
     best = F.max("similarity").alias("best_similarity")
-    return (
-        score_candidates(history, model.neighbors, *both_scores(), best)
-        .join(model.songs.withColumnRenamed("play_count", "song_plays"), "song_id")
-        .join(materialize(history_sizes(history), "history-sizes"), "user_id")
-    )
+    rows = rows.withColumn("is_holdout", is_holdout)
+    return aggregate_unheard(rows, history, *both_scores(), best, *carried)
 
 
 def _fit_weights(examples: DataFrame, features: list[str]) -> dict[str, float]:
