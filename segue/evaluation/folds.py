@@ -41,7 +41,7 @@ from segue.similarity.songs import (
     songs_of,
 )
 from segue.similarity.vectors import CELL_COLUMNS, CROWD_SIZE, SparseVectors, exact_dots
-from segue.sources.scratch import materialize, materialize_together
+from segue.sources.scratch import materialize
 
 # Up to this many interactions are scored in the JVM, which spares starting Python workers.
 FEW_INTERACTIONS = 10_000
@@ -259,14 +259,14 @@ def build_folds(interactions: DataFrame, others: int, crowd_size: int = CROWD_SI
         lambda: materialize(select_holdouts(interactions), "holdouts"),
     )
     songs = songs_of(vectors)
-    kept = interactions.join(holdouts, "user_id").where(F.col(_ENDS[0]) != F.col(_ENDS[1]))
+    kept = materialize(_kept(interactions, songs, holdouts), "kept")
     pairs = materialize(kept.select(_ENDS).toDF("item", "other").distinct(), "pairs")
     leading = vectors.leading_pairs(others + 1, pairs)
     cells = interactions.select("song_id", "user_id", "play_count").toDF(*CELL_COLUMNS)
 
     def training_rows() -> DataFrame:
         dots = exact_dots(pairs, cells, vectors.crowded, leading).toDF(*_ENDS, "dot")
-        return materialize(_train(kept, cells, songs, dots), "train")
+        return materialize(_train(kept, dots), "train")
 
     similar, train = run_together(
         spark,
@@ -276,14 +276,22 @@ def build_folds(interactions: DataFrame, others: int, crowd_size: int = CROWD_SI
     return Folds(interactions, songs, similar, holdouts, train)
 
 
-def _train(kept: DataFrame, cells: DataFrame, songs: DataFrame, dots: DataFrame) -> DataFrame:
-    """The interactions that stay, each with its song's similarity to the user's hidden song."""
-    squares = cells.groupBy(F.col("item").alias("held_out_song_id")).agg(
-        F.sum(exact_product("value", "value")).alias("held_out_sq")
+def _kept(interactions: DataFrame, songs: DataFrame, holdouts: DataFrame) -> DataFrame:
+    """The interactions that stay, with the squared lengths of their song and of the hidden one."""
+    squares = interactions.groupBy(F.col("song_id").alias("held_out_song_id")).agg(
+        F.sum(exact_product("play_count", "play_count")).alias("held_out_sq")
     )
-    dots, squares = materialize_together(dots=dots, squares=squares)
-    lengths = songs.select("song_id", "sq_norm")
-    dots = dots.join(squares, "held_out_song_id").join(lengths, "song_id")
+    hidden = holdouts.drop("heard").join(materialize(squares, "squares"), "held_out_song_id")
+    return (
+        interactions.select(*PAIR, "play_count")
+        .join(songs.select("song_id", "sq_norm"), "song_id")
+        .join(materialize(hidden, "hidden"), "user_id")
+        .where(F.col(_ENDS[0]) != F.col(_ENDS[1]))
+    )
+
+
+def _train(kept: DataFrame, dots: DataFrame) -> DataFrame:
+    """The ``kept`` interactions, each with its song's similarity to the user's hidden song."""
     dot = F.col("dot") - exact_product("play_count", "held_out_plays")
     rest = (F.col("held_out_sq") - exact_product("held_out_plays", "held_out_plays")).cast("double")
     similarity = F.when(rest > 0, ratio(dot, F.sqrt(F.col("sq_norm") * rest)))

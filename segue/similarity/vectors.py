@@ -185,6 +185,7 @@ def exact_dots(
 
     Its part from small features is read from the ``leading`` pairs, which must include these.
     The features of ``crowded`` are looked up, as are those of a sum that a double can't hold.
+    Other leading pairs come along with a part of their product, so join the result to the pairs.
     """
     ends = ["item", "other"]
 
@@ -195,12 +196,12 @@ def exact_dots(
     parts = [leading.where(is_exact).select(*ends, F.col("dot").cast("long").cast("decimal(38,0)"))]
     if crowded is not None:
         crowds = materialize(crowded.select("feature").distinct(), "crowds")
-        parts.append(looked_up(pairs, cells.join(crowds, "feature")))
+        parts.append(looked_up(pairs, materialize(cells.join(crowds, "feature"), "crowd-cells")))
         cells = cells.join(crowds, "feature", "left_anti")
     if not leading.where(~is_exact).isEmpty():
         parts.append(looked_up(pairs.join(leading.where(~is_exact), ends, "left_semi"), cells))
     products = reduce(DataFrame.union, parts).toDF(*ends, "dot")
-    return products.groupBy(ends).agg(F.sum("dot").alias("dot")).join(pairs, ends, "left_semi")
+    return products.groupBy(ends).agg(F.sum("dot").alias("dot"))
 
 
 def shared_dots(left: DataFrame, right: DataFrame) -> DataFrame:
