@@ -2,7 +2,8 @@
 
 Items are hashed into blocks. A feature's cells travel, compressed, to every block that holds one
 of its items, so a block sees all products of its own items and can tell which pairs matter. Only
-those become rows. An item with very many cells is shared out, and Spark adds up its partial sums.
+those become rows. An item with very many cells is shared out. Its partial sums meet in a second
+round of blocks, which prune them in the same way.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import SIMILARITY_DECIMALS
+from segue.functions.parcels import apply_in_blocks, block_of, packed, unpacked
 from segue.functions.runs import (
     in_units,
     places_in_runs,
@@ -36,11 +38,13 @@ CELLS_PER_CHUNK = 500_000
 _BLOCKS_PER_TASK = 16
 # A reach is only an upper bound, so it travels rounded up to a multiple of one such step.
 _REACH_STEPS = 255
-_PARCELS = "block long, marks binary, planes array<binary>, size long"
-_PAIRS = (
+_PARCELS = "block long, marks binary, planes array<binary>, size long, is_whole boolean"
+_WHOLE_PAIRS = (
     "item long, other long, item_sq double, other_sq double, dot double, shared long, "
-    "headroom double, is_partial boolean"
+    "headroom double"
 )
+_PAIRS = f"{_WHOLE_PAIRS}, is_partial boolean"
+_ADDITIVE = ("dot", "shared")
 # A cell's marks: it opens a feature, its item is shared out, and this block forms its products.
 _OPENS, _PARTIAL, _OWN = 1, 2, 4
 
@@ -96,17 +100,33 @@ class SmallFeatures:
             wanted = cells.sparkSession.range(0).selectExpr("id AS item", "id AS other")
         asked = wanted.select(home.alias("block"), item, F.col("other").cast("long"))
         tasks = max(min(task_count(self.cells), 2 * blocks), blocks // _BLOCKS_PER_TASK)
-        left, right = (t.repartition(tasks, "block").groupBy("block") for t in (parcels, asked))
+        sides = (parcels, packed(asked))
+        left, right = (side.repartition(tasks, "block").groupBy("block") for side in sides)
         pairs = left.cogroup(right).applyInArrow(lambda a, b: _multiply(a, b, count), _PAIRS)
         pairs = pairs.drop(*unused)
         ends, kind = ["item", "other"], self.cells.schema["item"].dataType
         pairs = materialize(pairs.withColumns({n: F.col(n).cast(kind) for n in ends}), "pairs")
         whole = pairs.where(~F.col("is_partial")).drop("is_partial")
-        totals = [
-            (F.sum if name in ("dot", "shared") else F.max)(name).alias(name)
-            for name in whole.columns[2:]
-        ]
-        summed = pairs.where("is_partial").groupBy(ends).agg(*totals)
+        parts = pairs.where("is_partial").drop("is_partial")
+        rows = parts.count()
+        if not rows:
+            return whole
+        if count is None:
+            totals = [
+                (F.sum if name in _ADDITIVE else F.max)(name).alias(name)
+                for name in whole.columns[2:]
+            ]
+            return whole.union(materialize(parts.groupBy(ends).agg(*totals), "summed-pairs"))
+        asked = asked.join(F.broadcast(parts.select("item").distinct()), "item", "left_semi")
+        parts = parts.withColumns({name: F.col(name).cast("long") for name in ends})
+        block = block_of(rows, *ends)
+        summed = apply_in_blocks(
+            lambda a, b: _add_up(a, b, count),
+            _WHOLE_PAIRS,
+            parts.select(block, "*"),
+            asked.select(block, *ends),
+        )
+        summed = summed.withColumns({name: F.col(name).cast(kind) for name in ends})
         return whole.union(materialize(summed, "summed-pairs"))
 
 
@@ -114,13 +134,16 @@ def _pack(cells: pa.Table) -> pa.RecordBatch:
     """One parcel per block, with all cells of the features in which the block has an item.
 
     Ids are written as gaps, and each byte of the numbers is compressed as a plane of its own.
-    Most planes hold only zeros and are left empty.
+    Most planes hold only zeros and are left empty, above all if the numbers are whole.
     """
     features, items, values, squares, reach, blocks, partial = (c.to_numpy() for c in cells.columns)
     starts, sizes = runs(features)
     gaps = np.diff(items, prepend=0)
     gaps[starts] = items[starts]
-    words = np.column_stack([gaps, values.view(np.int64), squares.view(np.int64), reach])
+    numbers = np.column_stack([values, squares])
+    is_whole = bool(np.all((np.abs(numbers) < 2.0**63) & (numbers == np.floor(numbers))))
+    numbers = numbers.astype(np.int64) if is_whole else numbers.view(np.int64)
+    words = np.column_stack([gaps, numbers, reach])
     planes = [plane.copy() if plane.any() else None for plane in words.view(np.uint8).T]
     marks = partial.astype(np.uint8) * _PARTIAL
     marks[starts] |= _OPENS
@@ -131,13 +154,14 @@ def _pack(cells: pa.Table) -> pa.RecordBatch:
         places = ranges(starts[sent], sizes[sent])
         its_marks = marks[places]
         its_marks[np.searchsorted(places, own)] |= _OWN
-        packed = [b"" if p is None else codec.compress(p[places], asbytes=True) for p in planes]
+        filled = [b"" if p is None else codec.compress(p[places], asbytes=True) for p in planes]
         parcels.append(
             {
                 "block": int(blocks[own[0]]),
                 "marks": codec.compress(its_marks, asbytes=True),
-                "planes": packed,
+                "planes": filled,
                 "size": len(places),
+                "is_whole": is_whole,
             }
         )
     return pa.RecordBatch.from_pylist(parcels)
@@ -149,16 +173,18 @@ def _unpack(parcels: pa.Table) -> tuple[np.ndarray, ...]:
     planes = np.zeros((1 + 4 * 8, total), np.uint8)
     for parcel in parcels.select(["marks", "planes", "size"]).to_pylist():
         start, end = end, end + parcel["size"]
-        for plane, packed in zip(planes, [parcel["marks"], *parcel["planes"]], strict=True):
-            if packed:
-                plane[start:end] = np.frombuffer(codec.decompress(packed, end - start), np.uint8)
+        for plane, coded in zip(planes, [parcel["marks"], *parcel["planes"]], strict=True):
+            if coded:
+                plane[start:end] = np.frombuffer(codec.decompress(coded, end - start), np.uint8)
     words = np.zeros((4, total, 8), np.uint8)
     for at in np.flatnonzero(planes[1:].max(axis=1)):
         words[at // 8, :, at % 8] = planes[1 + at]
     marks, (gaps, values, squares, reach) = planes[0].copy(), words.view(np.int64)[:, :, 0]
     starts, running = np.flatnonzero(marks & _OPENS), np.cumsum(gaps)
     items = running - np.repeat(running[starts] - gaps[starts], np.diff(starts, append=total))
-    return marks, items, values.view(np.float64), squares.view(np.float64), reach / _REACH_STEPS
+    is_whole = np.repeat(parcels["is_whole"].to_numpy(), parcels["size"].to_numpy())
+    numbers = (np.where(is_whole, each, each.view(np.float64)) for each in (values, squares))
+    return marks, items, *numbers, reach / _REACH_STEPS
 
 
 def _multiply(parcels: pa.Table, asked: pa.Table, count: int | None) -> pa.Table:
@@ -195,10 +221,29 @@ def _multiply(parcels: pa.Table, asked: pa.Table, count: int | None) -> pa.Table
     if count:
         kept[_leading(pairs, count)] = True
     if len(asked):
+        asked = unpacked(asked)
         ends = {name: pc.index_in(asked[name], encoded.dictionary) for name in ("item", "other")}
         item, other = (c.to_numpy().astype(np.int64) for c in pa.table(ends).drop_null().columns)
         places = np.searchsorted(keys, item * width + other)
         kept[places[np.append(keys, -1)[places] == item * width + other]] = True
+    return pa.table(pairs).filter(kept).sort_by([("item", "ascending"), ("other", "ascending")])
+
+
+def _add_up(parts: pa.Table, asked: pa.Table, count: int) -> pa.Table:
+    """The leading and the wanted ones of the pairs whose partial sums meet in a block."""
+    ends = ["item", "other"]
+    parts = parts.sort_by([(name, "ascending") for name in ends])
+    columns = {name: parts[name].to_numpy() for name in parts.column_names}
+    firsts = np.union1d(*(runs(columns[name])[0] for name in ends))
+    pairs = {
+        name: np.add.reduceat(values, firsts) if name in _ADDITIVE else values[firsts]
+        for name, values in columns.items()
+    }
+    places = pa.table({name: pairs[name] for name in ends} | {"place": np.arange(len(firsts))})
+    kept = np.zeros(len(firsts), bool)
+    kept[places.join(asked, ends, join_type="left semi", use_threads=False)["place"]] = True
+    if count and len(firsts):
+        kept[_leading(pairs, count)] = True
     return pa.table(pairs).filter(kept)
 
 
