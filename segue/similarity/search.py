@@ -71,12 +71,16 @@ def heaviest_partners(cells: DataFrame, count: int) -> DataFrame:
 
 def _contenders(vectors: SparseVectors, count: int, leading: DataFrame) -> DataFrame:
     """Directed pairs with their whole dot product, among which are all nearest neighbours."""
-    crowded = vectors.crowded
+    crowded, columns = vectors.crowded, [*PAIR_COLUMNS, "dot"]
+    # Most pairs have an item outside all crowds. Their product is whole, and needs no lookup.
+    is_whole = (F.col("headroom") == 0).alias("is_whole")
+    whole, partial = leading.where(is_whole).select(*columns, is_whole), leading.where(~is_whole)
 
     def first_guesses() -> DataFrame:
         by_crowds = best_pairs(heaviest_partners(crowded, count + 1), count).select(PAIR_COLUMNS)
-        guesses = best_pairs(leading, count).select(PAIR_COLUMNS).union(by_crowds).distinct()
-        return materialize(best_pairs(vectors.with_dots(guesses, leading), count), "found")
+        guesses = best_pairs(partial, count).select(PAIR_COLUMNS).union(by_crowds).distinct()
+        measured = vectors.with_dots(guesses, partial).withColumn("is_whole", F.lit(False))
+        return materialize(best_pairs(measured.unionByName(whole), count), "found")
 
     def tails_of_several() -> DataFrame:
         tails = _tails(crowded).where(F.col("crowds_left") > 1)
@@ -86,10 +90,12 @@ def _contenders(vectors: SparseVectors, count: int, leading: DataFrame) -> DataF
     found, tails = run_together(crowded.sparkSession, first_guesses, tails_of_several)
     floor = (F.col("similarity") - _TIE_MARGIN).alias("floor")
     floors = found.where(F.col("rank") == count).select("item", floor)
-    improvable = leading.where(F.col("headroom") > 0).join(floors, "item")
+    improvable = partial.join(floors, "item")
     matches = crowd_matches(crowded, tails.join(floors, "item"), tails.where("is_first"), count)
     rivals = _measure(vectors, improvable, best_pairs(matches, count))
-    return rivals.unionByName(found.select(rivals.columns)).dropDuplicates(["item", "other"])
+    rivals = rivals.unionByName(found.where(~F.col("is_whole")).select(columns))
+    settled = found.where("is_whole").select(columns)
+    return rivals.dropDuplicates(["item", "other"]).unionByName(settled)
 
 
 def _measure(vectors: SparseVectors, small_pairs: DataFrame, matches: DataFrame) -> DataFrame:
