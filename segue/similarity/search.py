@@ -19,6 +19,7 @@ from segue.functions.numeric import SIMILARITY_DECIMALS, similarity_key
 from segue.operators.ranking import top_per_group
 from segue.session import run_together
 from segue.similarity.blocks import crowd_matches
+from segue.similarity.partners import leading_dots
 from segue.similarity.vectors import (
     PAIR_COLUMNS,
     SparseVectors,
@@ -63,10 +64,14 @@ def best_pairs(pairs: DataFrame, count: int) -> DataFrame:
     return _best(pairs.withColumn("similarity", cosine()), count)
 
 
-def heaviest_partners(cells: DataFrame, count: int) -> DataFrame:
-    """Pair each item with the ``count`` heaviest items of its features, with a partial ``dot``."""
+def heaviest_partners(cells: DataFrame, count: int, best: int | None = None) -> DataFrame:
+    """Pair each item with the ``count`` heaviest items of its features, with a partial ``dot``.
+
+    If only so many ``best`` pairs of each item are needed, the others may be left out.
+    """
     heaviest = top_per_group(cells, ["feature"], heaviest_first(), count)
-    return shared_dots(cells, materialize(heaviest.drop("rank"), "heaviest"))
+    heaviest = materialize(heaviest.drop("rank"), "heaviest")
+    return shared_dots(cells, heaviest) if best is None else leading_dots(cells, heaviest, best)
 
 
 def _contenders(vectors: SparseVectors, count: int, leading: DataFrame) -> DataFrame:

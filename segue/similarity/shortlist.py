@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from segue.functions.numeric import similarity_key
 from segue.session import run_together, spread
+from segue.similarity.partners import leading_dots
 from segue.similarity.search import best_pairs, heaviest_partners
-from segue.similarity.vectors import PAIR_COLUMNS, add_dots, shared_dots
+from segue.similarity.vectors import PAIR_COLUMNS, add_dots
 from segue.sources.scratch import materialize
 
 AUDITED_ITEMS = 200
@@ -53,14 +54,16 @@ def approximate_nearest(
     scaled = materialize(spread(cells.join(norms, "item"), "item", "feature"), "cells")
 
     def search(width: int) -> DataFrame:
-        shortlist = best_pairs(heaviest_partners(scaled, width), 2 * width).select(PAIR_COLUMNS)
+        partners = heaviest_partners(scaled, width, best=2 * width)
+        shortlist = best_pairs(partners, 2 * width).select(PAIR_COLUMNS)
         measured = add_dots(shortlist.withColumn("dot", F.lit(0.0)), scaled)
         return materialize(best_pairs(measured, count), "found")
 
     def search_sample() -> DataFrame:
         sample = norms.orderBy(F.xxhash64(F.lit(seed), "item"), "item").limit(AUDITED_ITEMS)
         probes = materialize(scaled.join(F.broadcast(sample), "item", "left_semi"), "sample")
-        return materialize(best_pairs(shared_dots(probes, scaled), count), "exact")
+        dots = leading_dots(scaled, probes, count, of_few=True)
+        return materialize(best_pairs(dots, count), "exact")
 
     width = count + 2
     found, exact = run_together(cells.sparkSession, partial(search, width), search_sample)
