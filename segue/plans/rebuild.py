@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.operators.events import clean_events, sum_plays, without_users
+from segue.operators.events import sum_plays, to_interactions, without_users
 from segue.operators.file_checks import ACCEPTED, accepted_events, distinct_lines, file_verdicts
 from segue.operators.fingerprints import fingerprint_files
 from segue.plans.datasets import quarantine
@@ -48,7 +48,7 @@ class Publication:
 
         def table_plays(name: str, events: DataFrame) -> DataFrame:
             quarantine(without_users(events, erasures), f"{draft}/{name}")
-            return clean_events(events)
+            return to_interactions(events)
 
         sources = run_together(
             self.spark,
