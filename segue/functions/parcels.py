@@ -5,7 +5,7 @@ Spark shuffles and groups *parcels*: the rows that a task has for one block, as
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import reduce
 
@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from segue.functions.runs import runs, stable_order
 from segue.session import task_count
@@ -23,6 +24,7 @@ from segue.session import task_count
 ROWS_PER_BLOCK = 500_000
 BYTES_PER_CHUNK = 48 << 20
 _BLOCKS_PER_TASK = 4
+_NUMBERS = (pa.int64(), pa.float64())
 _TIME = pa.timestamp("us")
 # Times without fractions take half the bytes as seconds. This prefix marks such a column.
 _SECONDS = "seconds of "
@@ -31,19 +33,22 @@ _SECONDS = "seconds of "
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def block_of(rows: float, *keys: Column | str) -> Column:
+def block_of(rows: float, *keys: Column | str, at_least: int = 1) -> Column:
     """A row's ``block``, by the hash of its keys, in a table of about so many narrow ``rows``."""
-    blocks = max(math.ceil(rows / ROWS_PER_BLOCK), 1)
+    blocks = max(math.ceil(rows / ROWS_PER_BLOCK), at_least)
     return F.pmod(F.xxhash64(*keys), F.lit(blocks)).alias("block")
 
 
 def apply_in_blocks(
-    work: Callable[..., pa.Table | Iterator[pa.RecordBatch]], schema: str, *sides: DataFrame
+    work: Callable[..., pa.Table | Iterator[pa.RecordBatch]],
+    schema: str,
+    *sides: DataFrame,
+    by_id: bool = False,
 ) -> DataFrame:
     """Call ``work`` once per block, with that block's rows of each side, in no fixed order.
 
     The first column of a side is its ``block``. A block must fit into memory, so callers keep very
-    frequent keys out.
+    frequent keys out. For ``by_id``, see ``packed``.
     """
     empty = [to_arrow_schema(side.schema).remove(0).empty_table() for side in sides]
 
@@ -57,16 +62,31 @@ def apply_in_blocks(
         result = work(*tables)
         yield from result.to_batches() if isinstance(result, pa.Table) else result
 
-    parts = [packed(side).withColumn("side", F.lit(number)) for number, side in enumerate(sides)]
+    parts = [packed(side, by_id).withColumn("side", F.lit(at)) for at, side in enumerate(sides)]
     parcels = reduce(DataFrame.union, parts)
     blocks = parcels.repartition(task_count(parcels, _BLOCKS_PER_TASK), "block").groupBy("block")
     return blocks.applyInArrow(open_block, schema)
 
 
-def packed(rows: DataFrame) -> DataFrame:
-    """Parcels, with their ``block`` and ``rows``, of a table whose first column is the block."""
+def packed(rows: DataFrame, by_id: bool = False) -> DataFrame:
+    """Parcels, with their ``block`` and ``rows``, of a table whose first column is the block.
+
+    Rows whose order is worth nothing take fewer bytes if sorted ``by_id``, their second column.
+    """
+    return in_chunks(rows, lambda chunk: [_pack(chunk, by_id)], "block long, rows binary")
+
+
+def in_chunks(
+    rows: DataFrame, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Call ``work`` on the rows of each task, in chunks of bounded size."""
     size = BYTES_PER_CHUNK
-    return rows.mapInArrow(lambda some: map(_pack, _chunks(some, size)), "block long, rows binary")
+
+    def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, size):
+            yield from work(chunk)
+
+    return rows.mapInArrow(over_chunks, schema)
 
 
 def unpacked(parcels: pa.Table) -> pa.Table:
@@ -105,10 +125,16 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _pack(chunk: pa.Table) -> pa.RecordBatch:
+def _pack(chunk: pa.Table, by_id: bool) -> pa.RecordBatch:
+    if by_id:
+        chunk = chunk.sort_by(chunk.column_names[1])
     chunk = chunk.take(stable_order(chunk[0].to_numpy()))
     blocks, rows, parcels = chunk[0].to_numpy(), _with_seconds(chunk.remove_column(0)), []
     whole = [f for f in rows.schema if pa.types.is_int64(f.type) or pa.types.is_timestamp(f.type)]
+    encodings = {field.name: "BYTE_STREAM_SPLIT" for field in whole}
+    if by_id:
+        lists = [f.name for f in rows.schema if getattr(f.type, "value_type", None) in _NUMBERS]
+        encodings |= {f"{name}.list.element": "BYTE_STREAM_SPLIT" for name in lists}
     starts, sizes = runs(blocks)
     for start, size in zip(starts, sizes, strict=True):
         sink = pa.BufferOutputStream()
@@ -117,7 +143,7 @@ def _pack(chunk: pa.Table) -> pa.RecordBatch:
             sink,
             compression="zstd",
             use_dictionary=[field.name for field in rows.schema if pa.types.is_string(field.type)],
-            column_encoding={field.name: "BYTE_STREAM_SPLIT" for field in whole},
+            column_encoding=encodings,
             write_statistics=False,
             store_schema=False,
         )

@@ -8,14 +8,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segue.functions.lookups import frequent_keys
 from segue.functions.parcels import apply_in_blocks, block_of
 from segue.schema import PAIR
-from segue.sources.scratch import materialize
 
 # A user and song with more events than about this stay out of blocks. It never affects results.
 EVENTS_PER_PAIR = 50_000
-# How many of that many events are drawn, on average, to find such pairs.
-_DRAWN = 25
 _TYPES = {
     "user_id": "bigint",
     "song_id": "bigint",
@@ -37,23 +35,24 @@ def has_plain_types(events: DataFrame) -> bool:
 
 def busy_pairs(events: DataFrame) -> DataFrame:
     """The users and songs, stored, that a sample shows to have too many events for one block."""
-    share = min(_DRAWN / EVENTS_PER_PAIR, 1.0)
-    counts = events.select(PAIR).sample(share, seed=0).groupBy(PAIR).count()
-    return materialize(counts.where(F.col("count") > share * EVENTS_PER_PAIR).select(PAIR), "busy")
+    return frequent_keys(events, PAIR, EVENTS_PER_PAIR).select(PAIR)
 
 
 def sum_distinct_plays(events: DataFrame, rows: int, missing: Column | None = None) -> DataFrame:
     """The interactions of about so many valid events, of which exact duplicates count once.
 
-    Given each event's number of ``missing`` cells, the tallies of an audit are added.
+    Given each event's number of ``missing`` cells, the tallies of an audit are added. Unless an
+    account is very busy, its rows come out together, so later sums per user shuffle little.
     """
+    busy = frequent_keys(events, ["user_id"], EVENTS_PER_PAIR)
     kinds = _TYPES
     if missing is not None:
         events = events.select("*", missing.cast("long"))
         kinds = kinds | dict.fromkeys(("raw_rows", "clean_rows", "missing_values"), "bigint")
     names = [name if name in _TYPES else f"extra_{at}" for at, name in enumerate(events.columns)]
     schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
-    blocks = events.toDF(*names).select(block_of(rows, *PAIR), "*")
+    block = block_of(rows, "user_id", F.when(F.col("count").isNotNull(), F.col("song_id")))
+    blocks = events.toDF(*names).join(F.broadcast(busy), "user_id", "left").select(block, *names)
     tallied = None if missing is None else names[-1]
     return apply_in_blocks(lambda some: _sum_block(some, tallied), schema, blocks)
 

@@ -18,9 +18,13 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 PROFILE_COLUMNS = ["users", "songs", "unique_pairs", "matrix_density", "total_plays"]
 
 
-def profile_aggregates() -> list[Column]:
-    """Aggregates over interactions that give the ``PROFILE_COLUMNS``."""
-    users, songs, pairs = F.count_distinct("user_id"), F.count_distinct("song_id"), F.count("*")
+def profile_aggregates(shape: Sequence[int] | None = None) -> list[Column]:
+    """Aggregates over interactions that give the ``PROFILE_COLUMNS``.
+
+    If their ``shape``, the numbers of users and of songs, is known, no ids are shuffled.
+    """
+    known = [F.lit(count).cast("long") for count in shape or ()]
+    (users, songs), pairs = known or map(F.count_distinct, PAIR), F.count("*")
     figures = (users, songs, pairs, ratio(pairs, users.cast("double") * songs), total("play_count"))
     return [figure.alias(name) for figure, name in zip(figures, PROFILE_COLUMNS, strict=True)]
 

@@ -85,14 +85,18 @@ def prepare_dataset(
         set_aside,
         lambda: materialize(tallied_interactions(events), "interactions"),
     )
-    evaluation, song_index, audit, profile, digest = run_together(
+    evaluation, audit, digest = run_together(
         spark,
         lambda: Evaluation(tallies.select(*REQUIRED_COLUMNS), settings),
-        lambda: dense_index(tallies, "song_id"),
         tallies.agg(*audit_aggregates()).first,
-        tallies.agg(*profile_aggregates()).first,
         partial(dataset_sha256, events),
     )
+    users, songs = evaluation.folds.holdouts, evaluation.folds.songs
+    song_index, profile = run_together(
+        spark,
+        lambda: dense_index(songs, "song_id"),
+        lambda: tallies.agg(*profile_aggregates([users.count(), songs.count()])).first(),
+    )
     figures = {
         "rejected_rows": rejected_rows,
         "dataset_sha256": digest,

@@ -1,9 +1,9 @@
 """Dot products over small features, summed and pruned inside the task that forms them.
 
-Items are hashed into blocks. A feature's cells travel, compressed, to every block that holds one
-of its items, so a block sees all products of its own items and can tell which pairs matter. Only
-those become rows. An item with very many cells is shared out. Its partial sums meet in a second
-round of blocks, which prune them in the same way.
+Items are dealt into blocks, if possible with those that share their features. A feature's cells
+travel, compressed, to every block that holds one of its items, so a block sees all products of its
+own items and can tell which pairs matter. Only those become rows. An item with very many cells is
+shared out. Its partial sums meet in a second round of blocks, which prune them in the same way.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segue.functions.lookups import frequent_keys, look_up
 from segue.functions.numeric import SIMILARITY_DECIMALS
 from segue.functions.parcels import apply_in_blocks, block_of, packed, unpacked
 from segue.functions.runs import (
@@ -28,7 +29,8 @@ from segue.functions.runs import (
     stable_order,
     whole_runs,
 )
-from segue.session import spread, task_count, with_slices
+from segue.session import task_count
+from segue.similarity.circles import circles
 from segue.sources.scratch import materialize
 
 # These bound what a task holds at once. They affect cost, never results.
@@ -36,6 +38,9 @@ PRODUCTS_PER_BLOCK = 1 << 20
 CELLS_PER_SLICE = 10_000
 CELLS_PER_CHUNK = 500_000
 _BLOCKS_PER_TASK = 16
+# Up to this many blocks, finding circles moves more than it saves.
+FEW_BLOCKS = 16
+_CIRCLES_PER_BLOCK = 8
 # A reach is only an upper bound, so it travels rounded up to a multiple of one such step.
 _REACH_STEPS = 255
 _PARCELS = "block long, marks binary, planes array<binary>, size long, is_whole boolean"
@@ -78,29 +83,35 @@ class SmallFeatures:
         """The stored ``dot`` and ``shared`` of every pair, ``item`` below ``other``."""
         return self._pairs(None, None, "item_sq", "other_sq", "headroom")
 
+    def _homes(self, cells: DataFrame, rows: int, hits: DataFrame, blocks: int) -> DataFrame:
+        """The ``lengths`` as they travel, each with the block that is its item's ``home``."""
+        reach = F.ceil(F.col("reach") * _REACH_STEPS).alias("reach")
+        item, sq_norm = F.col("item").cast("long"), F.col("sq_norm").cast("double")
+        lengths = self.lengths.select(item, sq_norm, reach)
+        if blocks <= FEW_BLOCKS:
+            return lengths.withColumn("home", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+        found = circles(cells, rows, hits, PRODUCTS_PER_BLOCK / _CIRCLES_PER_BLOCK)
+        home = F.pmod(F.coalesce("circle", F.xxhash64("item")), F.lit(blocks))
+        homes = lengths.join(found, "item", "left").withColumn("home", home)
+        return materialize(homes.drop("circle"), "homes")
+
     def _pairs(self, count: int | None, wanted: DataFrame | None, *unused: str) -> DataFrame:
         blocks = max(math.ceil(self.products / PRODUCTS_PER_BLOCK), 1)
-        item, chunk_size = F.col("item").cast("long"), CELLS_PER_CHUNK
-        home = F.pmod(F.xxhash64(item), F.lit(blocks))
-        cells = spread(self.cells.dropna().join(self.lengths, "item"), "feature")
-        cells = with_slices(cells, self.cells, "item", "feature", CELLS_PER_SLICE)
-        parcels = (
-            cells.sortWithinPartitions("feature", "item")
-            .select(
-                "feature",
-                item,
-                *(F.col(name).cast("double") for name in ("value", "sq_norm")),
-                F.ceil(F.col("reach") * _REACH_STEPS).alias("reach"),
-                ((home + F.zeroifnull("slice")) % blocks).alias("block"),
-                F.col("slice").isNotNull().alias("is_partial"),
-            )
-            .mapInArrow(lambda batches: map(_pack, whole_runs(batches, chunk_size)), _PARCELS)
-        )
+        item = F.col("item").cast("long")
+        cells = self.cells.dropna().select(item, "feature", F.col("value").cast("double"))
+        size, hits = cells.count(), frequent_keys(cells, ["item"], CELLS_PER_SLICE)
+        homes = self._homes(cells, size, hits, blocks)
+        parcels = _parcels(look_up(cells, size, homes, ["item"]), size, hits, blocks)
         if wanted is None:
-            wanted = cells.sparkSession.range(0).selectExpr("id AS item", "id AS other")
-        asked = wanted.select(home.alias("block"), item, F.col("other").cast("long"))
+            asked = cells.sparkSession.range(0).selectExpr("id AS item", "id AS other")
+            at_home = asked.withColumn("home", item)
+        else:
+            asked = wanted.select(item, F.col("other").cast("long"))
+            at_home = asked.join(F.broadcast(hits), "item", "left_anti")
+            at_home = look_up(at_home, size, homes.select("item", "home"), ["item"])
+        at_home = at_home.select("home", *asked.columns).dropna()
         tasks = max(min(task_count(self.cells), 2 * blocks), blocks // _BLOCKS_PER_TASK)
-        sides = (parcels, packed(asked))
+        sides = (parcels, packed(at_home, by_id=True))
         left, right = (side.repartition(tasks, "block").groupBy("block") for side in sides)
         pairs = left.cogroup(right).applyInArrow(lambda a, b: _multiply(a, b, count), _PAIRS)
         pairs = pairs.drop(*unused)
@@ -117,7 +128,7 @@ class SmallFeatures:
                 for name in whole.columns[2:]
             ]
             return whole.union(materialize(parts.groupBy(ends).agg(*totals), "summed-pairs"))
-        asked = asked.join(F.broadcast(parts.select("item").distinct()), "item", "left_semi")
+        asked = asked.join(F.broadcast(hits), "item", "left_semi").select(ends).distinct()
         parts = parts.withColumns({name: F.col(name).cast("long") for name in ends})
         block = block_of(rows, *ends)
         summed = apply_in_blocks(
@@ -130,6 +141,24 @@ class SmallFeatures:
         return whole.union(materialize(summed, "summed-pairs"))
 
 
+def _parcels(cells: DataFrame, rows: int, hits: DataFrame, blocks: int) -> DataFrame:
+    """The features, packed for the ``home`` of each item and for the slices of ``hits``."""
+    chunk_size = CELLS_PER_CHUNK
+    order = [("feature", "ascending"), ("item", "ascending")]
+    schema = ", ".join(f"{name} {kind}" for name, kind in cells.dtypes)
+    cells = cells.dropna(subset="home").select(block_of(rows, "feature"), "*")
+    part = F.pmod(F.xxhash64("feature"), F.ceil(F.col("count") / CELLS_PER_SLICE))
+    block = ((F.col("home") + F.zeroifnull(part)) % blocks).alias("block")
+    is_partial = part.isNotNull().alias("is_partial")
+    # No shuffle follows the sort, so the cells of a feature stay side by side.
+    return (
+        apply_in_blocks(lambda some: some.sort_by(order), schema, cells, by_id=True)
+        .join(F.broadcast(hits), "item", "left")
+        .select("feature", "item", "value", "sq_norm", "reach", block, is_partial)
+        .mapInArrow(lambda batches: map(_pack, whole_runs(batches, chunk_size)), _PARCELS)
+    )
+
+
 def _pack(cells: pa.Table) -> pa.RecordBatch:
     """One parcel per block, with all cells of the features in which the block has an item.
 
