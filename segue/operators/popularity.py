@@ -84,7 +84,8 @@ def most_played_unheard(
 
 def _first_gaps(users: DataFrame, history: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """The first ``k`` positions of a short chart that a user lacks. Only heard ones travel."""
-    heard = history.select(PAIR).join(chart, "song_id").join(users, "user_id", "left_semi")
+    # Spark would move a semi join ahead of the chart, and so shuffle whole histories.
+    heard = history.select(PAIR).join(chart, "song_id").join(users.select("user_id"), "user_id")
     heard = heard.groupBy("user_id").agg(F.collect_set("position").alias("taken"))
     taken = F.coalesce("taken", F.array())
     gaps = F.slice(F.array_except(F.sequence(F.lit(1), F.size(taken) + k), taken), 1, k)

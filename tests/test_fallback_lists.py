@@ -6,7 +6,8 @@ import pytest
 
 from segue.operators import popularity
 from segue.recommend.scoring import history_sizes
-from tests.blocks import spy
+from segue.sources.scratch import materialize
+from tests.blocks import assert_moves_less, spy
 from tests.support import assert_same_rows, plays_table, random_plays
 
 
@@ -28,3 +29,17 @@ def test_a_short_chart_is_not_expanded_to_the_length_of_each_history(spark, k):
         lists = popularity.most_played_unheard(history_sizes(history), history, songs, k)
     assert_same_rows(lists.select("user_id", "rank", "song_id"), expected)
     expanded.assert_not_called()
+
+
+def test_heard_songs_outside_the_head_of_the_chart_are_not_shuffled(spark):
+    song = "if(id % 20 = 0, 0, xxhash64(id)) AS song_id"
+    history = spark.range(40_000).selectExpr("id div 20 AS user_id", song, "1L AS play_count")
+    history = materialize(history, "history")
+    users = materialize(history_sizes(history), "users")
+    songs = materialize(popularity.song_totals(history), "songs")
+    assert_moves_less(
+        spark,
+        lambda: popularity.most_played_unheard(users, history.repartition(4), songs, 2),
+        lambda: popularity.most_played_unheard(users, history, songs, 2),
+        0.25,
+    )
