@@ -18,11 +18,12 @@ from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.evaluation.fold_lists import ranked_lists
 from segue.evaluation.holdout import select_holdouts
+from segue.functions.lookups import look_up
 from segue.functions.numeric import exact_product, ratio, similarity_key, total
 from segue.operators.popularity import chart_order, most_played_unheard
 from segue.operators.ranking import top_per_group, with_positions
@@ -40,7 +41,13 @@ from segue.similarity.songs import (
     song_vectors,
     songs_of,
 )
-from segue.similarity.vectors import CELL_COLUMNS, CROWD_SIZE, SparseVectors, exact_dots
+from segue.similarity.vectors import (
+    CELL_COLUMNS,
+    CROWD_SIZE,
+    EXACT_BELOW,
+    SparseVectors,
+    exact_dots,
+)
 from segue.sources.scratch import materialize
 
 # Up to this many interactions are scored in the JVM, which spares starting Python workers.
@@ -52,6 +59,7 @@ _LIST = ["scorer", "user_id", "rank", "song_id", "is_hit"]
 _SOURCE = ["user_id", "source_id"]
 # The two songs whose similarity a fold changes.
 _ENDS = ["song_id", "held_out_song_id"]
+_TRAIN = [*PAIR, "play_count", "held_out_song_id"]
 
 
 class Scorer(NamedTuple):
@@ -259,14 +267,33 @@ def build_folds(interactions: DataFrame, others: int, crowd_size: int = CROWD_SI
         lambda: materialize(select_holdouts(interactions), "holdouts"),
     )
     songs = songs_of(vectors)
-    kept = materialize(_kept(interactions, songs, holdouts), "kept")
-    pairs = materialize(kept.select(_ENDS).toDF("item", "other").distinct(), "pairs")
-    leading = vectors.leading_pairs(others + 1, pairs)
+    plays, rows = interactions.select(*PAIR, "play_count"), interactions.count()
+    kept = look_up(plays, rows, holdouts.drop("heard"), ["user_id"])
+    kept = materialize(kept.where(F.col(_ENDS[0]) != F.col(_ENDS[1])), "kept")
+    leading = vectors.leading_pairs(others + 1, kept.select(_ENDS).toDF("item", "other"))
     cells = interactions.select("song_id", "user_id", "play_count").toDF(*CELL_COLUMNS)
 
+    def summed(some: DataFrame, partial: DataFrame) -> DataFrame:
+        some = materialize(_with_lengths(some, plays, songs), "with-lengths")
+        pairs = materialize(some.select(_ENDS).toDF("item", "other").distinct(), "pairs")
+        dots = exact_dots(pairs, cells, vectors.crowded, partial)
+        some = some.join(dots.toDF(*_ENDS, "dot"), _ENDS)
+        return materialize(some.select(*_TRAIN, _fold_similarity()), "train")
+
     def training_rows() -> DataFrame:
-        dots = exact_dots(pairs, cells, vectors.crowded, leading).toDF(*_ENDS, "dot")
-        return materialize(_train(kept, dots), "train")
+        if vectors.small is None:
+            return summed(kept, leading)
+        # A pair leaves the fit with all that a fold needs, unless its songs meet only in crowds or
+        # a double can't hold their squared lengths, which also bound their dot product.
+        is_exact = F.greatest("item_sq", "other_sq") < EXACT_BELOW
+        numbers = (F.col(name).cast("long") for name in ("item_sq", "other_sq", "dot"))
+        whole = vectors.with_crowds(leading.where(is_exact)).select("item", "other", *numbers)
+        found = look_up(kept, rows, whole.toDF(*_ENDS, "sq_norm", "held_out_sq", "dot"), _ENDS)
+        pending = F.when(F.isnull("dot"), F.col("held_out_plays")).alias("held_out_plays")
+        found = materialize(found.select(*_TRAIN, _fold_similarity(), pending), "found-folds")
+        is_done = F.isnull("held_out_plays")
+        rest = summed(found.where(~is_done).select(kept.columns), leading.where(~is_exact))
+        return found.where(is_done).select(rest.columns).union(rest)
 
     similar, train = run_together(
         spark,
@@ -276,25 +303,21 @@ def build_folds(interactions: DataFrame, others: int, crowd_size: int = CROWD_SI
     return Folds(interactions, songs, similar, holdouts, train)
 
 
-def _kept(interactions: DataFrame, songs: DataFrame, holdouts: DataFrame) -> DataFrame:
-    """The interactions that stay, with the squared lengths of their song and of the hidden one."""
-    squares = interactions.groupBy(F.col("song_id").alias("held_out_song_id")).agg(
-        F.sum(exact_product("play_count", "play_count")).alias("held_out_sq")
-    )
-    hidden = holdouts.drop("heard").join(materialize(squares, "squares"), "held_out_song_id")
-    return (
-        interactions.select(*PAIR, "play_count")
-        .join(songs.select("song_id", "sq_norm"), "song_id")
-        .join(materialize(hidden, "hidden"), "user_id")
-        .where(F.col(_ENDS[0]) != F.col(_ENDS[1]))
-    )
+def _with_lengths(kept: DataFrame, plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Interactions that stay, with the squared lengths of their song and of the hidden one."""
+    is_exact = F.col("sq_norm") < EXACT_BELOW
+    whole = F.col("sq_norm").cast("long").cast("decimal(38,0)")
+    squares, huge = songs.where(is_exact).select("song_id", whole), songs.where(~is_exact)
+    if not huge.isEmpty():
+        theirs = plays.join(huge, "song_id", "left_semi").groupBy("song_id")
+        theirs = theirs.agg(F.sum(exact_product("play_count", "play_count")).alias("sq_norm"))
+        squares = squares.union(materialize(theirs, "squares"))
+    kept = kept.join(songs.select("song_id", "sq_norm"), "song_id")
+    return kept.join(squares.toDF("held_out_song_id", "held_out_sq"), "held_out_song_id")
 
 
-def _train(kept: DataFrame, dots: DataFrame) -> DataFrame:
-    """The ``kept`` interactions, each with its song's similarity to the user's hidden song."""
+def _fold_similarity() -> Column:
+    """A song's similarity to the user's hidden song, from their whole ``dot`` and lengths."""
     dot = F.col("dot") - exact_product("play_count", "held_out_plays")
     rest = (F.col("held_out_sq") - exact_product("held_out_plays", "held_out_plays")).cast("double")
-    similarity = F.when(rest > 0, ratio(dot, F.sqrt(F.col("sq_norm") * rest)))
-    return kept.join(dots, _ENDS).select(
-        *PAIR, "play_count", "held_out_song_id", similarity.alias("fold_similarity")
-    )
+    return F.when(rest > 0, ratio(dot, F.sqrt(F.col("sq_norm") * rest))).alias("fold_similarity")

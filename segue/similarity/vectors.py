@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from segue.functions.lookups import look_up
 from segue.functions.numeric import exact_product, square, total
 from segue.session import large, run_together, spread
 from segue.similarity.products import SmallFeatures
@@ -21,7 +22,7 @@ TILE_SIZE = 500
 # Up to this many products are formed as rows in the JVM, which spares starting Python workers.
 FEW_PRODUCTS = 200_000
 # Below this, a sum of products of integers is exact in doubles.
-_EXACT_BELOW = 2.0**53
+EXACT_BELOW = 2.0**53
 
 CELL_COLUMNS = ["item", "feature", "value"]
 # A pair names two items with their squared lengths.
@@ -74,6 +75,18 @@ class SparseVectors:
         partial = partial.select(*pairs.columns, F.zeroifnull("dot").alias("dot"))
         return partial if self.crowded is None else add_dots(partial, self.crowded)
 
+    def with_crowds(self, leading: DataFrame) -> DataFrame:
+        """Stored ``leading`` pairs in ``PAIR_COLUMNS``, with what crowds add to their ``dot``."""
+        ends, columns = ["item", "other"], [*PAIR_COLUMNS, "dot"]
+        if self.crowded is None:
+            return leading.select(columns)
+        is_whole = F.col("headroom") == 0
+        whole, partial = (leading.where(each).select(columns) for each in (is_whole, ~is_whole))
+        products = F.sum(F.col("short_value") * F.col("long_value")).alias("added")
+        added = shared_cells(partial.select(ends), self.crowded).groupBy(ends).agg(products)
+        raised = look_up(partial, partial.count(), materialize(added, "crowd-dots"), ends)
+        return whole.union(raised.select(*PAIR_COLUMNS, F.col("dot") + F.zeroifnull("added")))
+
     def small_dots(self) -> DataFrame:
         """The ``DOT_COLUMNS`` of the ``small_pairs``, stored."""
         if self.small is not None:
@@ -192,7 +205,7 @@ def exact_dots(
     def looked_up(some: DataFrame, within: DataFrame) -> DataFrame:
         return shared_cells(some, within).select(*ends, exact_product("short_value", "long_value"))
 
-    is_exact = F.col("dot") < _EXACT_BELOW
+    is_exact = F.col("dot") < EXACT_BELOW
     parts = [leading.where(is_exact).select(*ends, F.col("dot").cast("long").cast("decimal(38,0)"))]
     if crowded is not None:
         crowds = materialize(crowded.select("feature").distinct(), "crowds")
