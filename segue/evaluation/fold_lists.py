@@ -12,21 +12,13 @@ from pyspark.sql import functions as F
 
 from segue.functions.lists import collect_in_order
 from segue.functions.numeric import SCORE_DECIMALS, SIMILARITY_DECIMALS
-from segue.functions.parcels import apply_in_blocks, block_of
-from segue.functions.runs import (
-    in_units,
-    places_in_runs,
-    rough_floors,
-    runs,
-    stable_order,
-    whole_runs,
-)
+from segue.functions.runs import in_units, places_in_runs, rough_floors, runs, stable_order
+from segue.recommend.histories import apply_to_histories
+from segue.schema import PAIR
 from segue.sources.scratch import materialize
 
 # About how many neighbours a task ranks at once. It affects cost, never results.
 EDGES_PER_CHUNK = 500_000
-# Until they are ranked, this many neighbours take about the memory of one narrow row.
-_EDGES_PER_ROW = 8
 _LISTS = "scorer int, user_id long, rank long, song_id long, is_hit boolean"
 
 # Tasks carry this module's code with them, so executors don't need segue installed.
@@ -39,30 +31,18 @@ def ranked_lists(
     """The personal lists of folds whose histories each fit into a task.
 
     ``neighbors`` has one more entry per song than any of the numbered ``scorers`` uses. Only the
-    training rows are shuffled, each with its song's neighbours, however many scorers there are.
+    training rows and their songs' lists are shuffled, however many scorers there are.
     """
     plain = {number: tuple(scorer) for number, scorer in scorers.items()}
     edges = max(others for others, _ in plain.values()) + 2
     chunk_size = EDGES_PER_CHUNK // edges + 1
     entries = [collect_in_order(n, "neighbor_rank").alias(n) for n in ("neighbor_id", "similarity")]
     fitted = materialize(neighbors.groupBy("song_id").agg(*entries), "fitted")
-
-    def rank(block: pa.Table) -> Iterator[pa.RecordBatch]:
-        ordered = block.sort_by([("user_id", "ascending"), ("song_id", "ascending")])
-        for histories in whole_runs(ordered.to_batches(chunk_size), chunk_size):
-            yield from _lists(histories, plain, k)
-
-    rows = train.join(fitted, "song_id", "left").select(
-        block_of(train.count() * (1 + edges / _EDGES_PER_ROW), "user_id"),
-        "user_id",
-        "song_id",
-        "held_out_song_id",
-        "fold_similarity",
-        "neighbor_id",
-        "similarity",
-        F.log1p("play_count").alias("weight"),
+    weight = F.log1p("play_count").alias("weight")
+    rows = train.select(*PAIR, "held_out_song_id", "fold_similarity", weight)
+    return apply_to_histories(
+        lambda some: _lists(some, plain, k), _LISTS, rows, train.count(), fitted, edges, chunk_size
     )
-    return apply_in_blocks(rank, _LISTS, rows)
 
 
 def _edges(histories: pa.Table) -> list[np.ndarray]:

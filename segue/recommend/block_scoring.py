@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.numeric import SCORE_DECIMALS
-from segue.functions.parcels import apply_in_blocks, block_of
 from segue.functions.runs import in_units, places_in_runs, rough_floors, runs, stable_order
+from segue.recommend.histories import apply_to_histories
 from segue.schema import PAIR
 from segue.sources.scratch import materialize
 
-# Two neighbours take about the memory of one narrow row.
-_EDGES_PER_ROW = 2
+# About how many neighbours a task ranks at once. It affects cost, never results.
+EDGES_PER_CHUNK = 500_000
 _BEST = "user_id long, song_id long, score double, rank long"
 
 # Tasks carry this module's code with them, so executors don't need segue installed.
@@ -28,20 +28,19 @@ def best_in_blocks(
 ) -> DataFrame:
     """The ``k`` best unheard songs by similarity times ``weight``, for histories of bounded length.
 
-    Each of the history's ``rows`` travels once, with its song's list of at most ``longest``
+    Each of the history's ``rows`` travels once, and meets its song's list of at most ``longest``
     neighbours. No row is made for a candidate that doesn't win.
     """
     entries = F.collect_list(F.struct("neighbor_id", "similarity"))
     columns = [entries[name].alias(name) for name in ("neighbor_id", "similarity")]
     lists = materialize(neighbors.groupBy("song_id").agg(*columns), "neighbor-lists")
-    block = block_of(rows * (1 + longest / _EDGES_PER_ROW), "user_id")
-    heard = history.join(lists, "song_id", "left")
-    heard = heard.select(block, *PAIR, "weight", "neighbor_id", "similarity")
-    return apply_in_blocks(lambda histories: _best(histories, k), _BEST, heard)
+    history, chunk_size = history.select(*PAIR, "weight"), EDGES_PER_CHUNK // longest + 1
+    return apply_to_histories(
+        lambda some: _best(some, k).to_batches(), _BEST, history, rows, lists, longest, chunk_size
+    )
 
 
 def _best(histories: pa.Table, k: int) -> pa.Table:
-    histories = histories.sort_by([(name, "ascending") for name in PAIR])
     users, heard, weights = (histories[name].to_numpy() for name in (*PAIR, "weight"))
     ids, values = (histories[name].combine_chunks() for name in ("neighbor_id", "similarity"))
     sources, songs = np.asarray(ids.value_parent_indices()), np.asarray(ids.flatten())
